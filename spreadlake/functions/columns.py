@@ -1,5 +1,9 @@
 """Small helpers for building projections."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +25,21 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.drop(*columns).select("*", F.inline(F.array(fields)))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the named columns is null."""
-    present = F.lit(True)
-    for name in names:
-        present &= F.col(name).isNotNull()
-    return present
+    return all_of(map(F.isnotnull, names))
+
+
+def never_null(key: Column) -> Column:
+    """Declare that a derived integer join key is never null.
+
+    Catalyst otherwise infers a null check from the join and pushes it down one side. Two branches
+    that start from the same aggregate then differ, and the source is scanned twice instead of the
+    shuffle being reused.
+    """
+    return F.coalesce(key, F.lit(0))

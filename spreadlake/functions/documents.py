@@ -1,30 +1,42 @@
-"""Strict JSON parsing that never raises."""
+"""Strict JSON parsing with a declared schema that never raises."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import ColumnOrName, with_computed
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
-def with_document(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add `document`, the body as a VARIANT; null unless the whole body is one JSON value.
 
-    A VARIANT is cast to a declared schema value by value, so junk in one place never spoils its
-    neighbours, as it does with `from_json`. Of repeated keys the last one counts.
+def with_document(rows: DataFrame, schema: str) -> DataFrame:
+    """Add `document`, the `body` as a struct; null unless the whole body is one JSON object.
+
+    A value of the wrong shape becomes null and leaves its neighbours intact. `from_json` cannot
+    promise that, so the few bodies that it stumbles over are read again as a VARIANT, which is
+    slower but is cast value by value. Of repeated keys the last one counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Inside a list, whatever follows the body shows up.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
-    alone = has("listed", "$[1]") & ~has("listed", "$[2]")
-    document = F.when(alone, field("listed", "$[0]", "variant"))
-    return with_computed(with_computed(rows, listed=listed), document=document).drop("listed")
-
-
-def field(document: ColumnOrName, path: str, schema: str = "string") -> Column:
-    """The value at a path as the given type; null if it is absent, null or of another shape."""
-    return F.try_variant_get(document, path, schema)
-
-
-def has(document: ColumnOrName, path: str) -> Column:
-    """Whether a path exists, be its value an explicit null."""
-    return field(document, path, "variant").isNotNull()
+    # Both parsers stop after the first value. Inside a list, whatever follows the body shows up.
+    listed = F.concat(F.lit('{"listed":['), "body", F.lit(",null]}"))
+    quick = F.from_json(listed, f"listed ARRAY<{schema}>, malformed STRING", _STRICT)
+    is_clean = F.isnull("quick.malformed") & (F.size("quick.listed") == 2)
+    careful = F.when(is_clean, None).otherwise(F.try_parse_json(listed))
+    is_alone = _has("careful", "$.listed[1]") & ~_has("careful", "$.listed[2]")
+    document = F.when(is_clean, F.get("quick.listed", 0)).when(
+        is_alone, F.try_variant_get("careful", "$.listed[0]", schema)
+    )
+    parsed = with_computed(with_computed(rows, quick=quick), careful=careful)
+    return with_computed(parsed, document=document).drop("quick", "careful")
+
+
+def _has(value: ColumnOrName, path: str) -> Column:
+    return F.try_variant_get(value, path, "variant").isNotNull()
+
+
+def has_key(body: ColumnOrName, path: str) -> Column:
+    """Whether a path exists in a JSON text, be its value an explicit null. Parses the text anew."""
+    return _has(F.try_parse_json(body), path)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import ColumnOrName, column
+from spreadlake.functions.columns import ColumnOrName, all_of, column
 
 PRICE_PLACES = 2
 
@@ -19,18 +19,19 @@ _MAX_BASIS_POINTS = 1e15
 
 def is_finite(*values: ColumnOrName) -> Column:
     """Whether all values are present and neither NaN nor infinite. Never null."""
-    finite = F.lit(True)
-    for value in map(column, values):
-        finite &= value.isNotNull() & (F.abs(value) < math.inf)
-    return finite
+    return all_of((F.abs(value) < math.inf).eqNullSafe(True) for value in values)
 
 
-def parse_price(text: ColumnOrName) -> Column:
-    """Decimal text as a finite double; null for `n/a`, `inf`, `1_000`, `12,50` and the like."""
+def parse_decimal(text: ColumnOrName) -> Column:
+    """Decimal text as a double; null for `n/a`, `inf`, `1_000`, `12,50` and the like."""
     text = column(text)
-    value = F.when(text.rlike(rf"\A{DECIMAL}\z"), text).try_cast("double")
-    # Multiplying by zero turns an overflow to infinity into NaN, which `nanvl` then makes null.
-    return F.nanvl(value + value * 0.0, F.lit(None).cast("double"))
+    return F.when(text.rlike(rf"\A{DECIMAL}\z"), text).try_cast("double")
+
+
+def parse_price(text: ColumnOrName) -> Column:
+    """As `parse_decimal`, and also null where the number is too large for a double."""
+    value = parse_decimal(text)
+    return F.when(is_finite(value), value)
 
 
 def round_price(value: ColumnOrName, places: int = PRICE_PLACES) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.numbers import mid_price
 from spreadlake.functions.times import DAY, MINUTE, at, ceil_second, event_time, floor_to
 from spreadlake.operators.lookup import lookup
@@ -124,6 +125,7 @@ def alert_impact(
     ends = (first - span_s, first - 1, last + 1, last + span_s)
     buckets = F.array_distinct(F.array(*(floor_to(end, span_s) for end in ends)))
     alerts = above_threshold(quotes, thresholds).select("book", "second")
+    bucketed = quotes.withColumn("bucket", never_null(floor_to(second, span_s)))
     sides = {
         "before": second.between(first - span_s, first - 1),
         "after": second.between(last + 1, last + span_s),
@@ -131,7 +133,7 @@ def alert_impact(
     return (
         stretches(alerts, gap_s, {})
         .select("book", "first", "last", F.explode(buckets).alias("bucket"))
-        .join(quotes.withColumn("bucket", floor_to(second, span_s)), ["book", "bucket"], "left")
+        .join(bucketed, ["book", "bucket"], "left")
         .groupBy("book", at(first).alias("first_ts"), at(last).alias("last_ts"))
         .agg(
             *(F.count_if(near).alias(f"n_{side}") for side, near in sides.items()),

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import with_computed
-from spreadlake.functions.documents import field, with_document
+from spreadlake.functions.documents import with_document
 from spreadlake.functions.requests import book_list, request_url
 from spreadlake.functions.times import (
     HOUR,
@@ -21,6 +20,7 @@ from spreadlake.functions.times import (
 )
 from spreadlake.operators.quotes import timed
 from spreadlake.operators.ranks import cumulative_counts, quantile, value_counts
+from spreadlake.schemas import SNAPSHOT_TIME
 
 CALLS_PER_MINUTE = 60
 TOO_MANY_REQUESTS = 429
@@ -129,9 +129,8 @@ def fetch_health(
 
     A call that landed twice counts once, by its first response.
     """
-    stamped = with_computed(with_document(responses), updated_at=field("document", "$.payload.updated_at"))
     requested = F.unix_micros("requested_at")
-    age = requested - F.unix_micros(event_time("updated_at"))
+    age = requested - F.unix_micros(event_time("document.payload.updated_at"))
     facts = {
         "failed": F.isnull("body"),
         "throttled": F.col("http_status") == TOO_MANY_REQUESTS,
@@ -140,7 +139,8 @@ def fetch_health(
     }
     counts = {"n_calls": F.lit(True)} | {f"n_{name}": F.col(name) for name in ("failed", "throttled", "stale")}
     per_run = (
-        stamped.groupBy("run_id", "requested_book", "requested_at")
+        with_document(responses, SNAPSHOT_TIME)
+        .groupBy("run_id", "requested_book", "requested_at")
         .agg(*(F.min_by(fact, "response_id").alias(name) for name, fact in facts.items()))
         .groupBy("run_id", floor_to(floor_second("requested_at"), MINUTE).alias("minute"))
         .agg(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import with_computed
-from spreadlake.functions.numbers import PRICE_PLACES, parse_price, spread_pct
+from spreadlake.functions.numbers import PRICE_PLACES, is_finite, parse_decimal, spread_pct
 from spreadlake.operators.snapshots import parse_snapshots, with_stored_quote, with_top_of_book
+from spreadlake.schemas import SNAPSHOT_PRICES
 
 _IDENTITY = ("response_id", "requested_book")
 
@@ -16,21 +17,24 @@ def _usable_levels(side: str, best_is_lowest: bool) -> Column:
     levels = F.transform(
         f"payload.{side}",
         lambda level: F.struct(
-            parse_price(level.price).alias("price"), parse_price(level.amount).alias("amount")
+            parse_decimal(level.price).alias("price"), parse_decimal(level.amount).alias("amount")
         ),
     )
-    usable = F.filter(levels, lambda level: (level.price > 0) & (level.amount > 0))
+    usable = F.filter(
+        levels,
+        lambda level: (level.price > 0) & (level.amount > 0) & is_finite(level.price, level.amount),
+    )
     return F.sort_array(usable, asc=best_is_lowest)
 
 
 def two_sided_books(responses: DataFrame) -> DataFrame:
     """`bids` and `asks` with a positive price and amount, best first, where both sides have some."""
     books = with_computed(
-        parse_snapshots(responses.select(*_IDENTITY, "body")),
+        parse_snapshots(responses),
         bids=_usable_levels("bids", best_is_lowest=False),
         asks=_usable_levels("asks", best_is_lowest=True),
     )
-    return books.where((F.size("bids") > 0) & (F.size("asks") > 0)).drop("payload")
+    return books.where((F.size("bids") > 0) & (F.size("asks") > 0)).select(*_IDENTITY, "bids", "asks")
 
 
 def depth_imbalance(responses: DataFrame, n_prices: int = 5) -> DataFrame:
@@ -95,10 +99,13 @@ def spread_by_order_size(
 
 def top_of_book_audit(responses: DataFrame) -> DataFrame:
     """The snapshots with a better price deeper down, whose stored spread is therefore too wide."""
+
+    def prices(side: str) -> Column:
+        numbers = F.transform(f"payload.{side}.price", lambda text: parse_decimal(text))
+        return F.transform(numbers, lambda price: F.when(is_finite(price), price))
+
     priced = with_computed(
-        parse_snapshots(responses.select(*_IDENTITY, "body")),
-        bids=F.transform("payload.bids.price", lambda text: parse_price(text)),
-        asks=F.transform("payload.asks.price", lambda text: parse_price(text)),
+        parse_snapshots(responses, SNAPSHOT_PRICES), bids=prices("bids"), asks=prices("asks")
     )
     return (
         priced.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import with_computed
+from spreadlake.functions.columns import all_of, with_computed
 from spreadlake.functions.numbers import DECIMAL, NON_FINITE
 from spreadlake.operators.quotes import with_second
 from spreadlake.schemas import SPREAD_COLUMNS
@@ -21,9 +21,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     split = with_computed(lines, fields=F.from_csv("line", _FIELDS, _OPTIONS))
     texts = with_second(split.select("*", "fields.*"))
-    readable = F.lit(True)
-    for name in _NUMBERS:
-        readable &= F.isnull(name) | F.col(name).rlike(rf"\A(?:{DECIMAL}|{NON_FINITE})\z")
+    double = rf"\A(?:{DECIMAL}|{NON_FINITE})\z"
+    readable = all_of(F.isnull(name) | F.col(name).rlike(double) for name in _NUMBERS)
     reason = (
         F.when(F.isnotnull("malformed") | (F.col("line") == ""), "not_five_fields")
         .when(F.isnull("second"), "bad_timestamp")

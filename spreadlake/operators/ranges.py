@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.times import floor_to
 from spreadlake.operators.timeline import Measures, merged
 
@@ -31,7 +32,7 @@ def _cells(points: DataFrame, keys: Sequence[str], measures: Measures) -> DataFr
         .agg(*merged(measures))
     )
     return single.unionByName(wider).withColumn(
-        "parent", _cell_start("second", F.col("width") * FAN_OUT)
+        "parent", never_null(_cell_start("second", F.col("width") * FAN_OUT))
     )
 
 

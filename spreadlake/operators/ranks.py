@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.times import MINUTE, floor_to
 
 BANDS_PER_DOUBLING = 64
@@ -33,7 +34,8 @@ def _with_running_total(counts: DataFrame, keys: Sequence[str], value: str) -> D
 def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add to value counts `n_up_to`, the group's rows with that value or less, and `n_group`."""
     size = F.floor(F.log2(F.abs(F.col(value).cast("double")) + 1) * BANDS_PER_DOUBLING)
-    banded = counts.withColumn("band", F.when(F.col(value) < 0, -size - 1).otherwise(size))
+    band = F.when(F.col(value) < 0, -size - 1).otherwise(size)
+    banded = counts.withColumn("band", never_null(band))
     band_totals = banded.groupBy(*keys, "band").agg(F.sum("n_rows").alias("n_rows"))
     before_band = _with_running_total(band_totals, keys, "band").select(
         *keys, "band", "n_group", (F.col("n_up_to") - F.col("n_rows")).alias("n_before")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import all_present, with_computed
-from spreadlake.functions.documents import field, with_document
+from spreadlake.functions.columns import all_of, all_present, with_computed
+from spreadlake.functions.documents import with_document
 from spreadlake.functions.numbers import parse_price
 from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, RECORD, RECORD_KEYS, SPREAD_COLUMNS
 
@@ -15,23 +15,24 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     The keys `bids` and `asks` become `bid` and `ask`. Explicit nulls, extra keys, unreadable times
     and wrong spreads all pass, and nothing is recomputed. Works on batches and on streams.
     """
-    parsed = with_computed(with_document(messages), record=field("document", "$", RECORD))
+    parsed = with_document(messages, RECORD).withColumnRenamed("document", "record")
     texts = with_computed(
         parsed,
-        **{name: field(f"record.{key}", "$") for name, key in zip(SPREAD_COLUMNS, RECORD_KEYS)},
+        **{
+            name: F.try_variant_get(f"record.{key}", "$", "string")
+            for name, key in zip(SPREAD_COLUMNS, RECORD_KEYS)
+        },
     )
     numbers = ("bid", "ask", "spread")
     typed = with_computed(texts, **{f"{name}_value": parse_price(name) for name in numbers})
 
     bad_text = _bad_text("orderbook_timestamp", MAX_TIME_LENGTH) | _bad_text("book", MAX_BOOK_LENGTH)
-    bad_number = F.lit(False)
-    for name in numbers:
-        bad_number |= F.isnotnull(name) & F.isnull(f"{name}_value")
+    readable = all_of(F.isnull(name) | F.isnotnull(f"{name}_value") for name in numbers)
     reason = (
         F.when(F.isnull("record"), "not_object")
         .when(~all_present(*(f"record.{key}" for key in RECORD_KEYS)), "missing_key")
         .when(bad_text, "bad_text")
-        .when(bad_number, "bad_number")
+        .when(~readable, "bad_number")
     )
     return with_computed(typed, reject_reason=reason).select(
         *messages.columns,

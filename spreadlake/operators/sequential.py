@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.numbers import basis_points
 from spreadlake.functions.times import DAY, at, floor_to
 from spreadlake.operators.lookup import lookup
@@ -53,7 +54,7 @@ class _Scan:
 
         keys = "book STRING, block BIGINT"
         state_schema = ", ".join(f"{name} BIGINT" for name in self.initial_state)
-        blocked = rows.withColumn("block", floor_to("second", block_s))
+        blocked = rows.withColumn("block", never_null(floor_to("second", block_s)))
         starts = (
             blocked.groupBy("book", "block")
             .applyInPandas(summarise, f"{keys}, {self.summary_schema}")

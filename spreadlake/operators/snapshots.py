@@ -4,31 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import with_computed
-from spreadlake.functions.documents import field, has, with_document
+from spreadlake.functions.documents import has_key, with_document
 from spreadlake.functions.numbers import PRICE_PLACES, parse_price, round_price, spread_pct
 from spreadlake.functions.times import event_second
-from spreadlake.schemas import LEVEL, MAX_BOOK_LENGTH, MAX_TIME_LENGTH, PAYLOAD, PAYLOAD_HEAD
+from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SNAPSHOT, SNAPSHOT_PRICES
 
 
-def parse_snapshots(responses: DataFrame) -> DataFrame:
-    """Replace `body` with `payload`, the whole snapshot; null where the body holds none."""
-    parsed = with_computed(with_document(responses), payload=field("document", "$.payload", PAYLOAD))
-    return parsed.drop("body", "document")
+def parse_snapshots(responses: DataFrame, schema: str = SNAPSHOT) -> DataFrame:
+    """Add `payload`, the snapshot in each `body`; null where the body holds none."""
+    parsed = with_document(responses, schema)
+    return parsed.withColumn("payload", F.col("document.payload")).drop("document")
 
 
 def with_top_of_book(responses: DataFrame) -> DataFrame:
-    """Add `document` and its first levels `first_bid` and `first_ask`, decoding no deeper ones.
+    """Add `payload`, and its unrounded first prices `raw_bid` and `raw_ask`, null if unreadable.
 
-    `raw_bid` and `raw_ask` are their unrounded prices, null if unreadable. Position decides: the
-    exchange sends the best level first.
+    Position decides, not price: the exchange sends the best level first.
     """
-    levels = with_computed(
-        with_document(responses),
-        first_bid=field("document", "$.payload.bids[0]", LEVEL),
-        first_ask=field("document", "$.payload.asks[0]", LEVEL),
-    )
     return with_computed(
-        levels, raw_bid=parse_price("first_bid.price"), raw_ask=parse_price("first_ask.price")
+        parse_snapshots(responses, SNAPSHOT_PRICES),
+        raw_bid=parse_price(F.get("payload.bids", 0).price),
+        raw_ask=parse_price(F.get("payload.asks", 0).price),
     )
 
 
@@ -48,21 +44,21 @@ def judge_responses(responses: DataFrame, places: int = PRICE_PLACES) -> DataFra
     crossed books stay. Works on batches and on streams.
     """
     quoted = with_stored_quote(with_top_of_book(responses), places)
-    headed = with_computed(quoted, head=field("document", "$.payload", PAYLOAD_HEAD))
-    timed = with_computed(headed, second=event_second("head.updated_at"))
+    timed = with_computed(quoted, second=event_second("payload.updated_at"))
+    book = F.get("payload.bids", 0).book
     reason = (
-        F.when(F.isnull("head"), "no_payload")
-        .when(F.isnull("first_bid") & ~has("document", "$.payload.bids[0]"), "no_bids")
-        .when(F.isnull("first_ask") & ~has("document", "$.payload.asks[0]"), "no_asks")
+        F.when(F.isnull("payload"), "no_payload")
+        .when(F.isnull("payload.bids") | (F.size("payload.bids") == 0), "no_bids")
+        .when(F.isnull("payload.asks") | (F.size("payload.asks") == 0), "no_asks")
         .when(F.isnull("raw_bid") | F.isnull("raw_ask"), "bad_price")
-        .when(F.isnull("first_bid.book") & ~has("document", "$.payload.bids[0].book"), "no_book")
+        .when(F.isnull(book) & ~has_key("body", "$.payload.bids[0].book"), "no_book")
         .when(F.isnull("second"), "bad_timestamp")
         .when(F.col("bid") == 0, "zero_bid")
     )
     return with_computed(timed, reject_reason=reason).select(
         *responses.columns,
-        F.col("head.updated_at").alias("orderbook_timestamp"),
-        F.col("first_bid.book").alias("book"),
+        F.col("payload.updated_at").alias("orderbook_timestamp"),
+        book.alias("book"),
         "bid",
         "ask",
         "spread",
@@ -85,7 +81,7 @@ def snapshot_levels(responses: DataFrame) -> DataFrame:
     """One row per level as sent, neither sorted nor merged; unreadable numbers are null."""
     sides = F.create_map(F.lit("bid"), "payload.bids", F.lit("ask"), "payload.asks")
     return (
-        parse_snapshots(responses.select("response_id", "body"))
+        parse_snapshots(responses)
         .select("response_id", "payload.updated_at", F.explode(sides).alias("side", "levels"))
         .select("response_id", "updated_at", "side", F.posexplode("levels").alias("place", "level"))
         .select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.times import DAY, HOUR, TEN_MINUTES, at, floor_to, partition_keys, utc_date
 from spreadlake.operators.ranks import (
     cumulative_counts,
@@ -109,7 +110,7 @@ def intraday_profile(observed: DataFrame) -> DataFrame:
     """Median and tail spread per book and UTC hour of day, and the median against the book's own."""
     whole_day = -1
     hourly = value_counts(observed.withColumn("hour", floor_to("second", HOUR)), ["book", "hour"], "spread")
-    hour_of_day = (F.pmod("hour", F.lit(DAY)) / HOUR).cast("int")
+    hour_of_day = never_null((F.pmod("hour", F.lit(DAY)) / HOUR).cast("int"))
     keys = ["book", "hour_of_day"]
     counts = (
         hourly.withColumn("hour_of_day", F.explode(F.array(hour_of_day, F.lit(whole_day))))

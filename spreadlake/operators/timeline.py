@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.times import HOUR, floor_to
 
 # How to merge partial values of a column, such as {"n_rows": F.sum, "peak": F.max}.
@@ -76,7 +77,7 @@ def as_of(probes: DataFrame, facts: DataFrame, block_s: int = HOUR) -> DataFrame
     timeline = (
         facts.select("book", "second", F.struct("second", *details).alias("fact"))
         .unionByName(probes.withColumn("probe", F.lit(True)), allowMissingColumns=True)
-        .withColumn("block", floor_to("second", block_s))
+        .withColumn("block", never_null(floor_to("second", block_s)))
     )
     earlier_blocks = (
         Window.partitionBy("book").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spreadlake.functions.columns import never_null
 from spreadlake.functions.numbers import mid_price
 from spreadlake.functions.times import HOUR, MINUTE, TEN_MINUTES, at, floor_to
 from spreadlake.operators.continuity import MAX_QUOTE_AGE_S
@@ -196,13 +197,14 @@ def smoothed_spread(series: DataFrame, half_life_s: int = MINUTE) -> DataFrame:
         return F.struct(block.last.alias("last"), value.alias("value"))
 
     block_s = 60 * half_life_s
+    block = never_null(floor_to("second", block_s))
     second, spread = F.col("second"), F.col("spread")
     in_block = Window.partitionBy("book", "block").orderBy("second")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     to_block_end = decay(F.col("block") + block_s - second)
     share = 1 - decay(second - F.lag("second", 1).over(in_block))
     rows = (
-        series.select("book", "second", "spread", floor_to("second", block_s).alias("block"))
+        series.select("book", "second", "spread", block.alias("block"))
         .withColumn("addition", F.coalesce(share * spread * to_block_end, F.lit(0.0)))
         .withColumns(
             {

@@ -10,7 +10,7 @@ from spreadlake.session import new_workspace
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.lake import read_lake
 from spreadlake.sources.landing import replay
-from spreadlake.sources.tables import read_table
+from spreadlake.sources.tables import read_stored
 from spreadlake.streaming import ingest, monitors
 
 _ALERT = "message_id BIGINT, book STRING, orderbook_timestamp STRING, spread DOUBLE, threshold DOUBLE"
@@ -19,17 +19,17 @@ _ALERT = "message_id BIGINT, book STRING, orderbook_timestamp STRING, spread DOU
 def _replay(spark: SparkSession, data_dir: str, name: str, start, **outputs) -> None:
     workspace = new_workspace(spark, "replay")
     job = partial(start, **outputs, progress=f"{workspace}/progress", interval=None)
-    replay(read_table(spark, data_dir, name), workspace, job)
+    replay(read_stored(spark, data_dir, name), workspace, job)
 
 
 def _monitored(spark: SparkSession, data_dir: str, name: str, monitor: monitors.Monitor) -> DataFrame:
     job = partial(monitor.start, interval=None)
-    replay(read_table(spark, data_dir, name), new_workspace(spark, "replay"), job)
+    replay(read_stored(spark, data_dir, name), new_workspace(spark, "replay"), job)
     return monitor.read()
 
 
 def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_thresholds(read_table(spark, data_dir, "alert_rules"))
+    return current_thresholds(read_stored(spark, data_dir, "alert_rules"))
 
 
 def stream_spreads(spark: SparkSession, data_dir: str) -> DataFrame:

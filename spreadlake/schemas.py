@@ -12,10 +12,12 @@ SPREAD_ROW = "orderbook_timestamp STRING, book STRING, bid DOUBLE, ask DOUBLE, s
 LAKE_KEYS = ("year", "month", "day", "hour", "minute")
 LAKE_KEY_FIELDS = ", ".join(f"{key} STRING" for key in LAKE_KEYS)
 
-# The `payload` of an exchange response. Prices come as text or as numbers, so they are read as text.
-LEVEL = "STRUCT<book: STRING, price: STRING, amount: STRING>"
-PAYLOAD = f"STRUCT<updated_at: STRING, bids: ARRAY<{LEVEL}>, asks: ARRAY<{LEVEL}>>"
-PAYLOAD_HEAD = "STRUCT<updated_at: STRING>"
+# An exchange response, whole and cut down to what the spread and the staleness check need.
+# Prices come as text or as numbers, so they are read as text.
+_SNAPSHOT = "STRUCT<payload: STRUCT<updated_at: STRING, bids: ARRAY<{0}>, asks: ARRAY<{0}>>>"
+SNAPSHOT = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING, amount: STRING>")
+SNAPSHOT_PRICES = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING>")
+SNAPSHOT_TIME = "STRUCT<payload: STRUCT<updated_at: STRING>>"
 
 # A posted spread record; `bids` and `asks` are single prices. VARIANT tells null from absent.
 RECORD_KEYS = ("orderbook_timestamp", "book", "bids", "asks", "spread")

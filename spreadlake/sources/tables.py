@@ -4,7 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.schemas import TABLES
 
+# Tables whose rows cost far more to parse than to move.
+_JSON_TABLES = ("book_responses", "spread_messages")
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_stored`, but a JSON table too small to give each core a split is dealt out first."""
+    rows = read_stored(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
