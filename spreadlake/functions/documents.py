@@ -12,20 +12,21 @@ _STRICT = {
 }
 
 
-def with_document(rows: DataFrame, schema: str) -> DataFrame:
-    """Add `document`, the `body` as a struct; null unless the whole body is one JSON object.
+def with_document(rows: DataFrame, fields: str) -> DataFrame:
+    """Add `document`, the `fields` of the `body`; null unless the whole body is one JSON object.
 
     A value of the wrong shape becomes null and leaves its neighbours intact. `from_json` cannot
     promise that, so the few bodies that it stumbles over are read again as a VARIANT, which is
     slower but is cast value by value. Of repeated keys the last one counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Both parsers stop after the first value. Inside a list, whatever follows the body shows up.
-    listed = F.concat(F.lit('{"listed":['), "body", F.lit(",null]}"))
+    # Both parsers stop after the first value. In a list before an end mark, trailing junk shows up.
+    listed = F.concat(F.lit('{"listed":['), "body", F.lit(',{"end_of_body":true}]}'))
+    schema = f"STRUCT<{fields}, end_of_body BOOLEAN>"
     quick = F.from_json(listed, f"listed ARRAY<{schema}>, malformed STRING", _STRICT)
-    is_clean = F.isnull("quick.malformed") & (F.size("quick.listed") == 2)
+    is_clean = F.isnull("quick.malformed") & F.get("quick.listed", 1).end_of_body
     careful = F.when(is_clean, None).otherwise(F.try_parse_json(listed))
-    is_alone = _has("careful", "$.listed[1]") & ~_has("careful", "$.listed[2]")
+    is_alone = _has("careful", "$.listed[1].end_of_body")
     document = F.when(is_clean, F.get("quick.listed", 0)).when(
         is_alone, F.try_variant_get("careful", "$.listed[0]", schema)
     )

@@ -18,9 +18,11 @@ from spreadlake.functions.times import (
     floor_second,
     floor_to,
 )
+from spreadlake.operators.lookup import lookup
 from spreadlake.operators.quotes import timed
 from spreadlake.operators.ranks import cumulative_counts, quantile, value_counts
 from spreadlake.schemas import SNAPSHOT_TIME
+from spreadlake.session import pin
 
 CALLS_PER_MINUTE = 60
 TOO_MANY_REQUESTS = 429
@@ -39,6 +41,30 @@ def listed_books(runs: DataFrame) -> DataFrame:
     )
 
 
+def settings_audit(runs: DataFrame, rows: DataFrame, call_limit: int = CALLS_PER_MINUTE) -> DataFrame:
+    """Each entry of each run's list with its URL and its first `problem`, null if it has none.
+
+    Lists are used exactly as written, so a stray comma or space costs a call every second.
+    """
+    stored = pin(rows.groupBy("book").agg(F.count("*").alias("n_stored")))
+    book, books = F.col("book"), book_list("requested_books")
+    problem = (
+        F.when(book == "", "empty")
+        .when(book != F.trim(book), "padded")
+        .when(F.array_position(books, book) < F.col("book_no"), "repeated")
+        .when(F.isnull("url"), "no_url")
+        .when((F.col("target") == "table") & F.isnull("n_stored"), "never_stored")
+    )
+    return lookup(listed_books(runs), stored, ["book"], "left").select(
+        "run_id",
+        "book_no",
+        "book",
+        "url",
+        problem.alias("problem"),
+        (F.size(books) * MINUTE > call_limit).alias("over_limit"),
+    )
+
+
 def _tick_spans(runs: DataFrame, period: Period | None = None) -> DataFrame:
     """The ticks of each run and listed book, as spans from `first_tick` to `last_tick`.
 

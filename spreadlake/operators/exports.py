@@ -15,8 +15,10 @@ from spreadlake.functions.times import (
     at,
     batch_folder,
     ceil_second,
+    event_time,
     floor_second,
     floor_to,
+    partition_keys,
 )
 from spreadlake.operators.lookup import lookup
 from spreadlake.operators.quotes import with_both_clocks
@@ -32,6 +34,17 @@ def with_batch_window(rows: DataFrame, window_s: int = TEN_MINUTES, offset_s: in
     )
 
 
+def export_placement(rows: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
+    """Each row with a valid time beside its two clocks, its batch folder and its lake keys."""
+    return with_batch_window(with_both_clocks(rows), window_s).select(
+        *rows.columns,
+        at("wall_second").alias("wall_clock"),
+        event_time("orderbook_timestamp", "second").alias("ts"),
+        "batch_folder",
+        *(key.alias(name) for name, key in partition_keys("second").items()),
+    )
+
+
 def successful_runs(runs: DataFrame) -> DataFrame:
     """The `export_id` and `started_at` of the runs that exported something."""
     succeeded = (F.col("state") == "success") & F.isnotnull("started_at")
@@ -87,6 +100,17 @@ def rows_of_scheduled_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN
     )
 
 
+def rows_between_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
+    """The rows from before the latest successful run that no run took, with their `second`."""
+    succeeded = successful_runs(runs)
+    latest = succeeded.agg(F.max(floor_second("started_at"))).first()[0]
+    return (
+        with_covering_runs(rows, succeeded, window_s)
+        .where((F.size("covering") == 0) & (F.col("wall_second") <= F.lit(latest)))
+        .select(*rows.columns, "second")
+    )
+
+
 def describe_runs(taken: DataFrame) -> DataFrame:
     """The rows, books and lake minutes of each run."""
     return (
@@ -139,14 +163,57 @@ def schedule_gaps(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES)
         .withColumn("first", F.when(is_gap, floor_second("from_ts") + 1).otherwise(ceil_second("from_ts")))
         .withColumn("last", F.when(is_gap, ceil_second("to_ts") - 1).otherwise(floor_second("to_ts")))
     )
+    return _with_row_count(seams, rows).select("export_id", "kind", "from_ts", "to_ts", "n_rows")
+
+
+def slot_report(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
+    """How each slot of the schedule ended, skipped ones included, and how many rows were at stake.
+
+    `delay_s` is how long after the slot its first success began. `n_rows` counts the rows whose
+    wall clock lies in the window that ends at the slot.
+    """
+    succeeded = F.col("state") == "success"
+    logged = runs.groupBy(floor_second("scheduled_at").alias("second")).agg(
+        F.count("*").alias("n_attempts"),
+        F.count_if(succeeded).alias("n_successes"),
+        F.count_if(F.col("state") == "running").alias("n_running"),
+        F.min(F.when(succeeded, floor_second("started_at"))).alias("began"),
+    )
+    second, last, n_successes = F.col("second"), F.col("last"), F.col("n_successes")
+    until = F.greatest(F.col("next.second") - window_s, second)
+    was_logged = last == second
+    outcome = (
+        F.when(~was_logged, "skipped")
+        .when(n_successes > 1, "exported_twice")
+        .when((n_successes == 1) & (F.col("n_attempts") > 1), "retried")
+        .when(n_successes == 1, "exported")
+        .when(F.col("n_running") > 0, "running")
+        .otherwise("failed")
+    )
+    slots = (
+        with_next(logged, keys=())
+        .withColumn("last", F.explode(F.sequence(second, until, F.lit(window_s))))
+        .select(
+            (last - window_s + 1).alias("first"),
+            last,
+            outcome.alias("outcome"),
+            F.when(was_logged, F.col("n_attempts")).otherwise(0).alias("n_attempts"),
+            F.when(was_logged, F.col("began") - second).alias("delay_s"),
+        )
+    )
+    return _with_row_count(slots, rows).select(
+        at(last).alias("scheduled_at"), "outcome", "n_attempts", "delay_s", "n_rows"
+    )
+
+
+def _with_row_count(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `n_rows`, the rows whose wall clock lies from second `first` to `last`."""
     per_second = (
         with_both_clocks(rows)
         .groupBy(F.col("wall_second").alias("second"))
         .agg(F.count("*").alias("n_rows"))
     )
-    return range_totals(seams, per_second, (), {"n_rows": F.sum}).select(
-        "export_id", "kind", "from_ts", "to_ts", F.coalesce("n_rows", F.lit(0)).alias("n_rows")
-    )
+    return range_totals(ranges, per_second, (), {"n_rows": F.sum}).fillna(0, "n_rows")
 
 
 def missed_by_export(records: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:

@@ -10,8 +10,8 @@ from spreadlake.functions.times import floor_to
 from spreadlake.operators.timeline import Measures, merged
 
 FAN_OUT = 64
-# Cell widths in seconds, from one second to about two thousand years.
-WIDTHS = tuple(FAN_OUT**level for level in range(7))
+# Cell widths in seconds. The parent of the widest is longer than any range of timestamps.
+WIDTHS = tuple(FAN_OUT**level for level in range(8))
 
 
 def _each_width(widths: Sequence[int]) -> Column:
@@ -55,7 +55,7 @@ def range_totals(
     )
     parent_inside = (F.col("parent") >= first) & (F.col("parent") + parent_width - 1 <= last)
     cell_inside = (F.col("second") >= first) & (F.col("second") + width - 1 <= last)
-    used = cell_inside & (~parent_inside | (width == WIDTHS[-1]))
+    used = cell_inside & ~parent_inside
     return (
         probes.join(_cells(points, keys, measures), [*keys, "width", "parent"], "left")
         .withColumns({name: F.when(used, F.col(name)) for name in measures})

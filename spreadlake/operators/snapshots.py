@@ -10,9 +10,9 @@ from spreadlake.functions.times import event_second
 from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SNAPSHOT, SNAPSHOT_PRICES
 
 
-def parse_snapshots(responses: DataFrame, schema: str = SNAPSHOT) -> DataFrame:
+def parse_snapshots(responses: DataFrame, fields: str = SNAPSHOT) -> DataFrame:
     """Add `payload`, the snapshot in each `body`; null where the body holds none."""
-    parsed = with_document(responses, schema)
+    parsed = with_document(responses, fields)
     return parsed.withColumn("payload", F.col("document.payload")).drop("document")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadlake.jobs.export import lake_under
 from spreadlake.jobs.ingest import collect_records, ingest_messages, store_responses
 from spreadlake.operators import collectors, depth, snapshots
-from spreadlake.operators.records import accepted_records, judge_messages, rejected
+from spreadlake.operators.records import accepted, accepted_records, judge_messages, rejected
+from spreadlake.schemas import SPREAD_COLUMNS
 from spreadlake.session import new_workspace
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sinks.storage import append_parquet, read_parquet
@@ -20,6 +21,19 @@ def poll_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return collectors.request_plan(read_table(spark, data_dir, "collector_runs"))
 
 
+def collector_settings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book that a collector lists, with its URL and what is wrong with the entry."""
+    return collectors.settings_audit(
+        read_table(spark, data_dir, "collector_runs"), read_table(spark, data_dir, "spread_books")
+    )
+
+
+def spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best bid, best ask and spread of each usable response, without writing anything."""
+    judged = snapshots.judge_responses(read_table(spark, data_dir, "book_responses"))
+    return accepted(judged).select("response_id", *SPREAD_COLUMNS)
+
+
 def collect_spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw responses into spread records, publish them as JSON, and read the messages back."""
     workspace = new_workspace(spark, "collect")

@@ -51,6 +51,23 @@ SELECT run_id, book_no::INT AS book_no, make_timestamp(tick_us) AS tick_at, book
     base_url || request_path || book AS url
 FROM ticks"""
 
+COLLECTOR_SETTINGS_AUDIT = """WITH listed AS (
+    SELECT *, string_split(requested_books, ',') AS books, unnest(books) AS book,
+        generate_subscripts(books, 1)::INT AS book_no, base_url || request_path AS prefix
+    FROM collector_runs
+)
+SELECT run_id, book_no, book, prefix || book AS url, CASE
+    WHEN book = '' THEN 'empty'
+    WHEN book LIKE ' %' OR book LIKE '% ' THEN 'padded'
+    WHEN row_number() OVER (PARTITION BY run_id, book ORDER BY book_no) > 1 THEN 'repeated'
+    WHEN prefix IS NULL THEN 'no_url'
+    WHEN target = 'table' AND book NOT IN (SELECT book FROM spread_books WHERE book IS NOT NULL)
+        THEN 'never_stored' END AS problem,
+    len(books) * 60 > 60 AS over_limit
+FROM listed"""
+
+SPREAD_RECORDS = f"WITH {SNAPSHOTS} SELECT response_id, {SPREAD_COLUMNS} FROM snapshots"
+
 COLLECT_SPREAD_RECORDS = f"""WITH {SNAPSHOTS}
 SELECT orderbook_timestamp, book, bid AS bids, ask AS asks, spread FROM snapshots"""
 

@@ -17,6 +17,15 @@ _IN_WINDOW = f"""{at("wall")}
     BETWEEN TIMESTAMP '2024-12-31 23:54:33.5' AND TIMESTAMP '2025-01-01 00:04:33.5'"""
 _COVERS = "wall * 1000000 BETWEEN start_us AND end_us"
 
+PREVIEW_WINDOW = f"""WITH {TIMED}
+SELECT {SPREAD_COLUMNS} FROM timed WHERE {_IN_WINDOW} ORDER BY ALL NULLS FIRST LIMIT 20"""
+
+EXPORT_PLACEMENT = f"""WITH {TIMED},
+placed AS (SELECT *, {floor_to("sec", 600)} AS start FROM timed)
+SELECT {SPREAD_COLUMNS}, {at("wall")} AS wall_clock, make_timestamp(us) AS ts,
+    {batch_folder("start", "start + 600")} AS batch_folder, {lake_keys()}
+FROM placed"""
+
 EXPORT_RECENT_WINDOW = f"""WITH {TIMED}
 SELECT {AS_IN_CSV}, {lake_keys()}, 'spread_book_20250101000433_20241231235433.csv' AS batch_folder
 FROM timed WHERE {_IN_WINDOW}"""
@@ -30,6 +39,10 @@ SELECT export_id, {batch_folder("end_s - 600", "end_s")} AS batch_folder, count(
     count(DISTINCT book) AS n_books, count(DISTINCT {floor_to("sec", 60)}) AS n_partitions
 FROM runs JOIN timed ON {_COVERS} GROUP BY ALL"""
 
+EXPORT_MISSED_ROWS = f"""WITH {TIMED}, {EXPORTS}
+SELECT {AS_IN_CSV}, {lake_keys()} FROM timed ANTI JOIN exports ON {_COVERS}
+WHERE wall * 1000000 <= (SELECT max(end_us) FROM exports)"""
+
 BACKFILL_WINDOW_BATCHES = f"""WITH {TIMED},
 placed AS (SELECT *, {floor_to("sec - 274", 600)} + 274 AS start FROM timed)
 SELECT {batch_folder("start", "start + 600")} AS batch_folder, {at("start")} AS window_start,
@@ -67,6 +80,25 @@ SELECT export_id, kind, make_timestamp(from_us) AS from_ts, make_timestamp(to_us
     count(wall) FILTER (kind = 'overlap' OR wall * 1000000 NOT IN (from_us, to_us)) AS n_rows
 FROM seams LEFT JOIN timed ON wall * 1000000 BETWEEN from_us AND to_us GROUP BY ALL"""
 
+EXPORT_SLOT_REPORT = f"""WITH {TIMED},
+logged AS (
+    SELECT epoch_us(scheduled_at) // 1000000 AS slot, count(*) AS n_attempts,
+        CASE count(*) FILTER (state = 'success')
+            WHEN 0 THEN CASE WHEN bool_or(state = 'running') THEN 'running' ELSE 'failed' END
+            WHEN 1 THEN CASE WHEN count(*) > 1 THEN 'retried' ELSE 'exported' END
+            ELSE 'exported_twice' END AS outcome,
+        min(epoch_us(started_at) // 1000000) FILTER (state = 'success') AS began
+    FROM export_runs GROUP BY 1
+),
+slots AS (
+    SELECT slot, outcome, n_attempts, began - slot AS delay_s FROM logged
+    UNION ALL
+    SELECT unnest(generate_series(slot + 600, following - 600, 600)), 'skipped', 0, NULL
+    FROM (SELECT slot, lead(slot) OVER (ORDER BY slot) AS following FROM logged)
+)
+SELECT {at("slot")} AS scheduled_at, outcome, n_attempts, delay_s, count(wall) AS n_rows
+FROM slots LEFT JOIN timed ON wall > slot - 600 AND wall <= slot GROUP BY ALL"""
+
 LATE_ROWS_MISSED_BY_EXPORT = f"""WITH {RECORDS}, {EXPORTS}
 SELECT message_id, orderbook_timestamp, book, {utc("received_at")} AS received_at,
     make_timestamp(max(end_us)) AS last_export_at

@@ -14,14 +14,14 @@ LAKE_KEY_FIELDS = ", ".join(f"{key} STRING" for key in LAKE_KEYS)
 
 # An exchange response, whole and cut down to what the spread and the staleness check need.
 # Prices come as text or as numbers, so they are read as text.
-_SNAPSHOT = "STRUCT<payload: STRUCT<updated_at: STRING, bids: ARRAY<{0}>, asks: ARRAY<{0}>>>"
+_SNAPSHOT = "payload STRUCT<updated_at: STRING, bids: ARRAY<{0}>, asks: ARRAY<{0}>>"
 SNAPSHOT = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING, amount: STRING>")
 SNAPSHOT_PRICES = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING>")
-SNAPSHOT_TIME = "STRUCT<payload: STRUCT<updated_at: STRING>>"
+SNAPSHOT_TIME = "payload STRUCT<updated_at: STRING>"
 
 # A posted spread record; `bids` and `asks` are single prices. VARIANT tells null from absent.
 RECORD_KEYS = ("orderbook_timestamp", "book", "bids", "asks", "spread")
-RECORD = "STRUCT<" + ", ".join(f"{key}: VARIANT" for key in RECORD_KEYS) + ">"
+RECORD = ", ".join(f"{key} VARIANT" for key in RECORD_KEYS)
 
 _ARCHIVED_LINE = "file_path STRING, line_no BIGINT, line STRING"
 

@@ -35,9 +35,11 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def read_lake_lines(spark: SparkSession, lake: str, folders: list[str] | None = None) -> DataFrame:
     """Every `line` of a lake that may be damaged, with its `file_path` and folder keys."""
-    if folders == []:
+    if folders is None:
+        folders = [f"{lake}/{name}" for name in Folder(spark, lake).names()]
+    if not folders:
         return spark.createDataFrame([], f"file_path STRING, {_LINE}")
-    lines = spark.read.schema(_LINE).option("basePath", lake).text(folders or lake)
+    lines = spark.read.schema(_LINE).option("basePath", lake).text(folders)
     return lines.select("_metadata.file_path", "line", *LAKE_KEYS)
 
 

@@ -8,9 +8,14 @@ from spreadlake.schemas import TABLES
 _JSON_TABLES = ("book_responses", "spread_messages")
 
 
+def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the table `name`."""
+    return spark.read.schema(TABLES[name]).parquet(location)
+
+
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`."""
+    return read_location(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

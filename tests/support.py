@@ -1,15 +1,19 @@
 """Helpers that the tests share."""
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spreadlake.schemas import SPREAD_ROW, TABLES
+from spreadlake.schemas import RECORD_KEYS, SPREAD_ROW, TABLES
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 T0 = int(NEW_YEAR.timestamp())
@@ -25,8 +29,67 @@ def stamp(seconds: int) -> str:
     return moment(seconds).isoformat()
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
 def spread_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(rows), SPREAD_ROW)
+    return frame(spark, rows, SPREAD_ROW)
+
+
+def quote(seconds: int, book: str | None = "dov_pel", spread: float | None = 0.1) -> tuple:
+    """A stored row."""
+    return stamp(seconds), book, 10.0, 10.01, spread
+
+
+def series(spark: SparkSession, points: Iterable[tuple]) -> DataFrame:
+    """A per-second series from (book, seconds after New Year, spread)."""
+    rows = ((book, T0 + seconds, spread) for book, seconds, spread in points)
+    return frame(spark, rows, "book STRING, second BIGINT, spread DOUBLE")
+
+
+def snapshot(bid="17.621", ask="17.629", book="dov_pel", time=stamp(0), **payload) -> str:
+    """The body of a response with one level per side; `payload` replaces or adds keys."""
+    bids, asks = ([{"book": book, "price": price, "amount": "1"}] for price in (bid, ask))
+    return json.dumps({"success": True, "payload": {"bids": bids, "asks": asks, "updated_at": time} | payload})
+
+
+def responses(spark: SparkSession, bodies: Iterable[str | None]) -> DataFrame:
+    rows = ((number, 1, "dov_pel", NEW_YEAR, NEW_YEAR, 200, body) for number, body in enumerate(bodies))
+    return frame(spark, rows, TABLES["book_responses"])
+
+
+def record(row: tuple, **changes) -> str:
+    """The body of a posted record with the values of a stored row."""
+    return json.dumps(dict(zip(RECORD_KEYS, row)) | changes)
+
+
+def messages(spark: SparkSession, bodies: Iterable[str | None], first_id: int = 0) -> DataFrame:
+    rows = ((number, NEW_YEAR, body) for number, body in enumerate(bodies, first_id))
+    return frame(spark, rows, TABLES["spread_messages"])
+
+
+def visible_files(root: Path | str) -> list[Path]:
+    """The files under a folder that a reader would take for data."""
+    files = (path for path in Path(root).rglob("*") if path.is_file())
+    return sorted(
+        path for path in files if not any(part[0] in "._" for part in path.relative_to(root).parts)
+    )
+
+
+def lines_under(root: Path | str) -> list[str]:
+    return sorted(line for path in visible_files(root) for line in path.read_text().splitlines())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark ran for `rows`, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -37,9 +100,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def as_arrow(frame: DataFrame | pa.Table) -> pa.Table:
+def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows with their times as plain UTC."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     columns = [
         values.cast(pa.timestamp("us")) if pa.types.is_timestamp(values.type) else values
         for values in table.columns
@@ -47,15 +110,18 @@ def as_arrow(frame: DataFrame | pa.Table) -> pa.Table:
     return pa.table(columns, names=table.column_names)
 
 
-def tuples(frame: DataFrame | pa.Table) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as seconds after New Year."""
     columns = [
         pc.divide(pc.subtract(values.cast(pa.int64()), T0 * 10**6).cast(pa.float64()), 1e6)
         if pa.types.is_timestamp(values.type)
         else values
-        for values in as_arrow(frame).columns
+        for values in as_arrow(rows).columns
     ]
-    rows = zip(*(values.to_pylist() for values in columns))
+    return in_order(zip(*(values.to_pylist() for values in columns)))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
