@@ -25,6 +25,13 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.drop(*columns).select("*", F.inline(F.array(fields)))
 
 
+def computed_in_turn(rows: DataFrame, **columns: Column) -> DataFrame:
+    """As `with_computed`, but each column may use the ones before it."""
+    for name, value in columns.items():
+        rows = with_computed(rows, **{name: value})
+    return rows
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

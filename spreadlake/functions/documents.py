@@ -1,9 +1,11 @@
 """Strict JSON parsing with a declared schema that never raises."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import ColumnOrName, with_computed
+from spreadlake.functions.columns import computed_in_turn
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,32 +14,33 @@ _STRICT = {
 }
 
 
-def with_document(rows: DataFrame, fields: str) -> DataFrame:
+def with_document(
+    rows: DataFrame, fields: str, is_usual: Callable[[Column], Column] = F.isnotnull
+) -> DataFrame:
     """Add `document`, the `fields` of the `body`; null unless the whole body is one JSON object.
 
-    A value of the wrong shape becomes null and leaves its neighbours intact. `from_json` cannot
-    promise that, so the few bodies that it stumbles over are read again as a VARIANT, which is
-    slower but is cast value by value. Of repeated keys the last one counts.
+    `from_json` is quick, but it stumbles over values of the wrong shape and cannot tell a null from
+    an absent key. Such bodies, and those whose document fails `is_usual`, are read again as a
+    VARIANT and cast value by value. That VARIANT is added as `unusual`, null for all other bodies.
+    Of repeated keys the last one counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Both parsers stop after the first value. In a list before an end mark, trailing junk shows up.
     listed = F.concat(F.lit('{"listed":['), "body", F.lit(',{"end_of_body":true}]}'))
     schema = f"STRUCT<{fields}, end_of_body BOOLEAN>"
     quick = F.from_json(listed, f"listed ARRAY<{schema}>, malformed STRING", _STRICT)
-    is_clean = F.isnull("quick.malformed") & F.get("quick.listed", 1).end_of_body
-    careful = F.when(is_clean, None).otherwise(F.try_parse_json(listed))
-    is_alone = _has("careful", "$.listed[1].end_of_body")
-    document = F.when(is_clean, F.get("quick.listed", 0)).when(
-        is_alone, F.try_variant_get("careful", "$.listed[0]", schema)
+    first = F.get("quick.listed", 0)
+    suffices = F.isnull("quick.malformed") & F.get("quick.listed", 1).end_of_body & is_usual(first)
+    careful = F.when(F.col("suffices"), None).otherwise(F.try_parse_json(listed))
+    is_alone = has_path("careful", "$.listed[1].end_of_body")
+    unusual = F.when(is_alone, F.try_variant_get("careful", "$.listed[0]", "variant"))
+    document = F.when(F.col("suffices"), first).otherwise(F.try_variant_get("unusual", "$", schema))
+    parsed = computed_in_turn(
+        rows, quick=quick, suffices=suffices, careful=careful, unusual=unusual, document=document
     )
-    parsed = with_computed(with_computed(rows, quick=quick), careful=careful)
-    return with_computed(parsed, document=document).drop("quick", "careful")
-
-
-def _has(value: ColumnOrName, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant").isNotNull()
+    return parsed.drop("quick", "suffices", "careful")
 
 
-def has_key(body: ColumnOrName, path: str) -> Column:
-    """Whether a path exists in a JSON text, be its value an explicit null. Parses the text anew."""
-    return _has(F.try_parse_json(body), path)
+def has_path(variant: str, path: str) -> Column:
+    """Whether a path exists in a VARIANT column, be its value an explicit null."""
+    return F.try_variant_get(variant, path, "variant").isNotNull()

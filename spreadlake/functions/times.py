@@ -24,6 +24,8 @@ VALID_TIME = (
     r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     r"(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
+# How nearly all times are spelt, which is much quicker to check. The cast checks the clock too.
+_USUAL_TIME = r"\A[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00\z"
 
 # A batch folder is named by the end of its window, then the start, each as yyyyMMddHHmmss.
 BATCH_FOLDER = "spread_book_{end}_{start}.csv"
@@ -76,7 +78,9 @@ def utc_date(second: ColumnOrName) -> Column:
 def wall_second(text: ColumnOrName) -> Column:
     """The wall clock of a time text as an epoch second; null unless the text is a valid time."""
     text = column(text)
-    clock = F.when(text.rlike(VALID_TIME), F.substring(text, 1, 19)).try_cast("timestamp_ntz")
+    # A valid time is ASCII, and cutting bytes is cheaper than counting characters.
+    head = F.substring(text.cast("binary"), 1, 19).cast("string")
+    clock = F.when(text.rlike(_USUAL_TIME) | text.rlike(VALID_TIME), head).try_cast("timestamp_ntz")
     return (clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
 
 

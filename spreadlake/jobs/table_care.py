@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import all_present
-from spreadlake.functions.times import DAY, MINUTE, at, floor_to
+from spreadlake.functions.times import HOUR, MINUTE, at, floor_to
 from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import observations, second_series, timed, with_second
 from spreadlake.operators.ranks import exact_quantiles
@@ -51,7 +51,7 @@ class QuoteTable:
         "message_id BIGINT, inserted_by STRING, updated_by STRING"
     )
 
-    def __init__(self, spark: SparkSession, location: str, partition_s: int = DAY):
+    def __init__(self, spark: SparkSession, location: str, partition_s: int = HOUR):
         self.table = KeyedTable(spark, location, self.SCHEMA, floor_to("second", partition_s))
 
     def load(self, rows: DataFrame) -> None:
@@ -69,7 +69,8 @@ class QuoteTable:
 
         def upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
             is_new = F.isnull("inserted_by")
-            wins = F.isnotnull("posted") & ~F.coalesce(F.col("message_id") > F.col("posted.message_id"), F.lit(False))
+            is_later = F.isnull("message_id") | (F.col("posted.message_id") >= F.col("message_id"))
+            wins = F.isnotnull("posted") & is_later
             differs = F.struct(*_QUOTE) != F.struct(*(f"posted.{name}" for name in _QUOTE))
             return stored.join(latest, _KEY, "full").withColumns(
                 {
@@ -100,7 +101,7 @@ class QuoteTable:
 class MinuteStats:
     """A spread summary per book and minute that takes increments without rereading any rows."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_s: int = DAY):
+    def __init__(self, spark: SparkSession, location: str, partition_s: int = HOUR):
         schema = f"book STRING, start BIGINT, {SUMMARY_FIELDS}, n_new BIGINT"
         self.table = KeyedTable(spark, location, schema, floor_to("start", partition_s))
 
@@ -121,8 +122,9 @@ class MinuteStats:
 
     def read(self) -> DataFrame:
         """The summary; `n_new` counts the rows that came from increments."""
+        minute_start = at("start").alias("minute_start")
         return self.table.read().select(
-            "book", at("start").alias("minute_start"), "n_rows", "n_new", "min_spread", "max_spread", mean_spread()
+            "book", minute_start, "n_rows", "n_new", "min_spread", "max_spread", mean_spread()
         )
 
 

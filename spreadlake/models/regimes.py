@@ -151,4 +151,6 @@ class RegimeModel:
         odds = [f"next_{name}" for name in REGIMES]
         schema = "book STRING, minute BIGINT, level DOUBLE, regime STRING, probability DOUBLE, "
         labels = days.mapInArrow(self._labels, schema + ", ".join(f"{name} DOUBLE" for name in odds))
-        return labels.select("book", at("minute").alias("minute_start"), "level", "regime", "probability", *odds)
+        return labels.select(
+            "book", at("minute").alias("minute_start"), "level", "regime", "probability", *odds
+        )

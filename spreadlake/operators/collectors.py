@@ -163,14 +163,14 @@ def fetch_health(
         "stale": age > stale_s * MICROS,
         "latency": F.unix_micros("received_at") - requested,
     }
-    counts = {"n_calls": F.lit(True)} | {f"n_{name}": F.col(name) for name in ("failed", "throttled", "stale")}
     per_run = (
         with_document(responses, SNAPSHOT_TIME)
         .groupBy("run_id", "requested_book", "requested_at")
         .agg(*(F.min_by(fact, "response_id").alias(name) for name, fact in facts.items()))
         .groupBy("run_id", floor_to(floor_second("requested_at"), MINUTE).alias("minute"))
         .agg(
-            *(F.count_if(flag).alias(name) for name, flag in counts.items()),
+            F.count("*").alias("n_calls"),
+            *(F.count_if(flag).alias(f"n_{flag}") for flag in ("failed", "throttled", "stale")),
             F.max("latency").alias("latency"),
         )
     )

@@ -89,12 +89,13 @@ def book_correlations(
     products, and only the pairs that pass leave it. `levels` is read twice, so pin it.
     """
     n_levels, n_books = levels.agg(F.count("*"), F.count_distinct("book")).first()
-    n_tiles = max(math.ceil(n_books / books_per_tile), math.ceil(n_levels / LEVELS_PER_TILE), 1)
+    to_fill_cores = math.sqrt(2 * levels.sparkSession.sparkContext.defaultParallelism)
+    n_tiles = math.ceil(max(n_books / books_per_tile, n_levels / LEVELS_PER_TILE, to_fill_cores))
     pairs = (
         levels.withColumn("tile", F.pmod(F.xxhash64("book"), F.lit(n_tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .repartition(max(n_tiles * (n_tiles + 1) // 2, 1), "low", "high")
+        .repartition(n_tiles * (n_tiles + 1) // 2, "low", "high")
         .groupBy("low", "high")
         .applyInPandas(
             lambda key, tiles: _correlate_tiles(min_minutes, at_least, key, tiles),

@@ -42,11 +42,11 @@ def depth_imbalance(responses: DataFrame, n_prices: int = 5) -> DataFrame:
 
     def depth(side: str) -> Column:
         best = F.slice(f"{side}_prices", 1, n_prices)
-        return F.aggregate(
-            f"{side}s",
-            F.lit(0.0),
-            lambda total, level: F.when(F.array_contains(best, level.price), total + level.amount).otherwise(total),
-        )
+
+        def add(total: Column, level: Column) -> Column:
+            return F.when(F.array_contains(best, level.price), total + level.amount).otherwise(total)
+
+        return F.aggregate(f"{side}s", F.lit(0.0), add)
 
     priced = with_computed(
         two_sided_books(responses),

@@ -83,7 +83,7 @@ def with_covering_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MIN
 
 
 def rows_of_scheduled_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
-    """Each row once per run that takes it, with that run's `export_id` and `batch_folder`.
+    """Each row once per run that takes it, with that run's `export_id` and window `start`.
 
     Runs that start in the same second would write the same folder, so only the first counts.
     """
@@ -92,11 +92,10 @@ def rows_of_scheduled_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN
         .groupBy(floor_second("started_at"))
         .agg(F.min("export_id").alias("export_id"), F.min_by("started_at", "export_id").alias("started_at"))
     )
-    end = F.col("run.last")
     return (
         with_covering_runs(rows, firsts, window_s)
         .withColumn("run", F.explode("covering"))
-        .select(*rows.columns, "second", "run.export_id", batch_folder(end - window_s, end).alias("batch_folder"))
+        .select(*rows.columns, "second", "run.export_id", (F.col("run.last") - window_s).alias("start"))
     )
 
 
@@ -111,12 +110,13 @@ def rows_between_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINU
     )
 
 
-def describe_runs(taken: DataFrame) -> DataFrame:
-    """The rows, books and lake minutes of each run."""
+def describe_runs(taken: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
+    """The batch folder, rows, books and lake minutes of each run."""
+    start = F.col("start")
     return (
-        taken.groupBy("export_id", "batch_folder", "book", floor_to("second", MINUTE).alias("minute"))
+        taken.groupBy("export_id", start, "book", floor_to("second", MINUTE).alias("minute"))
         .count()
-        .groupBy("export_id", "batch_folder")
+        .groupBy("export_id", batch_folder(start, start + window_s).alias("batch_folder"))
         .agg(
             F.sum("count").alias("n_rows"),
             F.count_distinct("book").alias("n_books"),

@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.columns import all_of, all_present, with_computed
-from spreadlake.functions.documents import with_document
-from spreadlake.functions.numbers import parse_price
-from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, RECORD, RECORD_KEYS, SPREAD_COLUMNS
+from spreadlake.functions.columns import all_of, with_computed
+from spreadlake.functions.documents import has_path, with_document
+from spreadlake.functions.numbers import is_finite, parse_price
+from spreadlake.schemas import RECORD, RECORD_KEYS, SPREAD_COLUMNS, TEXT_LIMITS
+
+# The table's number columns, with their keys in a record.
+_NUMBERS = {"bid": "bids", "ask": "asks", "spread": "spread"}
+# Read as text, a JSON value of another type gives its source, which looks like this.
+_OTHER_TYPE = r"\A(?:[\[{]|(?:true|false|[-+.\deE]+)\z)"
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -15,37 +20,39 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     The keys `bids` and `asks` become `bid` and `ask`. Explicit nulls, extra keys, unreadable times
     and wrong spreads all pass, and nothing is recomputed. Works on batches and on streams.
     """
-    parsed = with_document(messages, RECORD).withColumnRenamed("document", "record")
-    texts = with_computed(
-        parsed,
-        **{
-            name: F.try_variant_get(f"record.{key}", "$", "string")
-            for name, key in zip(SPREAD_COLUMNS, RECORD_KEYS)
-        },
-    )
-    numbers = ("bid", "ask", "spread")
-    typed = with_computed(texts, **{f"{name}_value": parse_price(name) for name in numbers})
-
-    bad_text = _bad_text("orderbook_timestamp", MAX_TIME_LENGTH) | _bad_text("book", MAX_BOOK_LENGTH)
-    readable = all_of(F.isnull(name) | F.isnotnull(f"{name}_value") for name in numbers)
+    usual, record = F.isnull("unusual"), F.col("document")
+    numbers = {
+        name: F.when(usual, record[key]).otherwise(parse_price(_as_sent(key, "string")))
+        for name, key in _NUMBERS.items()
+    }
+    complete = all_of(has_path("unusual", f"$.{key}") for key in RECORD_KEYS)
+    texts = all_of(F.schema_of_variant(_as_sent(key)).isin("STRING", "VOID") for key in TEXT_LIMITS)
+    readable = all_of(F.isnotnull(name) | F.is_variant_null(_as_sent(key)) for name, key in _NUMBERS.items())
     reason = (
-        F.when(F.isnull("record"), "not_object")
-        .when(~all_present(*(f"record.{key}" for key in RECORD_KEYS)), "missing_key")
-        .when(bad_text, "bad_text")
+        F.when(F.isnull(record), "not_object")
+        .when(~usual & ~complete, "missing_key")
+        .when(has_long_text() | (~usual & ~texts), "bad_text")
         .when(~readable, "bad_number")
     )
-    return with_computed(typed, reject_reason=reason).select(
-        *messages.columns,
-        "orderbook_timestamp",
-        "book",
-        *(F.col(f"{name}_value").alias(name) for name in numbers),
-        "reject_reason",
+    values = with_computed(
+        with_document(messages, RECORD, _is_usual), **{key: record[key] for key in TEXT_LIMITS}, **numbers
     )
+    judged = with_computed(values, reject_reason=reason)
+    return judged.select(*messages.columns, *SPREAD_COLUMNS, "reject_reason")
+
+
+def _is_usual(record: Column) -> Column:
+    are_texts = all_of(~record[key].rlike(_OTHER_TYPE) for key in TEXT_LIMITS)
+    return are_texts & is_finite(*(record[key] for key in _NUMBERS.values()))
+
+
+def _as_sent(key: str, kind: str = "variant") -> Column:
+    return F.try_variant_get("unusual", f"$.{key}", kind)
 
 
-def _bad_text(name: str, limit: int) -> Column:
-    not_text = F.schema_of_variant(f"record.{name}") != "STRING"
-    return F.isnotnull(name) & (not_text | (F.length(name) > limit))
+def has_long_text() -> Column:
+    """Whether a row's time or book is longer than the spread table allows."""
+    return ~all_of(F.length(name) <= limit for name, limit in TEXT_LIMITS.items())
 
 
 def accepted(judged: DataFrame) -> DataFrame:

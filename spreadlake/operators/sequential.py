@@ -6,12 +6,13 @@ small summaries are then chained per book to find each block's true starting sta
 blocks are replayed from theirs. A task never holds more than one block of rows.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,46 +26,56 @@ from spreadlake.session import pin
 # A second long before any data, standing for "not so far".
 _NEVER = -(2**62)
 
+# A block's rows in time order, or the rows of a result, as one array per column.
+Arrays = dict[str, np.ndarray]
+
+
+def _arrays(block: pa.Table) -> Arrays:
+    columns = {name: block[name].to_numpy() for name in block.column_names if name != "book"}
+    order = np.argsort(columns["second"], kind="stable")
+    return {name: values[order] for name, values in columns.items()}
+
 
 @dataclass(frozen=True)
 class _Scan:
     """The three steps of a blocked scan, with the Spark columns that each produces."""
 
-    summarise: Callable[[pd.DataFrame], dict]
+    summarise: Callable[[Arrays], Arrays]
     summary_schema: str
     initial_state: dict
-    advance: Callable[[dict, tuple], dict]
-    replay: Callable[[pd.DataFrame], pd.DataFrame]
+    advance: Callable[[dict, dict], dict]
+    replay: Callable[[Arrays], Arrays]
     result_schema: str
 
     def run(self, rows: DataFrame, block_s: int) -> DataFrame:
-        def summarise(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-            summary = self.summarise(block.sort_values("second"))
-            return pd.DataFrame([{"book": key[0], "block": key[1], **summary}])
+        def summarise(block: pa.Table) -> pa.Table:
+            summary = {name: [values] for name, values in self.summarise(_arrays(block)).items()}
+            return pa.table({"book": block["book"][:1], "block": block["block"][:1], **summary})
 
-        def chain(key: tuple, summaries: pd.DataFrame) -> pd.DataFrame:
+        def chain(summaries: pa.Table) -> pa.Table:
             state, starts = self.initial_state, []
-            for summary in summaries.sort_values("block").itertuples():
-                starts.append({"book": key[0], "block": summary.block, **state})
+            for summary in summaries.sort_by("block").to_pylist():
+                starts.append({"book": summary["book"], "block": summary["block"], **state})
                 state = self.advance(state, summary)
-            return pd.DataFrame(starts)
+            return pa.Table.from_pylist(starts)
 
-        def replay(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-            return self.replay(block.sort_values("second")).assign(book=key[0])
+        def replay(block: pa.Table) -> pa.Table:
+            result = self.replay(_arrays(block))
+            return pa.table({"book": pa.repeat(block["book"][0], len(result["second"])), **result})
 
         keys = "book STRING, block BIGINT"
         state_schema = ", ".join(f"{name} BIGINT" for name in self.initial_state)
         blocked = rows.withColumn("block", never_null(floor_to("second", block_s)))
         starts = (
             blocked.groupBy("book", "block")
-            .applyInPandas(summarise, f"{keys}, {self.summary_schema}")
+            .applyInArrow(summarise, f"{keys}, {self.summary_schema}")
             .groupBy("book")
-            .applyInPandas(chain, f"{keys}, {state_schema}")
+            .applyInArrow(chain, f"{keys}, {state_schema}")
         )
         return (
             blocked.join(starts, ["book", "block"])
             .groupBy("book", "block")
-            .applyInPandas(replay, f"book STRING, {self.result_schema}")
+            .applyInArrow(replay, f"book STRING, {self.result_schema}")
         )
 
 
@@ -85,32 +96,30 @@ def _chain(following: np.ndarray, position: int) -> np.ndarray:
     return np.array(visited, dtype=np.int64)
 
 
-def _summarise_alerts(cooldown_s: int, block: pd.DataFrame) -> dict:
-    seconds = block["second"].to_numpy()
+def _summarise_alerts(cooldown_s: int, block: Arrays) -> Arrays:
+    seconds = block["second"]
     following = np.searchsorted(seconds, seconds + cooldown_s)
     # A silence from an earlier block ends before that of this block's first alert would.
     openers = slice(following[0] + 1)
     return {"openers": seconds[openers], "closers": seconds[_chain_ends(following)[openers]]}
 
 
-def _advance_silence(cooldown_s: int, state: dict, summary: tuple) -> dict:
-    opener = np.searchsorted(summary.openers, state["notified"] + cooldown_s)
-    return {"notified": summary.closers[opener]} if opener < len(summary.openers) else state
+def _advance_silence(cooldown_s: int, state: dict, summary: dict) -> dict:
+    opener = bisect_left(summary["openers"], state["notified"] + cooldown_s)
+    return {"notified": summary["closers"][opener]} if opener < len(summary["openers"]) else state
 
 
-def _replay_alerts(cooldown_s: int, block: pd.DataFrame) -> pd.DataFrame:
-    seconds, earlier = block["second"].to_numpy(), block["notified"].iat[0]
+def _replay_alerts(cooldown_s: int, block: Arrays) -> Arrays:
+    seconds, earlier = block["second"], block["notified"][0]
     opener = np.searchsorted(seconds, earlier + cooldown_s)
     notifying = _chain(np.searchsorted(seconds, seconds + cooldown_s), opener)
     # The first row credits the alerts before the opener to the earlier block's notification.
-    counts = pd.DataFrame(
-        {
-            "second": np.append(earlier, seconds[notifying]),
-            "spread": np.append(np.nan, block["spread"].to_numpy()[notifying]),
-            "n_alerts": np.diff(notifying, prepend=0, append=len(seconds)),
-        }
-    )
-    return counts[counts["n_alerts"] > 0]
+    counts = {
+        "second": np.append(earlier, seconds[notifying]),
+        "spread": np.append(-np.inf, block["spread"][notifying]),
+        "n_alerts": np.diff(notifying, prepend=0, append=len(seconds)),
+    }
+    return {name: values[counts["n_alerts"] > 0] for name, values in counts.items()}
 
 
 def alert_cooldown(alerts: DataFrame, cooldown_s: int = 300, block_s: int = DAY) -> DataFrame:
@@ -138,10 +147,8 @@ def alert_cooldown(alerts: DataFrame, cooldown_s: int = 300, block_s: int = DAY)
 class _Walk:
     """A block's cumulative sum. Position `p` is after `p` rows; the sum *rests* when it is zero."""
 
-    def __init__(self, block: pd.DataFrame):
-        self.limit = int(block["limit"].iat[0])
-        self.seconds = block["second"].to_numpy()
-        self.steps = block["step"].to_numpy()
+    def __init__(self, block: Arrays):
+        self.limit, self.seconds, self.steps = int(block["limit"][0]), block["second"], block["step"]
         # A step beyond the limit has the same effect as one just beyond it, and cannot overflow.
         self.total = np.append(0, np.cumsum(np.clip(self.steps, -self.limit, self.limit + 1)))
         self.lowest = np.minimum.accumulate(self.total[1:])
@@ -161,15 +168,17 @@ class _Walk:
             _, lows, highs = tables[-1]
             wider_lows = np.minimum(lows[:-width], lows[width:])
             tables.append((2 * width, wider_lows, np.maximum(highs[:-width], highs[width:])))
-        position = np.arange(1, size + 1)
+        rests, rising = np.arange(1, size + 1), np.flatnonzero(self.steps > 0)
+        position, floor = rising + 1, self.total[rising]
         for width, lows, highs in reversed(tables):
             within = np.minimum(position, len(lows) - 1)
-            quiet = (lows[within] > self.total) & (highs[within] <= self.total + self.limit)
+            quiet = (lows[within] > floor) & (highs[within] <= floor + self.limit)
             position += width * (quiet & (position == within))
-        return position
+        rests[rising] = position
+        return rests
 
 
-def _summarise_steps(block: pd.DataFrame) -> dict:
+def _summarise_steps(block: Arrays) -> Arrays:
     walk = _Walk(block)
     # Entering scores between two of these bounds all rest first at the same position.
     bounds = np.concatenate([[0], 1 - walk.lowest, walk.limit + 1 - walk.highest])
@@ -185,32 +194,29 @@ def _summarise_steps(block: pd.DataFrame) -> dict:
     }
 
 
-def _advance_score(state: dict, summary: tuple) -> dict:
-    case = np.searchsorted(summary.entries, state["score"], side="right") - 1
-    if summary.rested[case] or state["score"] == 0:
-        return {"score": summary.gains[case], "since": summary.sinces[case]}
-    return {"score": state["score"] + summary.gains[case], "since": state["since"]}
+def _advance_score(state: dict, summary: dict) -> dict:
+    case = bisect_right(summary["entries"], state["score"]) - 1
+    if summary["rested"][case] or state["score"] == 0:
+        return {"score": summary["gains"][case], "since": summary["sinces"][case]}
+    return {"score": state["score"] + summary["gains"][case], "since": state["since"]}
 
 
-def _replay_steps(block: pd.DataFrame) -> pd.DataFrame:
-    walk = _Walk(block)
-    entering = block["score"].iat[0]
+def _replay_steps(block: Arrays) -> Arrays:
+    walk, entering = _Walk(block), block["score"][0]
     rests = _chain(walk.next_rests(), walk.first_rest(entering))
     starts = np.append(0, rests)[:-1]
     scores = walk.total[rests - 1] - walk.total[starts] + walk.steps[rests - 1]
     sinces = walk.seconds[starts]
     if entering > 0:
         scores[:1] += entering
-        sinces[:1] = block["since"].iat[0]
-    outcomes = pd.DataFrame(
-        {
-            "second": walk.seconds[rests - 1],
-            "since": sinces,
-            "baseline_bp": block["baseline_bp"].iat[0],
-            "score": scores,
-        }
-    )
-    return outcomes[scores > walk.limit]
+        sinces[:1] = block["since"][0]
+    outcomes = {
+        "second": walk.seconds[rests - 1],
+        "since": sinces,
+        "baseline_bp": block["baseline_bp"][starts],
+        "score": scores,
+    }
+    return {name: values[scores > walk.limit] for name, values in outcomes.items()}
 
 
 def spread_shifts(series: DataFrame, limit_baselines: int = 60, block_s: int = DAY) -> DataFrame:

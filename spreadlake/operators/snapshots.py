@@ -1,18 +1,23 @@
 """From raw exchange responses to spread rows and order-book levels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import with_computed
-from spreadlake.functions.documents import has_key, with_document
+from spreadlake.functions.documents import has_path, with_document
 from spreadlake.functions.numbers import PRICE_PLACES, parse_price, round_price, spread_pct
 from spreadlake.functions.times import event_second
-from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SNAPSHOT, SNAPSHOT_PRICES
+from spreadlake.operators.records import has_long_text
+from spreadlake.schemas import SNAPSHOT, SNAPSHOT_PRICES
+
+
+def _own_book(payload: Column) -> Column:
+    return F.get(payload.bids, 0).book
 
 
 def parse_snapshots(responses: DataFrame, fields: str = SNAPSHOT) -> DataFrame:
     """Add `payload`, the snapshot in each `body`; null where the body holds none."""
-    parsed = with_document(responses, fields)
+    parsed = with_document(responses, fields, lambda document: F.isnotnull(_own_book(document.payload)))
     return parsed.withColumn("payload", F.col("document.payload")).drop("document")
 
 
@@ -45,13 +50,13 @@ def judge_responses(responses: DataFrame, places: int = PRICE_PLACES) -> DataFra
     """
     quoted = with_stored_quote(with_top_of_book(responses), places)
     timed = with_computed(quoted, second=event_second("payload.updated_at"))
-    book = F.get("payload.bids", 0).book
+    book = _own_book(F.col("payload"))
     reason = (
         F.when(F.isnull("payload"), "no_payload")
         .when(F.isnull("payload.bids") | (F.size("payload.bids") == 0), "no_bids")
         .when(F.isnull("payload.asks") | (F.size("payload.asks") == 0), "no_asks")
         .when(F.isnull("raw_bid") | F.isnull("raw_ask"), "bad_price")
-        .when(F.isnull(book) & ~has_key("body", "$.payload.bids[0].book"), "no_book")
+        .when(F.isnull(book) & ~has_path("unusual", "$.payload.bids[0].book"), "no_book")
         .when(F.isnull("second"), "bad_timestamp")
         .when(F.col("bid") == 0, "zero_bid")
     )
@@ -69,12 +74,8 @@ def judge_responses(responses: DataFrame, places: int = PRICE_PLACES) -> DataFra
 
 def refuse_long_texts(judged: DataFrame) -> DataFrame:
     """Also reject, as `bad_text`, the records whose texts the spread table cannot hold."""
-    too_long = (F.length("orderbook_timestamp") > MAX_TIME_LENGTH) | (
-        F.length("book") > MAX_BOOK_LENGTH
-    )
-    return judged.withColumn(
-        "reject_reason", F.coalesce("reject_reason", F.when(too_long, "bad_text"))
-    )
+    reason = F.coalesce("reject_reason", F.when(has_long_text(), "bad_text"))
+    return judged.withColumn("reject_reason", reason)
 
 
 def snapshot_levels(responses: DataFrame) -> DataFrame:

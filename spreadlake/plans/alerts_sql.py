@@ -27,11 +27,14 @@ SELECT book, {at("min(sec)")} AS first_ts, {at("max(sec)")} AS last_ts, count(*)
 FROM {episodes("alerts")} GROUP BY book, episode"""
 
 ALERT_IMPACT = f"""WITH {_ALERTS},
-incidents AS (SELECT book, min(sec) AS first_s, max(sec) AS last_s FROM {episodes("alerts")} GROUP BY book, episode)
+incidents AS (
+    SELECT book, min(sec) AS first_s, max(sec) AS last_s FROM {episodes("alerts")} GROUP BY book, episode
+)
 SELECT i.book, {at("first_s")} AS first_ts, {at("last_s")} AS last_ts,
     count(*) FILTER (sec < first_s) AS n_before, count(*) FILTER (sec > last_s) AS n_after,
     avg(spread) FILTER (sec < first_s) AS mean_before, avg(spread) FILTER (sec > last_s) AS mean_after,
-    arg_max(mid, sec) FILTER (sec < first_s) AS mid_before, arg_max(mid, sec) FILTER (sec > last_s) AS mid_after
+    arg_max(mid, sec) FILTER (sec < first_s) AS mid_before,
+    arg_max(mid, sec) FILTER (sec > last_s) AS mid_after
 FROM incidents i JOIN series s ON s.book = i.book AND sec BETWEEN first_s - 300 AND last_s + 300
 GROUP BY ALL"""
 

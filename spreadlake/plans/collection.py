@@ -6,15 +6,13 @@ from spreadlake.jobs.export import lake_under
 from spreadlake.jobs.ingest import collect_records, ingest_messages, store_responses
 from spreadlake.operators import collectors, depth, snapshots
 from spreadlake.operators.records import accepted, accepted_records, judge_messages, rejected
-from spreadlake.schemas import SPREAD_COLUMNS
+from spreadlake.schemas import RECORD, SPREAD_COLUMNS
 from spreadlake.session import new_workspace
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sinks.storage import append_parquet, read_parquet
 from spreadlake.sources.lake import read_lake
 from spreadlake.sources.tables import read_table
 
-PUBLISHED_RECORD = "orderbook_timestamp STRING, book STRING, bids DOUBLE, asks DOUBLE, spread DOUBLE"
-
 
 def poll_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that the collectors were due to make, with its URL."""
@@ -39,7 +37,7 @@ def collect_spread_records(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "collect")
     responses = read_table(spark, data_dir, "book_responses")
     collect_records(responses, f"{workspace}/outbox", f"{workspace}/quarantine")
-    return spark.read.schema(PUBLISHED_RECORD).json(f"{workspace}/outbox")
+    return spark.read.schema(RECORD).json(f"{workspace}/outbox")
 
 
 def ingest_webhook_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ levels AS MATERIALIZED (
         FROM (
             SELECT response_id, requested_book, doc ->> '$.payload.updated_at' AS updated_at,
                 unnest(['bid', 'ask']) AS side,
-                unnest([json_extract(doc, '$.payload.bids[*]'), json_extract(doc, '$.payload.asks[*]')]) AS list
+                unnest([json_extract(doc, '$.payload.bids[*]'),
+                    json_extract(doc, '$.payload.asks[*]')]) AS list
             FROM documents
         )
     )

@@ -9,7 +9,8 @@ counts AS (
     SELECT book, sec, count(*) AS copies, count(DISTINCT (bid, ask, spread)) AS versions
     FROM observed WHERE isfinite(bid) AND isfinite(ask) GROUP BY ALL
 )
-SELECT book, {at("sec")} AS ts, bid, ask, spread, copies, versions FROM series JOIN counts USING (book, sec)"""
+SELECT book, {at("sec")} AS ts, bid, ask, spread, copies, versions
+FROM series JOIN counts USING (book, sec)"""
 
 SERIES_GAPS = f"""WITH {SERIES}
 SELECT book, {at("sec + 1")} AS gap_start, {at("next_sec - 1")} AS gap_end, next_sec - sec - 1 AS missing_s,
@@ -28,7 +29,8 @@ FROM (
 
 QUOTE_CHANGE_LOG = f"""WITH {SERIES},
 marked AS (
-    SELECT *, (sec - lag(sec) OVER w <= 10 AND bid = lag(bid) OVER w AND ask = lag(ask) OVER w) IS NOT TRUE AS opens
+    SELECT *, (sec - lag(sec) OVER w <= 10 AND bid = lag(bid) OVER w AND ask = lag(ask) OVER w)
+        IS NOT TRUE AS opens
     FROM series WINDOW w AS ({_BY_BOOK})
 ),
 runs AS (

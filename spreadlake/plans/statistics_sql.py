@@ -18,7 +18,10 @@ SPREAD_DISTRIBUTION = f"""WITH {OBSERVED},
 shares AS (
     SELECT *, (sum(n_rows) OVER (PARTITION BY book, day ORDER BY spread))::BIGINT AS n_up_to,
         n_up_to / sum(n_rows) OVER (PARTITION BY book, day) AS share_up_to
-    FROM (SELECT book, {at("sec")}::DATE AS day, spread + 0.0 AS spread, count(*) AS n_rows FROM observed GROUP BY ALL)
+    FROM (
+        SELECT book, {at("sec")}::DATE AS day, spread + 0.0 AS spread, count(*) AS n_rows
+        FROM observed GROUP BY ALL
+    )
 )
 SELECT *, spread = min(spread) FILTER (share_up_to >= 0.5) OVER (PARTITION BY book, day) AS is_median
 FROM shares"""

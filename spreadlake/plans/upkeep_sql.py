@@ -74,7 +74,8 @@ FROM (
 TABLE_QUALITY_PROFILE = f"""SELECT book, count(*) AS n_rows,
     count(*) FILTER (sec IS NULL) AS n_bad_time, count(*) FILTER (sec <> wall) AS n_offset,
     count(*) FILTER (NOT finite) AS n_bad_number,
-    count(*) FILTER (finite AND (bid = 0 OR spread <> {rounded("(ask - bid) * 100 / bid")})) AS n_wrong_spread,
+    count(*) FILTER (finite AND (bid = 0 OR spread <> {rounded("(ask - bid) * 100 / bid")}))
+        AS n_wrong_spread,
     count(*) - count(DISTINCT (orderbook_timestamp, bid, ask, spread)) AS n_repeats
 FROM (
     SELECT *, (isfinite(bid) AND isfinite(ask) AND isfinite(spread)) IS TRUE AS finite

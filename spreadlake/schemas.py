@@ -3,6 +3,7 @@
 # Longest texts that the spread table holds, in characters.
 MAX_TIME_LENGTH = 50
 MAX_BOOK_LENGTH = 10
+TEXT_LIMITS = {"orderbook_timestamp": MAX_TIME_LENGTH, "book": MAX_BOOK_LENGTH}
 
 # The spread table, and the column order of every CSV file. Spreads are in percent of the bid.
 SPREAD_COLUMNS = ("orderbook_timestamp", "book", "bid", "ask", "spread")
@@ -19,9 +20,9 @@ SNAPSHOT = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING, amount: STRING>
 SNAPSHOT_PRICES = _SNAPSHOT.format("STRUCT<book: STRING, price: STRING>")
 SNAPSHOT_TIME = "payload STRUCT<updated_at: STRING>"
 
-# A posted spread record; `bids` and `asks` are single prices. VARIANT tells null from absent.
+# A posted spread record; `bids` and `asks` are single prices.
 RECORD_KEYS = ("orderbook_timestamp", "book", "bids", "asks", "spread")
-RECORD = ", ".join(f"{key} VARIANT" for key in RECORD_KEYS)
+RECORD = "orderbook_timestamp STRING, book STRING, bids DOUBLE, asks DOUBLE, spread DOUBLE"
 
 _ARCHIVED_LINE = "file_path STRING, line_no BIGINT, line STRING"
 

@@ -2,9 +2,18 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter
-
-from spreadlake.functions.times import folder_keys, partition_keys
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from spreadlake.functions.times import (
+    MINUTE,
+    TEN_MINUTES,
+    batch_folder_name,
+    floor_to,
+    folder_keys,
+    partition_keys,
+    utc_datetime,
+)
 from spreadlake.schemas import LAKE_KEYS, SPREAD_COLUMNS
 from spreadlake.sinks.storage import Folder, append, stage, write_once
 
@@ -20,11 +29,13 @@ CSV_OPTIONS = {
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def _csv_writer(rows: DataFrame, *keys: str) -> DataFrameWriter:
-    # Rebalancing gives a quiet folder a single file and spreads a busy one over many tasks.
-    balanced = rows.select(*SPREAD_COLUMNS, *keys).hint("rebalance", *keys)
-    writer = balanced.write.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    return writer.partitionBy(*keys) if keys else writer
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+
+
+def _gathered(rows: DataFrame, start: Column) -> DataFrame:
+    """Rebalance by `start`, so that a quiet folder gets a single file and a busy one many tasks."""
+    return rows.select(*SPREAD_COLUMNS, start.alias("start")).hint("rebalance", "start")
 
 
 def append_to_lake(rows: DataFrame, lake: str, change_id: str | None = None) -> None:
@@ -32,7 +43,8 @@ def append_to_lake(rows: DataFrame, lake: str, change_id: str | None = None) ->
 
     Neighbouring exports share a minute, so existing files are never replaced.
     """
-    writer = _csv_writer(rows.withColumns(partition_keys("second")), *LAKE_KEYS)
+    placed = _gathered(rows, floor_to("second", MINUTE)).withColumns(partition_keys("start")).drop("start")
+    writer = _csv_writer(placed).partitionBy(*LAKE_KEYS)
     append(rows.sparkSession, lake, lambda path: writer.csv(path, "append"), change_id)
 
 
@@ -48,18 +60,26 @@ def write_batch(rows: DataFrame, root: str, name: str) -> None:
     parent = Folder(rows.sparkSession, root)
     if (parent / name).exists():
         raise FileExistsError(f"{parent.path}/{name}")
-    write_once(parent, name, _csv_writer(rows).csv)
+    write_once(parent, name, _csv_writer(rows.select(*SPREAD_COLUMNS).hint("rebalance")).csv)
 
 
-def write_batches(rows: DataFrame, root: str, change_id: str | None = None) -> None:
-    """Write spread rows to the folders that their `batch_folder` names, in a single pass.
+def write_batches(
+    rows: DataFrame, root: str, change_id: str | None = None, window_s: int = TEN_MINUTES
+) -> None:
+    """Write spread rows, in a single pass, to the folders of the windows that begin at their `start`.
 
     If one of the folders exists, none is added. Calling again with the same `change_id` completes
     an interrupted call and otherwise does nothing.
     """
+
+    def folder_name(entry: str) -> str:
+        start = int(entry.removeprefix("start="))
+        return batch_folder_name(utc_datetime(start), utc_datetime(start + window_s))
+
     target = Folder(rows.sparkSession, root)
-    staged = stage(target, change_id or uuid.uuid4().hex, _csv_writer(rows, "batch_folder").csv)
-    waiting = {entry.removeprefix("batch_folder="): entry for entry in staged.names()}
+    writer = _csv_writer(_gathered(rows, F.col("start"))).partitionBy("start")
+    staged = stage(target, change_id or uuid.uuid4().hex, writer.csv)
+    waiting = {folder_name(entry): entry for entry in staged.names()}
     if taken := sorted(waiting.keys() & set(target.names())):
         raise FileExistsError(f"{target.path}/{taken[0]}")
     for name, entry in waiting.items():

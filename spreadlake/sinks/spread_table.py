@@ -5,11 +5,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS
+from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS, TEXT_LIMITS
 from spreadlake.sinks.storage import Folder, append_parquet
 
-TEXT_LIMITS = {"orderbook_timestamp": MAX_TIME_LENGTH, "book": MAX_BOOK_LENGTH}
-
 
 class SpreadTable:
     """A catalog table over a Parquet folder, created if absent.

@@ -4,27 +4,38 @@ Output is written under a hidden name and renamed once complete, so readers neve
 and a repeated attempt can tell that it is done. An output has one writer at a time.
 """
 
+import copy
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadlake.session import with_settings
+
 Write = Callable[[str], None]
 
+# Calls to the file system mostly wait for an answer, so several are made at a time.
+_CONCURRENT_CALLS = 8
+_MINUTES_PER_HOUR = 60
+
 
 class Folder:
     """A path on the file system that Spark reads and writes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._path_class(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -38,6 +49,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        entries = self._system.globStatus((self / pattern)._path)
+        return [entry.getPath().toString() for entry in entries or []]
+
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that must not exist yet, in a folder that does."""
         if target.exists():
@@ -46,13 +62,34 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def move_content_to(self, target: "Folder") -> None:
-        """Move all visible files into the same subfolders of `target`, keeping what is there."""
-        present = set(target.names())
-        for name in self.names():
-            if name in present and self._system.isDirectory(self._path_class(self._path, name)):
-                (self / name).move_content_to(target / name)
-            else:
-                (self / name).move_to(target / name)
+        """Move all visible files into the same `key=value` subfolders of `target`, keeping its own."""
+
+        def merge(source: Folder, into: Folder) -> list[tuple[Folder, Folder]]:
+            """Move what `into` lacks, and return the subfolders that both have."""
+            names = source.names()
+            subfolders = {name for name in names if "=" in name}
+            shared = subfolders and subfolders.intersection(into.names())
+            for name in names:
+                if name not in shared:
+                    (source / name).move_to(into / name)
+            return [(source / name, into / name) for name in shared]
+
+        pairs = [(self, target)]
+        with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+            while pairs:
+                pairs = [pair for deeper in pool.map(merge, *zip(*pairs)) for pair in deeper]
+
+
+@contextmanager
+def coarse_listing(spark: SparkSession) -> Iterator[None]:
+    """While a reader is set up, have many folders listed by one job with a task per core.
+
+    By default Spark starts a job for the minutes of each single hour, with a task per minute.
+    """
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    n_tasks = spark.sparkContext.defaultParallelism
+    with with_settings(spark, {f"{prefix}.threshold": _MINUTES_PER_HOUR, f"{prefix}.parallelism": n_tasks}):
+        yield
 
 
 def checked_id(change_id: str) -> str:
@@ -97,4 +134,5 @@ def append_parquet(rows: DataFrame, root: str, change_id: str | None = None) ->
 
 def read_parquet(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
     """Read a Parquet folder back with the schema of `like`, even if it holds no file."""
-    return spark.read.schema(like.schema).parquet(root)
+    with coarse_listing(spark):
+        return spark.read.schema(like.schema).parquet(root)

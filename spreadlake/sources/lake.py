@@ -6,41 +6,47 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.functions.times import MICROS, epoch_micros, event_time, utc_datetime
+from spreadlake.functions.times import BATCH_FOLDER, MICROS, epoch_micros, event_time, utc_datetime
 from spreadlake.operators.lines import good_lines
 from spreadlake.schemas import LAKE_KEY_FIELDS, LAKE_KEYS, SPREAD_COLUMNS, SPREAD_ROW
 from spreadlake.sinks.csv_files import CSV_OPTIONS
-from spreadlake.sinks.storage import Folder
+from spreadlake.sinks.storage import Folder, coarse_listing
 
 _STRICT = {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true", "lineSep": "\n"}
-_LINE = f"line STRING, {LAKE_KEY_FIELDS}"
 
 Keys = tuple[str, ...]
 
 
+def _read(spark: SparkSession, folders: list[str], schema: str, kind: str, **options: str) -> DataFrame:
+    """The rows of some folders, each with its `file_path`."""
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, file_path STRING")
+    with coarse_listing(spark):
+        return spark.read.load(folders, kind, schema, **options).select("*", "_metadata.file_path")
+
+
+def _hour_folders(spark: SparkSession, lake: str) -> list[str]:
+    return Folder(spark, lake).matching("/".join(f"{key}=*" for key in LAKE_KEYS[:-1]))
+
+
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """The rows of an undamaged lake with their five folder keys. An empty book reads as null."""
-    return spark.read.schema(f"{SPREAD_ROW}, {LAKE_KEY_FIELDS}").options(**_STRICT).csv(lake)
+    schema = f"{SPREAD_ROW}, {LAKE_KEY_FIELDS}"
+    return _read(spark, _hour_folders(spark, lake), schema, "csv", basePath=lake, **_STRICT).drop("file_path")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all undamaged batch folders under `root`, with their `batch_folder`."""
-    folders = [f"{root}/{name}" for name in Folder(spark, root).names() if name.endswith(".csv")]
-    if not folders:
-        return spark.createDataFrame([], f"{SPREAD_ROW}, batch_folder STRING")
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    rows = spark.read.schema(SPREAD_ROW).options(**_STRICT).csv(folders)
-    return rows.withColumn("batch_folder", folder)
+    folders = Folder(spark, root).matching(BATCH_FOLDER.format(end="*", start="*"))
+    folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+    rows = _read(spark, folders, SPREAD_ROW, "csv", **_STRICT)
+    return rows.select(*SPREAD_COLUMNS, folder.alias("batch_folder"))
 
 
 def read_lake_lines(spark: SparkSession, lake: str, folders: list[str] | None = None) -> DataFrame:
-    """Every `line` of a lake that may be damaged, with its `file_path` and folder keys."""
-    if folders is None:
-        folders = [f"{lake}/{name}" for name in Folder(spark, lake).names()]
-    if not folders:
-        return spark.createDataFrame([], f"file_path STRING, {_LINE}")
-    lines = spark.read.schema(_LINE).option("basePath", lake).text(folders)
-    return lines.select("_metadata.file_path", "line", *LAKE_KEYS)
+    """Every `line` of a lake that may be damaged, with its folder keys and `file_path`."""
+    folders = _hour_folders(spark, lake) if folders is None else folders
+    return _read(spark, folders, f"line STRING, {LAKE_KEY_FIELDS}", "text", basePath=lake)
 
 
 def _minute_keys(moment: datetime) -> Keys:
@@ -48,8 +54,8 @@ def _minute_keys(moment: datetime) -> Keys:
 
 
 def _folders_between(folder: Folder, low: Keys, high: Keys) -> Iterator[str]:
-    """The fewest folders that cover a range of keys. An empty bound is open."""
-    if not low and not high:
+    """The hour and minute folders that cover a range of keys. An empty bound is open."""
+    if not low and not high and folder.path.rpartition("/")[2].startswith(("hour=", "minute=")):
         yield folder.path
         return
     for name in folder.names():

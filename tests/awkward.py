@@ -18,8 +18,12 @@ from spreadlake.schemas import TABLES
 from tests.support import arrow_table, moment, record, snapshot, stamp
 
 PRICES = {"dov_pel": 23.8, "eru_pel": 26.1, "dov_eru": 0.91, "zan_pel": 700_000.0, "zan_dov": 29_400.0}
+ASKED_FOR = [*PRICES, "a,b", "unknown"]
 ODD_BOOKS = ["DOV_PEL", "dov_pel ", "a,b", 'say "x"', "ñú_é", "😀_pel", "", None]
-BAD_TIMES = [None, "", "None", "1735689600", "2025-02-30T00:00:00", "2025-01-01 00:00:00", "2025-01-01T24:00:00"]
+BAD_TIMES = [
+    *(None, "", "None", "1735689600"),
+    *("2025-02-30T00:00:00", "2025-01-01 00:00:00", "2025-01-01T24:00:00"),
+]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, 2.675, 1e6]
 BAD_PRICES = [None, "n/a", "nan", "inf", "1_000", "12,50", "", "1e999", True, [1], "0.004", 0, "-3.5", 2.675]
 SECONDS = [*range(-420, 300), *range(DAY - 130, DAY + 330)]
@@ -117,55 +121,80 @@ def _archives(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     return batch_lines, lake_lines
 
 
-def _tables() -> dict[str, list[tuple]]:
-    draw = random.Random(7)
-    batch_lines, lake_lines = _archives(draw)
+def _responses(draw: random.Random) -> list[tuple]:
     calls = [(book, second) for second in range(-150, 150) for book in ("dov_pel", "dov_eru")]
-    calls += draw.sample(calls, 20)
-    posted = [(book, second) for second in SECONDS[300:] for book in draw.sample([*PRICES], draw.randint(0, 2))]
-    posted = [(book, second) for book, second in posted if book != "zan_dov" or second % 200 < 100]
-    posts = [(second, _message_body(draw, _row(draw, book, second))) for book, second in posted]
+    rows = []
+    for number, (book, second) in enumerate([*calls, *draw.sample(calls, 20)]):
+        requested, received = moment(second + 0.5), moment(second + 0.5 + draw.random() * 9)
+        status = draw.choice([200, 200, 429, 500, None])
+        body = _response_body(draw, book, second - number % 7)
+        rows.append((number, number % 4, book, requested, received, status, body))
+    return rows
+
+
+def _messages(draw: random.Random) -> list[tuple]:
+    posts = [
+        (second, _message_body(draw, _row(draw, book, second)))
+        for second in SECONDS[300:]
+        for book in draw.sample([*PRICES], draw.randint(0, 2))
+        if book != "zan_dov" or second % 200 < 100
+    ]
     delays = [0.25] * 12 + [-3, 600, 600.000001, 10_800, 10_800.5]
+    return [
+        (number, moment(second + draw.choice(delays)), body)
+        for number, (second, body) in enumerate([*posts, *draw.sample(posts, 40)])
+    ]
+
+
+def _collector_runs() -> list[tuple]:
+    site = "https://x.test"
+    return [
+        (0, "a", "table", site, "/b?n=", "dov_pel,eru_pel,", moment(-400.25), moment(100.75)),
+        (1, "a", "table", site, "/b?n=", "dov_pel, eru_pel,dov_pel,no_pel", moment(50), moment(4_000)),
+        (2, "b", "archive", None, "/b?n=", "dov_eru", moment(0), moment(2.5)),
+        (4, "b", "table", site, None, "zan_pel", moment(10), moment(10)),
+        (5, "b", "table", site, "", None, moment(0), moment(60)),
+        (6, "c", "table", site, "", "zan_dov", moment(0), None),
+    ]
+
+
+def _export_runs() -> list[tuple]:
     starts = [-1_200, -599.5, -599.25, 0, 0, 90.5, 274, None, DAY - 30.25, DAY + 1_200]
-    books = [*PRICES, "a,b", "unknown"]
+    attempts = [*((start, "success") for start in starts), (700, "failed"), (1_300, "running")]
+    return [
+        (number, moment((start or 0) // 600 * 600), 1, None if start is None else moment(start), state)
+        for number, (start, state) in enumerate(attempts)
+    ]
+
+
+def _alert_rules(draw: random.Random) -> list[tuple]:
+    older = [(book, draw.choice([None, 0.08, 0.3]), draw.randint(-9, 6) * 50.5) for book in ASKED_FOR * 6]
+    latest = zip(ASKED_FOR, [0.5, 0.32, 0.0, None, 0.6, -1.0, 0.1], [DAY] * len(ASKED_FOR))
+    return [
+        (number, book, threshold, moment(start))
+        for number, (book, threshold, start) in enumerate([*older, *latest])
+    ]
+
+
+def _window_request(draw: random.Random, number: int) -> tuple:
+    start, length = draw.randint(-1_000, 700) / 2, draw.choice([-5, 0, 1, 63, 64.5, 700, 400 * DAY])
+    end = None if draw.random() < 0.1 else moment(start + length)
+    return number, draw.choice([*ASKED_FOR, None]), moment(start), end
+
+
+def _tables() -> dict[str, list[tuple]]:
+    draw = random.Random(7)
+    batch_lines, lake_lines = _archives(draw)
     return {
         "spread_books": _stored_rows(draw),
-        "book_responses": [
-            (number, number % 4, book, moment(second + 0.5), moment(second + draw.random() * 9 + 0.5))
-            + (draw.choice([200, 200, 429, 500, None]), _response_body(draw, book, second - number % 7))
-            for number, (book, second) in enumerate(calls)
-        ],
-        "spread_messages": [
-            (number, moment(second + draw.choice(delays)), body)
-            for number, (second, body) in enumerate([*posts, *draw.sample(posts, 40)])
-        ],
-        "collector_runs": [
-            (0, "a", "table", "https://x.test", "/b?n=", "dov_pel,eru_pel,", moment(-400.25), moment(100.75)),
-            (1, "a", "table", "https://x.test", "/b?n=", "dov_pel, eru_pel,dov_pel,no_pel", moment(50), moment(4_000)),
-            (2, "b", "archive", None, "/b?n=", "dov_eru", moment(0), moment(2.5)),
-            (4, "b", "table", "https://x.test", None, "zan_pel", moment(10), moment(10)),
-            (5, "b", "table", "https://x.test", "", None, moment(0), moment(60)),
-            (6, "c", "table", "https://x.test", "", "zan_dov", moment(0), None),
-        ],
-        "export_runs": [
-            (number, moment((start or 0) // 600 * 600), 1, None if start is None else moment(start), state)
-            for number, (start, state) in enumerate(
-                [*((start, "success") for start in starts), (700, "failed"), (1_300, "running")]
-            )
-        ],
+        "book_responses": _responses(draw),
+        "spread_messages": _messages(draw),
+        "collector_runs": _collector_runs(),
+        "export_runs": _export_runs(),
         "batch_lines": batch_lines,
         "lake_lines": lake_lines,
-        "alert_rules": [
-            *((number, books[number % 7], draw.choice([None, 0.08, 0.3]), moment(draw.randint(-9, 6) * 50.5))
-              for number in range(40)),
-            *((40 + number, book, threshold, moment(DAY))
-              for number, (book, threshold) in enumerate(zip(books, [0.5, 0.32, 0.0, None, 0.6, -1.0, 0.1]))),
-        ],
-        "window_requests": [
-            (number, draw.choice([*books, None]), moment(start), draw.choice([None, *[moment(start + length)] * 9]))
-            for number in range(150)
-            for start, length in [(draw.randint(-1_000, 700) / 2, draw.choice([-5, 0, 1, 63, 64.5, 700, 400 * DAY]))]
-        ],
+        "alert_rules": _alert_rules(draw),
+        "window_requests": [_window_request(draw, number) for number in range(150)],
     }
 
 

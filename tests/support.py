@@ -56,7 +56,9 @@ def series(spark: SparkSession, points: Iterable[tuple]) -> DataFrame:
 def snapshot(bid="17.621", ask="17.629", book="dov_pel", time=stamp(0), **payload) -> str:
     """The body of a response with one level per side; `payload` replaces or adds keys."""
     bids, asks = ([{"book": book, "price": price, "amount": "1"}] for price in (bid, ask))
-    return json.dumps({"success": True, "payload": {"bids": bids, "asks": asks, "updated_at": time} | payload})
+    return json.dumps(
+        {"success": True, "payload": {"bids": bids, "asks": asks, "updated_at": time} | payload}
+    )
 
 
 def responses(spark: SparkSession, bodies: Iterable[str | None]) -> DataFrame:

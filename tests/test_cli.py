@@ -56,7 +56,9 @@ def test_from_messages_to_exports(spark, run, tmp_path):
     exported = lines_under(tmp_path / "history" / "spread_books_partitioned")
     assert exported
     assert exported == lines_under(tmp_path / "batches") == lines_under(tmp_path / "lake")
-    assert "dov_pel" in run("monitor --view alert-episodes --source @/table --location @/view --rules %alert_rules")
+    assert "dov_pel" in run(
+        "monitor --view alert-episodes --source @/table --location @/view --rules %alert_rules"
+    )
 
 
 def test_an_export_reads_from_a_database(spark, run, tmp_path):

@@ -41,7 +41,9 @@ def test_an_unbroken_book_gives_the_known_layout_and_bytes(spark, tmp_path, caps
     assert name == "spread_book_20240712203433_20240712202433.csv"
     assert capsys.readouterr().out.count("usd_mxn") == 20
     lake = tmp_path / "spread_books_partitioned"
-    sizes = {str(file.parent.relative_to(lake)): len(file.read_text().splitlines()) for file in visible_files(lake)}
+    sizes = {
+        str(file.parent.relative_to(lake)): len(file.read_text().splitlines()) for file in visible_files(lake)
+    }
     assert sizes == {
         f"year=2024/month=07/day=12/hour=20/minute={minute}": n_rows
         for minute, n_rows in zip(range(24, 35), [26, *[60] * 9, 34])
@@ -49,7 +51,8 @@ def test_an_unbroken_book_gives_the_known_layout_and_bytes(spark, tmp_path, caps
     assert [len(visible_files(folder)) for folder in (tmp_path / name, lake)] == [1, 11]
     for folder in (tmp_path / name, lake):
         content = "".join(f"{line}\n" for line in lines_under(folder)).encode()
-        assert (len(content), hashlib.md5(content).hexdigest()) == (30_600, "08fff696e80253eb328d475508d4d26a")
+        assert len(content) == 30_600
+        assert hashlib.md5(content).hexdigest() == "08fff696e80253eb328d475508d4d26a"
 
 
 def test_the_window_is_closed_and_goes_by_the_wall_clock(spark):
@@ -63,7 +66,8 @@ def test_the_window_is_closed_and_goes_by_the_wall_clock(spark):
 
 def test_odd_values_survive_the_round_trip(spark, tmp_path):
     books = [" pad ", 'a,"b"', "line\nbreak", "back\\", "#hash", "ñ😀", None]
-    rows = [(stamp(0), book, math.nan, -math.inf, None) for book in books] + [(stamp(1), "x", 1e-7, 7e22, -0.5)]
+    rows = [(stamp(0), book, math.nan, -math.inf, None) for book in books]
+    rows.append((stamp(1), "x", 1e-7, 7e22, -0.5))
     export.export_window(spread_rows(spark, rows), str(tmp_path), moment(5))
     for copy in (read_batches(spark, str(tmp_path)), read_lake(spark, export.lake_under(str(tmp_path)))):
         assert_same_rows(copy.select(*SPREAD_COLUMNS), spread_rows(spark, rows))
@@ -132,7 +136,9 @@ def test_a_backfill_puts_each_row_in_one_folder_and_overwrites_none(spark, tmp_p
 
 
 def test_scheduled_runs_and_the_catch_up_cover_every_row(spark, tmp_path):
-    starts = [(600.5, "success"), (600.75, "success"), (1_100, "success"), (1_500, "failed"), (2_000, "success")]
+    starts = [
+        (600.5, "success"), (600.75, "success"), (1_100, "success"), (1_500, "failed"), (2_000, "success")
+    ]
     log = [(number, moment(start), 1, moment(start), state) for number, (start, state) in enumerate(starts)]
     runs, root = frame(spark, log, TABLES["export_runs"]), str(tmp_path)
     rows = spread_rows(spark, map(quote, [0, 1, 550, 1_200, 2_000, 2_001]))
@@ -143,4 +149,6 @@ def test_scheduled_runs_and_the_catch_up_cover_every_row(spark, tmp_path):
 
     assert tuples(described.select("export_id", "n_rows")) == [(0, 2), (2, 1), (4, 1)]
     assert stored(read_batches(spark, root)) == in_order(map(quote, [1, 550, 550, 2_000]))
-    assert stored(read_lake(spark, export.lake_under(root))) == in_order(map(quote, [0, 1, 550, 550, 1_200, 2_000]))
+    assert stored(read_lake(spark, export.lake_under(root))) == in_order(
+        map(quote, [0, 1, 550, 550, 1_200, 2_000])
+    )

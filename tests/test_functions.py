@@ -41,7 +41,9 @@ def test_rounding_gives_no_negative_zero(spark):
 
 def test_only_finite_decimal_text_is_a_price(spark):
     good = {"17.5": 17.5, "-3": -3.0, "+.5": 0.5, "5.": 5.0, "1e3": 1_000.0, "0": 0.0}
-    bad = [None, "", " 1", "1\n", "n/a", "nan", "inf", "Infinity", "1_000", "12,50", "1e999", "0x10", "1d", "٣"]
+    bad = [
+        None, "", " 1", "1\n", "n/a", "nan", "inf", "Infinity", "1_000", "12,50", "1e999", "0x10", "1d", "٣"
+    ]
     parsed = evaluate(spark, numbers.parse_price("value"), [*good, *bad], "STRING")
     assert parsed == [*good.values(), *[None] * len(bad)]
 
@@ -72,6 +74,7 @@ def test_invalid_times_are_null(spark):
         *("2025-01-01T00:00:00.", "2025-01-01T00:00:00z", "2025-01-01T00:00:00+0000"),
         *("2025-01-01T00:00:00+24:00", " 2025-01-01T00:00:00", "2025-01-01T00:00:00\n"),
         *("2025-01-01 00:00:00+00:00", "2025-02-30T00:00:00+00:00", "2025-01-01T23:59:60+00:00"),
+        *("2025-01-01T24:00:00+00:00", "2025-01-01T00:60:00+00:00", "2025-00-01T00:00:00+00:00"),
         *("2025-01-01T0:00:00 +00:00", " 2025-1-01T00:00:00+00:00", "2025-01-01T00:00:0.+00:00"),
         *("+2025-01-1T00:00:00+00:00", "20250-01-1T00:00:00+00:00", "0000-01-01T00:00:00+00:00"),
     ]

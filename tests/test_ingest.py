@@ -14,7 +14,7 @@ from spreadlake.jobs import ingest
 from spreadlake.operators.collectors import request_plan
 from spreadlake.schemas import RECORD_KEYS, SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.spread_table import SpreadTable
-from spreadlake.sources.database import embedded_database
+from spreadlake.sources.database import Database, embedded_database
 from spreadlake.sources.exchange import HttpGet, Request
 from spreadlake.sources.lake import read_batches, read_lake
 from spreadlake.streaming.ingest import start_polling
@@ -57,10 +57,13 @@ def test_polling_lands_one_row_per_request_failed_ones_too(spark, tmp_path):
         return (200 if request.book else 404), request.url
 
     for _ in range(2):
-        ingest.poll_order_books(collector(spark, "a_b,down,,a_b", 0, 50), fetch, str(tmp_path), change_id="poll")
+        ingest.poll_order_books(
+            collector(spark, "a_b,down,,a_b", 0, 50), fetch, str(tmp_path), change_id="poll"
+        )
     landed = spark.read.schema(TABLES["book_responses"]).parquet(str(tmp_path))
 
-    answers = [("a_b", 200, "https://x.test/book=a_b")] * 2 + [("down", None, None), ("", 404, "https://x.test/book=")]
+    answers = [("a_b", 200, "https://x.test/book=a_b")] * 2
+    answers += [("down", None, None), ("", 404, "https://x.test/book=")]
     assert tuples(landed.select("requested_at", "requested_book", "http_status", "body")) == in_order(
         (second, *answer) for second in range(50) for answer in answers
     )
@@ -95,7 +98,9 @@ def test_live_polling_covers_consecutive_seconds_across_a_restart(spark, tmp_pat
 
 def test_http_get_signs_requests_and_keeps_refusals(monkeypatch):
     def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 429, "", {}, io.BytesIO(request.headers["Stamp"].encode()))
+        raise urllib.error.HTTPError(
+            request.full_url, 429, "", {}, io.BytesIO(request.headers["Stamp"].encode())
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     fetch = HttpGet(headers=lambda request: {"Stamp": f"{request.book}@{request.due_us}"})
@@ -119,7 +124,8 @@ def test_the_ingest_appends_and_a_repeated_change_adds_nothing(spark, tmp_path):
         table = SpreadTable(spark, f"{tmp_path}/table")
         ingest.ingest_messages(posted, table, quarantine, change_id)
     assert tuples(table.read()) == [quote(0)] * 4
-    assert tuples(spark.read.parquet(quarantine).select("body", "reject_reason")) == [("{}", "missing_key")] * 2
+    quarantined = spark.read.parquet(quarantine).select("body", "reject_reason")
+    assert tuples(quarantined) == [("{}", "missing_key")] * 2
 
 
 def test_the_table_enforces_its_text_limits(spark, tmp_path):
@@ -151,8 +157,19 @@ def test_the_whole_flow_is_exactly_once_after_a_failure(spark, tmp_path, fail_mo
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("reject_reason")) == [("bad_text",)]
 
 
+def test_rows_that_a_repeated_task_loads_twice_are_stored_once(spark, monkeypatch):
+    write = Database._write
+    monkeypatch.setattr(Database, "_write", lambda self, rows, table: write(self, rows.union(rows), table))
+    with embedded_database(spark) as database:
+        database.append(spread_rows(spark, [quote(0), quote(0), quote(1)]))
+        assert tuples(database.read_window(spark, moment(5), timedelta(minutes=1))) == [
+            quote(0), quote(0), quote(1)
+        ]
+
+
 def test_a_database_keeps_repeats_and_applies_the_window_itself(spark):
-    rows = [quote(second) for second in (-1, 0, 0, 149, 150, 151, 600, 601)] + [(stamp(5), "b", None, None, None)]
+    rows = [quote(second) for second in (-1, 0, 0, 149, 150, 151, 600, 601)]
+    rows.append((stamp(5), "b", None, None, None))
     with embedded_database(spark) as database:
         for _ in range(2):
             database.append(spread_rows(spark, [*rows, (f"{stamp(5)}?", "b", 1.0, 1.0, 0.0)]))

@@ -27,7 +27,8 @@ def random_levels() -> dict[str, dict[int, float]]:
     }
     books["flat"] = dict.fromkeys(range(600), 0.1)
     books["flat_where_shared"] = dict.fromkeys(range(600), 0.1) | dict.fromkeys(range(700, 1_400), 1e6)
-    books["faint"] = {m: 0.1 + moods[0, m] / 1e4 for m in range(600)} | dict.fromkeys(range(2_000, 2_700), 1e6)
+    books["faint"] = {m: 0.1 + moods[0, m] / 1e4 for m in range(600)}
+    books["faint"] |= dict.fromkeys(range(2_000, 2_700), 1e6)
     return books
 
 
@@ -77,7 +78,8 @@ def test_groups_are_the_components_of_strong_links(spark):
 def test_components_of_long_chains_stars_and_loops(spark):
     draw = random.Random(2)
     chain = draw.sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 501), (501, 500), (500, 500)]
+    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400))]
+    edges += [(500, 501), (501, 500), (500, 500)]
     found = graphs.connected_components(frame(spark, edges, "source INT, target INT"))
     assert dict(found.collect()) == components({node for edge in edges for node in edge}, edges)
 
@@ -146,4 +148,6 @@ def test_a_follower_correlates_best_at_its_lag(spark):
     points = [("lead", second, spread) for second, spread in enumerate(lead)]
     points += [("follower", second + 5, spread) for second, spread in enumerate(lead[:200])]
     found = comovement.lead_lag(series(spark, points)).where("correlation > 0.99")
-    assert tuples(found.select("book", "lag_s", "lead_book")) == [("follower", 5, "lead"), ("lead", 0, "lead")]
+    assert tuples(found.select("book", "lag_s", "lead_book")) == [
+        ("follower", 5, "lead"), ("lead", 0, "lead")
+    ]

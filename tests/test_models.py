@@ -1,7 +1,9 @@
 """The models, judged on held-out data from a market whose rules the tests know."""
 
 import math
+import os
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,8 +11,11 @@ from pyspark.sql import functions as F
 
 from spreadlake.models import alert_risk, anomalies, forecast, regimes, tiers
 from spreadlake.models.history import minute_examples, split_at
+from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import observations
+from spreadlake.plans import learning
 from spreadlake.session import pin
+from spreadlake.sources.tables import read_table
 from tests.support import T0, frame, moment, quote, series, spread_rows, tuples
 
 N_MINUTES, CUTOFF = 500, moment(60 * 250)
@@ -26,7 +31,9 @@ def market() -> list[tuple]:
         for second in range(0, 60 * N_MINUTES, 6):
             mood = 0.95 * mood + 0.12 * draw.normal()
             if second // 60 % 97 and (book != "unseen" or moment(second) >= CUTOFF):
-                points.append((book, second, round(scale * math.exp(mood) * draw.choice([1] * 300 + [-1, 500]), 3)))
+                points.append(
+                    (book, second, round(scale * math.exp(mood) * draw.choice([1] * 300 + [-1, 500]), 3))
+                )
     return points
 
 
@@ -104,7 +111,9 @@ def test_regimes_are_recovered_on_books_held_out(spark):
             state = draw.choice(3, p=moves[state])
             if minute % 211:
                 truth[book, 60 * minute] = regimes.REGIMES[state]
-                rows.append((book, T0 + 60 * minute, scale * math.exp(draw.normal([0, 0.6, 1.6][state], 0.15))))
+                rows.append(
+                    (book, T0 + 60 * minute, scale * math.exp(draw.normal([0, 0.6, 1.6][state], 0.15)))
+                )
     days = pin(regimes.book_days(frame(spark, rows, "book STRING, minute BIGINT, level DOUBLE")))
 
     model = regimes.RegimeModel.fit(days.where("book != 'held_out'"))
@@ -121,7 +130,8 @@ def test_an_unusual_mix_of_usual_values_is_an_anomaly(spark):
     stress = draw.normal(size=600)
     spreads, moves = (np.exp(0.5 * stress + 0.05 * draw.normal(size=600)) * scale for scale in (0.2, 20))
     rows = [("a", T0 + 60 * m, spreads[m], moves[m], 0.5 + 0.05 * draw.normal()) for m in range(600)]
-    planted = [("a", T0 - 60 * step, 0.4, 10.0, 0.5) for step in range(1, 9)] + [("a", T0 - 600, 0.2, 20.0, 0.0)]
+    planted = [("a", T0 - 60 * step, 0.4, 10.0, 0.5) for step in range(1, 9)]
+    planted.append(("a", T0 - 600, 0.2, 20.0, 0.0))
     unscorable = [("a", T0 - 6_000, 9.0, None, None), ("new", T0, 0.2, 20.0, 0.5)]
     flat = [("flat", T0 + 60 * minute, 0.1, 0.0, 0.0) for minute in range(20)]
     schema = "book STRING, minute BIGINT, mean_spread DOUBLE, move_bp DOUBLE, update_rate DOUBLE"
@@ -132,3 +142,16 @@ def test_an_unusual_mix_of_usual_values_is_an_anomaly(spark):
     assert flagged.keys() == {minute - T0 for _, minute, *_ in planted}
     assert flagged[-600] == "update_rate"
     assert scored.where("score IS NULL").count() == len(unscorable)
+
+
+def test_both_predictors_beat_their_baselines_on_the_sample_history(spark):
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    errors = forecast.forecast_errors(learning.forecast_spread(spark, data_dir))
+    assert errors["forecast"] < errors["previous"]
+
+    thresholds = current_thresholds(read_table(spark, data_dir, "alert_rules"))
+    examples = minute_examples(observations(read_table(spark, data_dir, "spread_books")))
+    _, later = split_at(alert_risk.with_alert_outcome(examples, thresholds), learning.TRAINING_CUTOFF)
+    closeness = later.select("alerted", (F.col("highest") / F.col("threshold")).alias("probability"))
+    learned = alert_risk.area_under_roc(learning.predict_alerts(spark, data_dir))
+    assert learned >= alert_risk.area_under_roc(closeness) - 0.01

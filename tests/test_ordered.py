@@ -82,13 +82,17 @@ def test_range_totals_count_each_point_once(spark):
     for book, second, _ in draw.sample(points, 300):
         first = draw.choice([second, second - 1, second - (T0 + second) % 64])
         ranges.add((book, first, first + draw.choice(lengths)))
-    asked = frame(spark, ((b, T0 + first, T0 + last) for b, first, last in ranges), "book STRING, first BIGINT, last BIGINT")
-    found = range_totals(asked, series(spark, points).withColumn("n_rows", F.lit(1)), ["book"], {"n_rows": F.sum})
+    rows = ((book, T0 + first, T0 + last) for book, first, last in ranges)
+    asked = frame(spark, rows, "book STRING, first BIGINT, last BIGINT")
+    counted = series(spark, points).withColumn("n_rows", F.lit(1))
+    found = range_totals(asked, counted, ["book"], {"n_rows": F.sum})
     expected = [
         (book, first, last, sum(b == book and first <= second <= last for b, second, _ in points) or None)
         for book, first, last in ranges
     ]
-    assert tuples(found.select("book", F.col("first") - T0, F.col("last") - T0, "n_rows")) == in_order(expected)
+    assert tuples(
+        found.select("book", F.col("first") - T0, F.col("last") - T0, "n_rows")
+    ) == in_order(expected)
 
 
 def test_quantiles_are_exact_for_values_of_any_size(spark):
@@ -101,7 +105,9 @@ def test_quantiles_are_exact_for_values_of_any_size(spark):
         (book, len(own), *(own[math.ceil(len(own) * percent / 100) - 1][1] for percent in percents.values()))
         for book, own in by_book(points).items()
     ]
-    assert tuples(exact_quantiles(series(spark, points), ["book"], "spread", **percents)) == in_order(expected)
+    assert tuples(
+        exact_quantiles(series(spark, points), ["book"], "spread", **percents)
+    ) == in_order(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -114,7 +120,9 @@ def test_a_table_too_large_to_broadcast_is_joined_by_salt(spark, how):
     assert "Broadcast" not in physical_plan(large)
 
 
-@pytest.mark.parametrize(("cooldown_s", "block_s"), [(300, 100), (300, 3_600), (300, 86_400), (1, 50), (5_000, 600)])
+@pytest.mark.parametrize(
+    ("cooldown_s", "block_s"), [(300, 100), (300, 3_600), (300, 86_400), (1, 50), (5_000, 600)]
+)
 def test_cooldown_equals_a_loop(spark, cooldown_s, block_s):
     points, expected = history(8), []
     for book, own in by_book(points).items():

@@ -116,7 +116,9 @@ def test_a_repeated_batch_adds_nothing_to_table_or_lake(spark, tmp_path, places)
     table, lake = SpreadTable(spark, f"{tmp_path}/table"), f"{tmp_path}/lake"
     job = partial(ingest.start_storing_responses, table=table, lake=lake, **places)
     feed = Feed(spark, tmp_path, "book_responses", job)
-    feed.deliver([(number, 1, "b", NEW_YEAR, None, None, body) for number, body in enumerate([snapshot(), "{"])])
+    feed.deliver(
+        [(number, 1, "b", NEW_YEAR, None, None, body) for number, body in enumerate([snapshot(), "{"])]
+    )
     feed.forget_last_commit(tmp_path / "progress")
     feed.resume()
     expected = [(stamp(0), "dov_pel", 17.62, 17.63, 0.06)]

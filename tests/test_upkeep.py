@@ -34,7 +34,9 @@ def lake(spark, tmp_path) -> str:
     """A lake with a repeat, a damaged line and a row filed two hours early."""
     rows = map(quote, [-3_700, -61, -30, 0, 0, 59, 60, 3_600, 90_000])
     append_to_lake(timed(spread_rows(spark, rows)), f"{tmp_path}/lake")
-    (tmp_path / "lake" / FIRST_MINUTE / "stray.csv").write_text(f"cut,off\n{stamp(7_200)},dov_pel,10.0,10.01,0.1\n")
+    (tmp_path / "lake" / FIRST_MINUTE / "stray.csv").write_text(
+        f"cut,off\n{stamp(7_200)},dov_pel,10.0,10.01,0.1\n"
+    )
     return f"{tmp_path}/lake"
 
 
@@ -98,14 +100,18 @@ def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
         table.load(spread_rows(spark, [quote(0), quote(1), quote(-9)]))
         for number, posted in enumerate(changes):
             table.merge(posted, f"{tmp_path}/{name}-quarantine", f"change{number}")
-        assert tuples(table.read("change0").select("ts", "spread")) == [(-9, 0.1), (0, 0.3), (1, 0.1), (90_000, 0.1)]
+        assert tuples(table.read("change0").select("ts", "spread")) == [
+            (-9, 0.1), (0, 0.3), (1, 0.1), (90_000, 0.1)
+        ]
     assert tuples(table.read("change1").select("ts", "outcome")) == [
         (-9, "kept"),
         (0, "kept"),
         (1, "kept"),
         (90_000, "inserted"),
     ]
-    assert tuples(spark.read.parquet(f"{tmp_path}/backward-quarantine").select("reject_reason")) == [("null_value",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/backward-quarantine").select("reject_reason")) == [
+        ("null_value",)
+    ]
 
 
 def test_an_increment_applied_twice_counts_once(spark, tmp_path):
@@ -113,7 +119,9 @@ def test_an_increment_applied_twice_counts_once(spark, tmp_path):
     stats.load(spread_rows(spark, [quote(0, spread=1.0), quote(-90_000, spread=2.0)]))
     for change_id, spread in [("a", 3.0), ("a", 3.0), ("b", 8.0)]:
         stats.add(messages(spark, [record(quote(59, spread=spread))]), change_id)
-    assert tuples(stats.read()) == [("dov_pel", -90_000, 1, 0, 2.0, 2.0, 2.0), ("dov_pel", 0, 3, 2, 1.0, 8.0, 4.0)]
+    assert tuples(stats.read()) == [
+        ("dov_pel", -90_000, 1, 0, 2.0, 2.0, 2.0), ("dov_pel", 0, 3, 2, 1.0, 8.0, 4.0)
+    ]
 
 
 def test_calibrating_again_changes_no_threshold(spark, tmp_path):
