@@ -1,7 +1,8 @@
 """Bid-ask spread monitoring on Spark: run a job on your own locations, or a ready-made query.
 
 Inputs are Parquet files or folders. A streaming command processes what has arrived and stops,
-unless --interval-s keeps it running.
+unless --interval-s keeps it running. With --jdbc-url, --table names a database table, and
+--jdbc-properties a JSON file that holds the connection settings, such as user and password.
 """
 
 import argparse
@@ -15,10 +16,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadlake.functions.numbers import PRICE_PLACES
 from spreadlake.functions.times import utc_datetime
 from spreadlake.jobs import export as export_jobs
 from spreadlake.jobs import ingest as ingest_jobs
-from spreadlake.jobs import lake_care
+from spreadlake.jobs import lake_care, table_care
+from spreadlake.jobs.ingest import Store
 from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import PREVIEW_ROWS
 from spreadlake.plans import catalog
@@ -35,7 +38,13 @@ from spreadlake.streaming import monitors
 from spreadlake.streaming.runner import Interval
 
 View = typing.Literal[
-    "sliding-stats", "posted-stats", "latest-quotes", "alert-episodes", "alert-context", "silent-books"
+    "sliding-stats",
+    "posted-stats",
+    "latest-quotes",
+    "silent-books",
+    "alert-episodes",
+    "alert-context",
+    "alert-notifications",
 ]
 
 _COMMANDS: list[Callable[..., DataFrame | None]] = []
@@ -55,6 +64,14 @@ def _every(interval_s: float | None) -> Interval:
     return None if interval_s is None else timedelta(seconds=interval_s)
 
 
+def _database(table: str, jdbc_url: str, jdbc_properties: Path | None) -> Database:
+    return Database(jdbc_url, table, json.loads(jdbc_properties.read_text()) if jdbc_properties else {})
+
+
+def _store(spark: SparkSession, table: str, jdbc_url: str | None, jdbc_properties: Path | None) -> Store:
+    return _database(table, jdbc_url, jdbc_properties) if jdbc_url else SpreadTable(spark, table)
+
+
 def _thresholds(spark: SparkSession, rules: str | None) -> DataFrame:
     if rules is None:
         raise SystemExit("This needs the alert rules: pass --rules")
@@ -70,21 +87,45 @@ def poll(spark, base_url: str, request_path: str, books: str, landing: str, prog
 
 
 @command
-def collect(spark, responses: str, outbox: str, quarantine: str, change_id: str | None = None):
+def collect(
+    spark,
+    responses: str,
+    outbox: str,
+    quarantine: str,
+    places: int = PRICE_PLACES,
+    change_id: str | None = None,
+):
     """Turn raw responses into spread records and publish them as JSON messages."""
     landed = read_location(spark, responses, "book_responses")
-    ingest_jobs.collect_records(landed, outbox, quarantine, change_id=change_id)
+    ingest_jobs.collect_records(landed, outbox, quarantine, places, change_id)
 
 
 @command
-def ingest(spark, messages: str, table: str, quarantine: str, change_id: str | None = None):
-    """Validate posted records and append them to the spread table."""
+def ingest(
+    spark,
+    messages: str,
+    table: str,
+    quarantine: str,
+    change_id: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Path | None = None,
+):
+    """Validate posted records and append them to the spread table, in files or in a database."""
     posted = read_location(spark, messages, "spread_messages")
-    ingest_jobs.ingest_messages(posted, SpreadTable(spark, table), quarantine, change_id)
+    stored = _store(spark, table, jdbc_url, jdbc_properties)
+    ingest_jobs.ingest_messages(posted, stored, quarantine, change_id)
 
 
 @command
-def store(spark, responses: str, table: str, root: str, quarantine: str, change_id: str | None = None):
+def store(
+    spark,
+    responses: str,
+    table: str,
+    root: str,
+    quarantine: str,
+    places: int = PRICE_PLACES,
+    change_id: str | None = None,
+):
     """Take raw responses to the spread table, and to batch folders and the lake under the root."""
     ingest_jobs.store_responses(
         read_location(spark, responses, "book_responses"),
@@ -92,10 +133,18 @@ def store(spark, responses: str, table: str, root: str, quarantine: str, change_
         export_jobs.lake_under(root),
         quarantine,
         batches=root,
+        places=places,
         change_id=change_id,
     )
 
 
+@command
+def reprocess(spark, responses: str, table: str, places: int = PRICE_PLACES):
+    """Add the quotes that the spread table lacks from archived or quarantined responses; list them."""
+    archived = read_location(spark, responses, "book_responses")
+    return table_care.backfill_from_archive(archived, SpreadTable(spark, table), places)
+
+
 @command
 def export(
     spark,
@@ -107,15 +156,10 @@ def export(
     jdbc_properties: Path | None = None,
     retries: int = export_jobs.RETRIES,
 ):
-    """Export the last minutes of the spread table to a batch folder and the lake.
-
-    With --jdbc-url, --table names a database table, and --jdbc-properties a JSON file that holds
-    the connection settings, such as user and password.
-    """
+    """Export the last minutes of the spread table, in files or in a database, to a batch and the lake."""
     now, length = now or datetime.now(UTC), timedelta(minutes=minutes)
     if jdbc_url:
-        properties = json.loads(jdbc_properties.read_text()) if jdbc_properties else {}
-        rows = Database(jdbc_url, table, properties).read_window(spark, now, length)
+        rows = _database(table, jdbc_url, jdbc_properties).read_window(spark, now, length)
     else:
         rows = read_location(spark, table, "spread_books")
     print(export_jobs.export_window(rows, root, now, length, retries))
@@ -168,12 +212,19 @@ def repair(spark, table: str, lake: str):
 
 @command
 def stream_ingest(
-    spark, messages: str, table: str, quarantine: str, progress: str, interval_s: float | None = None
+    spark,
+    messages: str,
+    table: str,
+    quarantine: str,
+    progress: str,
+    interval_s: float | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: Path | None = None,
 ):
-    """Append posted records to the spread table as they arrive."""
+    """Append posted records to the spread table, in files or in a database, as they arrive."""
     posted = _arriving(spark, messages, "spread_messages")
-    job = streams.start_ingest(posted, SpreadTable(spark, table), quarantine, progress, _every(interval_s))
-    job.awaitTermination()
+    stored = _store(spark, table, jdbc_url, jdbc_properties)
+    streams.start_ingest(posted, stored, quarantine, progress, _every(interval_s)).awaitTermination()
 
 
 @command
@@ -217,7 +268,7 @@ def monitor(
     """Bring a live view up to date and show it.
 
     The source of posted-stats, latest-quotes and silent-books is a folder of posted messages. That
-    of the others is the spread table. The two alert views need --rules.
+    of the others is the spread table. The alert views need --rules.
     """
     build, table = {
         "sliding-stats": (monitors.SlidingStats, "spread_books"),
@@ -226,6 +277,7 @@ def monitor(
         "silent-books": (monitors.SilentBooks, "spread_messages"),
         "alert-episodes": (monitors.AlertEpisodes, "spread_books"),
         "alert-context": (monitors.AlertContext, "spread_books"),
+        "alert-notifications": (monitors.Notifications, "spread_books"),
     }[view]
     live = build(_thresholds(spark, rules) if view.startswith("alert") else spark, location)
     live.start(_arriving(spark, source, table), _every(interval_s)).awaitTermination()

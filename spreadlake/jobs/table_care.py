@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import all_present
+from spreadlake.functions.numbers import PRICE_PLACES
 from spreadlake.functions.times import HOUR, MINUTE, at, floor_to
 from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import observations, second_series, timed, with_second
@@ -27,11 +28,15 @@ _KEY = ["book", "second"]
 _QUOTE = ("bid", "ask", "spread")
 
 
-def backfill_from_archive(responses: DataFrame, table: SpreadTable) -> DataFrame:
-    """Insert the first archived quote of each book and second that the table lacks; return them."""
+def backfill_from_archive(responses: DataFrame, table: SpreadTable, places: int = PRICE_PLACES) -> DataFrame:
+    """Insert the first archived quote of each book and second that the table lacks; return them.
+
+    A quarantine of responses is an archive too. With more `places` it yields the quotes of the
+    books that are so cheap that their bid had rounded to zero.
+    """
     record = F.struct("response_id", "orderbook_timestamp", *_QUOTE)
     candidates = (
-        accepted(refuse_long_texts(judge_responses(responses)))
+        accepted(refuse_long_texts(judge_responses(responses, places)))
         .where(F.isnotnull("book"))
         .groupBy(*_KEY)
         .agg(F.min(record).alias("record"))

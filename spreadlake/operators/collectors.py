@@ -21,6 +21,7 @@ from spreadlake.functions.times import (
 from spreadlake.operators.lookup import lookup
 from spreadlake.operators.quotes import timed
 from spreadlake.operators.ranks import cumulative_counts, quantile, value_counts
+from spreadlake.operators.snapshots import judge_responses
 from spreadlake.schemas import SNAPSHOT_TIME
 from spreadlake.session import pin
 
@@ -188,6 +189,38 @@ def fetch_health(
     )
 
 
+def polling_funnel(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where the seconds of each archiving run and book get lost, step by step.
+
+    Of the calls that were due, `n_landed` were made, `n_answered` got a body and `n_usable` gave a
+    record. `n_seconds` counts the distinct seconds of those, so stale snapshots drop out. A call
+    that landed twice counts once. `n_due` is null without a known stop, or for an unlisted book.
+    """
+    keys = ["run_id", "requested_book"]
+    made = (
+        judge_responses(responses)
+        .groupBy(*keys, "requested_at")
+        .agg(
+            F.bool_or(F.isnotnull("body")).alias("answered"),
+            F.min(F.when(F.isnull("reject_reason"), F.col("second"))).alias("second"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_landed"),
+            F.count_if("answered").alias("n_answered"),
+            F.count("second").alias("n_usable"),
+            F.count_distinct("second").alias("n_seconds"),
+        )
+    )
+    n_ticks = F.ceil((F.unix_micros("stopped_at") - F.unix_micros("started_at")) / MICROS)
+    due = (
+        listed_books(runs.where(F.col("target") == "archive"))
+        .groupBy("run_id", F.col("book").alias("requested_book"))
+        .agg(F.sum(F.when(n_ticks < 0, 0).otherwise(n_ticks)).alias("n_due"))
+    )
+    return due.join(made, keys, "full").fillna(0, ["n_landed", "n_answered", "n_usable", "n_seconds"])
+
+
 def with_delay(records: DataFrame) -> DataFrame:
     """The records with a valid time, with `second`, `ts` and how long after it they arrived."""
     return (

@@ -23,6 +23,8 @@ from spreadlake.operators.lookup import lookup
 from spreadlake.operators.ranks import exact_quantiles
 from spreadlake.session import pin
 
+COOLDOWN_S = 300
+
 # A second long before any data, standing for "not so far".
 _NEVER = -(2**62)
 
@@ -122,7 +124,7 @@ def _replay_alerts(cooldown_s: int, block: Arrays) -> Arrays:
     return {name: values[counts["n_alerts"] > 0] for name, values in counts.items()}
 
 
-def alert_cooldown(alerts: DataFrame, cooldown_s: int = 300, block_s: int = DAY) -> DataFrame:
+def alert_cooldown(alerts: DataFrame, cooldown_s: int = COOLDOWN_S, block_s: int = DAY) -> DataFrame:
     """The alerts that notify when each notification silences its book for `cooldown_s` seconds.
 
     `alerts` has one row per book and second. Suppressed alerts do not extend a silence.

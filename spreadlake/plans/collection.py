@@ -113,6 +113,13 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def polling_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls of each run and book that were due, landed, answered, usable and fresh."""
+    return collectors.polling_funnel(
+        read_table(spark, data_dir, "book_responses"), read_table(spark, data_dir, "collector_runs")
+    )
+
+
 def ingest_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late posted records arrive, per book and hour."""
     return collectors.ingest_delay_profile(accepted_records(read_table(spark, data_dir, "spread_messages")))

@@ -145,6 +145,24 @@ SELECT host, make_timestamp({floor_to("requested_us", 60_000_000)}) AS minute_st
     count(*) FILTER (requested_us - us > 5000000) AS n_stale
 FROM calls JOIN collector_runs USING (run_id) GROUP BY ALL"""
 
+POLLING_FUNNEL = f"""WITH {SNAPSHOTS}, {_TICKS},
+listed AS (
+    SELECT DISTINCT run_id, unnest(string_split(requested_books, ',')) AS book, stopped_at
+    FROM collector_runs WHERE target = 'archive'
+),
+due AS (
+    SELECT run_id, book AS requested_book,
+        CASE WHEN listed.stopped_at IS NOT NULL THEN count(tick_us) END AS n_due
+    FROM listed LEFT JOIN ticks USING (run_id, book) GROUP BY run_id, book, listed.stopped_at
+),
+calls AS (
+    SELECT run_id, answers.requested_book, requested_at, count(body) > 0 AS answered, min(sec) AS sec
+    FROM book_responses answers LEFT JOIN snapshots USING (response_id) GROUP BY ALL
+)
+SELECT run_id, requested_book, n_due, count(requested_at) AS n_landed,
+    count(*) FILTER (answered) AS n_answered, count(sec) AS n_usable, count(DISTINCT sec) AS n_seconds
+FROM due FULL JOIN calls USING (run_id, requested_book) GROUP BY ALL"""
+
 INGEST_DELAY_PROFILE = f"""WITH {RECORDS},
 delays AS (SELECT *, received_us - us AS delay FROM records WHERE book IS NOT NULL AND us IS NOT NULL)
 SELECT book, make_timestamp({floor_to("received_us", 3_600_000_000)}) AS hour_start,

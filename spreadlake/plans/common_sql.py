@@ -16,8 +16,8 @@ def utc(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))"
 
 
-def rounded(value: str) -> str:
-    return f"(printf('%.2f', {value})::DOUBLE + 0.0)"
+def rounded(value: str, places: int = 2) -> str:
+    return f"(printf('%.{places}f', {value})::DOUBLE + 0.0)"
 
 
 def decimal(text: str) -> str:

@@ -5,16 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.jobs import lake_care, table_care
+from spreadlake.jobs.ingest import store_responses
 from spreadlake.operators import audits
 from spreadlake.operators.lines import good_lines
 from spreadlake.session import new_workspace
 from spreadlake.sinks.csv_files import LAKE_NAME, restore_lake
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources import lake
-from spreadlake.sources.tables import read_table
+from spreadlake.sources.tables import read_location, read_table
 
 SCAN_START = datetime(2024, 12, 29, 12, 29, 30, tzinfo=UTC)
 SCAN_END = datetime(2024, 12, 29, 17, 30, 10, tzinfo=UTC)
+FINE_PLACES = 6
 
 
 def _restored_lake(spark: SparkSession, data_dir: str) -> str:
@@ -78,6 +80,14 @@ def backfill_table_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     return table_care.backfill_from_archive(read_table(spark, data_dir, "book_responses"), table)
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str, places: int = FINE_PLACES) -> DataFrame:
+    """Store the responses, judge the rejected ones again with more places, and return what that adds."""
+    workspace = new_workspace(spark, "reprocess")
+    table, quarantine = SpreadTable(spark, f"{workspace}/table"), f"{workspace}/quarantine"
+    store_responses(read_table(spark, data_dir, "book_responses"), table, lake=None, quarantine=quarantine)
+    return table_care.backfill_from_archive(read_location(spark, quarantine, "book_responses"), table, places)
+
+
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert posted records into a table keyed by book and second, and return all of it."""
     workspace = new_workspace(spark, "merge")

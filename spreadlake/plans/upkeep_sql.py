@@ -87,6 +87,18 @@ SELECT book, {at("sec")} AS ts, response_id, orderbook_timestamp, bid, ask, spre
 FROM storable ANTI JOIN timed USING (book, sec) WHERE book IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY book, sec ORDER BY response_id) = 1"""
 
+REPROCESS_QUARANTINE = f"""WITH {SNAPSHOTS},
+finer AS (
+    SELECT book, sec, response_id, orderbook_timestamp,
+        {rounded("raw_bid", 6)} AS bid, {rounded("raw_ask", 6)} AS ask
+    FROM judged
+    WHERE reject_reason = 'zero_bid' AND length(book) <= 10 AND length(orderbook_timestamp) <= 50
+)
+SELECT book, {at("sec")} AS ts, response_id, orderbook_timestamp, bid, ask,
+    {rounded("(ask - bid) * 100 / bid", 6)} AS spread
+FROM finer ANTI JOIN storable USING (book, sec) WHERE bid <> 0
+QUALIFY row_number() OVER (PARTITION BY book, sec ORDER BY response_id) = 1"""
+
 MERGE_MESSAGES_INTO_TABLE = f"""WITH {SERIES}, {RECORDS},
 latest AS (
     SELECT * FROM complete QUALIFY row_number() OVER (PARTITION BY book, sec ORDER BY message_id DESC) = 1

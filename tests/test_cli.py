@@ -5,7 +5,7 @@ import pytest
 from spreadlake import cli
 from spreadlake.plans import catalog
 from spreadlake.sources.database import embedded_database
-from tests.support import lines_under, quote, spread_rows
+from tests.support import lines_under, messages, quote, record
 
 
 @pytest.fixture
@@ -44,6 +44,7 @@ def test_from_responses_to_a_compacted_lake(spark, run, tmp_path):
     assert "dov_pel" not in run(f"repair --table @/table --lake {lake}")
     run(f"compact --lake {lake} --target @/hourly --quarantine @/damaged")
     assert spark.read.parquet(f"{tmp_path}/hourly").groupBy().sum("copies").first()[0] == n_rows
+    assert "0.004" in run("reprocess --responses @/bad --table @/table --places 3")
 
 
 def test_from_messages_to_exports(spark, run, tmp_path):
@@ -61,10 +62,12 @@ def test_from_messages_to_exports(spark, run, tmp_path):
     )
 
 
-def test_an_export_reads_from_a_database(spark, run, tmp_path):
+def test_records_pass_through_a_database_to_an_export(spark, run, tmp_path):
     (tmp_path / "settings.json").write_text('{"user": "app"}')
+    messages(spark, [record(quote(0)), record(quote(900)), "{"]).write.parquet(f"{tmp_path}/posted")
     with embedded_database(spark) as database:
-        database.append(spread_rows(spark, [quote(0), quote(900)]))
-        source = f"--jdbc-url {database.url} --jdbc-properties @/settings.json --table {database.table}"
-        name = run(f"export {source} --root @/out --now 2025-01-01T00:05:00").splitlines()[-1]
+        table = f"--jdbc-url {database.url} --jdbc-properties @/settings.json --table {database.table}"
+        for _ in range(2):
+            run(f"stream-ingest --messages @/posted {table} --quarantine @/bad --progress @/progress")
+        name = run(f"export {table} --root @/out --now 2025-01-01T00:05:00").splitlines()[-1]
     assert lines_under(tmp_path / "out" / name) == ["2025-01-01T00:00:00+00:00,dov_pel,10.0,10.01,0.1"]

@@ -8,10 +8,11 @@ import urllib.request
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from spreadlake.jobs import ingest
-from spreadlake.operators.collectors import request_plan
+from spreadlake.operators.collectors import polling_funnel, request_plan
 from spreadlake.schemas import RECORD_KEYS, SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.database import Database, embedded_database
@@ -50,6 +51,24 @@ def test_ticks_never_drift_and_periods_divide_them(spark):
     assert parts == [[(0.25,), (1.25,)], [(2.25,), (3.25,)]]
 
 
+def test_the_funnel_loses_a_second_at_each_step(spark):
+    bodies = {0: snapshot(), 1: snapshot(), 2: snapshot(time=stamp(2)), 3: "<html>", 4: None}
+    calls = [("a_b", second, body) for second, body in [*bodies.items(), (0, bodies[0])]]
+    landed = frame(
+        spark,
+        [
+            (number, 1, book, moment(second), None, None, body)
+            for number, (book, second, body) in enumerate([*calls, ("stray", 0, None)])
+        ],
+        TABLES["book_responses"],
+    )
+    assert tuples(polling_funnel(landed, collector(spark, "a_b,idle,idle", 0, 5.5))) == [
+        (1, "a_b", 6, 5, 4, 3, 2),
+        (1, "idle", 12, 0, 0, 0, 0),
+        (1, "stray", None, 1, 0, 0, 0),
+    ]
+
+
 def test_polling_lands_one_row_per_request_failed_ones_too(spark, tmp_path):
     def fetch(request):
         if request.book == "down":
@@ -167,6 +186,17 @@ def test_rows_that_a_repeated_task_loads_twice_are_stored_once(spark, monkeypatc
         ]
 
 
+def test_a_database_takes_each_change_once_and_whole(spark, tmp_path):
+    posted = messages(spark, [record(quote(0)), record(quote(0)), "{"])
+    with embedded_database(spark) as database:
+        with pytest.raises(Py4JJavaError, match="truncation"):
+            database.append(spread_rows(spark, [quote(1)]), "too-long-to-enter-" * 20)
+        for change_id in ("first", "first", "second"):
+            ingest.ingest_messages(posted, database, str(tmp_path), change_id)
+        assert tuples(database.read_window(spark, moment(5), timedelta(minutes=1))) == [quote(0)] * 4
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_a_database_keeps_repeats_and_applies_the_window_itself(spark):
     rows = [quote(second) for second in (-1, 0, 0, 149, 150, 151, 600, 601)]
     rows.append((stamp(5), "b", None, None, None))

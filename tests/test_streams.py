@@ -1,6 +1,7 @@
 """Streaming jobs: crashes within a batch, late rows, and the cuts between batches."""
 
 import itertools
+import random
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -11,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import DAY
-from spreadlake.operators.alerts import current_thresholds
+from spreadlake.operators.alerts import current_thresholds, series_alerts
+from spreadlake.operators.sequential import alert_cooldown
 from spreadlake.plans import streams_sql
 from spreadlake.schemas import SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.spread_table import SpreadTable
@@ -176,6 +178,36 @@ def test_a_late_alert_joins_two_episodes_across_midnight(spark, tmp_path):
     assert tuples(monitor.read()) == [("dov_pel", -25, 35, 3, 0.7)]
 
 
+def test_notifications_of_ordered_rows_equal_the_batch_cooldown(spark, tmp_path, fail_move):
+    draw = random.Random(3)
+    rows = [
+        quote(second, book, draw.choice([0.01, 0.1, 0.2]))
+        for second in range(-4_000, 4_000, 20)
+        for book in draw.choices(["dov_pel", "dov_pel", "eru_pel", "no_rule", None], k=2)
+    ]
+    thresholds = frame(spark, [("dov_pel", 0.05), ("eru_pel", 0.1)], "book STRING, threshold DOUBLE")
+    monitor = monitors.Notifications(thresholds, f"{tmp_path}/view")
+    feed = Feed(spark, tmp_path, "spread_books", monitor.start)
+    feed.deliver(rows[:402])
+    fail_move(1)
+    feed.deliver_and_crash(rows[402:600])
+    feed.resume()
+    feed.forget_last_commit(tmp_path / "view" / "progress")
+    feed.deliver(rows[600:])
+    expected = alert_cooldown(series_alerts(spread_rows(spark, rows), thresholds))
+    assert_same_rows(monitor.read(), expected.drop("n_suppressed"))
+
+
+def test_a_late_alert_notifies_unless_a_notification_is_near(spark, tmp_path):
+    thresholds = frame(spark, [("dov_pel", 0.05)], "book STRING, threshold DOUBLE")
+    monitor = monitors.Notifications(thresholds, f"{tmp_path}/view")
+    feed = Feed(spark, tmp_path, "spread_books", monitor.start)
+    feed.deliver([quote(100), quote(400 * DAY)])
+    feed.deliver(list(map(quote, [-199, 399, 400, 500])))
+    feed.deliver(list(map(quote, [-200, -DAY])))
+    assert tuples(monitor.read().select("ts")) == [(-DAY,), (-200,), (100,), (400,), (400 * DAY,)]
+
+
 def test_a_silence_shows_before_the_book_resumes(spark, tmp_path):
     monitor = monitors.SilentBooks(spark, f"{tmp_path}/view")
     feed = Feed(spark, tmp_path, "spread_messages", monitor.start)

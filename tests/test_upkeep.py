@@ -1,15 +1,19 @@
 """Jobs that maintain the lake and the stored tables. The damaged lines are made up for the tests."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from spreadlake.jobs import lake_care, table_care
+from spreadlake.jobs.ingest import store_responses
 from spreadlake.operators.quotes import timed
 from spreadlake.schemas import SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.csv_files import append_to_lake
 from spreadlake.sinks.keyed_table import KeyedTable
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.lake import read_lake, read_lake_lines, scan_lake_window
+from spreadlake.sources.tables import read_location
 from tests.support import (
     NEW_YEAR,
     frame,
@@ -92,6 +96,20 @@ def test_a_backfill_inserts_only_new_seconds(spark, tmp_path):
     assert tuples(table.read()) == [quote(0, spread=None), (stamp(1), "dov_pel", 17.62, 17.63, 0.06)]
 
 
+def test_more_places_recover_a_cheap_book_from_the_quarantine(spark, tmp_path):
+    table, quarantine = SpreadTable(spark, f"{tmp_path}/table"), f"{tmp_path}/quarantine"
+    bodies = [snapshot(), snapshot("0.004", "0.0041", "shi_pel"), snapshot("0", "1", "nil_pel"), "{"]
+    store_responses(responses(spark, bodies), table, None, quarantine)
+    set_aside = read_location(spark, quarantine, "book_responses")
+    assert table_care.backfill_from_archive(set_aside, table).isEmpty()
+    for n_added in (1, 0):
+        assert table_care.backfill_from_archive(set_aside, table, places=6).count() == n_added
+    assert tuples(table.read()) == [
+        (stamp(0), "dov_pel", 17.62, 17.63, 0.06),
+        (stamp(0), "shi_pel", 0.004, 0.0041, 2.5),
+    ]
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     early = messages(spark, [record(quote(0, spread=0.2)), record(quote(90_000)), record(quote(5, None))])
     late = messages(spark, [record(quote(0, spread=0.3)), record(quote(1))], first_id=10)
@@ -155,6 +173,19 @@ def test_a_change_rewrites_only_what_it_touches_and_is_atomic(spark, tmp_path, f
     assert table.superseded() == [f"{tmp_path}/000000000-load/part=0"]
 
 
+def test_superseded_folders_can_be_expired_between_changes(spark, tmp_path):
+    schema = "key BIGINT, total BIGINT"
+    table = KeyedTable(spark, str(tmp_path), schema, F.col("key"))
+    for number, keys in enumerate([[1, 2], [1], [1], [], [1], [2], []]):
+        change = frame(spark, [(key, 1) for key in keys], schema)
+        table.fold(change, ["key"], {"total": F.sum}, f"change{number}")
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        assert table.has_applied(f"change{number}")
+    assert tuples(table.read()) == [(1, 4), (2, 2)]
+    assert table.root.names() == ["000000004-change4", "000000005-change5", "000000006-change6"]
+
+
 def test_a_change_id_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="change id"):
         SpreadTable(spark, str(tmp_path)).append(spread_rows(spark, [quote(0)]), "../elsewhere")
