@@ -134,10 +134,16 @@ def folder_keys(file_path: ColumnOrName) -> dict[str, Column]:
     return {key: F.regexp_extract(file_path, rf"/{key}=(\d+)/", 1) for key in LAKE_KEYS}
 
 
+def _filled(template: str, *texts: Column) -> Column:
+    """A template with its `{}` replaced in turn, which is much quicker than `format_string`."""
+    first, *others = map(F.lit, template.split("{}"))
+    return F.concat(first, *(part for pair in zip(texts, others, strict=True) for part in pair))
+
+
 def time_text(second: ColumnOrName) -> Column:
     """An epoch second in the exchange's usual spelling, such as 2025-01-01T00:04:34+00:00."""
     of_minute = _padded(F.pmod(column(second), F.lit(MINUTE)), 2)
-    return F.format_string("%s-%s-%sT%s:%s:%s+00:00", *partition_keys(second).values(), of_minute)
+    return _filled("{}-{}-{}T{}:{}:{}+00:00", *partition_keys(second).values(), of_minute)
 
 
 def second_from_fields(*fields: ColumnOrName) -> Column:
@@ -153,8 +159,8 @@ def _compact_text(second: Column) -> Column:
 
 def batch_folder(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The name of the batch folder for a window between two epoch seconds."""
-    template = BATCH_FOLDER.format(end="%s", start="%s")
-    return F.format_string(template, _compact_text(column(end)), _compact_text(column(start)))
+    template = BATCH_FOLDER.format(end="{}", start="{}")
+    return _filled(template, _compact_text(column(end)), _compact_text(column(start)))
 
 
 def batch_folder_name(start: datetime, end: datetime) -> str:

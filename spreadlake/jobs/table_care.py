@@ -32,7 +32,7 @@ def backfill_from_archive(responses: DataFrame, table: SpreadTable, places: int
     """Insert the first archived quote of each book and second that the table lacks; return them.
 
     A quarantine of responses is an archive too. With more `places` it yields the quotes of the
-    books that are so cheap that their bid had rounded to zero.
+    books that are so cheap that their bid had rounded to zero, and also any bad tick with such a bid.
     """
     record = F.struct("response_id", "orderbook_timestamp", *_QUOTE)
     candidates = (

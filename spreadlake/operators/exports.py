@@ -4,7 +4,7 @@ A run takes the rows whose wall clock lies in the ten minutes up to its own cloc
 ends included. Jitter and retries therefore leave gaps and overlaps between the runs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import (
@@ -51,8 +51,8 @@ def successful_runs(runs: DataFrame) -> DataFrame:
     return runs.where(succeeded).select("export_id", "started_at")
 
 
-def with_covering_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
-    """The rows with a valid time, with `covering`, the list of run windows that take them.
+def _with_nearby_runs(rows: DataFrame, runs: DataFrame, window_s: int) -> DataFrame:
+    """The rows with a valid time, with the `windows` of the runs around their wall clock.
 
     Runs with the same window share an entry. Windows are listed under each stretch of time that
     they touch, so a row meets one short list instead of being joined to every run.
@@ -74,12 +74,17 @@ def with_covering_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MIN
         .agg(F.collect_list("window").alias("windows"))
     )
     bucketed = with_both_clocks(rows).withColumn("bucket", floor_to("wall_second", window_s))
-    covering = F.filter("windows", lambda run: F.col("wall_second").between(run.first, run.last))
-    return (
-        lookup(bucketed, schedule, ["bucket"], "left", max_broadcast_rows=100_000)
-        .withColumn("covering", F.coalesce(covering, F.array()))
-        .drop("bucket", "windows")
-    )
+    return lookup(bucketed, schedule, ["bucket"], "left", max_broadcast_rows=100_000).drop("bucket")
+
+
+def _takes_row(run: Column) -> Column:
+    return F.col("wall_second").between(run.first, run.last)
+
+
+def with_covering_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
+    """The rows with a valid time, with `covering`, the list of run windows that take them."""
+    covering = F.coalesce(F.filter("windows", _takes_row), F.array())
+    return _with_nearby_runs(rows, runs, window_s).withColumn("covering", covering).drop("windows")
 
 
 def rows_of_scheduled_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN_MINUTES) -> DataFrame:
@@ -93,8 +98,9 @@ def rows_of_scheduled_runs(rows: DataFrame, runs: DataFrame, window_s: int = TEN
         .agg(F.min("export_id").alias("export_id"), F.min_by("started_at", "export_id").alias("started_at"))
     )
     return (
-        with_covering_runs(rows, firsts, window_s)
-        .withColumn("run", F.explode("covering"))
+        _with_nearby_runs(rows, firsts, window_s)
+        .withColumn("run", F.explode("windows"))
+        .where(_takes_row(F.col("run")))
         .select(*rows.columns, "second", "run.export_id", (F.col("run.last") - window_s).alias("start"))
     )
 

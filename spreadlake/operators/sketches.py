@@ -72,7 +72,10 @@ def hourly_sketches(observed: DataFrame) -> DataFrame:
 
 
 def percentiles_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Median and 95th percentile per book, for each day and for `all`, within 2 % in rank."""
+    """Median and 95th percentile per book, for each day and for `all`, within 2 % in rank.
+
+    KLL sketches are randomised, so two runs may differ within that error.
+    """
     day = utc_date(F.unix_seconds("hour_start")).cast("string")
     return (
         sketches.withColumn("period", F.explode(F.array(day, F.lit("all"))))
