@@ -135,7 +135,7 @@ def folder_keys(file_path: ColumnOrName) -> dict[str, Column]:
 
 
 def _filled(template: str, *texts: Column) -> Column:
-    """A template with its `{}` replaced in turn, which is much quicker than `format_string`."""
+    """A template with its `{}` replaced in turn, which is quicker than `format_string`."""
     first, *others = map(F.lit, template.split("{}"))
     return F.concat(first, *(part for pair in zip(texts, others, strict=True) for part in pair))
 
