@@ -24,3 +24,16 @@ def lookup(
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_table.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a `table` that is unique on `key` and may be as large as they are.
+
+    The rows of a key are spread by the column `spread_by` over as many salts as there are shuffle
+    partitions. A row of the table is repeated only for the salts that its key really has.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salts = salted_rows.groupBy(key).agg(F.collect_set("salt").alias("salts"))
+    salted_table = table.join(salts, key).withColumn("salt", F.explode("salts")).drop("salts")
+    return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
