@@ -1,6 +1,7 @@
 """Document tables: reading them, measuring each row in Arrow batches, keeping intermediate results."""
 
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from spreadlake.llm.words import slices
 from spreadlake.session import pin, with_settings
 
+Built = TypeVar("Built")
+
 ROW_KEY = ["row_id", "text_hash"]
 
 # NumPy is fastest on arrays that fit the processor's cache, and its temporaries stay small.
@@ -92,3 +95,16 @@ def settle(rows: DataFrame) -> DataFrame:
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with with_settings(rows.sparkSession, cleanup):
         return pin(rows.select("*"))
+
+
+def per_worker(spark: SparkSession, source: object, build: Callable[[object], Built]) -> Callable[[], Built]:
+    """Broadcast `source`. In a task, the result returns what `build` made of it in that Python worker."""
+    shipped = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        held = shipped.value
+        if "built" not in held:
+            held["built"] = build(held["source"])
+        return held["built"]
+
+    return built

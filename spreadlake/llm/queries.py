@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.llm.corpus import read_corpus_table
+from spreadlake.llm.decontamination import find_leaks
+from spreadlake.llm.language_model import score_documents
+from spreadlake.llm.licenses import scan_licenses
+from spreadlake.llm.near_duplicates import near_duplicate_classes
 from spreadlake.llm.packing import cut_pieces, pack_pieces
+from spreadlake.llm.quality_classifier import train_quality_model
 from spreadlake.llm.repetition import apply_repetition_rules
 from spreadlake.llm.substring_dedup import find_repeated_passages
+from spreadlake.llm.token_counts import count_tokens
 from spreadlake.llm.token_files import read_token_files, write_token_files
 from spreadlake.llm.tokenizer import ids_checksum, tokenizer_file
 from spreadlake.session import new_workspace
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 
@@ -52,3 +59,50 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_repetition_rules(read_corpus_table(spark, data_dir))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *base, "n_maximal_repeats", "longest_repeat", "n_covered_words")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train on the labelled documents; per document, its chances and whether it is kept."""
+    documents = read_corpus_table(spark, data_dir)
+    model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
+    return model.score(documents).select("doc_id", "kept", "score", "p_quality", "p_toxic")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licences that it states, where it does, and how freely it may be reused."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the one that matches best."""
+    found = find_leaks(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    best = F.array_max(F.transform("leaks", lambda leak: F.struct(leak.similarity, leak.item_id)))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        best.cast("struct<similarity:double,item_id:long>").alias("best"),
+    ).select("doc_id", "contaminated", "n_items", "best.item_id", "best.similarity")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its score under a trigram model of all the others, and the orders that matched."""
+    scores = score_documents(read_corpus_table(spark, data_dir), order=3)
+    names = ["n_unseen", "n_unigrams", "n_bigrams", "n_trigrams"]
+    matched = {name: F.col("n_matched")[order] for order, name in enumerate(names)}
+    return scores.withColumns(matched).drop("n_matched")
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line of each document: its span, and its share of the tokens of the whole text."""
+    counted = count_tokens(read_corpus_table(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+    lines = counted.select(
+        "doc_id", F.col("n_tokens").alias("document_tokens"), F.posexplode("section_tokens").alias("line", "part")
+    )
+    return lines.select("doc_id", "line", "part.start", "part.end", "part.n_tokens", "part.n_crossing", "document_tokens")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest id among its exact and near copies, and how many they are."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))

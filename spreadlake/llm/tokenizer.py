@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from spreadlake.llm.arrays import bounds_of, ranges
+from spreadlake.llm.corpus import per_worker
 from spreadlake.llm.words import Words
 
 # Larger slices than elsewhere, since each distinct word of a slice is looked up once.
@@ -98,15 +99,7 @@ class Encoder:
 
 def ship_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Broadcast a tokenizer file. In a task, the result returns its Python worker's one encoder."""
-    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
-
-    def encoder() -> Encoder:
-        held = shipped.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"])
-        return held["encoder"]
-
-    return encoder
+    return per_worker(spark, Path(path).read_text("utf-8"), Encoder)
 
 
 def ids_checksum(token_ids: Column | str) -> Column:

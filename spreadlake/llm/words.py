@@ -46,8 +46,9 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     @classmethod
-    def lower_case(cls, texts: pa.Array, word_bytes: bytes = NON_SPACE) -> "Words":
-        return cls(pc.utf8_lower(texts), word_bytes)
+    def caseless(cls, texts: pa.Array, word_bytes: bytes = NON_SPACE) -> "Words":
+        """The words of the texts in lower case; `ß` is spelt `ss`, as it is in capitals."""
+        return cls(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), word_bytes)
 
     @cached_property
     def owners(self) -> np.ndarray:
