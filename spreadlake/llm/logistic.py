@@ -11,7 +11,7 @@ _TOLERANCE = 0.02
 _RIDGE = 0.01
 # A feature must be at least this surprising (G statistic; about one in a thousand by chance).
 _MIN_EVIDENCE = 11
-_LASSO = 1.0
+_LASSO = 0.3
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, lasso: float = 0.0) ->
 
 
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt scaling of one or more columns of held-out log-odds, with his smoothed targets."""
+    """Platt scaling of one or more columns of held-out log-odds, with smoothed targets."""
     n_positive, n_negative = labels.sum(), len(labels) - labels.sum()
     return fit_logistic(log_odds, np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)))
 

@@ -36,7 +36,7 @@ class CoTraining:
     max_taught: int = 2_000
     n_exchanges: int = 2
     confidence: float = 0.98
-    max_features: int = 128
+    max_features: int = 256
 
 
 class LabelModel(NamedTuple):

@@ -1,12 +1,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.logistic import fit_logistic, sigmoid
 from spreadlake.llm.quality_classifier import CoTraining, train_quality_model
+from spreadlake.llm.quality_features import content_features
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
 LABEL_COLUMNS = "doc_id long, quality int, toxic int"
@@ -28,11 +30,20 @@ def test_held_out_documents_are_judged_well_with_calibrated_chances(spark, sampl
     held_out = model.score(documents).join(labels.where(is_held_out), "doc_id").toPandas()
     clean = (held_out.quality == 1) & (held_out.toxic == 0)
     assert held_out.kept[clean].mean() > 0.98
-    assert held_out.kept[held_out.toxic == 1].mean() < 0.05
+    # These labels are noisy: one in fifteen of the toxic ones is on a text without any insult.
+    assert held_out.kept[held_out.toxic == 1].mean() < 0.1
     assert held_out.kept[held_out.quality == 0].mean() < 0.1
     assert held_out.score.mean() == pytest.approx(clean.mean(), abs=0.02)
 
 
+def test_with_true_labels_one_insult_is_enough_and_clean_documents_stay(spark):
+    # Made-up insults, one in every fifth document.
+    rows = [(n, prose(n, 20 + n % 200) + f" Grumpf{n % 7}!" * (n % 5 == 0)) for n in range(1500)]
+    labels = spark.createDataFrame([(n, 1, int(n % 5 == 0)) for n in range(1000)], LABEL_COLUMNS)
+    kept = train_quality_model(frame(spark, rows), labels).keep(frame(spark, rows[1000:]))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1000, 1500) if n % 5]
+
+
 def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark):
     # Made-up spam: half of its labelled pages have one telltale word, its unlabelled pages another.
     def page(number):
@@ -42,10 +53,11 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
     columns = "doc_id long, text string, source string"
     documents = spark.createDataFrame(map(page, range(1200)), columns)
     labels = spark.createDataFrame([(n, int(n % 4 > 0), 0) for n in range(400)], LABEL_COLUMNS)
-    unseen = spark.createDataFrame([(1, prose(-1, 60) + " casino", "new-site")], columns)
+    unseen = content_features(pa.array([prose(-1, 60) + " casino"]))
     alone, together = (train_quality_model(documents, labels, CoTraining(n_exchanges=n)) for n in (0, 2))
     assert together.n_taught["content"] > 0 == alone.n_taught["content"]
-    assert alone.score(unseen).first().kept and not together.score(unseen).first().kept
+    before, after = (model.labels["quality"].views["content"].log_odds(unseen)[0] for model in (alone, together))
+    assert before > 0 > after
 
 
 @pytest.mark.parametrize("labels", [[], [(900, None, None), (904, 1, 0), (904, 1, None), (905, 1, 0), (None, 0, 1)]])
