@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlake.operators.lookup import salted_join, with_group_totals
 from spreadlake.session import pin
 
 
@@ -17,8 +18,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("source").agg(F.least("source", F.min("target")).alias("least"))
-    return edges.join(least, "source")
+    return with_group_totals(edges, "source", "target", least=F.least("source", F.min("target")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def cheapest_paths(edges: DataFrame, home: str) -> DataFrame:
         frontier = known.where("improved").select(F.col("node").alias("target"), "path")
         if frontier.isEmpty():
             return known.select("node", "path.*")
-        extended = edges.join(frontier, "target").select(
+        extended = salted_join(edges, frontier, "target", "source").select(
             *path(F.col("cost") + F.col("path.cost"), F.col("path.hops") + 1, True)
         )
         offers = known.withColumn("improved", F.lit(False)).unionByName(extended)

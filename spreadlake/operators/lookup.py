@@ -1,6 +1,6 @@
 """Joining a large table to a table that has one row per key, where one key may be very common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
@@ -16,24 +16,40 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a narrow `table` that is unique on `keys`.
 
-    The table is counted first, so pin it if it is costly. A small one is broadcast. A larger one
-    is repeated per salt, and the rows of each key are spread over the salts by their content.
+    The table is measured first, so pin it if it is costly; each element of a list counts as a row.
+    A small one is broadcast. A larger one is repeated per salt, and the rows of each key are spread
+    over the salts by their content.
     """
-    if table.count() <= max_broadcast_rows:
+    lists = [F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+    size = sum((F.coalesce(length, F.lit(0)) for length in lists), F.lit(1))
+    if (table.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_rows:
         return rows.join(F.broadcast(table), keys, how)
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_table.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that is unique on `key` and may be as large as they are.
 
     The rows of a key are spread by the column `spread_by` over as many salts as there are shuffle
     partitions. A row of the table is repeated only for the salts that its key really has.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salted_rows = _salted(rows, spread_by)
     salts = salted_rows.groupBy(key).agg(F.collect_set("salt").alias("salts"))
     salted_table = table.join(salts, key).withColumn("salt", F.explode("salts")).drop("salts")
     return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
+
+
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without a whole group in one task."""
+    salted_rows = _salted(rows, spread_by)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = salted_rows.groupBy(key).agg(*named, F.collect_set("salt").alias("salts"))
+    salted_totals = totals.withColumn("salt", F.explode("salts")).drop("salts")
+    return salted_rows.join(salted_totals, [key, "salt"]).drop("salt")
