@@ -61,4 +61,4 @@ class AlertRiskModel:
 def area_under_roc(predictions: DataFrame) -> float:
     """The chance that a minute that alerted got a higher probability than one that did not."""
     scored = predictions.select("probability", F.col("alerted").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)

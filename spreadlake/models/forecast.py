@@ -34,24 +34,29 @@ class SpreadForecaster:
     """How far the level is expected to move towards each of the `ANCHORS`."""
 
     weights: tuple[float, ...]
+    n_passes: int = 0
 
     @classmethod
-    def fit(cls, examples: DataFrame, passes: int = 8) -> "SpreadForecaster":
-        """Fit by iteratively reweighted least squares; each pass is one small aggregate."""
+    def fit(cls, examples: DataFrame, tolerance: float = 1e-3) -> "SpreadForecaster":
+        """Fit by iteratively reweighted least squares, until no weight moves by more than `tolerance`.
+
+        Each pass is one small aggregate. The loss is convex and falls with every pass.
+        """
         rows = examples.select(*(_relative(name).alias(name) for name in (*ANCHORS, "next_level")))
         *features, target = values = [F.col(name) for name in rows.columns]
         pairs = list(combinations_with_replacement(range(len(values)), 2))
         sums = [F.sum(F.col("emphasis") * values[i] * values[j]) for i, j in pairs]
-        weights = np.zeros(len(features))
-        for _ in range(passes):
+        weights, change, n_passes = np.zeros(len(features)), np.inf, 0
+        while change > tolerance:
             error = F.greatest(F.abs(target - weighted_sum(weights, features)), F.lit(_SMALLEST_ERROR))
             products = np.zeros((len(values), len(values)))
             for (i, j), total in zip(pairs, rows.withColumn("emphasis", 1 / error).agg(*sums).first()):
                 products[i, j] = products[j, i] = total or 0.0
             ridged = products[:-1, :-1] + np.eye(len(features))
             # Rounding hides the order in which Spark added things up, so a refit gives the same.
-            weights = np.linalg.solve(ridged, products[:-1, -1]).round(6)
-        return cls(tuple(weights.tolist()))
+            solved = np.linalg.solve(ridged, products[:-1, -1]).round(6)
+            weights, change, n_passes = solved, np.abs(solved - weights).max(), n_passes + 1
+        return cls(tuple(weights.tolist()), n_passes)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The `forecast` for each example, beside the `actual` and the `previous` level."""

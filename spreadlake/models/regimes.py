@@ -2,11 +2,15 @@
 
 What is observed is each minute's level against the book's own median, on a log scale. Training is
 Baum-Welch: tasks run the forward-backward pass over runs of minutes and Spark adds up their
-expected counts. A chain starts afresh after a missing minute and at each UTC midnight.
+expected counts. A chain starts afresh only after a missing minute.
+
+The work is cut into book days, but the chains are not. Each day is reduced to the transfer matrices
+of its first and last run; a pass over these few numbers per day carries the forward and backward
+state across every midnight.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from spreadlake.functions.times import DAY, MINUTE, at, floor_to
 from spreadlake.models.history import clipped
 from spreadlake.operators.lookup import lookup
 from spreadlake.operators.ranks import exact_quantiles
-from spreadlake.session import pin
+from spreadlake.session import cached, pin
 
 REGIMES = ("calm", "wide", "stressed")
 
@@ -25,18 +29,19 @@ _SMALLEST_LEVEL = 0.01
 _SMALLEST_VARIANCE = 0.01
 _DAYS_PER_STEP = 512
 _N_COUNTS = 1 + 3 + 9 + 3 * 3
+_TRANSFERS = "book STRING, day BIGINT, first BIGINT, last BIGINT, n_runs BIGINT, head ARRAY<DOUBLE>, tail ARRAY<DOUBLE>"
+_CARRIED = "book STRING, day BIGINT, before ARRAY<DOUBLE>, after ARRAY<DOUBLE>"
 
 
 def book_days(levels: DataFrame) -> DataFrame:
-    """One row per book and day with its `minutes` in order, each with its `excess` over normal."""
+    """One row per book and `day` with its `minutes` in order, each with its `excess` over normal."""
     medians = pin(exact_quantiles(levels, ["book"], "level", median=50).drop("n_rows"))
     level, median = (F.greatest(name, F.lit(_SMALLEST_LEVEL)) for name in ("level", "median"))
     minute = F.struct("minute", "level", clipped(F.log(level / median), -0.5, 2.5).alias("excess"))
     return (
         lookup(levels, medians, ["book"])
-        .groupBy("book", floor_to("minute", DAY))
+        .groupBy("book", floor_to("minute", DAY).alias("day"))
         .agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
-        .select("book", "minutes")
     )
 
 
@@ -47,7 +52,9 @@ class _Chains:
         self.rows = days["minutes"].flatten()
         self.day = days["minutes"].value_parent_indices().to_numpy()
         self.excess = self.rows.field("excess").to_numpy()
-        minute = self.rows.field("minute").to_numpy()
+        self.minute = minute = self.rows.field("minute").to_numpy()
+        bounds = np.searchsorted(self.day, np.arange(len(days) + 1))
+        self.day_firsts, self.day_lasts = bounds[:-1], bounds[1:] - 1
         self.opens = np.append(True, (np.diff(minute) != MINUTE) | (np.diff(self.day) != 0))
         index = np.arange(len(minute))
         place = index - np.maximum.accumulate(np.where(self.opens, index, 0))
@@ -67,6 +74,7 @@ class RegimeModel:
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    n_passes: int = 0
 
     @classmethod
     def prior(cls) -> "RegimeModel":
@@ -75,17 +83,18 @@ class RegimeModel:
         return cls(np.array([0.7, 0.2, 0.1]), sticky, np.array([0.0, 0.4, 1.2]), np.array([0.02, 0.05, 0.3]))
 
     @classmethod
-    def fit(cls, days: DataFrame, max_passes: int = 12, tolerance: float = 1e-3) -> "RegimeModel":
-        """Train on pinned book days until the log-likelihood per minute stops rising."""
-        model, likelihood = cls.prior(), -np.inf
+    def fit(cls, days: DataFrame, tolerance: float = 1e-3) -> "RegimeModel":
+        """Train on pinned book days until the log-likelihood per minute rises by less than `tolerance`."""
+        model, previous, likelihood = cls.prior(), None, -np.inf
         totals = [F.coalesce(F.sum(F.col("counts")[i]), F.lit(0.0)) for i in range(_N_COUNTS)]
-        for _ in range(max_passes):
-            expected = days.select("minutes").mapInArrow(model._expected_counts, "counts ARRAY<DOUBLE>")
-            total, starts, moves, moments = np.split(np.array(expected.agg(*totals).first()), [1, 4, 13])
-            model = cls._from_counts(starts, moves.reshape(3, 3), moments.reshape(3, 3))
-            previous, likelihood = likelihood, total[0] / max(moments[:3].sum(), 1)
-            if likelihood - previous < tolerance:
-                break
+        # Partitioned once, the days stay in place for the join of every pass.
+        with cached(days.repartition("book", "day")) as days:
+            while previous is None or likelihood - previous >= tolerance:
+                expected = model._with_carried(days).mapInArrow(model._expected_counts, "counts ARRAY<DOUBLE>")
+                total, starts, moves, moments = np.split(np.array(expected.agg(*totals).first()), [1, 4, 13])
+                improved = cls._from_counts(starts, moves.reshape(3, 3), moments.reshape(3, 3))
+                model = replace(improved, n_passes=model.n_passes + 1)
+                previous, likelihood = likelihood, total[0] / max(moments[:3].sum(), 1)
         return model
 
     @classmethod
@@ -104,36 +113,82 @@ class RegimeModel:
         # Rounding hides the order in which Spark added things up, so a refit gives the same.
         return cls(*(values.round(8) for values in parameters))
 
-    def _smooth(self, chains: _Chains) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each minute's regime probabilities, the expected moves, and the log-likelihood."""
+    def _densities(self, chains: _Chains) -> np.ndarray:
         # An unusually tight minute is no sign of stress, however wide that regime's bell is.
         excess = np.maximum(chains.excess, self.means[0] - 2 * np.sqrt(self.variances[0]))
         deviation = (excess[:, None] - self.means) ** 2 / self.variances
-        density = np.exp(-deviation / 2) / np.sqrt(2 * np.pi * self.variances) + 1e-300
-        forward, backward, scale = np.empty_like(density), np.ones_like(density), np.empty(len(density))
+        return np.exp(-deviation / 2) / np.sqrt(2 * np.pi * self.variances) + 1e-100
+
+    def _transfers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For a day's first and last run: the likelihood, up to a factor, by its first and last regime."""
+        for days in _in_steps(batches):
+            chains = _Chains(days)
+            density, run = self._densities(chains), np.cumsum(chains.opens) - 1
+            matrices = density[chains.opens][:, None] * np.eye(3)
+            for rows in chains.by_place[1:]:
+                longer = matrices[run[rows]] @ self.transitions * density[rows, None]
+                matrices[run[rows]] = longer / longer.sum(axis=(1, 2), keepdims=True)
+            heads, tails = run[chains.day_firsts], run[chains.day_lasts]
+            ends = {"first": chains.minute[chains.day_firsts], "last": chains.minute[chains.day_lasts]}
+            runs = {"head": list(matrices[heads].reshape(-1, 9)), "tail": list(matrices[tails].reshape(-1, 9))}
+            yield pa.record_batch({"book": days["book"], "day": days["day"], **ends, "n_runs": tails - heads + 1, **runs})
+
+    def _carry(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per day: the regime chances of the minute `before` it, zero if that is missing, and how
+        well each regime of its last minute explains what comes `after`."""
+        for books in filter(len, batches):
+            owners, days = books["days"].value_parent_indices().to_numpy(), books["days"].flatten()
+            first, last, n_runs = (days.field(name).to_numpy() for name in ("first", "last", "n_runs"))
+            head, tail = (days.field(name).flatten().to_numpy().reshape(-1, 3, 3) for name in ("head", "tail"))
+            continuing = 1 + np.flatnonzero((first[1:] == last[:-1] + MINUTE) & (np.diff(owners) == 0))
+            before, after = np.zeros((len(days), 3)), np.ones((len(days), 3))
+            for day in continuing:
+                is_carried = n_runs[day - 1] == 1 and before[day - 1].any()
+                reached = (before[day - 1] @ self.transitions if is_carried else self.initial) @ tail[day - 1]
+                before[day] = reached / reached.sum()
+            for day in continuing[::-1]:
+                explained = self.transitions @ head[day] @ (after[day] if n_runs[day] == 1 else np.ones(3))
+                after[day - 1] = explained / explained.sum()
+            keys = {"book": books["book"].take(owners), "day": days.field("day")}
+            yield pa.record_batch(keys | {"before": list(before), "after": list(after)})
+
+    def _with_carried(self, days: DataFrame) -> DataFrame:
+        transfers = days.mapInArrow(self._transfers, _TRANSFERS)
+        by_book = transfers.groupBy("book").agg(F.sort_array(F.collect_list(F.struct(*transfers.columns[1:]))).alias("days"))
+        return days.join(by_book.mapInArrow(self._carry, _CARRIED), ["book", "day"])
+
+    def _smooth(self, chains: _Chains, days: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Each minute's regime probabilities, the expected starts and moves, and the log-likelihood."""
+        before, after = (days[name].flatten().to_numpy().reshape(-1, 3) for name in ("before", "after"))
+        density = self._densities(chains)
+        previous, backward = np.zeros_like(density), np.ones_like(density)
+        previous[chains.day_firsts], backward[chains.day_lasts] = before, after
+        forward, scale = np.empty_like(density), np.empty(len(density))
         for place, rows in enumerate(chains.by_place):
-            joint = density[rows] * (forward[rows - 1] @ self.transitions if place else self.initial)
+            if place:
+                previous[rows] = forward[rows - 1]
+            is_start = ~previous[rows].any(axis=1, keepdims=True)
+            joint = density[rows] * np.where(is_start, self.initial, previous[rows] @ self.transitions)
             scale[rows] = joint.sum(axis=1)
             forward[rows] = joint / scale[rows, None]
-        moves = np.zeros((3, 3))
         for rows in reversed(chains.by_place[1:]):
-            ahead = density[rows] * backward[rows] / scale[rows, None]
-            backward[rows - 1] = ahead @ self.transitions.T
-            moves += self.transitions * (forward[rows - 1].T @ ahead)
-        return forward * backward, moves, np.log(scale).sum()
+            backward[rows - 1] = (density[rows] * backward[rows] / scale[rows, None]) @ self.transitions.T
+        backward /= (forward * backward).sum(axis=1, keepdims=True)
+        chances = forward * backward
+        moves = self.transitions * (previous.T @ (density * backward / scale[:, None]))
+        return chances, chances[~previous.any(axis=1)].sum(axis=0), moves, np.log(scale).sum()
 
     def _expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for days in _in_steps(batches):
             chains = _Chains(days)
-            chances, moves, likelihood = self._smooth(chains)
+            chances, starts, moves, likelihood = self._smooth(chains, days)
             moments = np.vander(chains.excess, 3, increasing=True).T @ chances
-            parts = ([likelihood], chances[chains.opens].sum(axis=0), moves.ravel(), moments.ravel())
-            yield pa.record_batch({"counts": [np.concatenate(parts)]})
+            yield pa.record_batch({"counts": [np.concatenate([[likelihood], starts, moves.ravel(), moments.ravel()])]})
 
     def _labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for days in _in_steps(batches):
             chains = _Chains(days)
-            chances = self._smooth(chains)[0]
+            chances = self._smooth(chains, days)[0]
             ahead = chances @ self.transitions
             yield pa.record_batch(
                 {
@@ -150,7 +205,7 @@ class RegimeModel:
         """Each minute's likeliest `regime` in hindsight, and the model's odds for the next one."""
         odds = [f"next_{name}" for name in REGIMES]
         schema = "book STRING, minute BIGINT, level DOUBLE, regime STRING, probability DOUBLE, "
-        labels = days.mapInArrow(self._labels, schema + ", ".join(f"{name} DOUBLE" for name in odds))
+        labels = self._with_carried(days).mapInArrow(self._labels, schema + ", ".join(f"{name} DOUBLE" for name in odds))
         return labels.select(
             "book", at("minute").alias("minute_start"), "level", "regime", "probability", *odds
         )

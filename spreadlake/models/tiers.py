@@ -1,70 +1,85 @@
 """Liquidity tiers: k-means over each book's typical and stressed spread.
 
-A single k-means run often ends in a poor optimum, and many runs over the cluster are slow. So Spark
-reduces the books to a weighted grid of bounded size, many runs are tried on that, and Spark assigns
-every book to the best run's centres.
+A single k-means run often ends in a poor optimum, so many runs are made side by side. Each step of
+seeding and each Lloyd pass is one aggregate over all points for all runs; only centres are collected.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.operators.ranks import exact_quantiles
 from spreadlake.session import pin
 
-MAX_CELLS = 4_096
 RESTARTS = 48
 
 _AXES = ("log_median", "log_p95")
-# Cells are 2**-zoom wide. The coarsest grid fits any logarithm into MAX_CELLS; the finest is exact.
-_ZOOMS = (-4, 50)
+_TOLERANCE = 1e-3
 
+# The centres of each run that is still going, by its number.
+Runs = dict[int, list[list[float]]]
 
-def _grid(points: DataFrame, max_cells: int) -> np.ndarray:
-    """Centroid and number of books of each cell, on the finest grid with at most `max_cells`."""
-    zoomed = points.withColumn("zoom", F.explode(F.sequence(*map(F.lit, _ZOOMS))))
-    cells = zoomed.groupBy("zoom", *(F.floor(F.col(axis) * F.pow(2.0, "zoom")) for axis in _AXES)).agg(
-        *(F.round(F.avg(axis), 12).alias(axis) for axis in _AXES), F.count("*").alias("n_books")
-    )
-    fitting = cells.groupBy("zoom").count().where(F.col("count") <= max_cells)
-    finest = cells.where(F.col("zoom") == F.lit(fitting.agg(F.max("zoom")).first()[0]))
-    return np.array(sorted(finest.select(*_AXES, "n_books").collect()), dtype=float).reshape(-1, 3)
+
+def _nearest(centres: Column, n_centres: int) -> Column:
+    x, y = map(F.col, _AXES)
+    squares = ((x - centres[n][0]) ** 2 + (y - centres[n][1]) ** 2 for n in range(n_centres))
+    choices = (F.struct(square.alias("square"), F.lit(n).alias("tier")) for n, square in enumerate(squares))
+    return F.array_min(F.array(*choices))
 
 
-def _k_means(cells: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """One weighted run from k-means++ seeds: its cost, infinite if a tier empties, and centres."""
-    places, weights = cells[:, :2], cells[:, 2]
+def _in_each_run(places: DataFrame, runs: Runs) -> DataFrame:
+    """Each place once per `run`, with its nearest centre as `tier` and the `square` of the distance."""
+    listed = F.lit(json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()]))
+    each = F.inline(F.from_json(listed, "ARRAY<STRUCT<run: INT, centres: ARRAY<ARRAY<DOUBLE>>>>"))
+    n_centres = len(next(iter(runs.values())))
+    nearest = _nearest(F.col("centres"), n_centres) if n_centres else F.struct(F.lit(1.0).alias("square"))
+    return places.select("*", each).withColumn("nearest", nearest).select(*places.columns, "run", "nearest.*")
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((places[:, None] - centres) ** 2).sum(axis=2)
 
-    centres, appeal = places[:0], weights
-    while len(centres) < k and appeal.sum() > 0:
-        centres = np.vstack([centres, places[random.choice(len(places), p=appeal / appeal.sum())]])
-        appeal = weights * distances(centres).min(axis=1)
-    cost = np.inf
-    while (new_cost := weights @ distances(centres).min(axis=1)) < cost:
-        cost = new_cost
-        members = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        centres = members @ places / members.sum(axis=1, keepdims=True)
-    return cost, centres
+def _seeds(places: DataFrame, n_tiers: int, seed: int) -> Runs:
+    """k-means++: a run draws its next centre by squared distance, as the first of exponential clocks."""
+    runs: Runs = {run: [] for run in range(RESTARTS)}
+    for step in range(n_tiers):
+        uniform = (F.pmod(F.xxhash64(*_AXES, "run", F.lit(seed), F.lit(step)), F.lit(2**52)) + 0.5) / 2**52
+        clock = F.try_divide(-F.log(uniform), F.col("n_books") * F.col("square"))
+        candidates = _in_each_run(places, runs).where(F.col("square") > 0)
+        for run, centre in candidates.groupBy("run").agg(F.min_by(F.array(*_AXES), clock)).collect():
+            runs[run].append(centre)
+    return runs
 
 
-def assign_tiers(points: DataFrame, n_tiers: int = 4, seed: int = 0, max_cells: int = MAX_CELLS):
+def _best_centres(places: DataFrame, runs: Runs) -> list[list[float]]:
+    """Lloyd passes until no run gains any more; the best centres, ordered by the mean of their points."""
+    weight, n_tiers = F.col("n_books"), len(runs[0])
+    # Rounding hides the order in which Spark added things up, so a refit gives the same.
+    mean = F.array(*(F.round(F.sum(weight * F.col(axis)) / F.sum(weight), 10) for axis in _AXES))
+    totals = [mean.alias("mean"), F.round(F.sum(weight * F.col("square")), 9).alias("cost")]
+    costs, best = dict.fromkeys(runs, math.inf), (math.inf, [])
+    while runs:
+        cells = sorted(_in_each_run(places, runs).groupBy("run", "tier").agg(*totals).collect())
+        moved = {}
+        for run, centres in runs.items():
+            tiers = [cell for cell in cells if cell.run == run]
+            if len(tiers) == n_tiers:
+                before, costs[run] = costs[run], sum(tier.cost for tier in tiers)
+                by_mean = [centres[tier.tier] for tier in sorted(tiers, key=lambda tier: tier.mean)]
+                best = min(best, (costs[run], by_mean))
+                if 0 < costs[run] < before * (1 - _TOLERANCE):
+                    moved[run] = [tier.mean for tier in tiers]
+        runs = moved
+    return best[1]
+
+
+def assign_tiers(points: DataFrame, n_tiers: int = 4, seed: int = 0) -> DataFrame:
     """Add the `tier` of each point, numbered from 0 by rising mean `log_median`."""
-    cells = _grid(points, max_cells)
-    if not len(cells):
+    places = pin(points.groupBy(*_AXES).agg(F.count("*").alias("n_books")))
+    runs = _seeds(places, n_tiers, seed)
+    if not runs[0]:
         return points.withColumn("tier", F.lit(0))
-    random = np.random.default_rng(seed)
-    _, centres = min((_k_means(cells, n_tiers, random) for _ in range(RESTARTS)), key=lambda run: run[0])
-    x, y = map(F.col, _AXES)
-    choices = [
-        F.struct(F.hypot(x - centre_x, y - centre_y).alias("distance"), F.lit(tier).alias("tier"))
-        for tier, (centre_x, centre_y) in enumerate(sorted(centres.tolist()))
-    ]
-    return points.withColumn("tier", F.array_min(F.array(*choices)).tier)
+    centres = _best_centres(places, runs)
+    return points.withColumn("tier", _nearest(F.lit(centres), len(centres)).tier)
 
 
 def liquidity_tiers(observed: DataFrame, n_tiers: int = 4, min_rows: int = 60) -> DataFrame:

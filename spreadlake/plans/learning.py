@@ -1,6 +1,8 @@
-"""Training and applying the models. Their quality and parameters are reported to the log."""
+"""Training and applying the models.
+
+Their quality and parameters are appended to a table of `reports`, by default in the shared folder.
+"""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,9 @@ from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import observations, second_series
 from spreadlake.operators.ranks import minute_levels
 from spreadlake.session import pin
+from spreadlake.sinks.reports import write_report
 from spreadlake.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 TRAINING_CUTOFF = datetime(2025, 1, 2, tzinfo=UTC)
 
 
@@ -22,22 +23,27 @@ def _observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(read_table(spark, data_dir, "spread_books"))
 
 
-def forecast_spread(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def forecast_spread(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, reports: str | None = None
+) -> DataFrame:
     """Learn from the time before `cutoff`, then forecast each later minute's median spread."""
     training, later = split_at(pin(minute_examples(_observed(spark, data_dir))), cutoff)
-    forecasts = forecast.SpreadForecaster.fit(training).predict(later)
-    errors = forecast.forecast_errors(forecasts)
-    log.info("Mean absolute error %(forecast)s; repeating the last level gives %(previous)s", errors)
+    model = forecast.SpreadForecaster.fit(training)
+    forecasts = model.predict(later)
+    errors = {f"{name}_error": error for name, error in forecast.forecast_errors(forecasts).items()}
+    write_report(spark, "forecast_spread", errors | {"n_passes": model.n_passes}, reports)
     return forecasts
 
 
-def predict_alerts(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_alerts(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, reports: str | None = None
+) -> DataFrame:
     """Learn from the time before `cutoff`, then give each later minute its chance of an alert."""
     thresholds = current_thresholds(read_table(spark, data_dir, "alert_rules"))
     examples = alert_risk.with_alert_outcome(minute_examples(_observed(spark, data_dir)), thresholds)
     training, later = split_at(pin(examples), cutoff)
     predictions = alert_risk.AlertRiskModel.fit(training).predict(later)
-    log.info("Area under the ROC curve: %.4f", alert_risk.area_under_roc(predictions))
+    write_report(spark, "predict_alerts", {"area_under_roc": alert_risk.area_under_roc(predictions)}, reports)
     return predictions
 
 
@@ -46,11 +52,13 @@ def cluster_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.liquidity_tiers(_observed(spark, data_dir))
 
 
-def spread_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_regimes(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
     """Learn calm, wide and stressed regimes with their transitions, and label every minute."""
     days = pin(regimes.book_days(pin(minute_levels(_observed(spark, data_dir)))))
     model = regimes.RegimeModel.fit(days)
-    log.info("Learned %s", model)
+    moves = (f"{old}_to_{new}" for old in regimes.REGIMES for new in regimes.REGIMES)
+    learned = dict(zip(moves, model.transitions.ravel().tolist()))
+    write_report(spark, "spread_regimes", learned | {"n_passes": model.n_passes}, reports)
     return model.label(days)
 
 

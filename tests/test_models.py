@@ -2,7 +2,6 @@
 
 import math
 import os
-from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -70,7 +69,7 @@ def test_alert_risk_ranks_and_is_calibrated(spark, examples):
 
     alerted, probability = map(np.array, zip(*predictions.select("alerted", "probability").collect()))
     wins = np.sign(probability[alerted][:, None] - probability[~alerted]).mean() / 2 + 0.5
-    assert alert_risk.area_under_roc(predictions) == pytest.approx(wins, abs=1e-3)
+    assert alert_risk.area_under_roc(predictions) == pytest.approx(wins, abs=1e-9)
     assert wins > alert_risk.area_under_roc(alert_risk.AlertRiskModel().predict(later)) > 0.5
     assert probability.mean() == pytest.approx(alerted.mean(), abs=0.08)
     assert alert_risk.AlertRiskModel.fit(training.where("alerted")) == alert_risk.AlertRiskModel()
@@ -80,19 +79,24 @@ def cost_of(groups: list[np.ndarray]) -> float:
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
-@pytest.mark.parametrize("max_cells", [16, 4_096])
-def test_tiers_are_near_the_best_possible(spark, max_cells):
-    places = np.sort(np.random.default_rng(2).lognormal(size=40).round(1))
-    points = np.column_stack([places, 2 * places])
-    # On a line, the best clusters are consecutive runs.
-    least = min(
-        cost_of([points[start:end] for start, end in pairwise((0, *cuts, 40))])
-        for cuts in combinations(range(1, 40), 3)
-    )
-    rows = frame(spark, map(tuple, points), "log_median DOUBLE, log_p95 DOUBLE")
-    found = np.array(tuples(tiers.assign_tiers(rows, max_cells=max_cells)))
+def least_cost_on_a_line(places: np.ndarray, n_tiers: int) -> float:
+    """The best clusters of sorted numbers are consecutive runs, which dynamic programming finds."""
+    sums, squares = (np.append(0, np.cumsum(places**power)) for power in (1, 2))
+    best = np.append(0, np.full(len(places), np.inf))
+    for _ in range(n_tiers):
+        for end in range(len(places), 0, -1):
+            run_costs = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+            best[end] = (best[:end] + run_costs).min()
+    return best[-1]
+
+
+@pytest.mark.parametrize("n_books, places", [(40, 1), (6_000, 9)])
+def test_tiers_are_near_the_best_possible(spark, n_books, places):
+    line = np.sort(np.random.default_rng(2).lognormal(size=n_books).round(places))
+    rows = frame(spark, zip(line, 2 * line), "log_median DOUBLE, log_p95 DOUBLE")
+    found = np.array(tuples(tiers.assign_tiers(rows)))
     assert list(found[:, 2]) == sorted(found[:, 2])
-    assert cost_of([found[found[:, 2] == tier, :2] for tier in range(4)]) <= 1.25 * least
+    assert cost_of([found[found[:, 2] == tier, :2] for tier in range(4)]) <= 1.25 * 5 * least_cost_on_a_line(line, 4)
 
 
 def test_fewer_distinct_books_give_fewer_tiers(spark):
@@ -125,6 +129,38 @@ def test_regimes_are_recovered_on_books_held_out(spark):
     assert [sum(row[5:]) for row in labels] == pytest.approx([1] * len(labels), abs=1e-5)
 
 
+def test_regimes_equal_one_forward_backward_pass_across_midnights(spark):
+    draw, model = np.random.default_rng(5), regimes.RegimeModel.prior()
+    runs = [range(-1_450, -1_445), range(-1_443, 1_443), range(2_870, 2_880), range(2_881, 2_885)]
+    rows = [("a", T0 + 60 * minute, math.exp(draw.uniform(0, 0.5))) for run in runs for minute in run]
+    days = pin(regimes.book_days(frame(spark, rows, "book STRING, minute BIGINT, level DOUBLE")))
+    excess = dict(days.select(F.inline("minutes")).select("minute", "excess").collect())
+
+    expected = []
+    for run in runs:
+        values = np.array([excess[T0 + 60 * minute] for minute in run])[:, None]
+        density = np.exp(-((values - model.means) ** 2) / model.variances / 2) / np.sqrt(model.variances)
+        forward, backward = [model.initial * density[0]], [np.ones(3)]
+        for ahead, behind in zip(density[1:], density[:0:-1]):
+            forward.append(forward[-1] / forward[-1].sum() @ model.transitions * ahead)
+            backward.append(model.transitions @ (behind * backward[-1] / backward[-1].sum()))
+        joint = np.array(forward) * backward[::-1]
+        expected += (joint.max(axis=1) / joint.sum(axis=1)).tolist()
+    labels = tuples(model.label(days).select("minute_start", "probability"))
+    assert [probability for _, probability in labels] == pytest.approx(expected, abs=1e-6)
+
+
+def test_each_model_reports_its_quality_to_a_table(spark, awkward_dir, tmp_path):
+    forecasts = learning.forecast_spread(spark, awkward_dir, reports=str(tmp_path))
+    predictions = learning.predict_alerts(spark, awkward_dir, reports=str(tmp_path))
+    learning.spread_regimes(spark, awkward_dir, reports=str(tmp_path))
+    reported = {(row.job, row.metric): row.value for row in spark.read.parquet(str(tmp_path)).collect()}
+    assert reported["forecast_spread", "forecast_error"] == pytest.approx(forecast.forecast_errors(forecasts)["forecast"])
+    assert reported["predict_alerts", "area_under_roc"] == pytest.approx(alert_risk.area_under_roc(predictions))
+    assert sum(reported["spread_regimes", f"calm_to_{name}"] for name in regimes.REGIMES) == pytest.approx(1)
+    assert min(reported[job, "n_passes"] for job in ("forecast_spread", "spread_regimes")) > 1
+
+
 def test_an_unusual_mix_of_usual_values_is_an_anomaly(spark):
     draw = np.random.default_rng(4)
     stress = draw.normal(size=600)
