@@ -1,79 +1,89 @@
 """Which books' spreads move together, and which move first."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlake.functions.times import MINUTE, floor_to
 from spreadlake.operators.graphs import both_directions, connected_components
+from spreadlake.operators.lookup import lookup, with_group_totals
 from spreadlake.session import pin
 
-# A task correlates two tiles of books; these sizes keep its matrices near a hundred megabytes.
+# A task correlates two tiles of books; this size keeps its matrices near a hundred megabytes.
 BOOKS_PER_TILE = 500
-LEVELS_PER_TILE = 2_000_000
-_MINUTES_PER_STEP = 256
-
-
-def _pair_sums(left: pd.DataFrame, right: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """n, Σx, Σy, Σx², Σy² and Σxy over the common minutes of every left and right book."""
-    minutes = np.intersect1d(left["minute"].unique(), right["minute"].unique())
-
-    def steps(side: pd.DataFrame):
-        side = side[side["minute"].isin(minutes)]
-        step, place = np.divmod(np.searchsorted(minutes, side["minute"]), _MINUTES_PER_STEP)
-        for _, part in side.assign(place=place).groupby(step):
-            books, row = np.unique(part["code"], return_inverse=True)
-            present, value = np.zeros((2, len(books), _MINUTES_PER_STEP))
-            present[row, part["place"]] = 1
-            value[row, part["place"]] = part["centred"]
-            yield books, present, value
-
-    sums = np.zeros((6, *shape))
-    for (rows, has_x, x), (columns, has_y, y) in zip(steps(left), steps(right)):
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        sums[:, rows[:, None], columns] += np.stack([a @ b.T for a, b in factors])
-    return sums
-
-
-def _exact_correlation(left: pd.Series, right: pd.Series) -> float:
-    x, y = left.align(right, join="inner")
-    return math.nan if x.min() == x.max() or y.min() == y.max() else np.corrcoef(x, y)[0, 1]
-
-
-def _correlate_tiles(min_minutes: int, at_least: float, key: tuple, levels: pd.DataFrame):
-    sides = []
-    for tile in key:
-        side = levels[levels["tile"] == tile]
-        code, books = pd.factorize(side["book"], sort=True)
-        centred = side["level"] - side["level"].groupby(code).transform("median")
-        sides.append((side.assign(code=code, centred=centred), books.to_numpy()))
-    (left, left_books), (right, right_books) = sides
-
-    n, x, y, xx, yy, xy = _pair_sums(left, right, (len(left_books), len(right_books)))
-    wanted = (n >= min_minutes) & (xx > 0) & (yy > 0)
-    rows, columns = np.nonzero(np.triu(wanted, 1) if key[0] == key[1] else wanted)
-    n, x, y, xx, yy, xy = (total[rows, columns] for total in (n, x, y, xx, yy, xy))
-    spread_x, spread_y = xx - x * x / n, yy - y * y / n
-    # Where a level hardly varies over the common minutes the sums cancel; those pairs are redone.
-    reliable = (spread_x > 1e-4 * xx) & (spread_y > 1e-4 * yy)
-    correlation = (xy - x * y / n) / np.sqrt(np.where(reliable, spread_x * spread_y, 1))
-    if not reliable.all():
-        by_book = {book: part.set_index("minute")["level"] for book, part in levels.groupby("book")}
-        for pair in np.flatnonzero(~reliable):
-            a, b = left_books[rows[pair]], right_books[columns[pair]]
-            correlation[pair] = _exact_correlation(by_book[a], by_book[b])
-    pairs = pd.DataFrame(
-        {
-            "left": left_books[rows],
-            "right": right_books[columns],
-            "n_minutes": n.astype(np.int64),
-            "correlation": np.clip(correlation, -1, 1),
-        }
-    )
-    return pairs[correlation.round(9) >= at_least]
+_MINUTES_PER_BLOCK = 240
+_PAIRS_PER_STEP = 4_096
+_PAIR = "left STRING, right STRING, n_minutes BIGINT, correlation DOUBLE"
+
+
+def _block_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Over the common minutes of each row of `x` and of `y`, with NaN for a missing level: their
+    number, both means, and the sums of squared deviations and of their products."""
+    (has_x, x_centre), (has_y, y_centre) = ((~np.isnan(side), np.nanmedian(side, axis=1, keepdims=True)) for side in (x, y))
+    dx, dy, in_x, in_y = np.where(has_x, x - x_centre, 0), np.where(has_y, y - y_centre, 0), has_x * 1.0, has_y * 1.0
+    factors = [(in_x, in_y), (dx, in_y), (in_x, dy), (dx * dx, in_y), (in_x, dy * dy), (dx, dy)]
+    n, sx, sy, xx, yy, xy = (a @ b.T for a, b in factors)
+    mx, my = sx / np.maximum(n, 1), sy / np.maximum(n, 1)
+    moments = np.stack([n, x_centre + mx, y_centre.T + my, xx - sx * mx, yy - sy * my, xy - sx * my])
+
+    # Where a level hardly varies over the common minutes the sums cancel. Those pairs are summed
+    # again around their first common minute, so that a constant level gives exactly zero.
+    cancelled = np.argwhere((moments[3] < 1e-4 * xx) | (moments[4] < 1e-4 * yy))
+    for start in range(0, len(cancelled), _PAIRS_PER_STEP):
+        rows, columns = cancelled[start : start + _PAIRS_PER_STEP].T
+        common, count = has_x[rows] & has_y[columns], n[rows, columns]
+        x0, y0 = x[rows, common.argmax(axis=1)], y[columns, common.argmax(axis=1)]
+        a, b = np.where(common, x[rows] - x0[:, None], 0), np.where(common, y[columns] - y0[:, None], 0)
+        ma, mb = a.sum(axis=1) / count, b.sum(axis=1) / count
+        centred = [(u * v).sum(axis=1) - count * mu * mv for u, v, mu, mv in ((a, a, ma, ma), (b, b, mb, mb), (a, b, ma, mb))]
+        moments[1:, rows, columns] = [x0 + ma, y0 + mb, *centred]
+    return moments
+
+
+def _merged_moments(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The moments of two stretches of time as one (Chan et al., 1979)."""
+    n = old[0] + new[0]
+    share = new[0] / np.maximum(n, 1)
+    dx, dy = new[1:3] - old[1:3]
+    between = old[0] * share * np.stack([dx * dx, dy * dy, dx * dy])
+    return np.stack([n, old[1] + share * dx, old[2] + share * dy, *(old[3:] + new[3:] + between)])
+
+
+def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Tiles, block, tile, code and book of each row, and its levels by minute of the block."""
+    for batch in batches:
+        listed = batch["levels"].flatten()
+        levels = np.full((len(batch), _MINUTES_PER_BLOCK), np.nan)
+        levels[batch["levels"].value_parent_indices().to_numpy(), listed.field("place").to_numpy()] = listed.field("level")
+        low, high, *others = (batch[name].to_pylist() for name in ("low", "high", "block", "tile", "code", "book"))
+        yield from zip(zip(low, high), *others, levels)
+
+
+def _correlate(size: int, min_minutes: int, at_least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles, rows in groupby(_packed_rows(batches), itemgetter(0)):
+        moments, books = np.zeros((6, size, size)), np.empty((2, size), object)
+        for _, block in groupby(rows, itemgetter(1)):
+            _, _, tile, code, book, levels = zip(*block)
+            code, book, levels = np.array(code), np.array(book, object), np.array(levels)
+            left, right = (np.array(tile) == wanted for wanted in tiles)
+            if left.any() and right.any():
+                books[0, code[left]], books[1, code[right]] = book[left], book[right]
+                cells = np.s_[:, code[left, None], code[right]]
+                moments[cells] = _merged_moments(moments[cells], _block_moments(levels[left], levels[right]))
+        n, _, _, xx, yy, xy = moments
+        wanted = (n >= min_minutes) & (xx > 0) & (yy > 0)
+        pairs = np.nonzero(np.triu(wanted, 1) if tiles[0] == tiles[1] else wanted)
+        correlation = np.clip(xy[pairs] / np.sqrt(xx[pairs] * yy[pairs]), -1, 1)
+        names = [pa.array(books[side, pairs[side]], pa.string()) for side in (0, 1)]
+        found = pa.record_batch([*names, n[pairs].astype(np.int64), correlation], ["left", "right", "n_minutes", "correlation"])
+        yield found.filter(correlation.round(9) >= at_least)
 
 
 def book_correlations(
@@ -85,22 +95,29 @@ def book_correlations(
     """The pairs of books whose minute levels have a Pearson correlation of `at_least` or more.
 
     Every pair counts, over the minutes that both have, yet pairs of rows are never produced. Books
-    are hashed into tiles, one task takes two tiles and gets all their correlations from matrix
-    products, and only the pairs that pass leave it. `levels` is read twice, so pin it.
+    that could correlate at all are hashed into tiles. One task takes two tiles, streams their levels
+    in blocks of time and adds up all their moments by matrix products; only the pairs that pass leave
+    it. Tiles depend on the books alone, so the shuffle grows in proportion to the history.
+    `levels` is read twice, so pin it.
     """
-    n_levels, n_books = levels.agg(F.count("*"), F.count_distinct("book")).first()
+    varies = (F.count("*") >= min_minutes) & (F.min("level") < F.max("level"))
+    books = pin(levels.groupBy("book").agg(varies.alias("varies")).where("varies").select("book"))
     to_fill_cores = math.sqrt(2 * levels.sparkSession.sparkContext.defaultParallelism)
-    n_tiles = math.ceil(max(n_books / books_per_tile, n_levels / LEVELS_PER_TILE, to_fill_cores))
+    n_tiles = math.ceil(max(books.count() / books_per_tile, to_fill_cores))
+    tiled = books.withColumn("tile", F.pmod(F.xxhash64("book"), F.lit(n_tiles)))
+    coded = pin(tiled.withColumn("code", F.row_number().over(Window.partitionBy("tile").orderBy("book")) - 1))
+    size = (coded.agg(F.max("code")).first()[0] or 0) + 1
+
+    block = floor_to("minute", _MINUTES_PER_BLOCK * MINUTE)
+    level = F.struct(((F.col("minute") - block) / MINUTE).cast("int").alias("place"), "level")
+    packed = levels.groupBy("book", block.alias("block")).agg(F.collect_list(level).alias("levels"))
     pairs = (
-        levels.withColumn("tile", F.pmod(F.xxhash64("book"), F.lit(n_tiles)))
+        lookup(packed, coded, ["book"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .repartition(n_tiles * (n_tiles + 1) // 2, "low", "high")
-        .groupBy("low", "high")
-        .applyInPandas(
-            lambda key, tiles: _correlate_tiles(min_minutes, at_least, key, tiles),
-            "left STRING, right STRING, n_minutes BIGINT, correlation DOUBLE",
-        )
+        .sortWithinPartitions("low", "high", "block")
+        .mapInArrow(partial(_correlate, size, min_minutes, at_least), _PAIR)
     )
     return pairs.select(
         F.least("left", "right").alias("book_a"),
@@ -125,8 +142,8 @@ def comoving_groups(levels: DataFrame, at_least: float = 0.8) -> DataFrame:
             F.coalesce("count", F.lit(0)).alias("n_links"),
         )
     )
-    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select("book", "group_name", "group_size", "n_links")
+    sized = with_group_totals(members, "group_name", "book", group_size=F.count("*"))
+    return sized.select("book", "group_name", "group_size", "n_links")
 
 
 def lead_lag(

@@ -1,25 +1,33 @@
 """Finding the earlier alert episodes that began most like each one.
 
 The search is exact without comparing all pairs. A k-d tree grown from a bounded sample cuts the
-shapes into cells of similar size. An episode's neighbours in its own cell give it a radius, and it
-then visits only the cells that reach into that radius.
+shapes into cells of similar size, and Spark splits any cell that is still too large. An episode's
+neighbours in its own cell give it a radius; the earliest episodes of a cell, which have none, get
+theirs from the earliest of the cells around. An episode then visits only the cells that reach into
+its radius and hold something earlier.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import at
 from spreadlake.operators.alerts import EPISODE_GAP_S, above_threshold
+from spreadlake.operators.lookup import lookup
 from spreadlake.operators.timeline import stretches
 from spreadlake.session import pin
 
 CELL_ROWS = 1_024
+# The tree is sent to every task, so its size is bounded; a cell of many times `cell_rows` is split.
 _MAX_DEPTH = 14
+_OVERSIZE = 4
+_LEVELS_PER_STEP = 4
+_NEIGHBOUR = "book STRING, second BIGINT, other_book STRING, other_second BIGINT, distance DOUBLE"
 _SAMPLES_PER_CELL = 16
 _DISTANCES_PER_STEP = 2_000_000
 
@@ -73,7 +81,16 @@ class _Tree:
             pending += [(2 * node, points[~beyond]), (2 * node + 1, points[beyond])]
         return tree
 
-    def cells(self, points: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
+    def earliest_below(self, by_cell: list[tuple[int, int]]) -> np.ndarray:
+        """The earliest second under each node, from that of each cell."""
+        earliest = np.full(2 * len(self.cuts), np.inf)
+        for cell, second in by_cell:
+            earliest[cell] = second
+        for node in range(len(self.cuts) - 1, 0, -1):
+            earliest[node] = min(earliest[2 * node], earliest[2 * node + 1])
+        return earliest
+
+    def cells(self, points: np.ndarray, radius: np.ndarray, earliest: np.ndarray) -> list[np.ndarray]:
         """For each point its own cell, and those that may hold earlier points within `radius`."""
         owner, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         offsets = np.zeros_like(points)
@@ -82,8 +99,9 @@ class _Tree:
             excess = points[owner, axis] - self.cuts[node]
             across = offsets.copy()
             across[np.arange(len(node)), axis] = np.where(axis >= 0, excess, np.where(excess > 0, 0, np.inf))
-            reached = np.linalg.norm(across, axis=1) < radius[owner]
             near = 2 * node + (excess > 0)
+            has_earlier = earliest[near ^ 1] < np.floor(points[owner, -1])
+            reached = has_earlier & (np.linalg.norm(across, axis=1) < radius[owner])
             owner = np.append(owner, owner[reached])
             node = np.append(near, near[reached] ^ 1)
             offsets = np.vstack([offsets, across[reached]])
@@ -103,23 +121,8 @@ def _nearest(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> tuple[np.n
     return np.vstack(rows), np.vstack(distances)
 
 
-def nearest_earlier(shapes: DataFrame, k: int = 3, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """For each episode, the `k` strictly earlier ones of any book with the closest shapes."""
-    draw = F.xxhash64("book", "second")
-    # The fraction keeps episodes of one second apart, so that even they can be split.
-    time = F.col("second") + F.pmod(draw, F.lit(2**20)) / 2**20
-    points = pin(shapes.select("book", "second", F.array_append("shape", time).alias("point")))
-    depth = min(math.ceil(math.log2(max(points.count() / cell_rows, 1))), _MAX_DEPTH)
-    sample = points.orderBy(draw).limit(_SAMPLES_PER_CELL << depth).select("point").collect()
-    tree = _Tree.grow(np.array([row.point for row in sample]), depth)
-
-    @F.pandas_udf("ARRAY<BIGINT>")
-    def cells(point: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(tree.cells(np.stack(point), radius.to_numpy()))
-
-    def with_radius(members: pd.DataFrame) -> pd.DataFrame:
-        radius = _nearest(members, members, k)[1].max(axis=1) if len(members) >= k else np.inf
-        return members.drop(columns="cell").assign(radius=radius)
+def _neighbours(seekers: DataFrame, members: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Each seeker's `k` nearest earlier members of its group."""
 
     def search(seekers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or members.empty:
@@ -134,26 +137,84 @@ def nearest_earlier(shapes: DataFrame, k: int = 3, cell_rows: int = CELL_ROWS) -
             distance=distances[seeker, place],
         )
 
-    key = "book STRING, second BIGINT"
-    homes = points.withColumn("cell", cells("point", F.lit(0.0))[0])
-    visits = (
-        homes.groupBy("cell")
-        .applyInPandas(with_radius, f"{key}, point ARRAY<DOUBLE>, radius DOUBLE")
-        .withColumn("cell", F.explode(cells("point", "radius")))
-    )
+    columns = [*group, "book", "second", "point"]
+    left, right = (side.select(columns).toDF(*columns).groupBy(*group) for side in (seekers, members))
+    return left.cogroup(right).applyInPandas(search, _NEIGHBOUR)
+
+
+def _closest(neighbours: DataFrame, k: int) -> DataFrame:
     closest_first = Window.partitionBy("book", "second").orderBy("distance", "other_second", "other_book")
-    return (
-        visits.groupBy("cell")
-        .cogroup(homes.groupBy("cell"))
-        .applyInPandas(search, f"{key}, other_book STRING, other_second BIGINT, distance DOUBLE")
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= k)
-        .select(
+    ranked = neighbours.repartition("book", "second").distinct().withColumn("place", F.row_number().over(closest_first))
+    return ranked.where(F.col("place") <= k)
+
+
+class EpisodeIndex:
+    """The episodes in their `cell` and `part` of it, each with some `nearby` earlier ones."""
+
+    def __init__(self, shapes: DataFrame, k: int, cell_rows: int):
+        draw = F.xxhash64("book", "second")
+        # The fraction keeps episodes of one second apart, so that even they can be split.
+        time = F.col("second") + F.pmod(draw, F.lit(2**20)) / 2**20
+        points = pin(shapes.select("book", "second", F.array_append("shape", time).alias("point")))
+        depth = min(math.ceil(math.log2(max(points.count() / cell_rows, 1))), _MAX_DEPTH)
+        sample = points.orderBy(draw).limit(_SAMPLES_PER_CELL << depth).select("point").collect()
+        self._k, self._tree = k, _Tree.grow(np.array([row.point for row in sample]), depth)
+
+        homes = pin(points.withColumn("cell", self._cells([], F.lit(0.0))[0]))
+        n_parts = F.ceil(F.count("*") / (_OVERSIZE * cell_rows))
+        cells = pin(homes.groupBy("cell").agg(F.min("second").alias("earliest"), n_parts.alias("n_parts")))
+        self._earliest, self._parts = cells.select("cell", "earliest").collect(), cells.drop("earliest")
+        self.homes = lookup(homes, self._parts, ["cell"]).withColumn("part", F.pmod(F.hash(draw), "n_parts"))
+
+        # Those with fewer than k earlier ones in their group go on to the group of many groups.
+        level, found = self.homes, [_neighbours(self.homes, self.homes, ["cell", "part"], k)]
+        for _ in range(0, depth + 1, _LEVELS_PER_STEP):
+            rank = F.rank().over(Window.partitionBy("cell", "part").orderBy("second"))
+            level = level.withColumn("rank", rank).where(F.col("rank") <= k)
+            level = level.withColumns({"cell": F.shiftright("cell", _LEVELS_PER_STEP), "part": F.lit(0)})
+            found.append(_neighbours(level, level, ["cell", "part"], k))
+        self.nearby = pin(_closest(reduce(DataFrame.union, found), k))
+
+    def _cells(self, earliest_by_cell: list[tuple[int, int]], radius: Column) -> Column:
+        tree = self._tree
+        earliest = tree.earliest_below(earliest_by_cell)
+
+        @F.pandas_udf("ARRAY<BIGINT>")
+        def cells(point: pd.Series, reach: pd.Series) -> pd.Series:
+            return pd.Series(tree.cells(np.stack(point), reach.to_numpy(), earliest))
+
+        return cells("point", radius)
+
+    def visits(self, slack: float = 0.0) -> DataFrame:
+        """Each episode in every other part that may hold a closer one, by more than the share `slack`.
+
+        An episode with fewer than k neighbours by now has met all earlier ones, and visits nothing.
+        """
+        radius = self.nearby.where(F.col("place") == self._k).select("book", "second", "distance")
+        seekers = self.homes.join(radius, ["book", "second"]).select(
             "book",
-            at("second").alias("first_ts"),
-            "place",
-            "other_book",
-            at("other_second").alias("other_ts"),
-            "distance",
+            "second",
+            "point",
+            F.struct("cell", "part").alias("home"),
+            F.explode(self._cells(self._earliest, F.col("distance") / (1 + slack))).alias("cell"),
         )
+        parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+        visits = lookup(seekers, self._parts, ["cell"]).withColumn("part", parts)
+        return visits.where(F.struct("cell", "part") != F.col("home"))
+
+
+def nearest_earlier(shapes: DataFrame, k: int = 3, cell_rows: int = CELL_ROWS, slack: float = 0.0) -> DataFrame:
+    """For each episode, the `k` strictly earlier ones of any book with the closest shapes.
+
+    With a `slack`, fewer cells are visited, and each distance is at most that share above the true one.
+    """
+    index = EpisodeIndex(shapes, k, cell_rows)
+    farther = _neighbours(index.visits(slack), index.homes, ["cell", "part"], k)
+    return _closest(index.nearby.drop("place").union(farther), k).select(
+        "book",
+        at("second").alias("first_ts"),
+        "place",
+        "other_book",
+        at("other_second").alias("other_ts"),
+        "distance",
     )

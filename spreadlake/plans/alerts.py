@@ -59,6 +59,6 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each incident, the three earlier ones whose first minute looked most alike."""
+    """For each incident, the three earlier ones whose first minute looked most alike, to within 10 %."""
     rows, thresholds = _rows_and_thresholds(spark, data_dir)
-    return similarity.nearest_earlier(similarity.episode_shapes(spread_series(rows), thresholds))
+    return similarity.nearest_earlier(similarity.episode_shapes(spread_series(rows), thresholds), slack=0.1)

@@ -64,6 +64,19 @@ def test_every_correlated_pair_is_found_whatever_the_tiles(spark, books_per_tile
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-9)
 
 
+def test_ten_times_the_minutes_shuffle_ten_times_the_rows(spark):
+    def shuffled(n_minutes: int) -> int:
+        books = {f"b{number}": {m: float(m * number % 7) for m in range(n_minutes)} for number in range(1, 7)}
+        pairs = comovement.book_correlations(as_levels(spark, books), books_per_tile=2)
+        pairs.collect()
+        stage = pairs._jdf.queryExecution().executedPlan().executedPlan()
+        while stage.nodeName() != "ShuffleQueryStage":
+            stage = stage.plan() if stage.nodeName() == "ResultQueryStage" else stage.children().head()
+        return stage.plan().metrics().apply("shuffleRecordsWritten").value()
+
+    assert shuffled(4_800) == 10 * shuffled(480)
+
+
 def test_groups_are_the_components_of_strong_links(spark):
     books = random_levels()
     links = [pair[:2] for pair in correlations(books, 0.8)]
@@ -143,6 +156,20 @@ def test_nearest_earlier_episodes_equal_brute_force(spark, cell_rows):
         assert distance == pytest.approx(distances[int(book[1:]), int(other_book[1:])])
 
 
+def test_no_episode_visits_every_cell_and_slack_bounds_the_error(spark):
+    draw = np.random.default_rng(6)
+    rows = [(f"b{number}", T0 + number, shape.tolist()) for number, shape in enumerate(draw.random((4_096, 2)))]
+    episodes = frame(spark, rows, "book STRING, second BIGINT, shape ARRAY<DOUBLE>")
+    visits = [count for _, count in similarity.EpisodeIndex(episodes, 3, 16).visits().groupBy("book").count().collect()]
+    assert max(visits) < 256 / 3 and sum(visits) < 8 * len(rows)
+
+    exact, rough = (
+        np.array(tuples(similarity.nearest_earlier(episodes, 3, 16, slack).select("first_ts", "place", "distance")))
+        for slack in (0, 0.1)
+    )
+    assert (rough[:, :2] == exact[:, :2]).all() and (rough[:, 2] <= 1.1 * exact[:, 2]).all()
+
+
 def test_a_follower_correlates_best_at_its_lag(spark):
     lead = np.random.default_rng(5).random(300).tolist()
     points = [("lead", second, spread) for second, spread in enumerate(lead)]
