@@ -5,9 +5,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from spreadlake.llm.arrays import GOLDEN, mix, ranges, starts_run
+from spreadlake.llm.arrays import GOLDEN, mix, owners_of, ranges, starts_run
 from spreadlake.llm.words import Words
 
+_ELEMENTS_PER_STEP = 4096
+
 
 class Bags(NamedTuple):
     """One entry per bag and distinct element, in the order of `keys`, a hash of the two."""
@@ -50,3 +52,26 @@ def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
     shared = np.where(right.keys[places] == left.keys, np.minimum(left.weights, right.weights[places]), 0)
     overlap = np.bincount(left.owners, shared, left.n_bags)
     return overlap / (left.totals() + right.totals() - overlap)
+
+
+def jaccard_matrix(bags: Bags, is_left: np.ndarray) -> np.ndarray:
+    """The same similarity between each bag that `is_left` and each other one, by matrix products.
+
+    An element of weight `w` becomes `w` numbered ones, so that the overlap is that of plain sets.
+    """
+    entries = owners_of(bags.weights)
+    numbered = mix(bags.elements[entries] + ranges(np.zeros_like(bags.weights), bags.weights).astype(np.uint64))
+    owners = bags.owners[entries]
+    kinds = np.unique(numbered, return_inverse=True)[1]
+    n_left = np.bincount(kinds, is_left[owners])
+    is_shared = (n_left > 0) & (n_left < np.bincount(kinds))
+    owners, columns = owners[is_shared[kinds]], (np.cumsum(is_shared) - 1)[kinds[is_shared[kinds]]]
+
+    overlap, n_shared = np.zeros((is_left.sum(), (~is_left).sum())), is_shared.sum()
+    for first in range(0, n_shared, _ELEMENTS_PER_STEP):
+        holds = np.zeros((bags.n_bags, min(_ELEMENTS_PER_STEP, n_shared - first)), np.float32)
+        in_step = (columns >= first) & (columns < first + _ELEMENTS_PER_STEP)
+        holds[owners[in_step], columns[in_step] - first] = 1
+        overlap += holds[is_left] @ holds[~is_left].T
+    totals = bags.totals()
+    return overlap / (totals[is_left, None] + totals[~is_left] - overlap)

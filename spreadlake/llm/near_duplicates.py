@@ -6,8 +6,9 @@ large group are never listed in full:
 
 1. Documents with equal multisets become one node.
 2. Each member of a bucket is verified against the bucket's first member, which connects most groups.
-3. Where a bucket still holds several classes, members of different ones are compared by signature
-   in tiles of bounded size, and the promising pairs are verified too. No bucket is capped.
+3. A bucket that still holds several classes is cut into tiles of bounded size. Signatures pick the
+   members that may link two classes, one task verifies a tile's members against each other, and only
+   the merges of classes leave it. No bucket is capped, and no pairs of its members become rows.
 """
 
 from collections.abc import Iterator
@@ -16,18 +17,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import GOLDEN, binary_array, flat_bytes, mix
 from spreadlake.llm.bag_minhash import signatures
-from spreadlake.llm.bags import shingle_bags, weighted_jaccard
+from spreadlake.llm.bags import jaccard_matrix, shingle_bags, weighted_jaccard
 from spreadlake.llm.corpus import ROW_KEY, row_key, settle, whole_text, with_measures
 from spreadlake.operators.graphs import connected_components
-from spreadlake.operators.lookup import salted_join
+from spreadlake.operators.lookup import salted_join, with_group_totals
 
 # Signatures that agree this many standard deviations less than the threshold are not verified.
 _SCREEN_DEVIATIONS = 5
+# A text takes one more place in a tile for each of these, which bounds a tile's bytes too.
+_BYTES_PER_PLACE = 8192
+_TILE = ["bucket", "tile_row", "tile_column"]
 
 
 @dataclass(frozen=True)
@@ -70,8 +74,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     size = 2 * similarity.band_slots
     keys = (F.xxhash64(F.lit(n), F.substring("signature", n * size + 1, size)) for n in range(similarity.n_bands))
     banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return salted_join(banded, buckets.where("size > 1").drop("size"), "bucket", "node")
+    members = with_group_totals(banded, "bucket", "node", pivot=F.min("node"), size=F.count("*"))
+    return members.where("size > 1").drop("size")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,25 +92,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return settle(measured.where(F.col("overlap") >= similarity.threshold).select("source", "target"))
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, tile_size: int) -> DataFrame:
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """For buckets of several classes: lists of `outsiders` of the largest class, each with `others`.
 
     Every outsider meets every member of its bucket in exactly one tile.
     """
     buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("n_places").alias("n_places"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil(F.sum("count") / tile_size).alias("n_columns"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("n_rows"),
+            F.max_by("component", F.struct("n_places", "component")).alias("largest"),
+            F.ceil(F.sum("n_places") / tile_size).alias("n_columns"),
+            F.ceil((F.sum("n_places") - F.max("n_places")) / tile_size).alias("n_rows"),
         )
     )
-    mixed = salted_join(members, buckets.where("n_rows > 0"), "bucket", "node").join(nodes, "node")
     is_outsider = F.col("component") != F.col("largest")
 
-    def places(own: str, across: str, as_outsider: bool):
+    def places(own: str, across: str, as_outsider: bool) -> Column:
         part = F.pmod(F.xxhash64("node"), own)
         return F.transform(
             F.sequence(F.lit(0), F.col(across) - 1),
@@ -121,8 +124,9 @@ def _tiles(members: DataFrame, nodes: DataFrame, tile_size: int) -> DataFrame:
     everywhere = F.when(is_outsider, F.concat(as_other, places("n_rows", "n_columns", True))).otherwise(as_other)
     member = F.struct("node", "component", is_outsider.alias("is_outsider"), "signature")
     return (
-        mixed.select("bucket", "band", member.alias("member"), F.inline(everywhere))
-        .groupBy("bucket", "band", "tile_row", "tile_column")
+        salted_join(members, buckets.where("n_rows > 0"), "bucket", "node")
+        .select("bucket", "band", member.alias("member"), F.inline(everywhere))
+        .groupBy(*_TILE, "band")
         .agg(
             F.collect_list(F.when(F.col("as_outsider"), F.col("member"))).alias("outsiders"),
             F.collect_list(F.when(~F.col("as_outsider"), F.col("member"))).alias("others"),
@@ -131,7 +135,7 @@ def _tiles(members: DataFrame, nodes: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of a tile that join two classes and agree enough, each in the first band it shares."""
+    """The members of each tile that agree enough with one of another class, in the first band they share."""
 
     def unpacked(lists: pa.Array) -> Iterator[list[np.ndarray]]:
         *columns, signature = lists.flatten().flatten()
@@ -141,15 +145,44 @@ def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         return ([column[start:end] for column in columns] for start, end in zip(bounds, bounds[1:]))
 
     for batch in batches:
+        found = [np.zeros((4, 0), np.int64)]
         tiles = zip(batch["band"].to_pylist(), unpacked(batch["outsiders"]), unpacked(batch["others"]))
-        pairs = [np.zeros((2, 0), np.int64)]
-        for band, (nodes, classes, _, slots), (other_nodes, other_classes, is_outsider, other_slots) in tiles:
-            n_equal = (slots[:, None] == other_slots).sum(axis=(2, 3), dtype=np.int16)
-            once = ~is_outsider | (nodes[:, None] > other_nodes)
-            left, right = np.nonzero((n_equal >= similarity.min_equal_slots) & (classes[:, None] != other_classes) & once)
-            is_first = ~(slots[left, :band] == other_slots[right, :band]).all(axis=2).any(axis=1)
-            pairs.append(np.stack([nodes[left], other_nodes[right]])[:, is_first])
-        yield pa.record_batch(list(np.concatenate(pairs, axis=1)), ["source", "target"])
+        for number, (band, left, right) in enumerate(tiles):
+            (nodes, classes, _, slots), (other_nodes, other_classes, is_outsider, other_slots) = left, right
+            promising = (classes[:, None] != other_classes) & (~is_outsider | (nodes[:, None] > other_nodes))
+            by_slot, other_by_slot = (np.ascontiguousarray(np.moveaxis(side, 0, -1)) for side in (slots, other_slots))
+            n_equal = (by_slot[..., None] == other_by_slot[:, :, None]).sum(axis=1, dtype=np.uint8)
+            promising &= n_equal.sum(axis=0, dtype=np.int16) >= similarity.min_equal_slots
+            promising &= (n_equal[:band] < similarity.band_slots).all(axis=0)
+            for side, members in enumerate((right, left)):
+                found.append(np.stack(np.broadcast_arrays(number, side, *members[:2]))[:, promising.any(axis=side)])
+        numbers, sides, nodes, classes = np.concatenate(found, axis=1)
+        tile_keys = {name: batch[name].take(numbers) for name in _TILE}
+        yield pa.record_batch(tile_keys | {"is_left": sides == 1, "node": nodes, "component": classes})
+
+
+def _merges(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Edges between the classes of a tile, just enough to connect those that its links connect."""
+    is_left = tile["is_left"].to_numpy()
+    classes, kinds = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
+    left, right = np.nonzero(jaccard_matrix(bags, is_left) >= similarity.threshold)
+    left, right, roots = kinds[is_left][left], kinds[~is_left][right], np.arange(len(classes))
+    while (apart := roots[left] != roots[right]).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    merged = roots != np.arange(len(classes))
+    return pa.table({"source": classes[merged], "target": classes[roots[merged]]})
+
+
+def _bridges(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges between the classes that are linked within some bucket."""
+    columns = "bucket long, tile_row long, tile_column long, is_left boolean, node long, component long"
+    promising = _tiles(members, similarity.tile_size).mapInArrow(partial(_screen, similarity), columns)
+    tiles = promising.join(texts, "node").groupBy(*_TILE)
+    return settle(tiles.applyInArrow(lambda tile: _merges(similarity, tile), "source long, target long").distinct())
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -160,28 +193,33 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its key, `doc_id`, `class_id`, `class_size`, and whether it `is_first` of its class."""
     keyed = documents.select(*row_key(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketched = with_measures(keyed, partial(_sketch, similarity), "bag binary, signature binary", F.col("text"))
-    rows = settle(sketched.drop("text"))
+    rows = settle(sketched.withColumn("n_places", 1 + F.floor(F.octet_length("text") / _BYTES_PER_PLACE)).drop("text"))
     rank = F.struct(F.isnull("doc_id").alias("is_nameless"), *ROW_KEY)
-    nodes = rows.groupBy("bag").agg(F.min(rank).alias("first"), F.count("*").alias("size"), F.min("signature").alias("signature"))
+    nodes = rows.groupBy("bag").agg(
+        F.min(rank).alias("own_first"),
+        F.count("*").alias("n_copies"),
+        F.max("n_places").alias("n_places"),
+        F.min("signature").alias("signature"),
+    )
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     members = settle(_shared_buckets(nodes, similarity))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.row_id", "first.text_hash")
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "own_first.*")
     texts = settle(keyed.join(wanted.hint("shuffle_hash"), ROW_KEY).select("node", "text").dropDuplicates(["node"]))
 
     members = members.where(F.col("node") != F.col("pivot"))
     stars = members.select(F.col("node").alias("source"), F.col("pivot").alias("target")).distinct()
-    components = settle(connected_components(_verified(settle(stars), texts, similarity)))
+    components = connected_components(_verified(stars, texts, similarity))
 
-    tiles = _tiles(settle(_with_component(members, components)), nodes.select("node", "signature"), similarity.tile_size)
-    bridges = _verified(settle(tiles.mapInArrow(partial(_screen, similarity), "source long, target long")), texts, similarity)
+    signed = members.join(nodes.select("node", "n_places", "signature"), "node")
+    bridges = _bridges(settle(_with_component(signed, components)), texts, similarity)
     if not bridges.isEmpty():
         components = connected_components(components.toDF("source", "target").unionByName(bridges))
 
     classed = settle(_with_component(nodes.drop("signature"), components))
-    classes = classed.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("class_size"))
-    by_bag = salted_join(classed.select("bag", "component"), classes, "component", "bag")
-    return salted_join(rows.drop("signature"), by_bag, "bag", "row_id").select(
+    classed = with_group_totals(classed, "component", "node", first=F.min("own_first"), class_size=F.sum("n_copies"))
+    copies = rows.select(*ROW_KEY, "doc_id", "bag")
+    return salted_join(copies, classed.select("bag", "first", "class_size"), "bag", "row_id").select(
         *ROW_KEY,
         "doc_id",
         F.when(~F.col("first.is_nameless"), F.col("first.row_id")).alias("class_id"),

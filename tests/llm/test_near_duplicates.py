@@ -8,7 +8,7 @@ import pytest
 
 from spreadlake.llm import queries
 from spreadlake.llm.bag_minhash import signatures
-from spreadlake.llm.bags import Bags, shingle_bags, weighted_jaccard
+from spreadlake.llm.bags import Bags, jaccard_matrix, shingle_bags, weighted_jaccard
 from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
@@ -64,6 +64,12 @@ def test_the_overlap_counts_repeated_shingles():
     assert found.tolist() == [similarity(bag_of(one), bag_of(other)) for one, other in zip(left, right)]
 
 
+def test_a_tile_gets_the_exact_similarity_of_all_its_pairs():
+    texts = ["a b c d e " * 9, prose(1, 6_000), "", "a b c d e " * 4, edited(prose(1, 6_000), 90, 1), " ", "apart"]
+    found = jaccard_matrix(shingle_bags(pa.array(texts), 5), np.arange(7) < 3)
+    assert found.tolist() == [[similarity(bag_of(one), bag_of(other)) for other in texts[3:]] for one in texts[:3]]
+
+
 def test_classes_equal_brute_force_with_chains_near_misses_and_odd_rows(spark):
     chain = [prose(1, 200)]
     for step in range(12):
