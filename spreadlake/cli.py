@@ -1,7 +1,8 @@
 """Bid-ask spread monitoring on Spark: run a job on your own locations, or a ready-made query.
 
-Inputs are Parquet files or folders. A streaming command processes what has arrived and stops,
-unless --interval-s keeps it running. With --jdbc-url, --table names a database table, and
+Inputs are Parquet files or folders; only an --outbox holds the JSON lines that a collector
+published. A streaming command processes what has arrived and stops, unless --interval-s keeps it
+running. With --jdbc-url, --table names a database table, and
 --jdbc-properties a JSON file that holds the connection settings, such as user and password.
 """
 
@@ -27,14 +28,15 @@ from spreadlake.operators.quotes import PREVIEW_ROWS
 from spreadlake.plans import catalog
 from spreadlake.schemas import TABLES
 from spreadlake.session import build_session
-from spreadlake.sinks.spread_table import SpreadTable
+from spreadlake.sinks.spread_table import SpreadTable, read_recent
 from spreadlake.sources.database import Database
 from spreadlake.sources.exchange import HttpGet
 from spreadlake.sources.lake import read_lake_lines, scan_lake_window
-from spreadlake.sources.landing import read_landing
+from spreadlake.sources.landing import read_landing, read_outbox
 from spreadlake.sources.tables import read_location
 from spreadlake.streaming import ingest as streams
 from spreadlake.streaming import monitors
+from spreadlake.streaming.polling import poll_continuously
 from spreadlake.streaming.runner import Interval
 
 View = typing.Literal[
@@ -60,6 +62,14 @@ def _arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_landing(spark, folder, TABLES[table])
 
 
+def _posted(spark: SparkSession, messages: str | None, outbox: str | None, as_stream: bool) -> DataFrame:
+    if (messages is None) == (outbox is None):
+        raise SystemExit("Pass either --messages or --outbox")
+    if outbox:
+        return read_outbox(spark, outbox, as_stream)
+    return (_arriving if as_stream else read_location)(spark, messages, "spread_messages")
+
+
 def _every(interval_s: float | None) -> Interval:
     return None if interval_s is None else timedelta(seconds=interval_s)
 
@@ -79,11 +89,11 @@ def _thresholds(spark: SparkSession, rules: str | None) -> DataFrame:
 
 
 @command
-def poll(spark, base_url: str, request_path: str, books: str, landing: str, progress: str):
+def poll(spark, base_url: str, request_path: str, books: str, landing: str):
     """Fetch the comma-separated books once per second and land the raw responses, until stopped."""
     run = (0, "spark", "archive", base_url, request_path, books, utc_datetime(0), None)
     runs = spark.createDataFrame([run], TABLES["collector_runs"])
-    streams.start_polling(runs, HttpGet(), landing, progress).awaitTermination()
+    poll_continuously(runs, HttpGet(), landing)
 
 
 @command
@@ -103,15 +113,16 @@ def collect(
 @command
 def ingest(
     spark,
-    messages: str,
     table: str,
     quarantine: str,
+    messages: str | None = None,
+    outbox: str | None = None,
     change_id: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: Path | None = None,
 ):
     """Validate posted records and append them to the spread table, in files or in a database."""
-    posted = read_location(spark, messages, "spread_messages")
+    posted = _posted(spark, messages, outbox, as_stream=False)
     stored = _store(spark, table, jdbc_url, jdbc_properties)
     ingest_jobs.ingest_messages(posted, stored, quarantine, change_id)
 
@@ -139,10 +150,24 @@ def store(
 
 
 @command
-def reprocess(spark, responses: str, table: str, places: int = PRICE_PLACES):
-    """Add the quotes that the spread table lacks from archived or quarantined responses; list them."""
+def backfill_table(spark, responses: str, table: str):
+    """Add the quotes that the spread table lacks from archived responses, and list them."""
     archived = read_location(spark, responses, "book_responses")
-    return table_care.backfill_from_archive(archived, SpreadTable(spark, table), places)
+    return table_care.backfill_from_archive(archived, SpreadTable(spark, table))
+
+
+@command
+def reprocess(
+    spark,
+    responses: str,
+    table: str,
+    quarantine: str,
+    places: int = table_care.FINE_PLACES,
+    change_id: str | None = None,
+):
+    """Recover the quotes of very cheap books from quarantined responses, and list them."""
+    refused = read_location(spark, responses, "book_responses")
+    return table_care.reprocess_quarantine(refused, SpreadTable(spark, table), quarantine, places, change_id)
 
 
 @command
@@ -161,7 +186,7 @@ def export(
     if jdbc_url:
         rows = _database(table, jdbc_url, jdbc_properties).read_window(spark, now, length)
     else:
-        rows = read_location(spark, table, "spread_books")
+        rows = read_recent(spark, table, now, length)
     print(export_jobs.export_window(rows, root, now, length, retries))
 
 
@@ -179,10 +204,10 @@ def export_schedule(spark, table: str, runs: str, root: str, change_id: str | No
 
 
 @command
-def export_missed(spark, table: str, runs: str, lake: str, change_id: str | None = None):
+def export_missed(spark, table: str, runs: str, lake: str):
     """Add to the lake the rows that fell between the windows in a scheduler's log."""
     rows, log = read_location(spark, table, "spread_books"), read_location(spark, runs, "export_runs")
-    export_jobs.export_missed(rows, log, lake, change_id)
+    export_jobs.export_missed(rows, log, lake)
 
 
 @command
@@ -210,19 +235,27 @@ def repair(spark, table: str, lake: str):
     return lake_care.repair_lake(read_location(spark, table, "spread_books"), lake)
 
 
+@command
+def stream_collect(spark, responses: str, outbox: str, quarantine: str, progress: str, interval_s: float | None = None):
+    """Publish raw responses as JSON spread records as they arrive."""
+    landed = _arriving(spark, responses, "book_responses")
+    streams.start_publishing(landed, outbox, quarantine, progress, _every(interval_s)).awaitTermination()
+
+
 @command
 def stream_ingest(
     spark,
-    messages: str,
     table: str,
     quarantine: str,
     progress: str,
+    messages: str | None = None,
+    outbox: str | None = None,
     interval_s: float | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: Path | None = None,
 ):
     """Append posted records to the spread table, in files or in a database, as they arrive."""
-    posted = _arriving(spark, messages, "spread_messages")
+    posted = _posted(spark, messages, outbox, as_stream=True)
     stored = _store(spark, table, jdbc_url, jdbc_properties)
     streams.start_ingest(posted, stored, quarantine, progress, _every(interval_s)).awaitTermination()
 
@@ -235,21 +268,28 @@ def stream_store(
     lake: str,
     quarantine: str,
     progress: str,
+    batches: str | None = None,
     interval_s: float | None = None,
 ):
-    """Take raw responses to the spread table and the lake as they arrive."""
+    """Take raw responses to the spread table, the lake and the batch folders as they arrive."""
     landed, stored = _arriving(spark, responses, "book_responses"), SpreadTable(spark, table)
-    job = streams.start_storing_responses(landed, stored, lake, quarantine, progress, _every(interval_s))
+    job = streams.start_storing_responses(landed, stored, lake, quarantine, progress, _every(interval_s), batches)
     job.awaitTermination()
 
 
 @command
 def stream_export(
-    spark, table: str, lake: str, quarantine: str, progress: str, interval_s: float | None = None
+    spark,
+    table: str,
+    lake: str,
+    quarantine: str,
+    progress: str,
+    batches: str | None = None,
+    interval_s: float | None = None,
 ):
-    """Move rows to the lake as they appear in the spread table, late ones into their own minute."""
+    """Move rows to the lake and the batch folders as they appear in the table, late ones by their own time."""
     rows = _arriving(spark, table, "spread_books")
-    streams.start_lake_export(rows, lake, quarantine, progress, _every(interval_s)).awaitTermination()
+    streams.start_lake_export(rows, lake, quarantine, progress, _every(interval_s), batches).awaitTermination()
 
 
 @command

@@ -26,13 +26,15 @@ def with_document(
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Both parsers stop after the first value. In a list before an end mark, trailing junk shows up.
-    listed = F.concat(F.lit('{"listed":['), "body", F.lit(',{"end_of_body":true}]}'))
-    schema = f"STRUCT<{fields}, end_of_body BOOLEAN>"
+    # The mark is a hash of the body, so the body cannot hold it.
+    mark = F.xxhash64("body")
+    listed = F.concat(F.lit('{"listed":['), "body", F.lit(',{"end_of_body":'), mark.cast("string"), F.lit("}]}"))
+    schema = f"STRUCT<{fields}, end_of_body BIGINT>"
     quick = F.from_json(listed, f"listed ARRAY<{schema}>, malformed STRING", _STRICT)
     first = F.get("quick.listed", 0)
-    suffices = F.isnull("quick.malformed") & F.get("quick.listed", 1).end_of_body & is_usual(first)
+    suffices = F.isnull("quick.malformed") & (F.get("quick.listed", 1).end_of_body == mark) & is_usual(first)
     careful = F.when(F.col("suffices"), None).otherwise(F.try_parse_json(listed))
-    is_alone = has_path("careful", "$.listed[1].end_of_body")
+    is_alone = F.try_variant_get("careful", "$.listed[1].end_of_body", "bigint") == mark
     unusual = F.when(is_alone, F.try_variant_get("careful", "$.listed[0]", "variant"))
     document = F.when(F.col("suffices"), first).otherwise(F.try_variant_get("unusual", "$", schema))
     parsed = computed_in_turn(

@@ -69,6 +69,7 @@ def mid_price(bid: ColumnOrName = "bid", ask: ColumnOrName = "ask") -> Column:
 
 
 def basis_points(spread: ColumnOrName) -> Column:
-    """A percentage as whole basis points, halves up. Saturates where sums would overflow."""
+    """A percentage as whole basis points, halves up. Fails on one so large that sums would overflow."""
     points = column(spread) * 100
-    return F.floor(F.greatest(F.least(points, F.lit(_MAX_BASIS_POINTS)), F.lit(-_MAX_BASIS_POINTS)) + 0.5)
+    refusal = F.concat(F.lit("Too large for basis points: a spread of "), column(spread).cast("string"))
+    return F.when(F.abs(points) > _MAX_BASIS_POINTS, F.raise_error(refusal)).otherwise(F.floor(points + 0.5))

@@ -114,7 +114,9 @@ def event_time(text: ColumnOrName, second: ColumnOrName | None = None) -> Column
 
 
 def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+    """At least `width` digits. An offset can carry an instant into the year 10000."""
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
 
 
 def partition_keys(second: ColumnOrName) -> dict[str, Column]:
@@ -163,17 +165,21 @@ def batch_folder(start: ColumnOrName, end: ColumnOrName) -> Column:
     return _filled(template, _compact_text(column(end)), _compact_text(column(start)))
 
 
+def utc_fields(moment: datetime) -> tuple[str, ...]:
+    """The zero-padded UTC year, month, day, hour, minute and second of a Python time."""
+    utc = utc_datetime(epoch_micros(moment) // MICROS)
+    return f"{utc.year:04d}", *f"{utc:%m %d %H %M %S}".split()
+
+
 def batch_folder_name(start: datetime, end: datetime) -> str:
     """The name of the batch folder for a window between two Python times, fractions cut."""
-    start_text, end_text = (
-        f"{utc_datetime(epoch_micros(moment) // MICROS):%Y%m%d%H%M%S}" for moment in (start, end)
-    )
+    start_text, end_text = ("".join(utc_fields(moment)) for moment in (start, end))
     return BATCH_FOLDER.format(end=end_text, start=start_text)
 
 
 def batch_window(folder: ColumnOrName) -> tuple[Column, Column]:
     """The start and end, as epoch seconds, that a batch folder's name gives."""
-    stamp = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)"
+    stamp = r"(\d{4,5})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)"
     pattern = BATCH_FOLDER.format(end=stamp, start=stamp)
     fields = [F.regexp_extract(folder, pattern, group) for group in range(1, 13)]
     return second_from_fields(*fields[6:]), second_from_fields(*fields[:6])

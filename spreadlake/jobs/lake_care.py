@@ -1,7 +1,5 @@
 """Loading, compacting and repairing a CSV lake that has gathered damage over time."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,9 @@ def load_lake(spark: SparkSession, lake: str, quarantine: str) -> DataFrame:
 def compact_lake(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Write a lake's lines as a new Parquet lake by hour, repeats merged and each in its own hour.
 
-    The new lake appears whole or not at all, and a run that finds it there leaves it as it is.
+    Each run that finds other lines than the last adds a generation `<number>-<digest of the lines>`
+    under `target`, whole or not at all, and sets aside the bad lines that are new. It returns the
+    latest generation; older ones can be expired.
     """
     spark = lines.sparkSession
     with cached(judge_lines(lines)) as judged:
@@ -43,10 +43,20 @@ def compact_lake(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
         )
         # Sorted files let readers skip by book and time.
         ordered = compacted.hint("rebalance", *HOUR_KEYS).sortWithinPartitions(*HOUR_KEYS, "book", "ts")
-        parent, name = posixpath.split(target.rstrip("/"))
-        append_parquet(rejected(judged), quarantine, change_id=f"compaction-{name}")
-        write_once(Folder(spark, parent or "."), name, ordered.write.partitionBy(*HOUR_KEYS).parquet)
-    return read_parquet(spark, target, compacted).select(*compacted.columns)
+        generations = Folder(spark, target)
+        name = _generation(generations, judged)
+        Folder(spark, quarantine).create()
+        bad = rejected(judged)
+        append_parquet(bad.exceptAll(read_parquet(spark, quarantine, bad)), quarantine, f"compaction-{name}")
+        latest = write_once(generations, name, ordered.write.partitionBy(*HOUR_KEYS).parquet)
+    return read_parquet(spark, latest.path, compacted).select(*compacted.columns)
+
+
+def _generation(generations: Folder, lines: DataFrame) -> str:
+    total = lines.agg(F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first()[0]
+    digest = f"{int(total or 0) % 2**64:016x}"
+    number, _, latest_digest = max(generations.names(), default="0-").partition("-")
+    return f"{int(number) + (digest != latest_digest):06d}-{digest}"
 
 
 def repair_lake(rows: DataFrame, lake: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import all_present
-from spreadlake.functions.numbers import PRICE_PLACES
 from spreadlake.functions.times import HOUR, MINUTE, at, floor_to
 from spreadlake.operators.alerts import current_thresholds
 from spreadlake.operators.quotes import observations, second_series, timed, with_second
@@ -21,28 +20,45 @@ from spreadlake.operators.statistics import SUMMARY, SUMMARY_FIELDS, mean_spread
 from spreadlake.schemas import SPREAD_COLUMNS
 from spreadlake.session import cached, pin
 from spreadlake.sinks.keyed_table import KeyedTable
-from spreadlake.sinks.spread_table import SpreadTable
+from spreadlake.sinks.spread_table import SpreadTable, read_hours
 from spreadlake.sinks.storage import append_parquet
 
+FINE_PLACES = 6
+
 _KEY = ["book", "second"]
 _QUOTE = ("bid", "ask", "spread")
 
 
-def backfill_from_archive(responses: DataFrame, table: SpreadTable, places: int = PRICE_PLACES) -> DataFrame:
-    """Insert the first archived quote of each book and second that the table lacks; return them.
+def backfill_from_archive(responses: DataFrame, table: SpreadTable) -> DataFrame:
+    """Insert the first archived quote of each book and second that the table lacks; return them."""
+    return _insert_lacking(accepted(refuse_long_texts(judge_responses(responses))), table)
+
+
+def reprocess_quarantine(
+    responses: DataFrame, table: SpreadTable, quarantine: str, places: int = FINE_PLACES, change_id: str | None = None
+) -> DataFrame:
+    """Judge refused responses again with more `places`, insert what the table lacks, and return that.
 
-    A quarantine of responses is an archive too. With more `places` it yields the quotes of the
-    books that are so cheap that their bid had rounded to zero, and also any bad tick with such a bid.
+    This recovers the books that are so cheap that their bid had rounded to zero. A bad tick of a dear
+    book has such a bid too, so the ask must be cheap as well: above zero and below twice the bid.
+    Whatever is still refused goes to `quarantine`, such ticks with the reason `implausible_ask`.
     """
+    judged = refuse_long_texts(judge_responses(responses, places))
+    is_plausible = (F.col("ask") > 0) & (F.col("ask") < 2 * F.col("bid"))
+    reason = F.coalesce("reject_reason", F.when(~is_plausible, "implausible_ask"))
+    with cached(without_good_bodies(judged.withColumn("reject_reason", reason))) as judged:
+        append_parquet(rejected(judged), quarantine, change_id)
+        return _insert_lacking(accepted(judged), table)
+
+
+def _insert_lacking(rows: DataFrame, table: SpreadTable) -> DataFrame:
     record = F.struct("response_id", "orderbook_timestamp", *_QUOTE)
-    candidates = (
-        accepted(refuse_long_texts(judge_responses(responses, places)))
-        .where(F.isnotnull("book"))
-        .groupBy(*_KEY)
-        .agg(F.min(record).alias("record"))
-        .select(*_KEY, "record.*")
-    )
-    stored = timed(table.read()).select(*_KEY).distinct()
+    firsts = rows.where(F.isnotnull("book")).groupBy(*_KEY).agg(F.min(record).alias("record"))
+    candidates = pin(firsts.select(*_KEY, "record.*"))
+    # The table is filed by wall clock, which an offset puts up to a day from the instant.
+    hours = candidates.select(F.floor(F.col("second") / HOUR)).distinct().collect()
+    nearby = {hour + shift for (hour,) in hours for shift in range(-24, 25)}
+    stored = timed(read_hours(table.spark, table.location, nearby)).select(*_KEY).distinct()
     lacking = pin(candidates.join(stored, _KEY, "left_anti"))
     table.append(lacking)
     return lacking.select("book", at("second").alias("ts"), "response_id", "orderbook_timestamp", *_QUOTE)

@@ -1,16 +1,20 @@
 """The streaming jobs, run over a stored table. Each is stopped and restarted halfway through."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from spreadlake.jobs.export import lake_under
 from spreadlake.operators.alerts import current_thresholds
-from spreadlake.schemas import SPREAD_ROW
+from spreadlake.schemas import RECORD, SPREAD_COLUMNS, SPREAD_ROW
 from spreadlake.session import new_workspace
 from spreadlake.sinks.spread_table import SpreadTable
-from spreadlake.sources.lake import read_lake
-from spreadlake.sources.landing import replay
-from spreadlake.sources.tables import read_stored
+from spreadlake.sinks.storage import coarse_listing
+from spreadlake.sources.lake import read_batches, read_lake
+from spreadlake.sources.landing import read_landing, read_outbox, replay
+from spreadlake.sources.tables import read_table
 from spreadlake.streaming import ingest, monitors
 
 _ALERT = "message_id BIGINT, book STRING, orderbook_timestamp STRING, spread DOUBLE, threshold DOUBLE"
@@ -19,17 +23,17 @@ _ALERT = "message_id BIGINT, book STRING, orderbook_timestamp STRING, spread DOU
 def _replay(spark: SparkSession, data_dir: str, name: str, start, **outputs) -> None:
     workspace = new_workspace(spark, "replay")
     job = partial(start, **outputs, progress=f"{workspace}/progress", interval=None)
-    replay(read_stored(spark, data_dir, name), workspace, job)
+    replay(read_table(spark, data_dir, name), workspace, job)
 
 
 def _monitored(spark: SparkSession, data_dir: str, name: str, monitor: monitors.Monitor) -> DataFrame:
     job = partial(monitor.start, interval=None)
-    replay(read_stored(spark, data_dir, name), new_workspace(spark, "replay"), job)
+    replay(read_table(spark, data_dir, name), new_workspace(spark, "replay"), job)
     return monitor.read()
 
 
 def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_thresholds(read_stored(spark, data_dir, "alert_rules"))
+    return current_thresholds(read_table(spark, data_dir, "alert_rules"))
 
 
 def stream_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +72,42 @@ def stream_snapshots_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, lake)
 
 
+def stream_live_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run collector, ingest and export as three streams; count each quote's copies in every output."""
+    workspace = new_workspace(spark, "live")
+    outbox, root, table = f"{workspace}/outbox", f"{workspace}/exports", SpreadTable(spark, f"{workspace}/table")
+
+    def places(step: str) -> dict:
+        return {name: f"{workspace}/{name}/{step}" for name in ("quarantine", "progress")} | {"interval": None}
+
+    def flow(responses: DataFrame) -> StreamingQuery:
+        ingest.start_publishing(responses, outbox, **places("collect")).awaitTermination()
+        ingest.start_ingest(read_outbox(spark, outbox, as_stream=True), table, **places("ingest")).awaitTermination()
+        stored = read_landing(spark, table.location, SPREAD_ROW)
+        return ingest.start_lake_export(stored, lake_under(root), batches=root, **places("export"))
+
+    replay(read_table(spark, data_dir, "book_responses"), workspace, flow)
+    outputs = {
+        "n_published": spark.read.schema(RECORD).json(outbox).toDF(*SPREAD_COLUMNS),
+        "n_stored": table.read(),
+        "n_in_batches": read_batches(spark, root),
+        "n_in_lake": read_lake(spark, lake_under(root)),
+    }
+    copies = (rows.select(*SPREAD_COLUMNS, F.lit(name).alias("output")) for name, rows in outputs.items())
+    return (
+        reduce(DataFrame.union, copies)
+        .withColumn("book", F.nullif("book", F.lit("")))
+        .groupBy(*SPREAD_COLUMNS)
+        .agg(*(F.count_if(F.col("output") == name).alias(name) for name in outputs))
+    )
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct posted quote once, however often it is re-sent."""
     output = new_workspace(spark, "distinct")
     _replay(spark, data_dir, "spread_messages", ingest.start_dedupe, output=output)
-    return spark.read.schema(ingest.DISTINCT_QUOTE).parquet(output).drop("hour")
+    with coarse_listing(spark):
+        return spark.read.schema(ingest.DISTINCT_QUOTE).parquet(output, recursiveFileLookup=True)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

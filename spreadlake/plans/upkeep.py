@@ -16,7 +16,6 @@ from spreadlake.sources.tables import read_location, read_table
 
 SCAN_START = datetime(2024, 12, 29, 12, 29, 30, tzinfo=UTC)
 SCAN_END = datetime(2024, 12, 29, 17, 30, 10, tzinfo=UTC)
-FINE_PLACES = 6
 
 
 def _restored_lake(spark: SparkSession, data_dir: str) -> str:
@@ -80,12 +79,13 @@ def backfill_table_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     return table_care.backfill_from_archive(read_table(spark, data_dir, "book_responses"), table)
 
 
-def reprocess_quarantine(spark: SparkSession, data_dir: str, places: int = FINE_PLACES) -> DataFrame:
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses, judge the rejected ones again with more places, and return what that adds."""
     workspace = new_workspace(spark, "reprocess")
     table, quarantine = SpreadTable(spark, f"{workspace}/table"), f"{workspace}/quarantine"
     store_responses(read_table(spark, data_dir, "book_responses"), table, lake=None, quarantine=quarantine)
-    return table_care.backfill_from_archive(read_location(spark, quarantine, "book_responses"), table, places)
+    refused = read_location(spark, quarantine, "book_responses")
+    return table_care.reprocess_quarantine(refused, table, f"{workspace}/still_refused")
 
 
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ finer AS (
 )
 SELECT book, {at("sec")} AS ts, response_id, orderbook_timestamp, bid, ask,
     {rounded("(ask - bid) * 100 / bid", 6)} AS spread
-FROM finer ANTI JOIN storable USING (book, sec) WHERE bid <> 0
+FROM finer ANTI JOIN storable USING (book, sec) WHERE ask > 0 AND ask < 2 * bid
 QUALIFY row_number() OVER (PARTITION BY book, sec ORDER BY response_id) = 1"""
 
 MERGE_MESSAGES_INTO_TABLE = f"""WITH {SERIES}, {RECORDS},

@@ -2,18 +2,11 @@
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from spreadlake.functions.times import (
-    MINUTE,
-    TEN_MINUTES,
-    batch_folder_name,
-    floor_to,
-    folder_keys,
-    partition_keys,
-    utc_datetime,
-)
+from spreadlake.functions.times import MINUTE, TEN_MINUTES, batch_folder, floor_to, folder_keys, partition_keys
 from spreadlake.schemas import LAKE_KEYS, SPREAD_COLUMNS
 from spreadlake.sinks.storage import Folder, append, stage, write_once
 
@@ -64,23 +57,24 @@ def write_batch(rows: DataFrame, root: str, name: str) -> None:
 
 
 def write_batches(
-    rows: DataFrame, root: str, change_id: str | None = None, window_s: int = TEN_MINUTES
+    rows: DataFrame, root: str, change_id: str | None = None, window_s: int = TEN_MINUTES, extend: bool = False
 ) -> None:
     """Write spread rows, in a single pass, to the folders of the windows that begin at their `start`.
 
-    If one of the folders exists, none is added. Calling again with the same `change_id` completes
-    an interrupted call and otherwise does nothing.
+    If one of the folders exists, none is added, unless the call may `extend` them by further files.
+    Calling again with the same `change_id` completes an interrupted call and otherwise does nothing.
     """
-
-    def folder_name(entry: str) -> str:
-        start = int(entry.removeprefix("start="))
-        return batch_folder_name(utc_datetime(start), utc_datetime(start + window_s))
-
-    target = Folder(rows.sparkSession, root)
-    writer = _csv_writer(_gathered(rows, F.col("start"))).partitionBy("start")
+    spark, start = rows.sparkSession, F.col("start")
+    target = Folder(spark, root)
+    writer = _csv_writer(_gathered(rows, start)).partitionBy("start")
     staged = stage(target, change_id or uuid.uuid4().hex, writer.csv)
-    waiting = {folder_name(entry): entry for entry in staged.names()}
-    if taken := sorted(waiting.keys() & set(target.names())):
-        raise FileExistsError(f"{target.path}/{taken[0]}")
-    for name, entry in waiting.items():
-        (staged / entry).move_to(target / name)
+    starts = pa.array((int(entry.removeprefix("start=")) for entry in staged.names()), pa.int64())
+    names = spark.createDataFrame(pa.table({"start": starts})).select(start, batch_folder(start, start + window_s))
+    moves = [(staged / f"start={second}", target / name) for second, name in names.collect()]
+    if not extend and (taken := [folder.path for _, folder in moves if folder.exists()]):
+        raise FileExistsError(taken[0])
+    for source, folder in moves:
+        if extend and folder.exists():
+            source.move_content_to(folder)
+        else:
+            source.move_to(folder)

@@ -1,12 +1,20 @@
-"""The five-column spread table: insert only, without a key, repeats kept."""
+"""The five-column spread table: insert only, without a key, repeats kept.
+
+Rows are filed in a folder per wall-clock hour, such as `hour=2025-01-01T00`, so that a job on recent
+rows opens only those. The folder is no column of the table.
+"""
 
 import hashlib
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS, TEXT_LIMITS
-from spreadlake.sinks.storage import Folder, append_parquet
+from spreadlake.functions.times import HOUR, whole_seconds
+from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS, SPREAD_ROW, TEXT_LIMITS
+from spreadlake.sinks.storage import Folder, append, coarse_listing
 
 
 class SpreadTable:
@@ -29,7 +37,7 @@ class SpreadTable:
                 bid DOUBLE,
                 ask DOUBLE,
                 spread DOUBLE
-            ) USING parquet LOCATION '{quoted}'
+            ) USING parquet OPTIONS (recursiveFileLookup true) LOCATION '{quoted}'
             """
         )
 
@@ -38,7 +46,10 @@ class SpreadTable:
         checked = rows.select(*SPREAD_COLUMNS).withColumns(
             {name: _within_limit(name, limit) for name, limit in TEXT_LIMITS.items()}
         )
-        append_parquet(checked, self.location, change_id)
+        text = F.col("orderbook_timestamp")
+        hour = F.when(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d"), F.substring(text, 1, 13)).otherwise("invalid")
+        writer = checked.withColumn("hour", hour).write.partitionBy("hour")
+        append(self.spark, self.location, lambda path: writer.parquet(path, "append"), change_id)
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
@@ -46,6 +57,29 @@ class SpreadTable:
         return self.spark.table(self.name)
 
 
+def read_hours(spark: SparkSession, location: str, hours: Iterable[int]) -> DataFrame:
+    """The rows of a table folder that are filed under these wall-clock hours, counted from 1970.
+
+    Files outside any hour folder, such as those of a plain Parquet table, are always read.
+    """
+    names = Folder(spark, location).names()
+    if any(name.startswith("hour=") for name in names):
+        wanted = {f"hour={np.datetime64(hour, 'h')}" for hour in hours}
+        paths = [f"{location}/{name}" for name in names if name in wanted or not name.startswith("hour=")]
+    else:
+        paths = [location]
+    if not paths:
+        return spark.createDataFrame([], SPREAD_ROW)
+    with coarse_listing(spark):
+        return spark.read.schema(SPREAD_ROW).parquet(*paths, recursiveFileLookup=True)
+
+
+def read_recent(spark: SparkSession, location: str, now: datetime, length: timedelta) -> DataFrame:
+    """The rows of the hours that the window from `now - length` to `now` overlaps."""
+    first, last = whole_seconds(now - length, now)
+    return read_hours(spark, location, range(first // HOUR, last // HOUR + 1))
+
+
 def _within_limit(name: str, limit: int) -> Column:
     message = f"{name} is longer than {limit} characters"
     return F.when(F.length(name) > limit, F.raise_error(message)).otherwise(F.col(name))

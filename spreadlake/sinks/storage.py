@@ -67,8 +67,7 @@ class Folder:
         def merge(source: Folder, into: Folder) -> list[tuple[Folder, Folder]]:
             """Move what `into` lacks, and return the subfolders that both have."""
             names = source.names()
-            subfolders = {name for name in names if "=" in name}
-            shared = subfolders and subfolders.intersection(into.names())
+            shared = {name for name in names if "=" in name and (into / name).exists()}
             for name in names:
                 if name not in shared:
                     (source / name).move_to(into / name)
@@ -127,6 +126,13 @@ def append(spark: SparkSession, root: str, write: Write, change_id: str | None =
     stage(target, change_id, write).move_content_to(target)
 
 
+def finish_staged(spark: SparkSession, root: str, n_latest: int) -> None:
+    """Complete the changes with the greatest ids, for a job that will not repeat them after a crash."""
+    target = Folder(spark, root)
+    for change_id in (target / "_staging").names()[-n_latest:]:
+        (target / "_staging" / change_id).move_content_to(target)
+
+
 def append_parquet(rows: DataFrame, root: str, change_id: str | None = None) -> None:
     """Append rows to a Parquet folder, such as a quarantine."""
     append(rows.sparkSession, root, lambda path: rows.write.parquet(path, "append"), change_id)

@@ -5,7 +5,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,8 +27,7 @@ class Request(NamedTuple):
 # Returns the HTTP status and the body, and raises if there is no answer.
 Fetch = Callable[[Request], tuple[int, str]]
 
-_FAILED = (None, None, None)
-_ANSWER_TYPES = {"received_us": pa.int64(), "http_status": pa.int32(), "body": pa.string()}
+_ANSWER_TYPES = {"requested_us": pa.int64(), "received_us": pa.int64(), "http_status": pa.int32(), "body": pa.string()}
 
 
 @dataclass(frozen=True)
@@ -50,50 +49,56 @@ class HttpGet:
             return answer.status, answer.read().decode("utf-8", errors="replace")
 
 
-def fetch_responses(
-    requests: DataFrame, fetch: Fetch, threads: int = 16, max_delay_s: float | None = None
-) -> DataFrame:
-    """Make each planned request once, up to `threads` at a time per task, and keep every answer.
+def fetch_responses(requests: DataFrame, fetch: Fetch, threads: int = 64) -> DataFrame:
+    """Make each planned request once, when it is due, and keep every answer.
 
-    A failed call is not retried and gives a row without `received_at`, status and body. So does one
-    that is more than `max_delay_s` overdue, since the book of that second can no longer be seen.
+    A task waits for each request's time and has up to `threads` calls under way, so a slow answer
+    delays no other call. `due_at` is the planned time and `requested_at` the time of the call; one
+    that is overdue is made at once. A failed call is not retried and gives a row without
+    `received_at`, status and body.
     """
 
     def call(request: Request) -> tuple:
-        if max_delay_s is not None and time.time() - request.due_us / MICROS > max_delay_s:
-            return _FAILED
+        requested_us = time.time_ns() // 1_000
         try:
             status, body = fetch(request)
         except Exception as error:
             logging.getLogger(__name__).debug("No answer for %s: %r", request.book, error)
-            return _FAILED
-        return time.time_ns() // 1_000, status, body
+            return requested_us, None, None, None
+        return requested_us, time.time_ns() // 1_000, status, body
+
+    def with_answers(batch: pa.RecordBatch, calls: list[Future]) -> pa.RecordBatch:
+        for (name, kind), values in zip(_ANSWER_TYPES.items(), zip(*(made.result() for made in calls))):
+            batch = batch.append_column(name, pa.array(values, kind))
+        return batch.drop_columns("url")
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
+            under_way = []
             for batch in filter(len, batches):
-                due = list(map(Request, *(batch[name].to_pylist() for name in Request._fields)))
-                size = -(-len(due) // threads)
-                shares = (due[start : start + size] for start in range(0, len(due), size))
-                answered = pool.map(lambda share: [call(request) for request in share], shares)
-                answers = zip(*(answer for share in answered for answer in share))
-                batch = batch.drop_columns("url")
-                for (name, kind), values in zip(_ANSWER_TYPES.items(), answers):
-                    batch = batch.append_column(name, pa.array(values, kind))
-                yield batch
+                calls = []
+                for request in map(Request, *(batch[name].to_pylist() for name in Request._fields)):
+                    if (wait_s := request.due_us / MICROS - time.time()) > 0:
+                        time.sleep(wait_s)
+                    calls.append(pool.submit(call, request))
+                # A batch is collected only after the next has begun, so that no call waits for it.
+                yield from (with_answers(*earlier) for earlier in under_way)
+                under_way = [(batch, calls)]
+            yield from (with_answers(*earlier) for earlier in under_way)
 
     planned = requests.select("run_id", "book_no", "book", F.unix_micros("tick_at").alias("due_us"), "url")
-    answered = planned.mapInArrow(
+    answered = planned.sortWithinPartitions("due_us").mapInArrow(
         call_all,
         "run_id BIGINT, book_no INT, book STRING, due_us BIGINT, "
-        "received_us BIGINT, http_status INT, body STRING",
+        "requested_us BIGINT, received_us BIGINT, http_status INT, body STRING",
     )
     return answered.select(
         F.xxhash64("run_id", "book_no", "due_us").alias("response_id"),
         "run_id",
         F.col("book").alias("requested_book"),
-        F.timestamp_micros("due_us").alias("requested_at"),
+        F.timestamp_micros("requested_us").alias("requested_at"),
         F.timestamp_micros("received_us").alias("received_at"),
         "http_status",
         "body",
+        F.timestamp_micros("due_us").alias("due_at"),
     )

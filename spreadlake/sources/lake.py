@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.functions.times import BATCH_FOLDER, MICROS, epoch_micros, event_time, utc_datetime
+from spreadlake.functions.times import BATCH_FOLDER, epoch_micros, event_time, partition_keys, utc_fields
 from spreadlake.operators.lines import good_lines
 from spreadlake.schemas import LAKE_KEY_FIELDS, LAKE_KEYS, SPREAD_COLUMNS, SPREAD_ROW
 from spreadlake.sinks.csv_files import CSV_OPTIONS
@@ -35,6 +35,15 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return _read(spark, _hour_folders(spark, lake), schema, "csv", basePath=lake, **_STRICT).drop("file_path")
 
 
+def read_minutes_of(rows: DataFrame, lake: str) -> DataFrame:
+    """The readable rows of just those minute folders that the `second` of some row falls into."""
+    spark = rows.sparkSession
+    path = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in partition_keys("second").items()))
+    root, minutes = Folder(spark, lake), rows.select(path).distinct().collect()
+    folders = [folder.path for (minute,) in minutes if (folder := root / minute).exists()]
+    return _read(spark, folders, SPREAD_ROW, "csv", **_STRICT | {"mode": "DROPMALFORMED"}).select(*SPREAD_COLUMNS)
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all undamaged batch folders under `root`, with their `batch_folder`."""
     folders = Folder(spark, root).matching(BATCH_FOLDER.format(end="*", start="*"))
@@ -50,7 +59,7 @@ def read_lake_lines(spark: SparkSession, lake: str, folders: list[str] | None =
 
 
 def _minute_keys(moment: datetime) -> Keys:
-    return tuple(f"{utc_datetime(epoch_micros(moment) // MICROS):%Y %m %d %H %M}".split())
+    return utc_fields(moment)[: len(LAKE_KEYS)]
 
 
 def _folders_between(folder: Folder, low: Keys, high: Keys) -> Iterator[str]:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,12 +12,30 @@ from spreadlake.sinks.storage import Folder
 
 # Keeps a micro-batch manageable when a stream starts far behind.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+_ID_BITS = 21
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder."""
+    """A stream of the Parquet files that arrive in a folder or below it."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def read_outbox(spark: SparkSession, outbox: str, as_stream: bool = False) -> DataFrame:
+    """The lines that a collector has published, as posted messages.
+
+    A message was received when its file was written. Its id rises with that time, so that a later
+    message wins an upsert; equal lines of one file share theirs.
+    """
+    Folder(spark, outbox).create()
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if as_stream else spark.read
+    written = F.col("_metadata.file_modification_time")
+    within_file = F.pmod(F.xxhash64("_metadata.file_name", "value"), F.lit(1 << _ID_BITS))
+    return reader.text(outbox).select(
+        (F.shiftleft(F.unix_millis(written), _ID_BITS) + within_file).alias("message_id"),
+        written.alias("received_at"),
+        F.col("value").alias("body"),
+    )
 
 
 def replay(

@@ -4,24 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.schemas import TABLES
 
-# Tables whose rows cost far more to parse than to move.
-_JSON_TABLES = ("book_responses", "spread_messages")
-
 
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the declared schema of the table `name`."""
-    return spark.read.schema(TABLES[name]).parquet(location)
+    """Read a Parquet file, or all files below a folder, with the declared schema of the table `name`."""
+    return spark.read.schema(TABLES[name]).parquet(location, recursiveFileLookup=True)
 
 
-def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
     return read_location(spark, f"{data_dir}/{name}.parquet", name)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As `read_stored`, but a JSON table too small to give each core a split is dealt out first."""
-    rows = read_stored(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows

@@ -24,6 +24,8 @@ BAD_TIMES = [
     *(None, "", "None", "1735689600"),
     *("2025-02-30T00:00:00", "2025-01-01 00:00:00", "2025-01-01T24:00:00"),
 ]
+# Valid times that serve as placeholders elsewhere. Their windows leave the range of Python's years.
+EXTREME_TIMES = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59+00:00", "9999-12-31T23:59:59-06:00"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, 2.675, 1e6]
 BAD_PRICES = [None, "n/a", "nan", "inf", "1_000", "12,50", "", "1e999", True, [1], "0.004", 0, "-3.5", 2.675]
 SECONDS = [*range(-420, 300), *range(DAY - 130, DAY + 330)]

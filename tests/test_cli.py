@@ -5,7 +5,7 @@ import pytest
 from spreadlake import cli
 from spreadlake.plans import catalog
 from spreadlake.sources.database import embedded_database
-from tests.support import lines_under, messages, quote, record
+from tests.support import lines_under, messages, quote, record, responses, snapshot
 
 
 @pytest.fixture
@@ -43,8 +43,22 @@ def test_from_responses_to_a_compacted_lake(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/found").count() == n_rows
     assert "dov_pel" not in run(f"repair --table @/table --lake {lake}")
     run(f"compact --lake {lake} --target @/hourly --quarantine @/damaged")
-    assert spark.read.parquet(f"{tmp_path}/hourly").groupBy().sum("copies").first()[0] == n_rows
-    assert "0.004" in run("reprocess --responses @/bad --table @/table --places 3")
+    assert spark.read.parquet(f"{tmp_path}/hourly", recursiveFileLookup=True).groupBy().sum("copies").first()[0] == n_rows
+    assert "0.004" not in run("reprocess --responses @/bad --table @/table --quarantine @/worse --places 3")
+    assert spark.read.parquet(f"{tmp_path}/worse").where("reject_reason = 'implausible_ask'").count() > 0
+    assert "dov_pel" not in run("backfill-table --responses %book_responses --table @/table")
+
+
+def test_the_collector_feeds_the_ingest_in_batches_and_as_a_stream(spark, run, tmp_path):
+    run("collect --responses %book_responses --outbox @/outbox --quarantine @/bad")
+    run("ingest --outbox @/outbox --table @/table --quarantine @/refused")
+    responses(spark, [snapshot(), "{"]).write.parquet(f"{tmp_path}/landed")
+    run("stream-collect --responses @/landed --outbox @/outbox --quarantine @/bad --progress @/p1")
+    run("stream-ingest --outbox @/outbox --table @/live --quarantine @/refused --progress @/p2")
+    run("stream-export --table @/live --lake @/lake --batches @/batches --quarantine @/untimed --progress @/p3")
+    assert len(lines_under(tmp_path / "batches")) == spark.read.parquet(f"{tmp_path}/table").count() + 1
+    with pytest.raises(SystemExit, match="either"):
+        run("ingest --table @/table --quarantine @/refused")
 
 
 def test_from_messages_to_exports(spark, run, tmp_path):

@@ -8,9 +8,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from spreadlake.jobs import export
+from spreadlake.jobs.ingest import store_responses
 from spreadlake.operators.quotes import trailing_window
 from spreadlake.schemas import SPREAD_COLUMNS, TABLES
+from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.lake import read_batches, read_lake
+from tests.awkward import EXTREME_TIMES
 from tests.support import (
     assert_same_rows,
     frame,
@@ -18,6 +21,8 @@ from tests.support import (
     lines_under,
     moment,
     quote,
+    responses,
+    snapshot,
     spread_rows,
     stamp,
     tuples,
@@ -145,10 +150,47 @@ def test_scheduled_runs_and_the_catch_up_cover_every_row(spark, tmp_path):
 
     described = export.export_schedule(rows, runs, root)
     for _ in range(2):
-        export.export_missed(rows, runs, export.lake_under(root), "catch-up")
+        export.export_missed(rows, runs, export.lake_under(root))
 
     assert tuples(described.select("export_id", "n_rows")) == [(0, 2), (2, 1), (4, 1)]
     assert stored(read_batches(spark, root)) == in_order(map(quote, [1, 550, 550, 2_000]))
     assert stored(read_lake(spark, export.lake_under(root))) == in_order(
         map(quote, [0, 1, 550, 550, 1_200, 2_000])
     )
+
+
+def test_catching_up_again_adds_only_what_the_lake_lacks(spark, tmp_path, fail_move):
+    def catch_up(rows: list[tuple], *starts: int) -> list[tuple]:
+        log = [(number, moment(start), 1, moment(start), "success") for number, start in enumerate(starts)]
+        export.export_missed(spread_rows(spark, rows), frame(spark, log, TABLES["export_runs"]), str(tmp_path))
+        return stored(read_lake(spark, str(tmp_path)))
+
+    early, later = [quote(-70), quote(0), quote(0), quote(0, "line\nbreak", None)], quote(1_100)
+    fail_move(3)
+    with pytest.raises(OSError, match="storage is down"):
+        catch_up([*early, later], 1_000)
+    assert catch_up([*early, later], 1_000) == catch_up([*early, later], 1_000) == in_order(early)
+    grown = [*early, later, quote(0)]
+    assert catch_up([*grown, quote(900)], 1_000, 2_000) == in_order(grown)
+
+
+def test_extreme_times_get_folders_of_their_own_in_every_job(spark, tmp_path):
+    rows = [(time, "dov_pel", 17.62, 17.63, 0.06) for time in EXTREME_TIMES]
+    backfill, resumed, direct = (f"{tmp_path}/{name}" for name in ("backfill", "resumed", "direct"))
+    described = export.backfill_batches(spread_rows(spark, rows), backfill, offset_s=274)
+    export.ResumableExport(spread_rows(spark, rows), resumed, "job").run(retries=0)
+    landed, table = responses(spark, [snapshot(time=time) for time in EXTREME_TIMES]), SpreadTable(spark, f"{tmp_path}/table")
+    store_responses(landed, table, export.lake_under(direct), f"{tmp_path}/quarantine", direct)
+
+    assert tuples(described.select("batch_folder")) == tuples(read_batches(spark, backfill).select("batch_folder"))
+    assert tuples(described.select("batch_folder"))[0] == ("spread_book_00010101000434_00001231235434.csv",)
+    assert stored(read_batches(spark, backfill)) == stored(table.read()) == in_order(rows)
+    for root in (resumed, direct):
+        lake = read_lake(spark, export.lake_under(root))
+        assert stored(lake) == stored(read_batches(spark, root)) == in_order(rows)
+        assert tuples(lake.select("year")) == [("0001",), ("10000",), ("9999",)]
+        assert tuples(read_batches(spark, root).select("batch_folder")) == [
+            ("spread_book_00010101001000_00010101000000.csv",),
+            ("spread_book_100000101000000_99991231235000.csv",),
+            ("spread_book_100000101060000_100000101055000.csv",),
+        ]

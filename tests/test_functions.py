@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spreadlake.functions import numbers, times
@@ -48,9 +49,11 @@ def test_only_finite_decimal_text_is_a_price(spark):
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
-def test_basis_points_round_halves_up_and_saturate(spark):
-    values = [0.125, -0.125, 0.06, 1e300]
+def test_basis_points_round_halves_up_and_refuse_to_overflow(spark):
+    values = [0.125, -0.125, 0.06, 1e13]
     assert evaluate(spark, numbers.basis_points("value"), values, "DOUBLE") == [13, -12, 6, 10**15]
+    with pytest.raises(PySparkException, match="Too large"):
+        evaluate(spark, numbers.basis_points("value"), [1e300], "DOUBLE")
 
 
 def test_instants_equal_python(spark):

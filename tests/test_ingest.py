@@ -2,6 +2,7 @@
 
 import io
 import json
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -14,12 +15,13 @@ from pyspark.errors import PySparkException
 from spreadlake.jobs import ingest
 from spreadlake.operators.collectors import polling_funnel, request_plan
 from spreadlake.schemas import RECORD_KEYS, SPREAD_COLUMNS, TABLES
-from spreadlake.sinks.spread_table import SpreadTable
+from spreadlake.sinks.spread_table import SpreadTable, read_recent
 from spreadlake.sources.database import Database, embedded_database
 from spreadlake.sources.exchange import HttpGet, Request
 from spreadlake.sources.lake import read_batches, read_lake
-from spreadlake.streaming.ingest import start_polling
+from spreadlake.streaming.polling import poll_continuously
 from tests.support import (
+    T0,
     frame,
     in_order,
     lines_under,
@@ -79,40 +81,38 @@ def test_polling_lands_one_row_per_request_failed_ones_too(spark, tmp_path):
         ingest.poll_order_books(
             collector(spark, "a_b,down,,a_b", 0, 50), fetch, str(tmp_path), change_id="poll"
         )
-    landed = spark.read.schema(TABLES["book_responses"]).parquet(str(tmp_path))
+    landed = spark.read.parquet(str(tmp_path))
 
     answers = [("a_b", 200, "https://x.test/book=a_b")] * 2
     answers += [("down", None, None), ("", 404, "https://x.test/book=")]
-    assert tuples(landed.select("requested_at", "requested_book", "http_status", "body")) == in_order(
+    assert tuples(landed.select("due_at", "requested_book", "http_status", "body")) == in_order(
         (second, *answer) for second in range(50) for answer in answers
     )
     assert landed.select("response_id").distinct().count() == 200
     assert landed.where("(received_at IS NULL) != (body IS NULL)").isEmpty()
 
 
-def test_overdue_requests_are_not_made(spark, tmp_path):
-    runs = collector(spark, "a_b", -10**9, 3 - 10**9)
-    ingest.poll_order_books(runs, lambda request: (200, "{}"), str(tmp_path), max_delay_s=5)
-    assert tuples(spark.read.parquet(str(tmp_path)).select("body")) == [(None,)] * 3
+def test_an_overdue_request_is_made_and_says_when(spark, tmp_path):
+    began = time.time()
+    ingest.poll_order_books(collector(spark, "a_b", -10**9, 3 - 10**9), lambda request: (200, "{}"), str(tmp_path))
+    landed = tuples(spark.read.parquet(str(tmp_path)).select("due_at", "requested_at", "body"))
+    assert [(due + 10**9, called + T0 >= began, body) for due, called, body in landed] == [(n, True, "{}") for n in range(3)]
 
 
-def test_live_polling_covers_consecutive_seconds_across_a_restart(spark, tmp_path):
-    runs, landing = collector(spark, "a_b", -10**9, None), tmp_path / "landing"
+def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
+    def fetch(request):
+        called = time.time()
+        time.sleep(2 * (request.book == "slow"))
+        return 200, repr(called)
 
-    def landed_seconds() -> list[float]:
-        rows = spark.read.schema(TABLES["book_responses"]).parquet(str(landing))
-        return [second for (second,) in tuples(rows.select("requested_at"))]
+    runs, stop = collector(spark, "a_b,c_d,slow", -10**9, None), threading.Event()
+    threading.Timer(14, stop.set).start()
+    poll_continuously(runs, fetch, str(tmp_path), stop, shift_s=6, lead_s=10)
 
-    landing.mkdir()
-    for _ in range(2):
-        wanted, deadline = len(landed_seconds()) + 2, time.monotonic() + 90
-        job = start_polling(runs, lambda request: (200, "{}"), str(landing), str(tmp_path / "progress"))
-        while len(landed_seconds()) < wanted and job.isActive and time.monotonic() < deadline:
-            time.sleep(0.2)
-        job.stop()
-    seconds = landed_seconds()
-    assert len(seconds) >= 4
-    assert seconds == [seconds[0] + step for step in range(len(seconds))]
+    landed = tuples(spark.read.parquet(str(tmp_path)).select("due_at", "requested_book", "requested_at", "body"))
+    assert [row[:2] for row in landed] == [(landed[0][0] + n, book) for n in range(18) for book in ("a_b", "c_d", "slow")]
+    for due, _, requested, called in landed:
+        assert due <= requested <= float(called) - T0 + 1e-5 < due + 1
 
 
 def test_http_get_signs_requests_and_keeps_refusals(monkeypatch):
@@ -156,6 +156,25 @@ def test_the_table_enforces_its_text_limits(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_a_recent_window_opens_only_the_hours_that_it_overlaps(spark, tmp_path):
+    rows = [*map(quote, [-3_601, -1, 0, 3_600, 90_000]), ("None", "b", 1.0, 1.0, 0.0), (None,) * 5]
+    table = SpreadTable(spark, str(tmp_path))
+    table.append(spread_rows(spark, rows))
+    assert tuples(table.read()) == in_order(rows)
+    recent = read_recent(spark, table.location, moment(300), timedelta(minutes=10))
+    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"hour=2024-12-31T23", "hour=2025-01-01T00"}
+    assert tuples(recent) == [quote(-1), quote(0)]
+    assert read_recent(spark, table.location, moment(50_000), timedelta(minutes=10)).isEmpty()
+
+
+def test_a_new_database_table_is_indexed_by_time(spark):
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            database.append(spread_rows(spark, [quote(0)]))
+        indexes = spark.read.jdbc(database.url, "(SELECT conglomeratename FROM sys.sysconglomerates) known")
+        assert ("SPREAD_BOOKS_BY_TIME",) in tuples(indexes)
+
+
 @pytest.mark.parametrize("failing", [1, 3, 5, 7, 9])
 def test_the_whole_flow_is_exactly_once_after_a_failure(spark, tmp_path, fail_move, failing):
     bodies = [snapshot(time=stamp(second)) for second in (-1, 0, 0)] + [snapshot(book="x" * 11)]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -9,17 +10,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import DAY
 from spreadlake.operators.alerts import current_thresholds, series_alerts
 from spreadlake.operators.sequential import alert_cooldown
-from spreadlake.plans import streams_sql
+from spreadlake.plans import collection, streams, streams_sql
 from spreadlake.schemas import SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.spread_table import SpreadTable
-from spreadlake.sources.lake import read_lake
+from spreadlake.sinks.storage import Folder
+from spreadlake.sources.lake import read_batches, read_lake
 from spreadlake.sources.landing import read_landing
-from spreadlake.sources.tables import read_stored
+from spreadlake.sources.tables import read_table
 from spreadlake.streaming import ingest, monitors
 from tests.support import (
     NEW_YEAR,
@@ -35,6 +38,7 @@ from tests.support import (
     spread_rows,
     stamp,
     tuples,
+    visible_files,
 )
 
 
@@ -127,6 +131,52 @@ def test_a_repeated_batch_adds_nothing_to_table_or_lake(spark, tmp_path, places)
     assert tuples(table.read()) == tuples(read_lake(spark, lake).select(*SPREAD_COLUMNS)) == expected
 
 
+def test_a_late_row_joins_the_batch_folder_of_its_own_window(spark, tmp_path, places):
+    lake, batches = f"{tmp_path}/lake", f"{tmp_path}/batches"
+    feed = Feed(spark, tmp_path, "spread_books", partial(ingest.start_lake_export, lake=lake, batches=batches, **places))
+    feed.deliver([quote(0), quote(600)])
+    feed.deliver([quote(599), quote(1_200)])
+    feed.forget_last_commit(tmp_path / "progress")
+    feed.resume()
+    assert tuples(read_batches(spark, batches).select("orderbook_timestamp", "batch_folder")) == [
+        (stamp(0), "spread_book_20250101001000_20250101000000.csv"),
+        (stamp(599), "spread_book_20250101001000_20250101000000.csv"),
+        (stamp(600), "spread_book_20250101002000_20250101001000.csv"),
+        (stamp(1_200), "spread_book_20250101003000_20250101002000.csv"),
+    ]
+
+
+def test_the_live_flow_leaves_the_same_rows_in_outbox_table_batches_and_lake(spark, awkward_dir):
+    records = collection.spread_records(spark, awkward_dir).select(*SPREAD_COLUMNS)
+    copies = Counter(tuples(records.withColumn("book", F.nullif("book", F.lit("")))))
+    fits = {row: len(row[0]) <= 50 and len(row[1] or "") <= 10 for row in copies}
+    assert tuples(streams.stream_live_flow(spark, awkward_dir)) == in_order(
+        (*row, count, *[count * fits[row]] * 3) for row, count in copies.items()
+    )
+
+
+def test_a_small_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    thresholds = frame(spark, [("dov_pel", 0.05)], "book STRING, threshold DOUBLE")
+    monitor, listed, read = monitors.AlertContext(thresholds, str(tmp_path)), [], []
+    names, parquet = Folder.names, DataFrameReader.parquet
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names(folder)) or listed[-1])
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+
+    def n_rows(folders) -> int:
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in visible_files(folder))
+
+    costs = []
+    for minute in range(7):
+        n_before = n_rows([tmp_path])
+        listed.clear()
+        read.clear()
+        batch = spread_rows(spark, [quote(60 * minute + second) for second in (0, 20, 40)])
+        monitor.update(monitor.prepare(batch), f"batch{minute}")
+        costs.append((len(listed), sum(map(len, listed)), n_rows(read), n_rows([tmp_path]) - n_before))
+    assert len(set(costs[3:])) == 1
+    assert monitor.read().count() == 21
+
+
 def test_dedupe_remembers_across_restarts_and_a_record_from_the_future(spark, tmp_path, places):
     output = f"{tmp_path}/distinct"
     job = partial(ingest.start_dedupe, output=output, progress=places["progress"])
@@ -152,7 +202,7 @@ MONITORS = {
 @pytest.mark.parametrize("kind", MONITORS, ids=lambda kind: kind.__name__)
 def test_a_monitor_ignores_order_crashes_and_repeated_batches(spark, tmp_path, awkward_dir, fail_move, kind):
     table, statement = MONITORS[kind]
-    thresholds = current_thresholds(read_stored(spark, awkward_dir, "alert_rules"))
+    thresholds = current_thresholds(read_table(spark, awkward_dir, "alert_rules"))
     monitor = kind(thresholds if kind.__name__.startswith("Alert") else spark, f"{tmp_path}/view")
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     half = len(rows) // 2

@@ -1,6 +1,7 @@
 """Jobs that maintain the lake and the stored tables. The damaged lines are made up for the tests."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,11 @@ def test_compaction_merges_and_refiles_and_can_be_repeated(spark, lake, tmp_path
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
     assert lines_under(lake) == before
 
+    Path(lake, FIRST_MINUTE, "later.csv").write_text(f"cut,again\n{stamp(5)},dov_pel,10.0,10.01,0.1\n")
+    grown = lake_care.compact_lake(read_lake_lines(spark, lake), f"{tmp_path}/hourly", f"{tmp_path}/quarantine")
+    assert tuples(grown.select("ts", "hour", "copies")) == sorted([*rows, (5, "00", 1)])
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("line")) == [("cut,again",), ("cut,off",)]
+
 
 def test_repair_adds_what_is_lacking_once(spark, lake):
     table = spread_rows(spark, [quote(0), quote(7_200), quote(1), quote(1, spread=0.2), quote(2, "")])
@@ -98,12 +104,17 @@ def test_a_backfill_inserts_only_new_seconds(spark, tmp_path):
 
 def test_more_places_recover_a_cheap_book_from_the_quarantine(spark, tmp_path):
     table, quarantine = SpreadTable(spark, f"{tmp_path}/table"), f"{tmp_path}/quarantine"
-    bodies = [snapshot(), snapshot("0.004", "0.0041", "shi_pel"), snapshot("0", "1", "nil_pel"), "{"]
-    store_responses(responses(spark, bodies), table, None, quarantine)
-    set_aside = read_location(spark, quarantine, "book_responses")
+    cheap, bad_tick = snapshot("0.004", "0.0041", "shi_pel"), snapshot("0.004", "697822.48", "zub_pel")
+    store_responses(responses(spark, [snapshot(), cheap, bad_tick, snapshot("0", "1"), "{"]), table, None, quarantine)
+    set_aside, refused = read_location(spark, quarantine, "book_responses"), f"{tmp_path}/refused"
     assert table_care.backfill_from_archive(set_aside, table).isEmpty()
     for n_added in (1, 0):
-        assert table_care.backfill_from_archive(set_aside, table, places=6).count() == n_added
+        assert table_care.reprocess_quarantine(set_aside, table, refused, change_id="again").count() == n_added
+    assert tuples(spark.read.parquet(refused).select("response_id", "reject_reason")) == [
+        (2, "implausible_ask"),
+        (3, "zero_bid"),
+        (4, "no_payload"),
+    ]
     assert tuples(table.read()) == [
         (stamp(0), "dov_pel", 17.62, 17.63, 0.06),
         (stamp(0), "shi_pel", 0.004, 0.0041, 2.5),
@@ -185,6 +196,11 @@ def test_superseded_folders_can_be_expired_between_changes(spark, tmp_path):
     assert tuples(table.read()) == [(1, 4), (2, 2)]
     assert table.root.names() == ["000000004-change4", "000000005-change5", "000000006-change6"]
 
+    reopened = KeyedTable(spark, str(tmp_path), schema, F.col("key"))
+    for change_id in ("change1", "change6", "change7"):
+        reopened.fold(frame(spark, [(1, 1)], schema), ["key"], {"total": F.sum}, change_id)
+    assert tuples(table.read()) == tuples(reopened.read()) == [(1, 5), (2, 2)]
+
 
 def test_a_change_id_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="change id"):
