@@ -131,7 +131,8 @@ class RegimeModel:
             heads, tails = run[chains.day_firsts], run[chains.day_lasts]
             ends = {"first": chains.minute[chains.day_firsts], "last": chains.minute[chains.day_lasts]}
             runs = {"head": list(matrices[heads].reshape(-1, 9)), "tail": list(matrices[tails].reshape(-1, 9))}
-            yield pa.record_batch({"book": days["book"], "day": days["day"], **ends, "n_runs": tails - heads + 1, **runs})
+            keys = {"book": days["book"], "day": days["day"]}
+            yield pa.record_batch(keys | ends | {"n_runs": tails - heads + 1} | runs)
 
     def _carry(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per day: the regime chances of the minute `before` it, zero if that is missing, and how
@@ -154,7 +155,8 @@ class RegimeModel:
 
     def _with_carried(self, days: DataFrame) -> DataFrame:
         transfers = days.mapInArrow(self._transfers, _TRANSFERS)
-        by_book = transfers.groupBy("book").agg(F.sort_array(F.collect_list(F.struct(*transfers.columns[1:]))).alias("days"))
+        in_order = F.sort_array(F.collect_list(F.struct(*transfers.columns[1:])))
+        by_book = transfers.groupBy("book").agg(in_order.alias("days"))
         return days.join(by_book.mapInArrow(self._carry, _CARRIED), ["book", "day"])
 
     def _smooth(self, chains: _Chains, days: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -205,7 +207,8 @@ class RegimeModel:
         """Each minute's likeliest `regime` in hindsight, and the model's odds for the next one."""
         odds = [f"next_{name}" for name in REGIMES]
         schema = "book STRING, minute BIGINT, level DOUBLE, regime STRING, probability DOUBLE, "
-        labels = self._with_carried(days).mapInArrow(self._labels, schema + ", ".join(f"{name} DOUBLE" for name in odds))
+        schema += ", ".join(f"{name} DOUBLE" for name in odds)
+        labels = self._with_carried(days).mapInArrow(self._labels, schema)
         return labels.select(
             "book", at("minute").alias("minute_start"), "level", "regime", "probability", *odds
         )

@@ -26,7 +26,8 @@ _PAIR = "left STRING, right STRING, n_minutes BIGINT, correlation DOUBLE"
 def _block_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Over the common minutes of each row of `x` and of `y`, with NaN for a missing level: their
     number, both means, and the sums of squared deviations and of their products."""
-    (has_x, x_centre), (has_y, y_centre) = ((~np.isnan(side), np.nanmedian(side, axis=1, keepdims=True)) for side in (x, y))
+    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
+    x_centre, y_centre = (np.nanmedian(side, axis=1, keepdims=True) for side in (x, y))
     dx, dy, in_x, in_y = np.where(has_x, x - x_centre, 0), np.where(has_y, y - y_centre, 0), has_x * 1.0, has_y * 1.0
     factors = [(in_x, in_y), (dx, in_y), (in_x, dy), (dx * dx, in_y), (in_x, dy * dy), (dx, dy)]
     n, sx, sy, xx, yy, xy = (a @ b.T for a, b in factors)
@@ -42,7 +43,7 @@ def _block_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         x0, y0 = x[rows, common.argmax(axis=1)], y[columns, common.argmax(axis=1)]
         a, b = np.where(common, x[rows] - x0[:, None], 0), np.where(common, y[columns] - y0[:, None], 0)
         ma, mb = a.sum(axis=1) / count, b.sum(axis=1) / count
-        centred = [(u * v).sum(axis=1) - count * mu * mv for u, v, mu, mv in ((a, a, ma, ma), (b, b, mb, mb), (a, b, ma, mb))]
+        centred = np.sum([a * a, b * b, a * b], axis=2) - count * np.array([ma * ma, mb * mb, ma * mb])
         moments[1:, rows, columns] = [x0 + ma, y0 + mb, *centred]
     return moments
 
@@ -59,14 +60,16 @@ def _merged_moments(old: np.ndarray, new: np.ndarray) -> np.ndarray:
 def _packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Tiles, block, tile, code and book of each row, and its levels by minute of the block."""
     for batch in batches:
-        listed = batch["levels"].flatten()
+        rows, (places, values) = batch["levels"].value_parent_indices(), batch["levels"].flatten().flatten()
         levels = np.full((len(batch), _MINUTES_PER_BLOCK), np.nan)
-        levels[batch["levels"].value_parent_indices().to_numpy(), listed.field("place").to_numpy()] = listed.field("level")
+        levels[rows.to_numpy(), places.to_numpy()] = values
         low, high, *others = (batch[name].to_pylist() for name in ("low", "high", "block", "tile", "code", "book"))
         yield from zip(zip(low, high), *others, levels)
 
 
-def _correlate(size: int, min_minutes: int, at_least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _correlate(
+    size: int, min_minutes: int, at_least: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tiles, rows in groupby(_packed_rows(batches), itemgetter(0)):
         moments, books = np.zeros((6, size, size)), np.empty((2, size), object)
         for _, block in groupby(rows, itemgetter(1)):
@@ -81,8 +84,8 @@ def _correlate(size: int, min_minutes: int, at_least: float, batches: Iterator[p
         wanted = (n >= min_minutes) & (xx > 0) & (yy > 0)
         pairs = np.nonzero(np.triu(wanted, 1) if tiles[0] == tiles[1] else wanted)
         correlation = np.clip(xy[pairs] / np.sqrt(xx[pairs] * yy[pairs]), -1, 1)
-        names = [pa.array(books[side, pairs[side]], pa.string()) for side in (0, 1)]
-        found = pa.record_batch([*names, n[pairs].astype(np.int64), correlation], ["left", "right", "n_minutes", "correlation"])
+        names = {name: pa.array(books[side, pairs[side]], pa.string()) for side, name in enumerate(["left", "right"])}
+        found = pa.record_batch(names | {"n_minutes": n[pairs].astype(np.int64), "correlation": correlation})
         yield found.filter(correlation.round(9) >= at_least)
 
 

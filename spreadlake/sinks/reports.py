@@ -13,14 +13,16 @@ from spreadlake.sinks.storage import append_parquet
 log = logging.getLogger(__name__)
 
 
-def default_reports(spark: SparkSession) -> str:
-    """Where reports go unless a job is given a place for them."""
-    return f"{shared_folder(spark)}/reports"
+def write_report(
+    spark: SparkSession, job: str, metrics: Mapping[str, float | None], reports: str | None = None
+) -> None:
+    """Append a row of `job`, `metric`, `value` and `reported_at` for each metric, and log them.
 
-
-def write_report(spark: SparkSession, job: str, metrics: Mapping[str, float | None], reports: str | None = None) -> None:
-    """Append a row of `job`, `metric`, `value` and `reported_at` for each metric, and log them."""
+    Unless a place is given, the table is `reports` in the shared folder.
+    """
     log.info("%s: %s", job, dict(metrics))
     values = F.create_map(*(F.lit(part) for pair in metrics.items() for part in pair)).cast("map<string,double>")
-    rows = spark.range(1, numPartitions=1).select(F.lit(job).alias("job"), F.explode(values).alias("metric", "value"))
-    append_parquet(rows.withColumn("reported_at", F.current_timestamp()), reports or default_reports(spark), uuid.uuid4().hex)
+    rows = spark.range(1, numPartitions=1).select(
+        F.lit(job).alias("job"), F.explode(values).alias("metric", "value"), F.current_timestamp().alias("reported_at")
+    )
+    append_parquet(rows, reports or f"{shared_folder(spark)}/reports", uuid.uuid4().hex)

@@ -43,7 +43,8 @@ def test_from_responses_to_a_compacted_lake(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/found").count() == n_rows
     assert "dov_pel" not in run(f"repair --table @/table --lake {lake}")
     run(f"compact --lake {lake} --target @/hourly --quarantine @/damaged")
-    assert spark.read.parquet(f"{tmp_path}/hourly", recursiveFileLookup=True).groupBy().sum("copies").first()[0] == n_rows
+    compacted = spark.read.parquet(f"{tmp_path}/hourly", recursiveFileLookup=True)
+    assert compacted.groupBy().sum("copies").first()[0] == n_rows
     assert "0.004" not in run("reprocess --responses @/bad --table @/table --quarantine @/worse --places 3")
     assert spark.read.parquet(f"{tmp_path}/worse").where("reject_reason = 'implausible_ask'").count() > 0
     assert "dov_pel" not in run("backfill-table --responses %book_responses --table @/table")

@@ -179,7 +179,8 @@ def test_extreme_times_get_folders_of_their_own_in_every_job(spark, tmp_path):
     backfill, resumed, direct = (f"{tmp_path}/{name}" for name in ("backfill", "resumed", "direct"))
     described = export.backfill_batches(spread_rows(spark, rows), backfill, offset_s=274)
     export.ResumableExport(spread_rows(spark, rows), resumed, "job").run(retries=0)
-    landed, table = responses(spark, [snapshot(time=time) for time in EXTREME_TIMES]), SpreadTable(spark, f"{tmp_path}/table")
+    landed = responses(spark, [snapshot(time=time) for time in EXTREME_TIMES])
+    table = SpreadTable(spark, f"{tmp_path}/table")
     store_responses(landed, table, export.lake_under(direct), f"{tmp_path}/quarantine", direct)
 
     assert tuples(described.select("batch_folder")) == tuples(read_batches(spark, backfill).select("batch_folder"))

@@ -96,7 +96,8 @@ def test_an_overdue_request_is_made_and_says_when(spark, tmp_path):
     began = time.time()
     ingest.poll_order_books(collector(spark, "a_b", -10**9, 3 - 10**9), lambda request: (200, "{}"), str(tmp_path))
     landed = tuples(spark.read.parquet(str(tmp_path)).select("due_at", "requested_at", "body"))
-    assert [(due + 10**9, called + T0 >= began, body) for due, called, body in landed] == [(n, True, "{}") for n in range(3)]
+    assert [(due + 10**9, body) for due, _, body in landed] == [(0, "{}"), (1, "{}"), (2, "{}")]
+    assert all(called + T0 >= began for _, called, _ in landed)
 
 
 def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
@@ -110,7 +111,8 @@ def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
     poll_continuously(runs, fetch, str(tmp_path), stop, shift_s=6, lead_s=10)
 
     landed = tuples(spark.read.parquet(str(tmp_path)).select("due_at", "requested_book", "requested_at", "body"))
-    assert [row[:2] for row in landed] == [(landed[0][0] + n, book) for n in range(18) for book in ("a_b", "c_d", "slow")]
+    seconds = [landed[0][0] + step for step in range(18)]
+    assert [row[:2] for row in landed] == [(second, book) for second in seconds for book in ("a_b", "c_d", "slow")]
     for due, _, requested, called in landed:
         assert due <= requested <= float(called) - T0 + 1e-5 < due + 1
 

@@ -155,7 +155,8 @@ def test_each_model_reports_its_quality_to_a_table(spark, awkward_dir, tmp_path)
     predictions = learning.predict_alerts(spark, awkward_dir, reports=str(tmp_path))
     learning.spread_regimes(spark, awkward_dir, reports=str(tmp_path))
     reported = {(row.job, row.metric): row.value for row in spark.read.parquet(str(tmp_path)).collect()}
-    assert reported["forecast_spread", "forecast_error"] == pytest.approx(forecast.forecast_errors(forecasts)["forecast"])
+    for name, error in forecast.forecast_errors(forecasts).items():
+        assert reported["forecast_spread", f"{name}_error"] == pytest.approx(error)
     assert reported["predict_alerts", "area_under_roc"] == pytest.approx(alert_risk.area_under_roc(predictions))
     assert sum(reported["spread_regimes", f"calm_to_{name}"] for name in regimes.REGIMES) == pytest.approx(1)
     assert min(reported[job, "n_passes"] for job in ("forecast_spread", "spread_regimes")) > 1

@@ -133,7 +133,8 @@ def test_a_repeated_batch_adds_nothing_to_table_or_lake(spark, tmp_path, places)
 
 def test_a_late_row_joins_the_batch_folder_of_its_own_window(spark, tmp_path, places):
     lake, batches = f"{tmp_path}/lake", f"{tmp_path}/batches"
-    feed = Feed(spark, tmp_path, "spread_books", partial(ingest.start_lake_export, lake=lake, batches=batches, **places))
+    job = partial(ingest.start_lake_export, lake=lake, batches=batches, **places)
+    feed = Feed(spark, tmp_path, "spread_books", job)
     feed.deliver([quote(0), quote(600)])
     feed.deliver([quote(599), quote(1_200)])
     feed.forget_last_commit(tmp_path / "progress")
@@ -160,7 +161,7 @@ def test_a_small_batch_costs_the_same_however_many_came_before(spark, tmp_path,
     monitor, listed, read = monitors.AlertContext(thresholds, str(tmp_path)), [], []
     names, parquet = Folder.names, DataFrameReader.parquet
     monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names(folder)) or listed[-1])
-    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or parquet(self, *paths))
 
     def n_rows(folders) -> int:
         return sum(pq.read_metadata(file).num_rows for folder in folders for file in visible_files(folder))
