@@ -85,9 +85,9 @@ class HammingIndex:
         self._fingerprints, self._radius, self._block_bits = fingerprints, radius, block_bits
         values = np.arange(1 << block_bits)
         flips = values[np.bitwise_count(values) <= radius // (64 // block_bits)]
-        keys = (self._keys(fingerprints, groups)[:, :, None] ^ flips).reshape(len(groups), 64 // block_bits * len(flips))
+        keys = self._keys(fingerprints, groups)[:, :, None] ^ flips
         order = np.argsort(keys, axis=None)
-        self._filed_keys, self._filed = keys.ravel()[order], order // keys.shape[1]
+        self._filed_keys, self._filed = keys.ravel()[order], np.unravel_index(order, keys.shape)[0]
 
     def _keys(self, fingerprints: np.ndarray, groups: np.ndarray) -> np.ndarray:
         blocks = fingerprints.view(f"u{self._block_bits // 8}").reshape(-1, 64 // self._block_bits)
@@ -184,9 +184,10 @@ def find_leaks(
     """
     rows = documents.withColumn("leaks", F.array().cast(_LEAKS))
     for number, shard in enumerate(_shards(benchmark, max_broadcast_bytes)):
+        rows = settle(rows) if number else rows
         index = per_worker(documents.sparkSession, shard.toArrow(), partial(_Benchmark, matching))
         # The new leaks borrow the name of a result column, which no other column can have by then.
-        rows = with_measures(settle(rows) if number else rows, partial(_search, index), f"contaminated {_LEAKS}", whole_text())
+        rows = with_measures(rows, partial(_search, index), f"contaminated {_LEAKS}", whole_text())
         rows = rows.withColumn("leaks", F.concat("leaks", "contaminated"))
     return rows.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 

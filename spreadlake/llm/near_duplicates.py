@@ -139,7 +139,8 @@ def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     def unpacked(lists: pa.Array) -> Iterator[list[np.ndarray]]:
         *columns, signature = lists.flatten().flatten()
-        slots = np.frombuffer(flat_bytes(signature)[0], np.uint16).reshape(-1, similarity.n_bands, similarity.band_slots)
+        slots = np.frombuffer(flat_bytes(signature)[0], np.uint16)
+        slots = slots.reshape(-1, similarity.n_bands, similarity.band_slots)
         columns = [*(column.to_numpy(zero_copy_only=False) for column in columns), slots]
         bounds = (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
         return ([column[start:end] for column in columns] for start, end in zip(bounds, bounds[1:]))

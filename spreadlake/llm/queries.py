@@ -100,7 +100,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = counted.select(
         "doc_id", F.col("n_tokens").alias("document_tokens"), F.posexplode("section_tokens").alias("line", "part")
     )
-    return lines.select("doc_id", "line", "part.start", "part.end", "part.n_tokens", "part.n_crossing", "document_tokens")
+    return lines.select("doc_id", "line", "part.*", "document_tokens").drop("name")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

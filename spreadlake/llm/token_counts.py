@@ -101,7 +101,9 @@ def _attribute(encoder: Callable[[], OffsetEncoder], rule: str, texts: pa.Array,
     count = partial(np.bincount, minlength=len(owners))
     n_crossing = count(part[_winners(token, overlaps, rule)])
     n_given = count(parts) - count(part) + n_crossing
-    counted = struct_array(name=names, start=starts - origins, end=ends - origins, n_tokens=n_given, n_crossing=n_crossing)
+    counted = struct_array(
+        name=names, start=starts - origins, end=ends - origins, n_tokens=n_given, n_crossing=n_crossing
+    )
     return {
         "n_tokens": n_tokens,
         "n_outside": n_tokens - np.bincount(owners, n_given, len(texts)).astype(np.int64),

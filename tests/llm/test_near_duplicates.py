@@ -45,7 +45,8 @@ def edited(text, n_edits, seed):
 def test_signatures_agree_with_the_weighted_jaccard_similarity(left, right):
     weights, n_trials = np.tile(left + right, 200), 200
     owners = np.repeat(np.arange(2 * n_trials), len(left))
-    elements = (owners // 2 * 1000 + np.tile(np.arange(len(left)), 2 * n_trials)).astype(np.uint64) * np.uint64(10**9 + 7)
+    numbers = owners // 2 * 1000 + np.tile(np.arange(len(left)), 2 * n_trials)
+    elements = numbers.astype(np.uint64) * np.uint64(10**9 + 7)
     present = weights > 0
     slots = signatures(Bags.of(2 * n_trials, owners[present], elements[present], weights[present]), 125)
     expected = np.minimum(left, right).sum() / np.maximum(left, right).sum()
@@ -55,11 +56,12 @@ def test_signatures_agree_with_the_weighted_jaccard_similarity(left, right):
 def test_a_signature_does_not_depend_on_its_batch():
     texts = [prose(n, 10 * n) for n in range(30)]
     together = signatures(shingle_bags(pa.array(texts), 5), 125)
-    assert all((signatures(shingle_bags(pa.array([text]), 5), 125)[0] == row).all() for text, row in zip(texts, together))
+    assert np.array_equal(together, [signatures(shingle_bags(pa.array([text]), 5), 125)[0] for text in texts])
 
 
 def test_the_overlap_counts_repeated_shingles():
-    left, right = ["a b c d e " * 9, prose(1, 99), "", "Two words"], ["a b c d e " * 4, edited(prose(1, 99), 3, 1), " ", "words two"]
+    left = ["a b c d e " * 9, prose(1, 99), "", "Two words"]
+    right = ["a b c d e " * 4, edited(prose(1, 99), 3, 1), " ", "words two"]
     found = weighted_jaccard(shingle_bags(pa.array(left), 5), shingle_bags(pa.array(right), 5))
     assert found.tolist() == [similarity(bag_of(one), bag_of(other)) for one, other in zip(left, right)]
 

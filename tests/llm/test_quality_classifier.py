@@ -53,7 +53,7 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
     columns = "doc_id long, text string, source string"
     documents = spark.createDataFrame(map(page, range(1200)), columns)
     labels = spark.createDataFrame([(n, int(n % 4 > 0), 0) for n in range(400)], LABEL_COLUMNS)
-    unseen = content_features(pa.array([prose(-1, 60) + " casino"]))
+    unseen = content_features(pa.array([prose(7000, 60) + " casino"]))
     alone, together = (train_quality_model(documents, labels, CoTraining(n_exchanges=n)) for n in (0, 2))
     assert together.n_taught["content"] > 0 == alone.n_taught["content"]
     before, after = (model.labels["quality"].views["content"].log_odds(unseen)[0] for model in (alone, together))

@@ -74,7 +74,7 @@ def test_equal_windows_are_found_across_small_buckets(spark, size, alphabet):
 
 
 def test_a_passage_in_most_documents_is_split_over_buckets(spark):
-    rows = [(n, f"{prose(n, 40)} {prose(0, 45 if n % 3 else 15)} {prose(-n, 40)}") for n in range(1, 150)]
+    rows = [(n, f"{prose(n, 40)} {prose(0, 45 if n % 3 else 15)} {prose(1000 + n, 40)}") for n in range(1, 150)]
     assert_matches_brute_force(frame(spark, rows), rows, 200, bucket_suffixes=60)
 
 
