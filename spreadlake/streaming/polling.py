@@ -39,7 +39,8 @@ def poll_continuously(
         poll_order_books(runs, fetch, landing, period, f"shift-{start}", n_tasks)
 
     with ThreadPoolExecutor(_OVERLAPPING_SHIFTS) as pool:
-        start, shifts = math.ceil(time.time()) + lead_s, list[Future]()
+        start = math.ceil(time.time()) + lead_s
+        shifts: list[Future] = []
         while not stop.wait(max(start - lead_s - time.time(), 0)):
             if len(shifts) == _OVERLAPPING_SHIFTS:
                 shifts.pop(0).result()

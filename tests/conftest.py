@@ -57,3 +57,16 @@ def fail_move(monkeypatch):
         monkeypatch.setattr(Folder, "move_to", failing)
 
     return arm
+
+
+@pytest.fixture
+def lose_executor(spark):
+    """Make Spark forget all that its only executor holds."""
+    environment = spark._jsc.sc().env()
+
+    def lose() -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(rdd_id)
+
+    return lose
