@@ -14,13 +14,14 @@ mostly share theirs. Sorting only the suffixes at anchors therefore finds every
 Hashes only rule suffixes out. Every match is a comparison of bytes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import (
@@ -44,6 +45,7 @@ MIN_BYTES = 200
 BUCKET_SUFFIXES = 100_000
 
 _SCAN_BYTES = 1 << 16
+_COMBINE_BYTES = 4 << 20
 _ANCHOR_COLUMNS = "row_id long, text_hash long, lead long, is_shared boolean, start int, anchor int, end int"
 _MATCH_COLUMNS = "row_id long, text_hash long, start int, end int, window binary"
 _CUT_COLUMNS = "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
@@ -79,6 +81,13 @@ def _anchor_runs(eights: np.ndarray, bounds: np.ndarray, min_bytes: int) -> np.n
     return np.concatenate(runs, axis=1)
 
 
+def _merged_within_texts(bounds: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """The text, start and end of each maximal span. A gap of one byte keeps those of two texts apart."""
+    starts, ends = merge_spans(starts + owners, ends + owners)
+    owners = np.searchsorted(bounds + np.arange(len(bounds)), starts, "right") - 1
+    return owners, starts - owners, ends - owners
+
+
 def _find_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One row per anchor with a hash of its `lead`, combined within the batch before the shuffle.
 
@@ -99,14 +108,14 @@ def _find_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         copies = shared[originals != shared]
         repeated = np.union1d(copies, originals[originals != shared])
         owners = np.searchsorted(bounds, starts, "right") - 1
-        # A gap of one byte between the texts keeps their spans apart.
-        known_starts, known_ends = merge_spans((starts + owners)[repeated], (ends + owners)[repeated])
-        known_owners = np.searchsorted(bounds + np.arange(len(bounds)), known_starts, "right") - 1
+        known_owners, known_starts, known_ends = _merged_within_texts(
+            bounds, owners[repeated], starts[repeated], ends[repeated]
+        )
 
         sortable = np.delete(np.arange(len(anchors)), copies)
         carriers = np.unique(leads[sortable], return_index=True)[1]
         owners = np.append(owners[sortable], known_owners)
-        starts = np.append(starts[sortable], known_starts - known_owners) - bounds[owners]
+        starts = np.append(starts[sortable], known_starts) - bounds[owners]
         scattered = mix(batch["text_hash"].to_numpy()[owners].view(np.uint64) + starts.view(np.uint64))
         scattered += batch["row_id"].to_numpy()[owners].view(np.uint64)
         scattered[carriers] = leads[sortable][carriers]
@@ -116,7 +125,7 @@ def _find_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             "is_shared": np.append(is_shared[sortable], is_known[len(sortable) :]),
             "start": starts,
             "anchor": np.where(is_known, _REPEATED, np.append(anchors[sortable], known_starts) - bounds[owners]),
-            "end": np.append(ends[sortable], known_ends - known_owners) - bounds[owners],
+            "end": np.append(ends[sortable], known_ends) - bounds[owners],
         }
 
 
@@ -171,37 +180,53 @@ def _matches(schema: pa.Schema, bucket: pa.RecordBatch, rows, starts, ends, wind
     return record_batch(schema, keys | {"start": starts, "end": ends, "window": windows})
 
 
+def _merged(bounds: np.ndarray, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each maximal span, as positions in the texts laid end to end."""
+    owners, spans = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
+    starts, ends = (spans.field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
+    return _merged_within_texts(bounds, owners, starts, ends)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> dict:
     data, bounds = flat_bytes(texts)
-    owners, spans = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
-    # A gap of one byte between the texts keeps their spans apart.
-    origins = bounds + np.arange(len(bounds))
-    starts, ends = merge_spans(*(spans.field(name).to_numpy() + origins[owners] for name in ("start", "end")))
-    span_bounds = np.searchsorted(starts, origins)
-    owners = np.searchsorted(origins, starts, "right") - 1
+    owners, starts, ends = _merged(bounds, spans)
+    span_bounds = np.searchsorted(owners, np.arange(len(bounds)))
     removed_before = bounds_of(ends - starts)[span_bounds]
-    kept, _ = flat_bytes(cut_out(data, np.append(0, ends - owners), np.append(starts - owners, len(data))))
+    kept, _ = flat_bytes(cut_out(data, np.append(0, ends), np.append(starts, len(data))))
     return {
         "n_bytes": np.diff(bounds),
         "n_removed": np.diff(removed_before),
-        "removed": list_array(struct_array(start=starts - origins[owners], end=ends - origins[owners]), span_bounds),
+        "removed": list_array(struct_array(start=starts - bounds[owners], end=ends - bounds[owners]), span_bounds),
         "kept": binary_array(kept, bounds - removed_before),
     }
 
 
+def _cut_text(texts: pa.Array, spans: pa.Array) -> dict:
+    """Decode each stretch between two cuts by itself, so that no halves of characters are joined."""
+    data, bounds = flat_bytes(texts)
+    edges = defaultdict(list)
+    for owner, start, end in zip(*(values.tolist() for values in _merged(bounds, spans))):
+        edges[owner] += [start, end]
+    remaining = [None] * len(texts)
+    for owner, cuts in edges.items():
+        stretches = zip([bounds[owner], *cuts[1::2]], [*cuts[::2], bounds[owner + 1]])
+        remaining[owner] = "".join(data[start:end].decode(errors="ignore") for start, end in stretches)
+    return {"remaining": remaining}
+
+
 def _repeated_spans(texts: DataFrame, anchors: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
     """Spans, possibly overlapping, that together cover the repeated windows of the anchors' runs."""
     n_buckets = (anchors.agg(F.sum(F.size("runs"))).first()[0] or 0) // bucket_suffixes + 1
     start, anchor, end = F.col("start"), F.col("anchor"), F.col("end")
     suffixes = (
-        texts.join(anchors.hint("shuffle_hash"), ROW_KEY, "left")
-        .select(*ROW_KEY, "bytes", F.inline_outer("runs"))
-        .where(F.coalesce(anchor, F.lit(_REPEATED)) != _REPEATED)
+        texts.join(anchors.hint("shuffle_hash"), ROW_KEY)
+        .select(*ROW_KEY, "text", F.inline("runs"))
+        .where(anchor != _REPEATED)
         .select(
             *ROW_KEY,
             anchor,
-            F.substring("bytes", anchor + 1, end - anchor).alias("ahead"),
-            F.substring("bytes", start + 1, anchor - start).alias("behind"),
+            F.substring("text", anchor + 1, end - anchor).alias("ahead"),
+            F.substring("text", start + 1, anchor - start).alias("behind"),
         )
     )
     matches = suffixes.repartitionByRange(n_buckets, "ahead", *ROW_KEY).mapInArrow(
@@ -216,78 +241,64 @@ def _repeated_spans(texts: DataFrame, anchors: DataFrame, min_bytes: int, bucket
     )
 
 
-def find_repeated_passages(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
-) -> DataFrame:
-    """Add to each row what remains without the bytes of any window that also starts elsewhere.
+def _text_bytes(name: str = "text") -> Column:
+    return F.coalesce(name, F.lit("")).cast("binary")
 
-    Texts are UTF-8 bytes and no match crosses documents. All occurrences go, the first too, whether
-    in another document or overlapping in the same one; repeated rows thus remove each other. Adds
-    `n_bytes`, `n_removed`, `removed` (the maximal byte spans) and `kept` (the other bytes). Texts
-    shorter than `min_bytes`, null and empty ones among them, lose nothing. One task sorts about
-    `bucket_suffixes` suffixes, at a kilobyte of memory each.
-    """
+
+def _rows_with_spans(documents: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
+    """Each document as one `row`, with the `spans` that cover its repeated windows, null if none."""
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
-    text_bytes = F.coalesce("text", F.lit("")).cast("binary")
-    scanned = map_slices(
-        documents.select(*row_key(), text_bytes.alias("text")),
-        partial(_find_anchors, min_bytes),
-        _ANCHOR_COLUMNS,
-        slice_bytes=4 << 20,
-    )
+    texts = documents.select(*row_key(), _text_bytes().alias("text"))
+    scanned = map_slices(texts, partial(_find_anchors, min_bytes), _ANCHOR_COLUMNS, _COMBINE_BYTES)
     anchors = settle(
         scanned.withColumn("n_alike", F.count("*").over(Window.partitionBy("lead")))
         .where(F.col("is_shared") | (F.col("n_alike") > 1))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "anchor", "end")).alias("runs"))
     )
-
-    texts = documents.select(*row_key(), text_bytes.alias("bytes"))
     known = anchors.select(*ROW_KEY, F.inline("runs")).where(F.col("anchor") == _REPEATED).drop("anchor")
-    spans = (
+    spans = settle(
         _repeated_spans(texts, anchors, min_bytes, bucket_suffixes)
         .unionByName(known)
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     rows = documents.select(*row_key(), F.struct("*").alias("row"))
-    joined = rows.join(settle(spans).hint("shuffle_hash"), ROW_KEY, "left")
-    row_bytes = F.coalesce("row.text", F.lit("")).cast("binary")
-    cut = with_measures(joined, _cut, _CUT_COLUMNS, row_bytes, F.col("spans"))
+    return rows.join(spans.hint("shuffle_hash"), ROW_KEY, "left")
+
+
+def find_repeated_passages(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+) -> DataFrame:
+    """Add to each row what remains without the bytes of any window that also starts elsewhere.
+
+    Texts are UTF-8 bytes and no match crosses documents. All occurrences go, the first too, whether
+    in another document or overlapping in the same one; repeated rows thus remove each other. Adds
+    `n_bytes`, `n_removed`, `removed` (the maximal byte spans) and `kept` (the other bytes). Texts
+    shorter than `min_bytes`, null and empty ones among them, lose nothing. One task sorts about
+    `bucket_suffixes` suffixes, at a kilobyte of memory each.
+    """
+    rows = _rows_with_spans(documents, min_bytes, bucket_suffixes)
+    cut = with_measures(rows, _cut, _CUT_COLUMNS, _text_bytes("row.text"), F.col("spans"))
     results = arrow_schema(_CUT_COLUMNS).names
     others = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in results]
     return cut.select(*others, *results)
 
 
-def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+) -> DataFrame:
     """The documents with their repeated passages cut out, and without those that lose everything.
 
     A character that a cut would split goes with the passage. `n_chars`, if there is such a column,
     follows the new text. Rows without a repeat, null texts among them, stay exactly as they are.
     """
-
-    @F.arrow_udf("string")
-    def decoded(kept: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array(map(_whole_characters, kept.to_pylist(), removed.to_pylist()), pa.string())
-
-    found = find_repeated_passages(documents.select("doc_id", "text", F.struct("*").alias("source_row")), min_bytes)
-    was_cut = F.col("n_removed") > 0
-    found = found.where(~was_cut | (F.col("n_removed") < F.col("n_bytes")))
-    text = F.when(was_cut, decoded(F.when(was_cut, F.col("kept")), "removed")).otherwise(F.col("text"))
-    row = F.col("source_row").withField("text", F.col("text"))
+    rows, remaining = _rows_with_spans(documents, min_bytes, bucket_suffixes), F.col("remaining")
+    to_cut = F.when(F.isnotnull("spans"), _text_bytes("row.text")).otherwise(b"")
+    cut = with_measures(rows, _cut_text, "remaining string", to_cut, F.col("spans"))
+    changed = F.col("row").withField("text", remaining)
     if "n_chars" in documents.columns:
-        n_chars = F.when(was_cut, F.char_length("text")).otherwise(F.col("source_row.n_chars"))
-        row = row.withField("n_chars", n_chars.cast(documents.schema["n_chars"].dataType))
-    return found.withColumn("text", text).select(row.alias("row")).select("row.*")
-
-
-def _whole_characters(kept: bytes | None, removed: list[dict]) -> str | None:
-    """Decode each stretch between two cuts by itself, so that no halves of characters are joined."""
-    if kept is None:
-        return None
-    n_gone, cuts = 0, [0]
-    for span in removed:
-        cuts.append(span["start"] - n_gone)
-        n_gone += span["end"] - span["start"]
-    return "".join(kept[start:end].decode(errors="ignore") for start, end in zip(cuts, [*cuts[1:], None]))
+        changed = changed.withField("n_chars", F.char_length(remaining).cast(documents.schema["n_chars"].dataType))
+    row = F.when(F.isnull(remaining), F.col("row")).otherwise(changed)
+    return cut.where(~remaining.eqNullSafe("")).select(F.inline(F.array(row)))
