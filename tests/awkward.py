@@ -28,6 +28,7 @@ BAD_TIMES = [
 EXTREME_TIMES = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59+00:00", "9999-12-31T23:59:59-06:00"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.5, 2.675, 1e6]
 BAD_PRICES = [None, "n/a", "nan", "inf", "1_000", "12,50", "", "1e999", True, [1], "0.004", 0, "-3.5", 2.675]
+CHEAP_RESPONSE = (10**6, 1, "shi_pel", moment(7), moment(8), 200, snapshot("0.004", "0.0041", "shi_pel", stamp(7)))
 SECONDS = [*range(-420, 300), *range(DAY - 130, DAY + 330)]
 ARCHIVED_FROM = -2 * DAY - 41_500
 
@@ -189,7 +190,7 @@ def _tables() -> dict[str, list[tuple]]:
     batch_lines, lake_lines = _archives(draw)
     return {
         "spread_books": _stored_rows(draw),
-        "book_responses": _responses(draw),
+        "book_responses": [*_responses(draw), CHEAP_RESPONSE],
         "spread_messages": _messages(draw),
         "collector_runs": _collector_runs(),
         "export_runs": _export_runs(),

@@ -45,7 +45,8 @@ def test_from_responses_to_a_compacted_lake(spark, run, tmp_path):
     run(f"compact --lake {lake} --target @/hourly --quarantine @/damaged")
     compacted = spark.read.parquet(f"{tmp_path}/hourly", recursiveFileLookup=True)
     assert compacted.groupBy().sum("copies").first()[0] == n_rows
-    assert "0.004" not in run("reprocess --responses @/bad --table @/table --quarantine @/worse --places 3")
+    recovered = run("reprocess --responses @/bad --table @/table --quarantine @/worse --places 4")
+    assert "0.0041" in recovered and "dov_pel" not in recovered
     assert spark.read.parquet(f"{tmp_path}/worse").where("reject_reason = 'implausible_ask'").count() > 0
     assert "dov_pel" not in run("backfill-table --responses %book_responses --table @/table")
 
