@@ -87,3 +87,9 @@ def flat_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker would keep its peak while it lies idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from spreadlake.llm.arrays import starts_run
 from spreadlake.llm.quality_features import FeatureSets
 
 _MAX_STEPS = 100
@@ -23,7 +24,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, lasso: float = 0.0) ->
 
     The `lasso` penalty is bounded by a parabola at each step. Without rows all weights are zero.
     """
-    inputs = np.column_stack([inputs, np.ones(len(labels))]).astype(np.float32)
+    inputs = np.column_stack([inputs, np.ones(len(labels), bool)]).astype(np.float32)
     weights, penalised = np.zeros(inputs.shape[1]), np.arange(inputs.shape[1]) < inputs.shape[1] - 1
     for step_number in range(_MAX_STEPS):
         chances = sigmoid(inputs @ weights.astype(np.float32))
@@ -60,12 +61,19 @@ class LinearModel(NamedTuple):
 class Learner:
     """Fits models on subsets of one sample's rows, each on the features that tell most about its label."""
 
-    def __init__(self, rows: FeatureSets, max_features: int):
-        self._n_rows, self._max_features = rows.n_rows, max_features
-        features, kinds, counts = np.unique(rows.features, return_inverse=True, return_counts=True)
-        repeated = counts[kinds] > 1
-        self._features, self._owners = features[counts > 1], rows.owners[repeated].astype(np.int32)
-        self._kinds = (np.cumsum(counts > 1, dtype=np.int32) - 1)[kinds[repeated]]
+    def __init__(self, parts: list[FeatureSets], max_features: int):
+        """The sample comes in parts and stays so, which keeps every temporary array small."""
+        self._n_rows, self._max_features, self._parts = 0, max_features, []
+        listed = np.concatenate([np.zeros(0, np.int32), *(part.features for part in parts)])
+        listed.sort()
+        is_repeat = ~starts_run(listed)
+        self._features = listed[is_repeat & ~np.roll(is_repeat, 1)]
+        for part in parts:
+            kinds = np.searchsorted(self._features, part.features)
+            known = np.append(self._features, 0)[kinds] == part.features
+            known &= kinds < len(self._features)
+            self._parts.append(((self._n_rows + part.owners[known]).astype(np.int32), kinds[known].astype(np.int32)))
+            self._n_rows += part.n_rows
 
     def fit(self, labels: np.ndarray) -> tuple[LinearModel, np.ndarray]:
         """A model of the rows whose label is 0 or 1, not NaN, and its log-odds for all rows."""
@@ -74,12 +82,13 @@ class Learner:
         chosen = np.sort(best[evidence[best] >= _MIN_EVIDENCE])
         columns = np.full(len(self._features), -1, np.int32)
         columns[chosen] = np.arange(len(chosen))
-        present = np.flatnonzero(columns[self._kinds] >= 0)
-        inputs = np.zeros((self._n_rows, len(chosen)), np.float32)
-        inputs[self._owners[present], columns[self._kinds[present]]] = 1
+        inputs = np.zeros((self._n_rows, len(chosen)), bool)
+        for owners, kinds in self._parts:
+            present = np.flatnonzero(columns[kinds] >= 0)
+            inputs[owners[present], columns[kinds[present]]] = True
         known = ~np.isnan(labels)
         *weights, bias = fit_logistic(inputs[known], labels[known], _LASSO)
-        return LinearModel(self._features[chosen], np.array(weights), bias), inputs @ np.array(weights) + bias
+        return LinearModel(self._features[chosen], np.array(weights), bias), inputs @ np.array(weights, np.float32) + bias
 
     def _evidence(self, labels: np.ndarray) -> np.ndarray:
         """The G statistic of each feature's two-by-two table with the label."""
@@ -88,7 +97,10 @@ class Learner:
             total = np.maximum(sum(counts), 1)
             return sum(count * np.log(np.maximum(count, 1) / total) for count in counts)
 
-        totals = [np.count_nonzero(labels == label) for label in (0, 1)]
-        having = [np.bincount(self._kinds[(labels == label)[self._owners]], minlength=len(self._features)) for label in (0, 1)]
+        classes = [labels == label for label in (0, 1)]
+        totals = [members.sum() for members in classes]
+        having = np.zeros((2, len(self._features)), np.int64)
+        for owners, kinds in self._parts:
+            having += [np.bincount(kinds[members[owners]], minlength=len(self._features)) for members in classes]
         lacking = [total - count for total, count in zip(totals, having)]
         return 2 * (log_likelihood(*having) + log_likelihood(*lacking) - log_likelihood(*totals))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadlake.llm.arrays import release_memory, starts_run
 from spreadlake.llm.corpus import ROW_KEY, row_key, settle, whole_text, with_measures
 from spreadlake.llm.logistic import Learner, LinearModel, fit_calibration, sigmoid
 from spreadlake.llm.quality_features import VIEWS, FeatureSets, view_features
@@ -24,6 +25,7 @@ from spreadlake.llm.quality_features import VIEWS, FeatureSets, view_features
 LABELS = ("quality", "toxic")
 
 _N_FOLDS = 3
+_ROWS_PER_PART = 2_000
 
 
 @dataclass(frozen=True)
@@ -97,19 +99,24 @@ def _sample(pages: DataFrame, chosen: DataFrame, on: list[str], limit: int) -> p
     columns = ", ".join(f"{view} array<int>" for view in VIEWS)
     rows = with_measures(pages.join(F.broadcast(chosen), on), features, columns, F.col("text"), F.col("metadata"))
     table = rows.drop("text", "metadata").orderBy("text_hash", "row_id").limit(limit).toArrow()
-    return table.take(np.unique(table["text_hash"].to_numpy(), return_index=True)[1])
+    return table.filter(starts_run(table["text_hash"].to_numpy()))
 
 
 def _views_of(sample: pa.Table) -> dict[str, FeatureSets]:
     return {view: FeatureSets.from_lists(sample[view].combine_chunks()) for view in VIEWS}
 
 
+def _in_parts(sample: pa.Table, view: str) -> list[FeatureSets]:
+    return [FeatureSets.from_lists(part[view]) for part in sample.to_batches(_ROWS_PER_PART)]
+
+
 def _lessons(model: LabelModel, rows: dict[str, FeatureSets], confidence: float) -> dict[str, tuple]:
     """Per view: the label that the other one teaches it for each row, or NaN, and its own certainty."""
     log_odds, sure, lessons = model.view_log_odds(rows), np.log(confidence / (1 - confidence)), {}
     for pupil, teacher in permutations(VIEWS):
         taught = (np.abs(log_odds[teacher]) >= sure) & (np.abs(log_odds[pupil]) < sure)
-        lessons[pupil] = np.where(taught, log_odds[teacher] > 0, np.nan), np.where(taught, np.abs(log_odds[pupil]), np.inf)
+        label = np.where(taught, log_odds[teacher] > 0, np.nan)
+        lessons[pupil] = label, np.where(taught, np.abs(log_odds[pupil]), np.inf)
     return lessons
 
 
@@ -143,12 +150,18 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     A null label leaves the row out for that label only. Of several labels for one id the worst
     counts, and copies of a text count once. Without any label the model keeps every document.
     """
+    model = _co_train(documents, labels, settings)
+    release_memory()
+    return model
+
+
+def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     metadata = _hashed(documents, settings.metadata).alias("metadata")
     pages = documents.select(*row_key(), "doc_id", whole_text().alias("text"), metadata)
     verdicts = (
         labels.join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.min(F.col("quality").cast("double")).alias("quality"), F.max(F.col("toxic").cast("double")).alias("toxic"))
+        .agg(F.min("quality").cast("double").alias("quality"), F.max("toxic").cast("double").alias("toxic"))
     )
     drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
     sample = _sample(pages, drawn, ["doc_id"], settings.max_labelled)
@@ -157,7 +170,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     sample = sample.select(["text_hash", *VIEWS])
 
     def fit() -> dict[str, LabelModel]:
-        learners = {view: Learner(rows, settings.max_features) for view, rows in _views_of(sample).items()}
+        release_memory()
+        learners = {view: Learner(_in_parts(sample, view), settings.max_features) for view in VIEWS}
         return {label: _fit_label(learners, truth[label], taught[label]) for label in LABELS}
 
     models = fit()
@@ -171,7 +185,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
             .select("doc_id", *ROW_KEY, "certainty")
             .join(labels.select("doc_id"), "doc_id", "left_anti")
         )
-        chosen = settle(teachable.orderBy("certainty", *ROW_KEY[::-1]).limit(settings.max_taught).select(*ROW_KEY).distinct())
+        least_sure = teachable.orderBy("certainty", "text_hash", "row_id").limit(settings.max_taught)
+        chosen = settle(least_sure.select(*ROW_KEY).distinct())
         new = _sample(pages, chosen, ROW_KEY, settings.max_taught).select(sample.column_names)
         if not len(new):
             break

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from spreadlake.llm.arrays import GOLDEN, bounds_of, list_array, starts_run
 from spreadlake.llm.words import ALPHANUMERIC, Words
@@ -40,13 +39,15 @@ class FeatureSets(NamedTuple):
 
     @classmethod
     def of(cls, n_rows: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> "FeatureSets":
-        keys = np.sort(np.concatenate([owners << 32 | (ids.astype(np.int64) & 0xFFFFFFFF) for owners, ids in parts]))
+        packed = [owners.astype(np.int64) << 32 | (ids.astype(np.int64) & 0xFFFFFFFF) for owners, ids in parts]
+        keys = np.sort(np.concatenate(packed))
         keys = keys[starts_run(keys)]
         return cls(n_rows, keys >> 32, keys.astype(np.int32))
 
     @classmethod
     def from_lists(cls, lists: pa.Array) -> "FeatureSets":
-        return cls(len(lists), pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
+        owners = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        return cls(len(lists), owners, lists.flatten().to_numpy())
 
     def to_lists(self) -> pa.Array:
         return list_array(self.features, bounds_of(np.bincount(self.owners, minlength=self.n_rows)))
