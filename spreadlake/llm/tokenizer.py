@@ -17,8 +17,8 @@ from spreadlake.llm.corpus import per_worker
 from spreadlake.llm.words import Words
 
 # Larger slices than elsewhere, since each distinct word of a slice is looked up once.
-ENCODE_BYTES = 8 << 20
-MAX_REMEMBERED_WORDS = 1_500_000
+ENCODE_BYTES = 4 << 20
+MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _PROBE = "It's  3.14,\n\tnaïve ́a  ΣΑΣ 'll\r\n"
 
@@ -53,6 +53,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by `end_id`, and the bounds of the texts."""
         ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
