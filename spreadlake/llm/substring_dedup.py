@@ -9,14 +9,17 @@ mostly share theirs. Sorting only the suffixes at anchors therefore finds every
    by document, so a passage that a third of the corpus shares is spread over many buckets.
 3. Each bucket is sorted by multikey quicksort, forwards from the anchors and backwards from them.
    Two windows are equal if they lie in one common-prefix interval of both orders.
-4. Windows in an interval that touches a bucket's edge are compared across the boundary.
+4. A window in an interval that touches a bucket's edge is *open*: its equal may lie across the
+   boundary. Suffixes with open windows are mirrored, partitioned and sorted once more, now by what
+   precedes them. The few windows that are open both ways are compared one by one.
 
 Hashes only rule suffixes out. Every match is a comparison of bytes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +50,8 @@ BUCKET_SUFFIXES = 100_000
 _SCAN_BYTES = 1 << 16
 _COMBINE_BYTES = 4 << 20
 _ANCHOR_COLUMNS = "row_id long, text_hash long, lead long, is_shared boolean, start int, anchor int, end int"
-_MATCH_COLUMNS = "row_id long, text_hash long, start int, end int, window binary"
+_FORWARD_COLUMNS = "row_id long, text_hash long, start int, end int, anchor int, ahead binary, behind binary"
+_MIRRORED_COLUMNS = "row_id long, text_hash long, start int, end int, window binary"
 _CUT_COLUMNS = "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary"
 
 # Stands for the anchor of a span that is known to repeat and needs no sorting.
@@ -129,30 +133,29 @@ def _find_anchors(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         }
 
 
-def _match_bucket(min_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated span around each suffix of a bucket, and the windows open to other buckets.
+class _OpenWindows(NamedTuple):
+    """One suffix for each distinct open window with `before` bytes before the anchor."""
+
+    before: int
+    rows: np.ndarray
+    is_matched: np.ndarray
 
-    An open window is sent once per bucket. It carries its place only if it has no match yet.
-    """
-    if not (batches := [batch for batch in batches if len(batch)]):
-        return
-    bucket = pa.concat_batches(batches)
-    batches.clear()
-    n, lead = len(bucket), _lead_bytes(min_bytes)
-    ahead, behind, anchors = bucket["ahead"], bucket["behind"], bucket["anchor"].to_numpy()
 
-    keys = key_matrix(ahead, min_bytes)
+def _match(bucket: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, dict, list[_OpenWindows]]:
+    """The suffixes that have an equal window in the bucket, their repeated spans, and the open windows."""
+    n, lead = len(bucket), _lead_bytes(min_bytes)
+    keys = key_matrix(bucket["ahead"], min_bytes)
     order = multikey_quicksort(keys, np.arange(n), np.arange(n) == 0)
     common_ahead = common_prefixes(keys, order)
-    keys = key_matrix(behind, min_bytes - lead, reverse=True)
+    keys = key_matrix(bucket["behind"], min_bytes - lead, reverse=True)
     back_order = multikey_quicksort(keys, order, common_ahead < lead)
     common_behind = common_prefixes(keys, back_order)
     back_places = np.argsort(back_order)[order]
 
     # A window is named by its suffix and by how many bytes it has before the anchor.
-    fewest = min_bytes - pc.binary_length(ahead).to_numpy()[order]
-    most = pc.binary_length(behind).to_numpy()[order]
-    first_match, last_match = np.full(n, -1), np.full(n, -1)
+    fewest = min_bytes - pc.binary_length(bucket["ahead"]).to_numpy()[order]
+    most = pc.binary_length(bucket["behind"]).to_numpy()[order]
+    first_match, last_match, open_windows = np.full(n, -1), np.full(n, -1), []
     for before in range(min_bytes - lead + 1):
         present = np.flatnonzero((fewest <= before) & (before <= most))
         intervals = np.cumsum(common_ahead < min_bytes - before)
@@ -162,22 +165,54 @@ def _match_bucket(min_bytes: int, schema: pa.Schema, batches: Iterator[pa.Record
         first_match[present[matched & (first_match[present] < 0)]] = before
 
         at_edge = np.flatnonzero(np.isin(intervals[present], intervals[[0, -1]]))
-        if len(at_edge := at_edge[np.unique(kinds[at_edge], return_index=True)[1]]):
-            rows = order[present[at_edge]]
-            head = pc.binary_slice(behind.take(rows), -before) if before else b""
-            window = pc.binary_join_element_wise(head, pc.binary_slice(ahead.take(rows), 0, min_bytes - before), b"")
-            starts = pa.array(anchors[rows] - before, mask=matched[at_edge])
-            yield _matches(schema, bucket, rows, starts, anchors[rows] - before + min_bytes, window)
+        distinct = at_edge[np.unique(kinds[at_edge], return_index=True)[1]]
+        open_windows.append(_OpenWindows(before, order[present[distinct]], matched[distinct]))
 
     found = last_match >= 0
-    rows = order[found]
-    starts, ends = anchors[rows] - last_match[found], anchors[rows] - first_match[found] + min_bytes
-    yield _matches(schema, bucket, rows, starts, ends, pa.nulls(len(rows)))
+    anchors = bucket["anchor"].to_numpy()[order[found]]
+    spans = {"start": anchors - last_match[found], "end": anchors - first_match[found] + min_bytes}
+    return order[found], spans, open_windows
+
+
+def _mirrored_suffixes(bucket: pa.RecordBatch, min_bytes: int, open_windows: list[_OpenWindows]) -> Iterator[tuple]:
+    """The suffixes with open windows, cut down to those, as if their texts ran backwards from 0."""
+    lead, open_from = _lead_bytes(min_bytes), np.full(len(bucket), -1)
+    for windows in reversed(open_windows):
+        open_from[windows.rows] = windows.before
+    rows = np.flatnonzero(open_from >= 0)
+    aheads, behinds = (bucket[side].take(rows).to_pylist() for side in ("ahead", "behind"))
+    yield rows, {
+        "anchor": -bucket["anchor"].to_numpy()[rows] - lead,
+        "ahead": [(behind + ahead[:lead])[::-1] for ahead, behind in zip(aheads, behinds)],
+        "behind": [ahead[lead : min_bytes - before][::-1] for ahead, before in zip(aheads, open_from[rows])],
+    }
+
 
+def _single_windows(bucket: pa.RecordBatch, min_bytes: int, open_windows: list[_OpenWindows]) -> Iterator[tuple]:
+    """The bytes of each open window, with a `start` only if it has no match yet."""
+    for before, rows, is_matched in open_windows:
+        head = pc.binary_slice(bucket["behind"].take(rows), -before) if before else b""
+        tail = pc.binary_slice(bucket["ahead"].take(rows), 0, min_bytes - before)
+        starts = bucket["anchor"].to_numpy()[rows] - before
+        window = pc.binary_join_element_wise(head, tail, b"")
+        yield rows, {"start": pa.array(starts, mask=is_matched), "end": starts + min_bytes, "window": window}
 
-def _matches(schema: pa.Schema, bucket: pa.RecordBatch, rows, starts, ends, windows) -> pa.RecordBatch:
-    keys = {name: bucket[name].take(rows) for name in ROW_KEY}
-    return record_batch(schema, keys | {"start": starts, "end": ends, "window": windows})
+
+def _sort_buckets(suffixes: DataFrame, n_buckets: int, min_bytes: int, pass_on: Callable, columns: str) -> DataFrame:
+    """The repeated span around each suffix within its bucket, and what `pass_on` makes of open windows."""
+    schema = arrow_schema(columns)
+
+    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := [batch for batch in batches if len(batch)]:
+            bucket = pa.concat_batches(batches)
+            batches.clear()
+            found, spans, open_windows = _match(bucket, min_bytes)
+            parts = [(found, spans), *pass_on(bucket, min_bytes, open_windows)]
+            for rows, values in (part for part in parts if len(part[0])):
+                keys = {name: bucket[name].take(rows) for name in ROW_KEY}
+                yield record_batch(schema, dict.fromkeys(schema.names, pa.nulls(len(rows))) | keys | values)
+
+    return suffixes.repartitionByRange(n_buckets, "ahead", *ROW_KEY).mapInArrow(sort_bucket, columns)
 
 
 def _merged(bounds: np.ndarray, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -229,16 +264,19 @@ def _repeated_spans(texts: DataFrame, anchors: DataFrame, min_bytes: int, bucket
             F.substring("text", start + 1, anchor - start).alias("behind"),
         )
     )
-    matches = suffixes.repartitionByRange(n_buckets, "ahead", *ROW_KEY).mapInArrow(
-        partial(_match_bucket, min_bytes, arrow_schema(_MATCH_COLUMNS)), _MATCH_COLUMNS
-    )
+    forward = settle(_sort_buckets(suffixes, n_buckets, min_bytes, _mirrored_suffixes, _FORWARD_COLUMNS))
+
+    unsettled = forward.where(F.isnotnull(anchor)).drop("start", "end")
+    n_buckets = unsettled.count() // bucket_suffixes + 1
+    mirrored = _sort_buckets(unsettled, n_buckets, min_bytes, _single_windows, _MIRRORED_COLUMNS)
     is_open = F.col("window").isNotNull()
     equal_windows = Window.partitionBy("window", F.when(~is_open, F.xxhash64(*ROW_KEY)))
-    return (
-        matches.withColumn("n_buckets", F.count("*").over(equal_windows))
+    across = (
+        mirrored.withColumn("n_buckets", F.count("*").over(equal_windows))
         .where(start.isNotNull() & (~is_open | (F.col("n_buckets") > 1)))
-        .select(*ROW_KEY, start, end)
+        .select(*ROW_KEY, (-end).alias("start"), (-start).alias("end"))
     )
+    return forward.where(F.isnull(anchor)).select(*ROW_KEY, start, end).unionByName(across)
 
 
 def _text_bytes(name: str = "text") -> Column:
