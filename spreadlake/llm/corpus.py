@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spreadlake.llm.arrays import release_memory
 from spreadlake.llm.words import slices
 from spreadlake.session import pin, with_settings
 
@@ -68,7 +69,9 @@ def with_measures(
     @F.arrow_udf(StructType.fromDDL(columns))
     def measured(*arrays: pa.Array) -> pa.Array:
         parts = (measure(*(array[part] for array in arrays)) for part in slices(arrays[0], slice_bytes))
-        return pa.concat_arrays([record_batch(schema, part).to_struct_array() for part in parts])
+        result = pa.concat_arrays([record_batch(schema, part).to_struct_array() for part in parts])
+        release_memory()
+        return result
 
     replaced = [rows[name] for name in rows.columns if name.lower() in schema.names]
     return rows.select("*", F.inline(F.array(measured(*inputs)))).drop(*replaced)
@@ -85,7 +88,8 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
-        return (record_batch(schema, values) for values in process(parts))
+        yield from (record_batch(schema, values) for values in process(parts))
+        release_memory()
 
     return rows.mapInArrow(run, columns)
 
