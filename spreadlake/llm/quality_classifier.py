@@ -4,12 +4,15 @@ For each label there is one classifier on a document's content and one on its pa
 pass both score every unlabelled document. Where one is confident and the other undecided, the
 first one's verdict becomes a training label for the second. Both are calibrated on true labels that
 they were not fitted on, and a last regression on those weighs the two views against each other.
+
+The bounded training sample stays in the shared folder and is fitted in a task, so the application
+holds nothing but the weights.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import permutations
+from itertools import permutations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import release_memory, starts_run
-from spreadlake.llm.corpus import ROW_KEY, row_key, settle, whole_text, with_measures
+from spreadlake.llm.corpus import ROW_KEY, arrow_schema, row_key, settle, whole_text, with_measures
 from spreadlake.llm.logistic import Learner, LinearModel, fit_calibration, sigmoid
 from spreadlake.llm.quality_features import VIEWS, FeatureSets, view_features
 
@@ -26,6 +29,14 @@ LABELS = ("quality", "toxic")
 
 _N_FOLDS = 3
 _ROWS_PER_PART = 2_000
+# The column of the sample that holds what a view is to learn about a label.
+_TARGETS = {(label, view): f"{label}_{view}" for label, view in product(LABELS, VIEWS)}
+_FEATURE_COLUMNS = ", ".join(f"{view} array<int>" for view in VIEWS)
+_LESSON_COLUMNS = ", ".join(f"{target} double" for target in _TARGETS.values())
+_MODEL_COLUMNS = (
+    "label string, view string, features array<int>, weights array<double>, bias double, "
+    "blend array<double>, n_taught long"
+)
 
 
 @dataclass(frozen=True)
@@ -90,22 +101,6 @@ def _hashed(documents: DataFrame, metadata: Sequence[str]) -> Column:
     return F.array(*(F.hash(F.lit(name), value) for name, value in zip(metadata, values))).cast("array<int>")
 
 
-def _sample(pages: DataFrame, chosen: DataFrame, on: list[str], limit: int) -> pa.Table:
-    """The features of the chosen rows, at most `limit`, with each text once and in a fixed order."""
-
-    def features(texts: pa.Array, metadata: pa.Array) -> dict:
-        return {view: rows.to_lists() for view, rows in view_features(texts, metadata).items()}
-
-    columns = ", ".join(f"{view} array<int>" for view in VIEWS)
-    rows = with_measures(pages.join(F.broadcast(chosen), on), features, columns, F.col("text"), F.col("metadata"))
-    table = rows.drop("text", "metadata").orderBy("text_hash", "row_id").limit(limit).toArrow()
-    return table.filter(starts_run(table["text_hash"].to_numpy()))
-
-
-def _views_of(sample: pa.Table) -> dict[str, FeatureSets]:
-    return {view: FeatureSets.from_lists(sample[view].combine_chunks()) for view in VIEWS}
-
-
 def _in_parts(sample: pa.Table, view: str) -> list[FeatureSets]:
     return [FeatureSets.from_lists(part[view]) for part in sample.to_batches(_ROWS_PER_PART)]
 
@@ -127,6 +122,23 @@ def _certainty(models: dict[str, LabelModel], confidence: float, texts: pa.Array
     return {"certainty": np.min([certainty for _, certainty in lessons], axis=0)}
 
 
+def _examples(models: dict[str, LabelModel], confidence: float, texts: pa.Array, metadata: pa.Array) -> dict:
+    """The features of each view, and what the other one teaches it about each label in `models`."""
+    rows = view_features(texts, metadata)
+    taught = {
+        _TARGETS[label, view]: lesson
+        for label, model in models.items()
+        for view, (lesson, _) in _lessons(model, rows, confidence).items()
+    }
+    return {view: features.to_lists() for view, features in rows.items()} | taught
+
+
+def _as_sample(examples: DataFrame, exchange: int, limit: int) -> DataFrame:
+    """At most `limit` examples, stored with the exchange that added them; the true labels have 0."""
+    rows = examples.select(F.lit(exchange).alias("exchange"), *ROW_KEY, *VIEWS, *_TARGETS.values())
+    return settle(rows.orderBy("text_hash", "row_id").limit(limit))
+
+
 def _fit_label(learners: dict[str, Learner], truth: np.ndarray, taught: dict[str, np.ndarray]) -> LabelModel:
     """Fit each view on the true labels, which come first, and on what it was taught after them."""
     known = np.flatnonzero(~np.isnan(truth))
@@ -144,18 +156,50 @@ def _fit_label(learners: dict[str, Learner], truth: np.ndarray, taught: dict[str
     return LabelModel(views, fit_calibration(held_out, truth[known]))
 
 
+def _fit_sample(max_features: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per label and view, fitted on each text of the sample once and in a fixed order."""
+    parts = list(batches)
+    if not parts:
+        return
+    sample = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in ("exchange", "text_hash", "row_id")])
+    parts.clear()
+    sample = sample.filter(starts_run(sample["text_hash"].to_numpy()))
+    is_labelled = sample["exchange"].to_numpy() == 0
+    targets = {key: sample[target].to_numpy() for key, target in _TARGETS.items()}
+    learners = {view: Learner(_in_parts(sample, view), max_features) for view in VIEWS}
+    del sample
+    release_memory()
+    rows = []
+    for label in LABELS:
+        taught = {view: targets[label, view][~is_labelled] for view in VIEWS}
+        model = _fit_label(learners, targets[label, VIEWS[0]][is_labelled], taught)
+        for view, linear in model.views.items():
+            n_taught = int(np.isfinite(taught[view]).sum())
+            rows.append(dict(zip(schema.names, (label, view, *linear, model.blend, n_taught))))
+    del learners
+    release_memory()
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _fit(sample: DataFrame, settings: CoTraining) -> QualityModel:
+    """The model of a sample. An empty one gives no weights, and so even odds for every document."""
+    fit = partial(_fit_sample, settings.max_features, arrow_schema(_MODEL_COLUMNS))
+    views = {label: dict.fromkeys(VIEWS, LinearModel(np.zeros(0, np.int32), np.zeros(0), 0.0)) for label in LABELS}
+    blends, n_taught = dict.fromkeys(LABELS, np.zeros(len(VIEWS) + 1)), dict.fromkeys(VIEWS, 0)
+    for row in sample.coalesce(1).mapInArrow(fit, _MODEL_COLUMNS).collect():
+        views[row.label][row.view] = LinearModel(np.array(row.features, np.int32), np.array(row.weights), row.bias)
+        blends[row.label] = np.array(row.blend)
+        n_taught[row.view] += row.n_taught
+    models = {label: LabelModel(views[label], blends[label]) for label in LABELS}
+    return QualityModel(models, settings.metadata, n_taught)
+
+
 def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Co-train on `documents` and `labels` (`doc_id`, `quality` and `toxic` as 0 or 1).
 
     A null label leaves the row out for that label only. Of several labels for one id the worst
     counts, and copies of a text count once. Without any label the model keeps every document.
     """
-    model = _co_train(documents, labels, settings)
-    release_memory()
-    return model
-
-
-def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     metadata = _hashed(documents, settings.metadata).alias("metadata")
     pages = documents.select(*row_key(), "doc_id", whole_text().alias("text"), metadata)
     verdicts = (
@@ -164,36 +208,29 @@ def _co_train(documents: DataFrame, labels: DataFrame, settings: CoTraining) ->
         .agg(F.min("quality").cast("double").alias("quality"), F.max("toxic").cast("double").alias("toxic"))
     )
     drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
-    sample = _sample(pages, drawn, ["doc_id"], settings.max_labelled)
-    truth = {label: sample[label].to_numpy() for label in LABELS}
-    taught = {label: dict.fromkeys(VIEWS, np.zeros(0)) for label in LABELS}
-    sample = sample.select(["text_hash", *VIEWS])
-
-    def fit() -> dict[str, LabelModel]:
-        release_memory()
-        learners = {view: Learner(_in_parts(sample, view), settings.max_features) for view in VIEWS}
-        return {label: _fit_label(learners, truth[label], taught[label]) for label in LABELS}
-
-    models = fit()
-    for _ in range(settings.n_exchanges):
-        measure = partial(_certainty, models, settings.confidence)
-        scored = with_measures(pages, measure, "certainty double", F.col("text"), F.col("metadata"))
-        used = documents.sparkSession.createDataFrame(sample.select(["text_hash"]))
+    inputs = F.col("text"), F.col("metadata")
+    features = partial(_examples, {}, settings.confidence)
+    labelled = with_measures(pages.join(F.broadcast(drawn), "doc_id"), features, _FEATURE_COLUMNS, *inputs)
+    truth = {target: F.col(label) for (label, _), target in _TARGETS.items()}
+    sample = _as_sample(labelled.withColumns(truth), 0, settings.max_labelled)
+
+    model = _fit(sample, settings)
+    for exchange in range(1, settings.n_exchanges + 1):
+        certainty = partial(_certainty, model.labels, settings.confidence)
         teachable = (
-            scored.where(F.col("certainty") < np.inf)
-            .join(F.broadcast(used), "text_hash", "left_anti")
+            with_measures(pages, certainty, "certainty double", *inputs)
+            .where(F.col("certainty") < np.inf)
+            .join(F.broadcast(sample.select("text_hash")), "text_hash", "left_anti")
             .select("doc_id", *ROW_KEY, "certainty")
             .join(labels.select("doc_id"), "doc_id", "left_anti")
         )
         least_sure = teachable.orderBy("certainty", "text_hash", "row_id").limit(settings.max_taught)
         chosen = settle(least_sure.select(*ROW_KEY).distinct())
-        new = _sample(pages, chosen, ROW_KEY, settings.max_taught).select(sample.column_names)
-        if not len(new):
+        if chosen.isEmpty():
             break
-        for label, model in models.items():
-            for view, (lesson, _) in _lessons(model, _views_of(new), settings.confidence).items():
-                taught[label][view] = np.append(taught[label][view], lesson)
-        sample = pa.concat_tables([sample, new], promote_options="default")
-        models = fit()
-    n_taught = {view: sum(int(np.isfinite(taught[label][view]).sum()) for label in LABELS) for view in VIEWS}
-    return QualityModel(models, settings.metadata, n_taught)
+        lessons = partial(_examples, model.labels, settings.confidence)
+        columns = f"{_FEATURE_COLUMNS}, {_LESSON_COLUMNS}"
+        taught = with_measures(pages.join(F.broadcast(chosen), ROW_KEY), lessons, columns, *inputs)
+        sample = sample.unionByName(_as_sample(taught, exchange, settings.max_taught))
+        model = _fit(sample, settings)
+    return model
