@@ -178,6 +178,39 @@ def test_a_small_batch_costs_the_same_however_many_came_before(spark, tmp_path,
     assert monitor.read().count() == 21
 
 
+def test_a_late_row_writes_only_itself_and_the_contexts_that_it_widens(spark, tmp_path):
+    thresholds = frame(spark, [("dov_pel", 0.5), ("eru_pel", 0.5)], "book STRING, threshold DOUBLE")
+    monitor = monitors.AlertContext(thresholds, str(tmp_path))
+    assert monitor.read().count() == 0
+
+    def n_rows_written(rows: list[tuple], change_id: str) -> int:
+        before = set(visible_files(tmp_path))
+        monitor.update(monitor.prepare(spread_rows(spark, rows)), change_id)
+        return sum(pq.read_metadata(file).num_rows for file in set(visible_files(tmp_path)) - before)
+
+    alerts = [quote(second, book, 0.9) for second in (59, 120) for book in ("dov_pel", "eru_pel")]
+    assert n_rows_written([*alerts, quote(29, spread=0.2)], "early") == 5 + 4
+    assert n_rows_written([quote(89, spread=0.3)], "late") == 1 + 1
+    assert n_rows_written([quote(89, spread=0.3)], "late") == 0
+    assert tuples(monitor.read()) == [
+        ("dov_pel", 59, 3, 0.2, 0.9),
+        ("dov_pel", 120, 1, 0.9, 0.9),
+        ("eru_pel", 59, 1, 0.9, 0.9),
+        ("eru_pel", 120, 1, 0.9, 0.9),
+    ]
+
+
+@pytest.mark.parametrize("failing", [2, 3, 4, 5])
+def test_alert_contexts_survive_a_crash_between_their_writes(spark, tmp_path, fail_move, failing):
+    thresholds = frame(spark, [("dov_pel", 0.5)], "book STRING, threshold DOUBLE")
+    monitor = monitors.AlertContext(thresholds, f"{tmp_path}/view")
+    feed = Feed(spark, tmp_path, "spread_books", monitor.start)
+    fail_move(failing)
+    feed.deliver_and_crash([quote(59, spread=0.9), quote(60, spread=0.2)])
+    feed.deliver([quote(60, spread=0.1), quote(61)])
+    assert tuples(monitor.read()) == [("dov_pel", 59, 3, 0.1, 0.9)]
+
+
 def test_dedupe_remembers_across_restarts_and_a_record_from_the_future(spark, tmp_path, places):
     output = f"{tmp_path}/distinct"
     job = partial(ingest.start_dedupe, output=output, progress=places["progress"])
