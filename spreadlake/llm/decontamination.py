@@ -8,9 +8,8 @@ many in all blocks at once. The exact weighted Jaccard similarity then verifies
 A shingle weighs the bytes of its words, so runs of short, common words count for little.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import bounds_of, list_array, owners_of, ranges, starts_run, struct_array
 from spreadlake.llm.bags import Bags, weighted_jaccard
-from spreadlake.llm.corpus import per_worker, settle, whole_text, with_measures
+from spreadlake.llm.corpus import ROW_KEY, per_worker, row_key, settle, whole_text, with_measures
 from spreadlake.llm.words import ALPHANUMERIC, Words, slices
 
 MAX_BROADCAST_BYTES = 4 << 20
@@ -163,8 +162,20 @@ def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
         n_shards *= 2
 
 
-def _search(benchmark: Callable[[], _Benchmark], texts: pa.Array) -> dict:
-    return {"contaminated": benchmark().leaks(texts)}
+def _with_leaks(rows: DataFrame, shard: DataFrame, matching: Matching) -> DataFrame:
+    """Add the `leaks` of the items of one shard."""
+    index = per_worker(rows.sparkSession, shard.toArrow(), partial(_Benchmark, matching))
+    return with_measures(rows, lambda texts: {"leaks": index().leaks(texts)}, f"leaks {_LEAKS}", whole_text())
+
+
+def _add_leaks(rows: DataFrame, documents: DataFrame, shards: list[DataFrame], matching: Matching) -> DataFrame:
+    """Extend the `leaks` of `rows` by those of further shards. A pass stores its finds, never a text."""
+    texts = documents.select(*row_key(), "text")
+    passes = (settle(_with_leaks(texts, shard, matching).select(*ROW_KEY, F.explode("leaks"))) for shard in shards)
+    found = reduce(DataFrame.union, passes).groupBy(*ROW_KEY).agg(F.collect_set("col").alias("further"))
+    keyed = rows.select(*row_key(), F.struct("*").alias("row")).join(found, ROW_KEY, "left")
+    leaks = F.concat("row.leaks", F.coalesce("further", F.array()))
+    return keyed.select(F.inline(F.array(F.col("row").withField("leaks", leaks))))
 
 
 def find_leaks(
@@ -179,20 +190,20 @@ def find_leaks(
     the earliest on a tie. Words are caseless runs of letters and digits. Texts and items shorter than
     a shingle, null and empty ones among them, match nothing. Repeated items count once.
 
-    Documents are never shuffled. A benchmark over `max_broadcast_bytes` is split, with one pass over
-    the documents for each part and the same result.
+    Documents are not shuffled, unless the benchmark is over `max_broadcast_bytes`. It is then split,
+    with one pass over the texts for each part, one join of their finds, and the same result.
     """
-    rows = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, shard in enumerate(_shards(benchmark, max_broadcast_bytes)):
-        rows = settle(rows) if number else rows
-        index = per_worker(documents.sparkSession, shard.toArrow(), partial(_Benchmark, matching))
-        # The new leaks borrow the name of a result column, which no other column can have by then.
-        rows = with_measures(rows, partial(_search, index), f"contaminated {_LEAKS}", whole_text())
-        rows = rows.withColumn("leaks", F.concat("leaks", "contaminated"))
+    shards = _shards(benchmark, max_broadcast_bytes)
+    if shards:
+        rows = _with_leaks(documents, shards[0], matching)
+    else:
+        rows = documents.withColumn("leaks", F.array().cast(_LEAKS))
+    if len(shards) > 1:
+        rows = _add_leaks(rows, documents, shards[1:], matching)
     return rows.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that hold no benchmark item, unchanged."""
-    found = find_leaks(documents.select("text", F.struct("*").alias("row")), benchmark, matching)
+    found = find_leaks(documents.select("doc_id", "text", F.struct("*").alias("row")), benchmark, matching)
     return found.where(~F.col("contaminated")).select("row.*")

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spreadlake.llm import queries
+from spreadlake.llm import decontamination, queries
 from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.decontamination import HammingIndex, Matching, Shingles, drop_contaminated, find_leaks
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
@@ -72,13 +72,24 @@ def test_leaks_equal_brute_force(spark, max_broadcast_bytes):
         expected = {n: best for n, text in item.items() if (best := best_similarity(row.text, text)) >= 0.7}
         assert [(leak.item_id, leak.similarity) for leak in row.leaks] == sorted(expected.items())
         assert row.contaminated == bool(expected)
-    assert [[(leak.first_word, leak.n_words) for leak in row.leaks] for row in found[:3]] == [
+    leaks = {row.doc_id: row.leaks for row in found}
+    assert [[(leak.first_word, leak.n_words) for leak in leaks[doc_id]] for doc_id in (1, 2, 3)] == [
         [(0, 14)],
         [(300, 23), (332, 29)],
         [(30, 47)],
     ]
 
 
+def test_a_split_benchmark_keeps_repeated_rows_and_stores_no_text(spark, monkeypatch):
+    stored, settle = [], decontamination.settle
+    monkeypatch.setattr(decontamination, "settle", lambda rows: stored.append(rows.columns) or settle(rows))
+    everything = " ".join(text for _, text in ITEMS[:12])
+    documents = frame(spark, [(1, everything), (1, everything), (1, None), (None, everything)]).coalesce(1)
+    found = find_leaks(documents, benchmark(spark), Matching(), 2_500).collect()
+    assert sorted([leak.item_id for leak in row.leaks] for row in found) == [[], *[list(range(12))] * 3]
+    assert stored and not any("text" in columns for columns in stored)
+
+
 def test_clean_rows_pass_unchanged_and_empty_tables_are_fine(spark):
     documents = with_clashes(frame(spark, [(1, ITEMS[2][1]), *ODD_ROWS]), "leaks")
     clean = documents.where("doc_id IS DISTINCT FROM 1")
