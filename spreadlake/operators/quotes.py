@@ -97,35 +97,37 @@ def spread_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_series(rows: DataFrame) -> DataFrame:
-    """The series with the number of stored `copies` and distinct `versions` behind each quote."""
-    return (
-        timed(rows.where(has_quote()))
-        .groupBy("book", "second", "spread", "bid", "ask")
-        .count()
-        .groupBy("book", "second")
-        .agg(
-            F.max(F.struct("spread", "bid", "ask")).alias("quote"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select(
-            "book",
-            at("second").alias("ts"),
-            "quote.bid",
-            "quote.ask",
-            "quote.spread",
-            "copies",
-            "versions",
-        )
-    )
-
+def judge_series(rows: DataFrame) -> DataFrame:
+    """The series and the rows that it leaves out, from one pass over the rows.
 
-def unusable_rows(rows: DataFrame) -> DataFrame:
-    """The rows that the series leaves out, each with a `reject_reason`."""
+    A quote has the number of stored `copies` and distinct `versions` behind it. An unusable row has a
+    `reject_reason`, keeps its `orderbook_timestamp`, and stands for all of its `copies`.
+    """
     reason = (
         F.when(F.isnull("book"), "no_book")
         .when(~is_finite("bid", "ask", "spread"), "bad_number")
-        .when(F.isnull(wall_second("orderbook_timestamp")), "bad_timestamp")
+        .when(F.isnull("second"), "bad_timestamp")
     )
-    return with_computed(rows, reject_reason=reason).where(F.isnotnull("reject_reason"))
+    is_unusable, quote = F.isnotnull("reject_reason"), F.struct("spread", "bid", "ask")
+    keys = ["book", "second", "reject_reason", "orderbook_timestamp"]
+    return (
+        with_second(rows)
+        .withColumn("reject_reason", reason)
+        .withColumn("orderbook_timestamp", F.when(is_unusable, F.col("orderbook_timestamp")))
+        .groupBy(*keys, "spread", "bid", "ask")
+        .count()
+        .groupBy(*keys, F.when(is_unusable, quote))
+        .agg(F.max(quote).alias("quote"), F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        .withColumn("ts", at("second"))
+        .select("book", "ts", "quote.bid", "quote.ask", "quote.spread", "copies", "versions", *keys[2:])
+    )
+
+
+def clean_series(judged: DataFrame) -> DataFrame:
+    """The usable part of `judge_series`: one quote per book and second."""
+    return judged.where(F.isnull("reject_reason")).drop("reject_reason", "orderbook_timestamp")
+
+
+def unusable_rows(judged: DataFrame) -> DataFrame:
+    """The stored rows that `judge_series` has set aside, with their `copies` and `reject_reason`."""
+    return judged.where(F.isnotnull("reject_reason")).select(*SPREAD_COLUMNS, "copies", "reject_reason")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.operators import continuity, questions, quotes, sequential, statistics, trends
 from spreadlake.session import new_workspace
-from spreadlake.sinks.storage import append_parquet, read_parquet
+from spreadlake.sinks.storage import read_parquet
 from spreadlake.sources.tables import read_table
 
 
@@ -18,11 +18,10 @@ def _spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed quote per book and second, set unusable rows aside, and return the table."""
-    rows, workspace = read_table(spark, data_dir, "spread_books"), new_workspace(spark, "series")
-    series = quotes.clean_series(rows)
-    append_parquet(quotes.unusable_rows(rows), f"{workspace}/quarantine")
-    append_parquet(series, f"{workspace}/series")
-    return read_parquet(spark, f"{workspace}/series", series)
+    judged, table = quotes.judge_series(read_table(spark, data_dir, "spread_books")), new_workspace(spark, "series")
+    # The series and the rows of each reject reason get a folder of their own, in one write.
+    judged.write.partitionBy("reject_reason").parquet(table)
+    return quotes.clean_series(read_parquet(spark, table, judged))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
