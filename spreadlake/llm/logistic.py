@@ -88,7 +88,8 @@ class Learner:
             inputs[owners[present], columns[kinds[present]]] = True
         known = ~np.isnan(labels)
         *weights, bias = fit_logistic(inputs[known], labels[known], _LASSO)
-        return LinearModel(self._features[chosen], np.array(weights), bias), inputs @ np.array(weights, np.float32) + bias
+        model = LinearModel(self._features[chosen], np.array(weights), bias)
+        return model, inputs @ model.weights.astype(np.float32) + bias
 
     def _evidence(self, labels: np.ndarray) -> np.ndarray:
         """The G statistic of each feature's two-by-two table with the label."""
