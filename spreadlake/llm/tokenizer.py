@@ -1,6 +1,7 @@
 """Encoding texts to token ids on the executors, with a tokenizer file of the `tokenizers` library."""
 
 import os
+import string
 import zlib
 from collections.abc import Callable
 from pathlib import Path
@@ -12,15 +13,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from spreadlake.llm.arrays import bounds_of, ranges
+from spreadlake.llm.arrays import binary_array, bounds_of, flat_bytes
 from spreadlake.llm.corpus import per_worker
-from spreadlake.llm.words import Words
+from spreadlake.llm.words import Words, cut_out
 
 # Larger slices than elsewhere, since each distinct word of a slice is looked up once.
 ENCODE_BYTES = 4 << 20
 MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_PROBE = "It's  3.14,\n\tnaïve ́a  ΣΑΣ 'll\r\n"
+_PROBE = "It's  3.14,\n\tnaïve ́a  ΣΑΣ 'll\r\n Yes, NO. Or; so: a! b?"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,12 +31,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts and the bounds of the texts, in far fewer spellings.
+
+    Next to an ASCII letter, a leading capital is lowered and a closing mark is a word of its own.
+    """
+    words = Words(texts)
+    data, starts, ends = np.frombuffer(words.data, np.uint8).copy(), words.starts, words.ends
+    data[starts[_IS_LETTER[data[starts]] & _IS_LETTER[data[starts + 1]]]] |= ord("a") - ord("A")
+    marked = np.flatnonzero(_IS_MARK[data[ends - 1]] & _IS_LETTER[data[ends - 2]])
+    cuts = ends[marked] - 1
+    starts, ends = np.insert(starts, marked + 1, cuts), np.insert(ends, marked, cuts)
+    return cut_out(data, starts, ends), np.searchsorted(starts, words.text_bounds)
+
+
 class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives.
 
-    A tokenizer that drops white space encodes each word alike wherever it stands, so the ids of the
-    words seen so far are remembered and only new words reach the library. Any other tokenizer gets
-    the whole texts.
+    A tokenizer that drops white space and case encodes each word alike wherever it stands, so the ids
+    of the words seen so far are remembered and only new words reach the library. Any other tokenizer
+    gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -41,8 +58,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, _ = self._encode_each([_PROBE])
-        by_word, _ = self._encode_each([word.decode() for word in _PROBE.encode().split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        whole, _ = self._encode_each([probe])
+        by_word, _ = self._encode_each([word.decode() for word in _plain_words(pa.array([probe]))[0].to_pylist()])
         self._by_word = np.array_equal(whole, by_word)
         if self._by_word:
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
@@ -64,12 +83,12 @@ class Encoder:
         return np.concatenate(ids), bounds_of([len(some) for some in ids])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        coded = words.strings().dictionary_encode()
+        words, text_bounds = _plain_words(texts)
+        coded = words.dictionary_encode()
         slots = self._slots_of(coded.dictionary)
-        kinds = coded.indices.to_numpy()
-        starts, sizes = self._bounds[slots][kinds], np.diff(self._bounds)[slots][kinds]
-        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[words.bounds]
+        remembered = binary_array(self._ids, self._ids.itemsize * self._bounds)
+        ids, bounds = flat_bytes(remembered.take(slots).take(coded.indices))
+        return np.frombuffer(ids, np.int32), bounds[text_bounds] // self._ids.itemsize
 
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words among the remembered ones, adding the new."""

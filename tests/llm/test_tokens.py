@@ -43,6 +43,12 @@ def test_remembered_words_give_the_ids_of_the_library(texts):
     assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from([*"IJsSdé.,!'1 \n\u0307\u030c", "<|endoftext|>", "<|Endoftext|>", "'Ll"])).map("".join))
+def test_capitals_and_closing_marks_give_the_ids_of_the_library(text):
+    assert ENCODER._by_word and encoded(ENCODER, [text, text]) == [ids_of(text)] * 2
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_stay_right_when_words_are_forgotten_or_white_space_matters(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_WORDS", 50)
