@@ -72,7 +72,6 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by `end_id`, and the bounds of the texts."""
         ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
-        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +106,9 @@ class Encoder:
         return slots
 
     def _remember(self, words: pa.Array) -> None:
-        spelt = words.cast(pa.large_string()).to_pylist()
-        lines = ["\n".join(spelt[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(spelt), _WORDS_PER_CALL)]
-        ids, _ = self._encode_each(lines)
+        lines, bounds = flat_bytes(pc.binary_join_element_wise(words.cast(pa.binary()), b"", b"\n"))
+        cuts = [*bounds[:-1:_WORDS_PER_CALL], bounds[-1]]
+        ids, _ = self._encode_each([lines[start:end].decode() for start, end in zip(cuts, cuts[1:])])
         closes = ids == self._separator
         ends = np.flatnonzero(closes) - np.arange(len(words))
         self._words = pa.concat_arrays([self._words, words])
