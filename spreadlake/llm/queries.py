@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.llm.corpus import read_corpus_table
@@ -9,6 +9,7 @@ from spreadlake.llm.language_model import score_documents
 from spreadlake.llm.licenses import scan_licenses
 from spreadlake.llm.near_duplicates import near_duplicate_classes
 from spreadlake.llm.packing import cut_pieces, pack_pieces
+from spreadlake.llm.personal_data import KINDS, find_personal_data
 from spreadlake.llm.quality_classifier import train_quality_model
 from spreadlake.llm.repetition import apply_repetition_rules
 from spreadlake.llm.substring_dedup import find_repeated_passages
@@ -106,3 +107,23 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the smallest id among its exact and near copies, and how many they are."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number and a digest of its plainly written identifiers, and the spans of all."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = F.col("personal_data")
+    plain = F.filter(found, lambda one: ~one.disguised)
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(found).alias("spans"),
+        (F.size(found) - F.size(plain)).cast("long").alias("n_disguised"),
+    )
