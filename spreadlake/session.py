@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each session and changed setting: its own value, then those of the blocks that are still open.
+_open_settings: dict[tuple[SparkSession, str], tuple[str, list]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "spreadlake", master: str | None = None, **settings: str):
     """Start or fetch a session. Without `master`, spark-submit decides where it runs."""
@@ -25,15 +30,25 @@ def build_session(app_name: str = "spreadlake", master: str | None = None, **set
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change SQL settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
+    """Change SQL settings of the session for the length of a block.
+
+    Blocks of several threads may overlap in any way; the last one to end restores a setting.
+    """
+    with _settings_lock:
         for key, value in settings.items():
+            before = spark.conf.get(key)
             spark.conf.set(key, value)
+            _open_settings.setdefault((spark, key), (before, []))[1].append(value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                own, wanted = _open_settings[spark, key]
+                wanted.remove(value)
+                spark.conf.set(key, wanted[-1] if wanted else own)
+                if not wanted:
+                    del _open_settings[spark, key]
 
 
 def is_local(spark: SparkSession) -> bool:
