@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Make this path, which must not exist, a small file."""
+        with closing(self._system.create(self._path, False)) as file:
+            file.write(bytearray(text.encode()))
+
+    def set_time(self, millis: int) -> None:
+        """Set when this file counts as last written."""
+        self._system.setTimes(self._path, millis, -1)
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder is absent."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -91,6 +100,11 @@ def coarse_listing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def sql_text(text: str) -> str:
+    """A text, such as a location, as a literal for a statement that takes no parameters."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def checked_id(change_id: str) -> str:
     """A change id becomes a folder name, so it is limited to plain characters."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change_id):
@@ -126,11 +140,16 @@ def append(spark: SparkSession, root: str, write: Write, change_id: str | None =
     stage(target, change_id, write).move_content_to(target)
 
 
+def publish_staged(target: Folder, change_id: str) -> None:
+    """Show readers what is left of a staged change."""
+    (target / "_staging" / checked_id(change_id)).move_content_to(target)
+
+
 def finish_staged(spark: SparkSession, root: str, n_latest: int) -> None:
     """Complete the changes with the greatest ids, for a job that will not repeat them after a crash."""
     target = Folder(spark, root)
     for change_id in (target / "_staging").names()[-n_latest:]:
-        (target / "_staging" / change_id).move_content_to(target)
+        publish_staged(target, change_id)
 
 
 def append_parquet(rows: DataFrame, root: str, change_id: str | None = None) -> None:
@@ -142,3 +161,9 @@ def read_parquet(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
     """Read a Parquet folder back with the schema of `like`, even if it holds no file."""
     with coarse_listing(spark):
         return spark.read.schema(like.schema).parquet(root)
+
+
+def append_missing(rows: DataFrame, root: str) -> None:
+    """Append to a Parquet folder the copies of `rows` that it does not hold yet."""
+    Folder(rows.sparkSession, root).create()
+    append_parquet(rows.exceptAll(read_parquet(rows.sparkSession, root, rows)), root, uuid.uuid4().hex)

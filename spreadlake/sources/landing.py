@@ -1,34 +1,45 @@
 """Streams over a landing folder, and replaying a stored table through one."""
 
 import math
-from collections.abc import Callable
+import re
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from spreadlake.sinks.storage import Folder
 
 # Keeps a micro-batch manageable when a stream starts far behind.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# Spark would skip files that are a week older than the newest, such as an archive that is moved in.
+_ANY_AGE = "1000000d"
 _ID_BITS = 21
 
 
-def read_landing(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder or below it."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(folder, recursiveFileLookup=True)
+def _stream_reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge=_ANY_AGE)
 
 
-def read_outbox(spark: SparkSession, outbox: str, as_stream: bool = False) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: str | StructType, max_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder or below it, oldest first and however old."""
+    return _stream_reader(spark, max_bytes).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def read_outbox(
+    spark: SparkSession, outbox: str, as_stream: bool = False, max_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """The lines that a collector has published, as posted messages.
 
     A message was received when its file was written. Its id rises with that time, so that a later
     message wins an upsert; equal lines of one file share theirs.
     """
     Folder(spark, outbox).create()
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if as_stream else spark.read
+    reader = _stream_reader(spark, max_bytes) if as_stream else spark.read
     written = F.col("_metadata.file_modification_time")
     within_file = F.pmod(F.xxhash64("_metadata.file_name", "value"), F.lit(1 << _ID_BITS))
     return reader.text(outbox).select(
@@ -38,24 +49,52 @@ def read_outbox(spark: SparkSession, outbox: str, as_stream: bool = False) -> Da
     )
 
 
+class Deliveries:
+    """A stored table that arrives in a landing folder in `count` shares, sorted if an `order` is given."""
+
+    def __init__(self, table: DataFrame, workspace: str, count: int = 2, order: Sequence[str] = ()):
+        self.table, self.count = table, count
+        spark = table.sparkSession
+        self.waiting, self.landing = (Folder(spark, f"{workspace}/{name}") for name in ("waiting", "landing"))
+        per_file = math.ceil(table.count() / (count * spark.sparkContext.defaultParallelism))
+        rows = table.orderBy(*order) if order else table
+        rows.write.option("maxRecordsPerFile", per_file).parquet(self.waiting.path)
+        self.landing.create()
+        names = sorted(self.waiting.names(), key=_written_order)
+        # A stream that cannot take all files at once goes by their times.
+        self.files = list(enumerate(names, time.time_ns() // 1_000_000))
+
+    def land(self, number: int) -> None:
+        """Let the share of this number arrive, counted from 0."""
+        start, end = (len(self.files) * share // self.count for share in (number, number + 1))
+        for millis, name in self.files[start:end]:
+            (self.waiting / name).set_time(millis)
+            (self.waiting / name).move_to(self.landing / name)
+
+    def stream(self, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The rows as they arrive."""
+        return read_landing(self.table.sparkSession, self.landing.path, self.table.schema, max_bytes)
+
+
+def _written_order(name: str) -> list[int]:
+    """The numbers of a file's task and of the file within it."""
+    return [int(number) for number in re.fullmatch(r"part-(\d+)-.*-c(\d+)\..*", name).groups()]
+
+
 def replay(
     table: DataFrame,
     workspace: str,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 2,
+    order: Sequence[str] = (),
+    max_bytes: int = MAX_BYTES_PER_BATCH,
 ) -> None:
     """Feed a whole table to a streaming job in several deliveries, restarting it for each.
 
     `start` must return a query that stops once it has caught up. The job keeps nothing from one
     delivery to the next but its saved progress, just as after a crash.
     """
-    spark = table.sparkSession
-    waiting, landing = (Folder(spark, f"{workspace}/{name}") for name in ("waiting", "landing"))
-    n_files = deliveries * spark.sparkContext.defaultParallelism
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(waiting.path)
-    landing.create()
-    files = waiting.names()
+    feed = Deliveries(table, workspace, deliveries, order)
     for number in range(deliveries):
-        for name in files[len(files) * number // deliveries : len(files) * (number + 1) // deliveries]:
-            (waiting / name).move_to(landing / name)
-        start(read_landing(spark, landing.path, table.schema)).awaitTermination()
+        feed.land(number)
+        start(feed.stream(max_bytes)).awaitTermination()
