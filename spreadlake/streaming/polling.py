@@ -5,11 +5,14 @@ always be late. Time is cut into shifts instead. Each shift is a job that is sta
 whose tasks wait for their requests' times while the shift before is still running.
 """
 
+import logging
 import math
 import time
 from concurrent.futures import Future, ThreadPoolExecutor
 from threading import Event
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from spreadlake.functions.times import utc_datetime
@@ -17,6 +20,8 @@ from spreadlake.jobs.ingest import poll_order_books
 from spreadlake.sinks.storage import finish_staged
 from spreadlake.sources.exchange import Fetch
 
+log = logging.getLogger(__name__)
+
 # A shift that is still landing, the current one and the next may run at the same time.
 _OVERLAPPING_SHIFTS = 3
 
@@ -28,15 +33,23 @@ def poll_continuously(
 
     Polling begins `lead_s` seconds from now, and a shift's responses land when it ends. A failed call
     has a row without an answer. A second in which no poller ran has no row at all, so the two can be
-    told apart. The poller uses up to two thirds of the cores, and needs three at least.
+    told apart. A shift whose job fails is logged as such an outage, and polling goes on.
+
+    The poller uses up to two thirds of the cores, and needs three at least.
     """
     spark, stop = runs.sparkSession, stop or Event()
     n_tasks = max(spark.sparkContext.defaultParallelism // _OVERLAPPING_SHIFTS, 1)
+    is_stopped = spark._jsc.sc().isStopped
     finish_staged(spark, landing, n_latest=_OVERLAPPING_SHIFTS)
 
     def work(start: int) -> None:
         period = utc_datetime(start), utc_datetime(start + shift_s)
-        poll_order_books(runs, fetch, landing, period, f"shift-{start}", n_tasks)
+        try:
+            poll_order_books(runs, fetch, landing, period, f"shift-{start}", n_tasks)
+        except (PySparkException, Py4JJavaError, OSError):
+            if is_stopped():
+                raise
+            log.exception("Outage: the shift from %s to %s failed", *period)
 
     with ThreadPoolExecutor(_OVERLAPPING_SHIFTS) as pool:
         start = math.ceil(time.time()) + lead_s
