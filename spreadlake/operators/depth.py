@@ -13,26 +13,26 @@ from spreadlake.schemas import SNAPSHOT_PRICES
 _IDENTITY = ("response_id", "requested_book")
 
 
-def _usable_levels(side: str, best_is_lowest: bool) -> Column:
+def usable_levels(side: str) -> Column:
+    """The levels of a side of `payload` whose price and amount are finite and positive, as they were listed."""
     levels = F.transform(
         f"payload.{side}",
         lambda level: F.struct(
             parse_decimal(level.price).alias("price"), parse_decimal(level.amount).alias("amount")
         ),
     )
-    usable = F.filter(
+    return F.filter(
         levels,
         lambda level: (level.price > 0) & (level.amount > 0) & is_finite(level.price, level.amount),
     )
-    return F.sort_array(usable, asc=best_is_lowest)
 
 
 def two_sided_books(responses: DataFrame) -> DataFrame:
     """`bids` and `asks` with a positive price and amount, best first, where both sides have some."""
     books = with_computed(
         parse_snapshots(responses),
-        bids=_usable_levels("bids", best_is_lowest=False),
-        asks=_usable_levels("asks", best_is_lowest=True),
+        bids=F.sort_array(usable_levels("bids"), asc=False),
+        asks=F.sort_array(usable_levels("asks")),
     )
     return books.where((F.size("bids") > 0) & (F.size("asks") > 0)).select(*_IDENTITY, "bids", "asks")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.jobs.export import lake_under
 from spreadlake.jobs.ingest import collect_records, ingest_messages, store_responses
-from spreadlake.operators import collectors, depth, snapshots
+from spreadlake.operators import book_changes, collectors, depth, snapshots
 from spreadlake.operators.records import accepted, accepted_records, judge_messages, rejected
 from spreadlake.schemas import RECORD, SPREAD_COLUMNS
 from spreadlake.session import new_workspace
@@ -130,3 +130,8 @@ def window_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return collectors.window_completeness(
         read_table(spark, data_dir, "spread_books"), read_table(spark, data_dir, "collector_runs")
     )
+
+
+def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price levels added, resized and removed between each book's consecutive snapshots."""
+    return book_changes.order_book_changes(read_table(spark, data_dir, "book_responses"))

@@ -179,3 +179,20 @@ stored AS (SELECT book, sec, count(*) AS copies FROM timed GROUP BY ALL)
 SELECT book, {at(floor_to("sec", 600))} AS window_start, count(*) AS expected, count(copies) AS observed,
     count(*) - count(copies) AS missing, coalesce(sum(copies - 1), 0)::BIGINT AS duplicates
 FROM due LEFT JOIN stored USING (book, sec) GROUP BY ALL"""
+
+ORDER_BOOK_CHANGES = f"""WITH {_LEVELS},
+firsts AS (
+    SELECT requested_book, us, min(response_id) AS response_id,
+        lead(us) OVER (PARTITION BY requested_book ORDER BY us) AS next_us
+    FROM {with_times("usable", "updated_at")} WHERE us IS NOT NULL GROUP BY requested_book, us
+),
+resting AS (
+    SELECT requested_book, us, next_us, side, price,
+        list_reduce(list(amount ORDER BY level_no), lambda total, more: total + more) AS amount
+    FROM usable JOIN firsts USING (requested_book, response_id) GROUP BY requested_book, us, next_us, side, price
+)
+SELECT requested_book, make_timestamp(us) AS ts, side, price, max(before) AS old_amount, max(after) AS new_amount
+FROM (
+    SELECT requested_book, us, side, price, 0::DOUBLE AS before, amount AS after FROM resting
+    UNION ALL SELECT requested_book, next_us, side, price, amount, 0 FROM resting WHERE next_us IS NOT NULL
+) GROUP BY ALL HAVING old_amount <> new_amount"""
