@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_COPIES_AT_ONCE = 100_000
+
 
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -50,3 +52,11 @@ def never_null(key: Column) -> Column:
     shuffle being reused.
     """
     return F.coalesce(key, F.lit(0))
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive `copies` says, without that column and without a huge array."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(_COPIES_AT_ONCE))
+    in_lot = F.least(F.col(copies) - F.col("lot_start"), F.lit(_COPIES_AT_ONCE)).cast("int")
+    lots = rows.withColumn("lot_start", F.explode(starts))
+    return lots.withColumn(copies, F.explode(F.array_repeat(F.lit(1), in_lot))).drop("lot_start", copies)

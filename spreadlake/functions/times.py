@@ -113,6 +113,11 @@ def event_time(text: ColumnOrName, second: ColumnOrName | None = None) -> Column
     return F.timestamp_micros(second * MICROS + fraction_micros(text))
 
 
+def event_micros() -> Column:
+    """The instant, in microseconds since 1970, of a spread row that has its `second`."""
+    return F.col("second") * MICROS + fraction_micros("orderbook_timestamp")
+
+
 def _padded(number: Column, width: int) -> Column:
     """At least `width` digits. An offset can carry an instant into the year 10000."""
     digits = number.cast("string")

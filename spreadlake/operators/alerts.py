@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import never_null
 from spreadlake.functions.numbers import mid_price
-from spreadlake.functions.times import DAY, MINUTE, at, ceil_second, event_time, floor_to
+from spreadlake.functions.times import DAY, MICROS, MINUTE, at, ceil_second, event_time, floor_to
 from spreadlake.operators.lookup import lookup
 from spreadlake.operators.quotes import observations, spread_series
 from spreadlake.operators.timeline import as_of, stretches, with_halo
@@ -98,6 +98,39 @@ def alert_context(series: DataFrame, thresholds: DataFrame, radius_s: int = CONT
     )
 
 
+def near_alerts(quotes: DataFrame, alerts: DataFrame, radius_s: int = CONTEXT_S) -> DataFrame:
+    """The quotes within `radius_s` seconds of `n_alerts` alerts of their book, with the `nearest_alert_ts`.
+
+    Both sides have a `book` and a `ts`, and alerts are distinct. Ties go to the earlier alert. Quotes and
+    alerts are never paired: they are sorted together in blocks of time, and a running count does the rest.
+    """
+    reach, block = radius_s * MICROS, max(2 * radius_s, MINUTE) * MICROS
+    moment, before, after = map(F.col, ("moment", "before", "after"))
+    reached = F.sequence(floor_to(moment - reach, block), floor_to(moment + reach, block), F.lit(block))
+    marks = alerts.select("book", F.unix_micros("ts").alias("moment")).select(
+        "*", moment.alias("alert"), F.explode(reached).alias("block")
+    )
+    placed = quotes.withColumn("moment", F.unix_micros("ts")).withColumn("block", floor_to(moment, block))
+    in_block = Window.partitionBy("book", "block")
+
+    def until(offset: int, order: Column = moment) -> Window:
+        return in_block.orderBy(order).rangeBetween(Window.unboundedPreceding, offset)
+
+    neighbours = {
+        "n_alerts": F.count("alert").over(until(reach)) - F.count("alert").over(until(-reach - 1)),
+        "before": F.max("alert").over(until(0)),
+        "after": F.min("alert").over(until(0, moment.desc())),
+    }
+    nearest = F.when(F.isnull(after) | (moment - before <= after - moment), before).otherwise(after)
+    return (
+        placed.where(F.isnotnull("book"))
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumns(neighbours)
+        .where(F.isnull("alert") & (F.col("n_alerts") > 0))
+        .select(*quotes.columns, "n_alerts", F.timestamp_micros(nearest).alias("nearest_alert_ts"))
+    )
+
+
 def alert_episodes(alerts: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
     """The incidents that per-second alerts form, each with its size and its earliest peak."""
     rows = alerts.select(

@@ -80,16 +80,20 @@ def observations(rows: DataFrame) -> DataFrame:
     return timed(rows.where(has_spread()))
 
 
-def second_series(rows: DataFrame) -> DataFrame:
-    """One row per book and second: of its whole quotes the widest, ties by bid, then by ask."""
+def widest_per_second(quotes: DataFrame) -> DataFrame:
+    """Of the quotes of each book and `second` the widest, ties by bid, then by ask."""
     return (
-        timed(rows.where(has_quote()))
-        .groupBy("book", "second")
+        quotes.groupBy("book", "second")
         .agg(F.max(F.struct("spread", "bid", "ask")).alias("quote"))
         .select("book", "second", "quote.bid", "quote.ask", "quote.spread")
     )
 
 
+def second_series(rows: DataFrame) -> DataFrame:
+    """One row per book and second: the widest of its whole quotes."""
+    return widest_per_second(timed(rows.where(has_quote())))
+
+
 def spread_series(rows: DataFrame) -> DataFrame:
     """The series without its prices, which is cheaper: a hash aggregate instead of a sort."""
     return (

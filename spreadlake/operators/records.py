@@ -1,5 +1,7 @@
 """Validating posted spread records, and splitting judged input into good and bad."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from spreadlake.functions.documents import has_path, with_document
 from spreadlake.functions.numbers import is_finite, parse_price
 from spreadlake.schemas import RECORD, RECORD_KEYS, SPREAD_COLUMNS, TEXT_LIMITS
 
+MESSAGE_REASONS = ("not_object", "missing_key", "bad_text", "bad_number")
+
 # The table's number columns, with their keys in a record.
 _NUMBERS = {"bid": "bids", "ask": "asks", "spread": "spread"}
 # Read as text, a JSON value of another type gives its source, which looks like this.
 _OTHER_TYPE = r"\A(?:[\[{]|(?:true|false|[-+.\deE]+)\z)"
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def judge_messages(messages: DataFrame, limits: Mapping[str, int] = TEXT_LIMITS) -> DataFrame:
     """Add the five spread columns and a `reject_reason`, null where the table takes the record.
 
     The keys `bids` and `asks` become `bid` and `ask`. Explicit nulls, extra keys, unreadable times
@@ -31,7 +35,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull(record), "not_object")
         .when(~usual & ~complete, "missing_key")
-        .when(has_long_text() | (~usual & ~texts), "bad_text")
+        .when(has_long_text(limits) | (~usual & ~texts), "bad_text")
         .when(~readable, "bad_number")
     )
     values = with_computed(
@@ -50,9 +54,15 @@ def _as_sent(key: str, kind: str = "variant") -> Column:
     return F.try_variant_get("unusual", f"$.{key}", kind)
 
 
-def has_long_text() -> Column:
-    """Whether a row's time or book is longer than the spread table allows."""
-    return ~all_of(F.length(name) <= limit for name, limit in TEXT_LIMITS.items())
+def has_long_text(limits: Mapping[str, int] = TEXT_LIMITS) -> Column:
+    """Whether a row's time or book is longer than its limit, by default that of the spread table."""
+    return ~all_of(F.length(name) <= limit for name, limit in limits.items())
+
+
+def also_reject(judged: DataFrame, **reasons: Column) -> DataFrame:
+    """Give each row that has passed so far the first of these reasons that applies."""
+    further = (F.when(applies, reason) for reason, applies in reasons.items())
+    return judged.withColumn("reject_reason", F.coalesce("reject_reason", *further))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from spreadlake.functions.columns import with_computed
 from spreadlake.functions.documents import has_path, with_document
 from spreadlake.functions.numbers import PRICE_PLACES, parse_price, round_price, spread_pct
 from spreadlake.functions.times import event_second
-from spreadlake.operators.records import has_long_text
+from spreadlake.operators.records import also_reject, has_long_text
 from spreadlake.schemas import SNAPSHOT, SNAPSHOT_PRICES
 
+RESPONSE_REASONS = ("no_payload", "no_bids", "no_asks", "bad_price", "no_book", "bad_timestamp", "zero_bid")
+
 
 def _own_book(payload: Column) -> Column:
     return F.get(payload.bids, 0).book
@@ -74,8 +76,7 @@ def judge_responses(responses: DataFrame, places: int = PRICE_PLACES) -> DataFra
 
 def refuse_long_texts(judged: DataFrame) -> DataFrame:
     """Also reject, as `bad_text`, the records whose texts the spread table cannot hold."""
-    reason = F.coalesce("reject_reason", F.when(has_long_text(), "bad_text"))
-    return judged.withColumn("reject_reason", reason)
+    return also_reject(judged, bad_text=has_long_text())
 
 
 def snapshot_levels(responses: DataFrame) -> DataFrame:

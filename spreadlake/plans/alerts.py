@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.operators import alerts, sequential, similarity
 from spreadlake.operators.quotes import observations, second_series, spread_series
+from spreadlake.session import new_workspace
+from spreadlake.sinks.series_table import SeriesTable
 from spreadlake.sources.tables import read_table
 
 
@@ -30,6 +32,14 @@ def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_context(second_series(rows), thresholds)
 
 
+def bucketed_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the series in buckets, then fetch every alert's context from there without shuffling the series."""
+    rows, thresholds = _rows_and_thresholds(spark, data_dir)
+    table = SeriesTable(spark, new_workspace(spark, "series"))
+    table.append(rows)
+    return alerts.alert_context(table.series(), thresholds)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby alerts grouped into incidents, with their length and peak."""
     return alerts.alert_episodes(alerts.series_alerts(*_rows_and_thresholds(spark, data_dir)))

@@ -56,3 +56,5 @@ alerts AS (SELECT * FROM trials WHERE spread > threshold * factor)
 SELECT book, factor, count(*) AS n_rows, count(episode) AS n_alerts, count(DISTINCT episode) AS n_episodes,
     count(DISTINCT {floor_to("sec", 86400)}) FILTER (episode IS NOT NULL) AS n_days
 FROM trials LEFT JOIN {episodes("alerts", "book, factor")} USING (book, factor, sec) GROUP BY ALL"""
+
+BUCKETED_ALERT_CONTEXT = ALERT_CONTEXT

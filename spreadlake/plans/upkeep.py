@@ -4,26 +4,34 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlake.jobs import lake_care, table_care
+from spreadlake.jobs import lake_care, retention, table_care
 from spreadlake.jobs.ingest import store_responses
 from spreadlake.operators import audits
+from spreadlake.operators.alerts import CONTEXT_S, current_thresholds, spread_alerts
 from spreadlake.operators.lines import good_lines
 from spreadlake.session import new_workspace
-from spreadlake.sinks.csv_files import LAKE_NAME, restore_lake
+from spreadlake.sinks.csv_files import LAKE_NAME, restore_batches, restore_lake
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources import lake
 from spreadlake.sources.tables import read_location, read_table
 
 SCAN_START = datetime(2024, 12, 29, 12, 29, 30, tzinfo=UTC)
 SCAN_END = datetime(2024, 12, 29, 17, 30, 10, tzinfo=UTC)
+EXPIRY_CUTOFF = datetime(2025, 1, 1, 0, 0, 30, tzinfo=UTC)
 
 
-def _restored_lake(spark: SparkSession, data_dir: str) -> str:
+def _restored_lake(spark: SparkSession, data_dir: str, keep_files: bool = False) -> str:
     location = f"{new_workspace(spark, 'lake')}/{LAKE_NAME}"
-    restore_lake(read_table(spark, data_dir, "lake_lines"), location)
+    restore_lake(read_table(spark, data_dir, "lake_lines"), location, keep_files)
     return location
 
 
+def _copied_table(spark: SparkSession, data_dir: str) -> SpreadTable:
+    table = SpreadTable(spark, new_workspace(spark, "table"))
+    table.append(read_table(spark, data_dir, "spread_books"))
+    return table
+
+
 def read_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived lake and load it as typed rows, setting damaged lines aside."""
     return lake_care.load_lake(spark, _restored_lake(spark, data_dir), new_workspace(spark, "quarantine"))
@@ -36,6 +44,13 @@ def scan_lake_window(
     return lake.scan_lake_window(spark, _restored_lake(spark, data_dir), start, end)
 
 
+def scan_lake_around_alerts(spark: SparkSession, data_dir: str, radius_s: int = CONTEXT_S) -> DataFrame:
+    """Restore the archived lake and fetch the quotes around all alerts, opening only their minutes."""
+    thresholds = current_thresholds(read_table(spark, data_dir, "alert_rules"))
+    alerts = spread_alerts(read_table(spark, data_dir, "spread_books"), thresholds)
+    return lake.scan_lake_around(alerts, _restored_lake(spark, data_dir), radius_s)
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archived lake as Parquet by hour, without repeated or misplaced rows."""
     workspace = new_workspace(spark, "compaction")
@@ -74,11 +89,25 @@ def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_table_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert into a copy of the spread table the archived quotes it lacks, and return those."""
-    table = SpreadTable(spark, new_workspace(spark, "table"))
-    table.append(read_table(spark, data_dir, "spread_books"))
+    table = _copied_table(spark, data_dir)
     return table_care.backfill_from_archive(read_table(spark, data_dir, "book_responses"), table)
 
 
+def expire_spread_table(spark: SparkSession, data_dir: str, cutoff: datetime = EXPIRY_CUTOFF) -> DataFrame:
+    """Archive and then delete the old rows of a copy of the spread table; account for every minute."""
+    table = _copied_table(spark, data_dir)
+    expired = retention.expire_spread_table(table, _restored_lake(spark, data_dir), cutoff)
+    return retention.with_kept_rows(expired, table.read())
+
+
+def restore_spread_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put back into a copy of the spread table the rows that only its exports hold; count each one's copies."""
+    batches, quarantine = new_workspace(spark, "batches"), new_workspace(spark, "quarantine")
+    restore_batches(read_table(spark, data_dir, "batch_lines"), batches)
+    archive = _restored_lake(spark, data_dir, keep_files=True)
+    return retention.restore_spread_table(batches, archive, _copied_table(spark, data_dir), quarantine)
+
+
 def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the responses, judge the rejected ones again with more places, and return what that adds."""
     workspace = new_workspace(spark, "reprocess")

@@ -1,6 +1,7 @@
 """The results of `upkeep`, stated in DuckDB SQL."""
 
 from spreadlake.plans.common_sql import (
+    AS_IN_CSV,
     OBSERVED,
     RECORDS,
     SERIES,
@@ -124,3 +125,34 @@ measured AS (SELECT book, count(*) AS n, {ranked("spread", 99)} AS p99 FROM obse
 SELECT book, CASE WHEN n >= 100 THEN p99 ELSE t.threshold END AS threshold, t.threshold AS old_threshold,
     coalesce(n, 0) AS n_rows, CASE WHEN n >= 100 THEN 'calibrated' ELSE 'rule' END AS source
 FROM thresholds t FULL JOIN measured USING (book) WHERE t.book IS NOT NULL OR n >= 100"""
+
+_IN_PLACE = f"""{_LAKE},
+in_place AS (SELECT *, row_number() OVER () AS line_id FROM lake WHERE good AND folder = {at(floor_to("sec", 60))})"""
+
+SCAN_LAKE_AROUND_ALERTS = f"""WITH {OBSERVED}, {THRESHOLDS}, {_IN_PLACE},
+alerts AS (SELECT DISTINCT book, us FROM observed JOIN thresholds USING (book) WHERE spread > threshold)
+SELECT l.book, make_timestamp(l.us) AS ts, bid, ask, spread, count(*) AS n_alerts,
+    make_timestamp(first(a.us ORDER BY abs(a.us - l.us), a.us)) AS nearest_alert_ts
+FROM in_place l JOIN alerts a ON a.book = l.book AND abs(a.us - l.us) <= 30000000
+GROUP BY line_id, l.book, l.us, bid, ask, spread"""
+
+EXPIRE_SPREAD_TABLE = f"""WITH {_IN_PLACE},
+stored AS (
+    SELECT *, (us < epoch_us(TIMESTAMP '2025-01-01 00:00:30')) IS TRUE AS expires FROM {with_times("spread_books")}
+),
+appended AS (SELECT {AS_IN_CSV}, sec FROM stored WHERE expires EXCEPT ALL SELECT {SPREAD_COLUMNS}, sec FROM in_place)
+SELECT {at(floor_to("sec", 60))} AS minute_start, count(*) FILTER (NOT expires) AS n_kept,
+    count(*) FILTER (expires) AS n_deleted, count(*) FILTER (expires IS NULL) AS n_appended
+FROM (SELECT sec, expires FROM stored UNION ALL SELECT sec, NULL FROM appended) GROUP BY ALL"""
+
+RESTORE_SPREAD_TABLE = f"""WITH exported AS (
+    SELECT {SPREAD_COLUMNS}, export, count(*) AS copies
+    FROM (
+        SELECT *, split_part(file_path, '/', 1) AS export FROM {good_lines("batch_lines")}
+        UNION ALL SELECT *, file_path FROM {good_lines("lake_lines")}
+    ) WHERE good AND length(orderbook_timestamp) <= 50 AND coalesce(length(book), 0) <= 10 GROUP BY ALL
+)
+SELECT {SPREAD_COLUMNS}, max(copies) AS n_exported, count(*) FILTER (copies IS NULL) AS n_before,
+    greatest(n_exported, n_before) AS n_after
+FROM (SELECT * EXCLUDE (export) FROM exported UNION ALL SELECT {AS_IN_CSV}, NULL FROM spread_books)
+GROUP BY {SPREAD_COLUMNS} HAVING n_exported IS NOT NULL"""

@@ -3,7 +3,7 @@
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import MINUTE, TEN_MINUTES, batch_folder, floor_to, folder_keys, partition_keys
@@ -11,6 +11,8 @@ from spreadlake.schemas import LAKE_KEYS, SPREAD_COLUMNS
 from spreadlake.sinks.storage import Folder, append, stage, write_once
 
 LAKE_NAME = "spread_books_partitioned"
+# The file in a batch folder which says that no row will be added.
+SEAL = "_SEALED"
 
 # Headerless, quotes doubled as in RFC 4180, and texts written untrimmed.
 CSV_OPTIONS = {
@@ -41,13 +43,36 @@ def append_to_lake(rows: DataFrame, lake: str, change_id: str | None = None) ->
     append(rows.sparkSession, lake, lambda path: writer.csv(path, "append"), change_id)
 
 
-def restore_lake(lines: DataFrame, lake: str) -> None:
-    """Lay archived lines out in the minute folders of their `file_path`, damaged ones as they are."""
-    placed = lines.withColumns(folder_keys("file_path")).hint("rebalance", *LAKE_KEYS)
+def restore_lake(lines: DataFrame, lake: str, keep_files: bool = False) -> None:
+    """Lay archived lines out in the minute folders of their `file_path`, damaged ones as they are.
+
+    The files of a minute are joined, unless each is to be kept as a file of its own.
+    """
+    placed = lines.withColumns(folder_keys("file_path"))
+    placed = _one_file_per_task(placed) if keep_files else placed.hint("rebalance", *LAKE_KEYS)
     ordered = placed.sortWithinPartitions(*LAKE_KEYS, "file_path", "line_no")
     ordered.select("line", *LAKE_KEYS).write.partitionBy(*LAKE_KEYS).text(lake)
 
 
+def _one_file_per_task(lines: DataFrame) -> DataFrame:
+    """Deal whole files to tasks so that no task has two of the same minute."""
+    most_files = lines.groupBy(*LAKE_KEYS).agg(F.count_distinct("file_path").alias("n")).agg(F.max("n")).first()[0]
+    n_tasks = max(most_files or 0, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    number = F.dense_rank().over(Window.partitionBy(*LAKE_KEYS).orderBy("file_path"))
+    task = (F.pmod(F.hash(*LAKE_KEYS), F.lit(n_tasks)) + number) % n_tasks
+    return lines.withColumn("task", task).repartitionById(n_tasks, F.col("task"))
+
+
+def restore_batches(lines: DataFrame, root: str) -> None:
+    """Lay archived lines out in the batch folders of their `file_path`, none of which may exist."""
+    placed = lines.withColumn("folder", F.substring_index("file_path", "/", 1)).hint("rebalance", "folder")
+    ordered = placed.sortWithinPartitions("folder", "file_path", "line_no").select("line", "folder")
+    target = Folder(lines.sparkSession, root)
+    staged = stage(target, uuid.uuid4().hex, ordered.write.partitionBy("folder").text)
+    for entry in staged.names():
+        (staged / entry).move_to(target / entry.removeprefix("folder="))
+
+
 def write_batch(rows: DataFrame, root: str, name: str) -> None:
     """Write spread rows as the batch folder `root/name`, which must not exist."""
     parent = Folder(rows.sparkSession, root)

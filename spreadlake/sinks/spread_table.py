@@ -1,26 +1,38 @@
-"""The five-column spread table: insert only, without a key, repeats kept.
+"""The five-column spread table: without a key, repeats kept, and files never changed.
 
 Rows are filed in a folder per wall-clock hour, such as `hour=2025-01-01T00`, so that a job on recent
-rows opens only those. The folder is no column of the table.
+rows opens only those. The folder is no column of the table. Rows without a valid time have a folder of
+their own, so that every other file expires entirely in due course.
+
+Old rows are deleted by noting in `_deleted` up to which instant each file's rows are gone. That is one
+atomic step, and neither a running reader nor a stream that follows the table sees a file vanish or a
+row come twice. A file without any row left is *spent*, and the table's owner may remove it at any time.
 """
 
 import hashlib
-from collections.abc import Iterable
+import sys
+from collections.abc import Container
 from datetime import datetime, timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.functions.times import HOUR, whole_seconds
+from spreadlake.functions.times import HOUR, MICROS, epoch_micros, event_time, wall_second, whole_seconds
+from spreadlake.operators.lookup import lookup
 from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS, SPREAD_ROW, TEXT_LIMITS
-from spreadlake.sinks.storage import Folder, append, coarse_listing
+from spreadlake.sinks.storage import Folder, append, coarse_listing, sql_text, write_once
+
+# An offset puts a wall clock less than this far from its instant.
+MAX_OFFSET_HOURS = 24
+
+_DELETIONS = "file_path STRING, deleted_before_us BIGINT, is_spent BOOLEAN"
 
 
 class SpreadTable:
     """A catalog table over a Parquet folder, created if absent.
 
-    Without a `name`, the table gets one that is unique to its location.
+    Without a `name`, the table gets one that is unique to its location. SQL on that name reads the
+    files as they are; `read` also leaves out the deleted rows of files that are still there.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
@@ -28,7 +40,6 @@ class SpreadTable:
         self.location = location
         self.name = name or f"spread_books_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         Folder(spark, location).create()
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} (
@@ -37,7 +48,7 @@ class SpreadTable:
                 bid DOUBLE,
                 ask DOUBLE,
                 spread DOUBLE
-            ) USING parquet OPTIONS (recursiveFileLookup true) LOCATION '{quoted}'
+            ) USING parquet OPTIONS (recursiveFileLookup true) LOCATION {sql_text(location)}
             """
         )
 
@@ -47,31 +58,82 @@ class SpreadTable:
             {name: _within_limit(name, limit) for name, limit in TEXT_LIMITS.items()}
         )
         text = F.col("orderbook_timestamp")
-        hour = F.when(text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d"), F.substring(text, 1, 13)).otherwise("invalid")
-        writer = checked.withColumn("hour", hour).write.partitionBy("hour")
+        hour = F.when(F.isnotnull(wall_second(text)), F.substring(text, 1, 13)).otherwise("invalid")
+        writer = checked.withColumn("hour", hour).hint("rebalance", "hour").write.partitionBy("hour")
         append(self.spark, self.location, lambda path: writer.parquet(path, "append"), change_id)
 
     def read(self) -> DataFrame:
-        """The rows stored so far."""
+        """The rows that are stored and not deleted."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-
-def read_hours(spark: SparkSession, location: str, hours: Iterable[int]) -> DataFrame:
-    """The rows of a table folder that are filed under these wall-clock hours, counted from 1970.
-
-    Files outside any hour folder, such as those of a plain Parquet table, are always read.
-    """
-    names = Folder(spark, location).names()
+        return read_hours(self.spark, self.location)
+
+    def read_files_before(self, cutoff: datetime) -> DataFrame:
+        """The rows, with their `file_path`, of all present files that can hold an instant before `cutoff`."""
+        last_hour = epoch_micros(cutoff) // MICROS // HOUR + MAX_OFFSET_HOURS
+        return _read_files(self.spark, self.location, range(-sys.maxsize, last_hour + 1))
+
+    def delete_before(self, cutoff: datetime, files: DataFrame) -> None:
+        """Delete the rows with an instant before `cutoff` from these files, and from no later ones.
+
+        `files` has each `file_path`, and whether that leaves it empty, as `is_spent`.
+        """
+        before = F.lit(epoch_micros(cutoff)).cast("long")
+        added = files.select("file_path", before.alias("deleted_before_us"), "is_spent")
+        earlier = _deletions(self.spark, self.location)
+        notes = added if earlier is None else added.unionByName(self._still_there(earlier))
+        latest = notes.groupBy("file_path").agg(*(F.max(name).alias(name) for name in notes.columns[1:]))
+        versions = Folder(self.spark, self.location) / "_deleted"
+        write_once(versions, f"{int(max(versions.names(), default=-1)) + 1:09d}", latest.write.parquet)
+
+    def spent_files(self) -> DataFrame:
+        """The `file_path` of each file whose rows are all deleted. Removing it frees its space."""
+        deletions = _deletions(self.spark, self.location)
+        if deletions is None:
+            return self.spark.createDataFrame([], "file_path STRING")
+        return self._still_there(deletions.where("is_spent")).select("file_path")
+
+    def _still_there(self, files: DataFrame) -> DataFrame:
+        with coarse_listing(self.spark):
+            present = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        return files.join(present.select("_metadata.file_path"), "file_path", "left_semi")
+
+
+def _deletions(spark: SparkSession, location: str) -> DataFrame | None:
+    versions = Folder(spark, location) / "_deleted"
+    latest = max(versions.names(), default=None)
+    return None if latest is None else spark.read.schema(_DELETIONS).parquet((versions / latest).path)
+
+
+def _is_among(folder: str, hours: Container[int]) -> bool:
+    try:
+        return epoch_micros(datetime.strptime(folder, "hour=%Y-%m-%dT%H")) // MICROS // HOUR in hours
+    except ValueError:
+        return not folder.startswith("hour=")
+
+
+def _read_files(spark: SparkSession, location: str, hours: Container[int] | None) -> DataFrame:
+    names = [] if hours is None else Folder(spark, location).names()
     if any(name.startswith("hour=") for name in names):
-        wanted = {f"hour={np.datetime64(hour, 'h')}" for hour in hours}
-        paths = [f"{location}/{name}" for name in names if name in wanted or not name.startswith("hour=")]
+        paths = [f"{location}/{name}" for name in names if _is_among(name, hours)]
     else:
         paths = [location]
     if not paths:
-        return spark.createDataFrame([], SPREAD_ROW)
+        return spark.createDataFrame([], f"{SPREAD_ROW}, file_path STRING")
     with coarse_listing(spark):
-        return spark.read.schema(SPREAD_ROW).parquet(*paths, recursiveFileLookup=True)
+        rows = spark.read.schema(SPREAD_ROW).parquet(*paths, recursiveFileLookup=True)
+    rows = rows.select("*", "_metadata.file_path")
+    if (deletions := _deletions(spark, location)) is None:
+        return rows
+    is_deleted = F.col("deleted_before_us") > F.unix_micros(event_time("orderbook_timestamp"))
+    return lookup(rows, deletions, ["file_path"], "left").where(~is_deleted.eqNullSafe(True)).select(*rows.columns)
+
+
+def read_hours(spark: SparkSession, location: str, hours: Container[int] | None = None) -> DataFrame:
+    """The rows of a table folder: all, or those filed under these wall-clock hours, counted from 1970.
+
+    Files outside any hour folder, such as those of a plain Parquet table, are always read.
+    """
+    return _read_files(spark, location, hours).drop("file_path")
 
 
 def read_recent(spark: SparkSession, location: str, now: datetime, length: timedelta) -> DataFrame:

@@ -1,19 +1,36 @@
 """Reading the minute-partitioned CSV lake and the batch folders."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlake.functions.times import BATCH_FOLDER, epoch_micros, event_time, partition_keys, utc_fields
+from spreadlake.functions.columns import ColumnOrName
+from spreadlake.functions.times import (
+    BATCH_FOLDER,
+    MINUTE,
+    epoch_micros,
+    event_time,
+    floor_to,
+    folder_keys,
+    partition_keys,
+    utc_fields,
+)
+from spreadlake.operators.alerts import CONTEXT_S, near_alerts
 from spreadlake.operators.lines import good_lines
 from spreadlake.schemas import LAKE_KEY_FIELDS, LAKE_KEYS, SPREAD_COLUMNS, SPREAD_ROW
-from spreadlake.sinks.csv_files import CSV_OPTIONS
+from spreadlake.session import pin
+from spreadlake.sinks.csv_files import CSV_OPTIONS, SEAL
 from spreadlake.sinks.storage import Folder, coarse_listing
 
 _STRICT = {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "true", "lineSep": "\n"}
 
+# The hours of a year. Their 527,040 minutes are the most that one scan broadcasts.
+_HOURS_PER_SCAN = 366 * 24
+
 Keys = tuple[str, ...]
 
 
@@ -35,21 +52,68 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return _read(spark, _hour_folders(spark, lake), schema, "csv", basePath=lake, **_STRICT).drop("file_path")
 
 
+def _as_number(keys: Iterable[ColumnOrName]) -> Column:
+    return F.concat(*keys).try_cast("long")
+
+
+def _pruned(rows: DataFrame, lake: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """What `read` finds in the minute folders that the `second` of some row falls into.
+
+    Only the hours concerned are listed. The minutes stay a table: it is joined to the folder keys, from
+    which Spark prunes the files while the query runs.
+    """
+    spark, hour_number = rows.sparkSession, F.col("hour_number")
+    listed = spark.createDataFrame(pa.table({"folder": pa.array(_hour_folders(spark, lake), pa.string())}))
+    *hour_keys, _ = folder_keys(F.concat("folder", F.lit("/"))).values()
+    keys = list(partition_keys("second").values())
+    minutes = pin(
+        rows.select(floor_to("second", MINUTE).alias("second"))
+        .distinct()
+        .select(_as_number(keys).alias("minute_number"), _as_number(keys[:-1]).alias("hour_number"))
+        .join(listed.withColumn("hour_number", _as_number(hour_keys)), "hour_number")
+    )
+    hours = sorted(minutes.select("hour_number", "folder").distinct().collect())
+
+    def scan(start: int) -> DataFrame:
+        numbers, folders = zip(*hours[start : start + _HOURS_PER_SCAN])
+        wanted = F.broadcast(minutes.where(hour_number.between(numbers[0], numbers[-1])).select("minute_number"))
+        return read(list(folders)).join(wanted, _as_number(LAKE_KEYS) == F.col("minute_number"), "left_semi")
+
+    return reduce(DataFrame.union, map(scan, range(0, len(hours), _HOURS_PER_SCAN))) if hours else read([])
+
+
 def read_minutes_of(rows: DataFrame, lake: str) -> DataFrame:
     """The readable rows of just those minute folders that the `second` of some row falls into."""
-    spark = rows.sparkSession
-    path = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in partition_keys("second").items()))
-    root, minutes = Folder(spark, lake), rows.select(path).distinct().collect()
-    folders = [folder.path for (minute,) in minutes if (folder := root / minute).exists()]
-    return _read(spark, folders, SPREAD_ROW, "csv", **_STRICT | {"mode": "DROPMALFORMED"}).select(*SPREAD_COLUMNS)
+    schema, options = f"{SPREAD_ROW}, {LAKE_KEY_FIELDS}", _STRICT | {"mode": "DROPMALFORMED", "basePath": lake}
+    read = partial(_read, rows.sparkSession, schema=schema, kind="csv", **options)
+    return _pruned(rows, lake, read).select(*SPREAD_COLUMNS)
+
 
+def scan_minutes_of(rows: DataFrame, lake: str) -> DataFrame:
+    """The good lines of the same minutes that are filed under their own, as spread rows with their `second`."""
+    lines = _pruned(rows, lake, partial(read_lake_lines, rows.sparkSession, lake))
+    is_in_place = _as_number(LAKE_KEYS) == _as_number(partition_keys("second").values())
+    return good_lines(lines).where(is_in_place).select(*SPREAD_COLUMNS, "second")
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all undamaged batch folders under `root`, with their `batch_folder`."""
-    folders = Folder(spark, root).matching(BATCH_FOLDER.format(end="*", start="*"))
-    folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
-    rows = _read(spark, folders, SPREAD_ROW, "csv", **_STRICT)
-    return rows.select(*SPREAD_COLUMNS, folder.alias("batch_folder"))
+
+def _batch_folders(spark: SparkSession, root: str, sealed_only: bool = False) -> list[str]:
+    pattern, mark = BATCH_FOLDER.format(end="*", start="*"), f"/{SEAL}" if sealed_only else ""
+    return [path.removesuffix(mark) for path in Folder(spark, root).matching(pattern + mark)]
+
+
+def _with_batch_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_folder", F.substring_index(F.substring_index("file_path", "/", -2), "/", 1))
+
+
+def read_batches(spark: SparkSession, root: str, sealed_only: bool = False) -> DataFrame:
+    """The rows of the undamaged batch folders under `root`, all or the sealed ones, with their `batch_folder`."""
+    rows = _read(spark, _batch_folders(spark, root, sealed_only), SPREAD_ROW, "csv", **_STRICT)
+    return _with_batch_folder(rows).drop("file_path")
+
+
+def read_batch_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every `line` of batch folders that may be damaged, with its `file_path` and `batch_folder`."""
+    return _with_batch_folder(_read(spark, _batch_folders(spark, root), "line STRING", "text"))
 
 
 def read_lake_lines(spark: SparkSession, lake: str, folders: list[str] | None = None) -> DataFrame:
@@ -88,3 +152,15 @@ def scan_lake_window(spark: SparkSession, lake: str, start: datetime, end: datet
         .where(instant.between(epoch_micros(start), epoch_micros(end)))
         .select(*SPREAD_COLUMNS, *LAKE_KEYS)
     )
+
+
+def scan_lake_around(alerts: DataFrame, lake: str, radius_s: int = CONTEXT_S) -> DataFrame:
+    """The archived quotes within `radius_s` seconds of an alert of their book, as `near_alerts` gives them.
+
+    `alerts` has a `book` and a `ts`. However many there are, only the minutes they reach are opened.
+    """
+    instants = pin(alerts.select("book", "ts").distinct())
+    first, last = (floor_to(F.unix_seconds("ts") + shift, MINUTE) for shift in (-radius_s, radius_s))
+    reached = instants.select(F.explode(F.sequence(first, last, F.lit(MINUTE))).alias("second"))
+    quotes = scan_minutes_of(reached, lake).withColumn("ts", event_time("orderbook_timestamp", "second"))
+    return near_alerts(quotes.select("book", "ts", "bid", "ask", "spread"), instants, radius_s)
