@@ -1,23 +1,27 @@
 """The streaming jobs, run over a stored table. Each is stopped and restarted halfway through."""
 
+from collections.abc import Callable
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from spreadlake.jobs.export import lake_under
 from spreadlake.operators.alerts import current_thresholds
 from spreadlake.schemas import RECORD, SPREAD_COLUMNS, SPREAD_ROW
-from spreadlake.session import new_workspace
+from spreadlake.session import new_workspace, pin
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sinks.storage import coarse_listing
+from spreadlake.sinks.triage import outcome_totals, read_batch_counts
 from spreadlake.sources.lake import read_batches, read_lake
-from spreadlake.sources.landing import read_landing, read_outbox, replay
+from spreadlake.sources.landing import Deliveries, replay
 from spreadlake.sources.tables import read_table
-from spreadlake.streaming import ingest, monitors
+from spreadlake.streaming import cooldown, flows, ingest, monitors
+from spreadlake.streaming.live_rules import RuledAlerts
+from spreadlake.streaming.sealing import SealedBatches
 
-_ALERT = "message_id BIGINT, book STRING, orderbook_timestamp STRING, spread DOUBLE, threshold DOUBLE"
+_BY_ARRIVAL = ("received_at", "message_id")
+_PROMPTLY = timedelta(milliseconds=250)
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, start, **outputs) -> None:
@@ -26,9 +30,19 @@ def _replay(spark: SparkSession, data_dir: str, name: str, start, **outputs) ->
     replay(read_table(spark, data_dir, name), workspace, job)
 
 
-def _monitored(spark: SparkSession, data_dir: str, name: str, monitor: monitors.Monitor) -> DataFrame:
+def _replay_flow(spark: SparkSession, data_dir: str, start: Callable[..., flows.Flow]) -> flows.Outputs:
+    workspace = new_workspace(spark, "live")
+    responses, outputs = Deliveries(read_table(spark, data_dir, "book_responses"), workspace), flows.Outputs(workspace)
+    for number in range(responses.count):
+        responses.land(number)
+        with start(responses.stream(), outputs=outputs, progress=f"{workspace}/progress", interval=_PROMPTLY) as flow:
+            flow.catch_up()
+    return outputs
+
+
+def _monitored(spark: SparkSession, data_dir: str, name: str, monitor: monitors.Monitor, **how) -> DataFrame:
     job = partial(monitor.start, interval=None)
-    replay(read_table(spark, data_dir, name), new_workspace(spark, "replay"), job)
+    replay(read_table(spark, data_dir, name), new_workspace(spark, "replay"), job, **how)
     return monitor.read()
 
 
@@ -72,36 +86,54 @@ def stream_snapshots_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, lake)
 
 
-def stream_live_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run collector, ingest and export as three streams; count each quote's copies in every output."""
-    workspace = new_workspace(spark, "live")
-    outbox, root, table = f"{workspace}/outbox", f"{workspace}/exports", SpreadTable(spark, f"{workspace}/table")
-
-    def places(step: str) -> dict:
-        return {name: f"{workspace}/{name}/{step}" for name in ("quarantine", "progress")} | {"interval": None}
-
-    def flow(responses: DataFrame) -> StreamingQuery:
-        ingest.start_publishing(responses, outbox, **places("collect")).awaitTermination()
-        ingest.start_ingest(read_outbox(spark, outbox, as_stream=True), table, **places("ingest")).awaitTermination()
-        stored = read_landing(spark, table.location, SPREAD_ROW)
-        return ingest.start_lake_export(stored, lake_under(root), batches=root, **places("export"))
-
-    replay(read_table(spark, data_dir, "book_responses"), workspace, flow)
-    outputs = {
-        "n_published": spark.read.schema(RECORD).json(outbox).toDF(*SPREAD_COLUMNS),
-        "n_stored": table.read(),
-        "n_in_batches": read_batches(spark, root),
-        "n_in_lake": read_lake(spark, lake_under(root)),
+def stream_collect_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run collector, ingest and export side by side; give each record's folder and its copies in every output."""
+    outputs = _replay_flow(spark, data_dir, flows.start_recording)
+    written = {
+        "n_messages": spark.read.schema(RECORD).json(outputs.outbox).toDF(*SPREAD_COLUMNS),
+        "n_table": SpreadTable(spark, outputs.table).read(),
+        "n_batches": read_batches(spark, outputs.batches),
+        "n_lake": read_lake(spark, outputs.lake),
     }
-    copies = (rows.select(*SPREAD_COLUMNS, F.lit(name).alias("output")) for name, rows in outputs.items())
+    copies = (rows.withColumn("output", F.lit(name)) for name, rows in written.items())
+    counts = (F.count_if(F.col("output") == name).alias(name) for name in written)
     return (
-        reduce(DataFrame.union, copies)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies)
         .withColumn("book", F.nullif("book", F.lit("")))
         .groupBy(*SPREAD_COLUMNS)
-        .agg(*(F.count_if(F.col("output") == name).alias(name) for name in outputs))
+        .agg(F.max("batch_folder").alias("batch_folder"), *counts)
     )
 
 
+def stream_live_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run collector, ingest and export; count how often each quote was published, stored and exported."""
+    copies = stream_collect_ingest_export(spark, data_dir).drop("batch_folder")
+    return copies.toDF(*SPREAD_COLUMNS, "n_published", "n_stored", "n_in_batches", "n_in_lake")
+
+
+def stream_collect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collector with alerts and a board that follow its messages, and return the board."""
+    thresholds = pin(_thresholds(spark, data_dir))
+    outputs = _replay_flow(spark, data_dir, partial(flows.start_monitoring, thresholds=thresholds))
+    return monitors.SpreadBoard(thresholds, outputs.monitor).read()
+
+
+def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, batch by batch, what the running collector and ingest accept and why they reject the rest."""
+    outputs = flows.Outputs(new_workspace(spark, "counted"))
+    collect = partial(ingest.start_publishing, outbox=outputs.outbox)
+    store = partial(ingest.start_ingest, table=SpreadTable(spark, outputs.table))
+    for name, start in (("book_responses", collect), ("spread_messages", store)):
+        _replay(spark, data_dir, name, start, quarantine=f"{outputs.quarantine}/{name}", counts=outputs.counts)
+    return outcome_totals(read_batch_counts(spark, outputs.counts))
+
+
+def stream_sealed_batches(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Fill ten-minute folders live and seal each once the feed has passed it; later rows stay on record."""
+    monitor = SealedBatches(spark, new_workspace(spark, "sealed"))
+    return _monitored(spark, data_dir, "spread_messages", monitor, deliveries=deliveries, order=_BY_ARRIVAL)
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct posted quote once, however often it is re-sent."""
     output = new_workspace(spark, "distinct")
@@ -114,7 +146,34 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise threshold alerts on posted records as they arrive."""
     output, thresholds = new_workspace(spark, "alerts"), _thresholds(spark, data_dir)
     _replay(spark, data_dir, "spread_messages", monitors.start_alerts, thresholds=thresholds, output=output)
-    return spark.read.schema(_ALERT).parquet(output)
+    return spark.read.schema(monitors.ALERT).parquet(output)
+
+
+def stream_alert_cooldown(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Decide live which alerts notify, each silencing its book for five minutes; late ones do neither."""
+    workspace, thresholds = new_workspace(spark, "cooldown"), _thresholds(spark, data_dir)
+    places = {"output": f"{workspace}/decisions", "progress": f"{workspace}/progress"}
+    job = partial(cooldown.start_cooldown, thresholds=thresholds, interval=None, **places)
+    messages = read_table(spark, data_dir, "spread_messages")
+    replay(messages, workspace, job, deliveries, _BY_ARRIVAL, cooldown.MAX_BATCH_BYTES)
+    return cooldown.read_decisions(spark, places["output"])
+
+
+def stream_alerts_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep alerts right under rules that arrive before and after their rows; return those that stand."""
+    workspace = new_workspace(spark, "ruled")
+    rows = Deliveries(read_table(spark, data_dir, "spread_books"), f"{workspace}/rows")
+    rules = Deliveries(read_table(spark, data_dir, "alert_rules"), f"{workspace}/rules", order=["valid_from"])
+    rules.land(0)
+    rows.land(0)
+    RuledAlerts(spark, f"{workspace}/view").start(rows.stream(), rules.stream(), interval=None).awaitTermination()
+    rows.land(1)
+    alerts = RuledAlerts(spark, f"{workspace}/view")
+    with flows.Flow(partial(alerts.start, rows.stream(), rules.stream(), _PROMPTLY)) as running:
+        running.catch_up()
+        rules.land(1)
+        running.catch_up()
+    return alerts.read()
 
 
 def stream_spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spreadlake.plans.common_sql import (
     THRESHOLDS,
     TIMED,
     at,
+    batch_folder,
     episodes,
     floor_to,
     lake_keys,
@@ -66,3 +67,61 @@ FROM (
         max(received_us) OVER () AS end_us
     FROM (SELECT DISTINCT book, received_us FROM records WHERE book IS NOT NULL)
 ) WHERE coalesce(next_us, end_us) - received_us > 30000000"""
+
+_WINDOW = floor_to("sec", 600)
+
+STREAM_COLLECT_INGEST_EXPORT = f"""WITH {SNAPSHOTS}
+SELECT {AS_IN_CSV}, max({batch_folder(_WINDOW, f"{_WINDOW} + 600")}) FILTER (is_stored) AS batch_folder,
+    count(*) AS n_messages, count(*) FILTER (is_stored) AS n_table, n_table AS n_batches, n_table AS n_lake
+FROM (SELECT *, response_id IN (SELECT response_id FROM storable) AND isfinite(spread) AS is_stored FROM snapshots)
+GROUP BY 1, 2, 3, 4, 5"""
+
+STREAM_COLLECT_MONITOR = f"""WITH {SNAPSHOTS}, {THRESHOLDS}
+SELECT book, {at(_WINDOW)} AS window_start, count(*) AS n_records, count(*) FILTER (spread > threshold) AS n_alerts,
+    max(spread) AS max_spread, make_timestamp(max(us)) AS last_ts, last(spread ORDER BY us, spread) AS last_spread
+FROM snapshots LEFT JOIN thresholds USING (book) WHERE length(book) <= 10 AND isfinite(spread) GROUP BY ALL"""
+
+STREAM_REJECT_COUNTS = f"""WITH {SNAPSHOTS}, {RECORDS}
+SELECT stage, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS n_rows
+FROM (SELECT 'collect' AS stage, reject_reason FROM judged UNION ALL SELECT 'ingest', reject_reason FROM posted)
+GROUP BY ALL"""
+
+STREAM_SEALED_BATCHES = f"""WITH {RECORDS},
+feed AS (
+    SELECT *, {_WINDOW} AS opens, row_number() OVER (ORDER BY received_us, message_id) AS turn
+    FROM records WHERE sec IS NOT NULL
+),
+seals AS (
+    SELECT w.opens, min(turn) AS sealed_at, arg_min(message_id, turn) AS sealed_by
+    FROM (SELECT DISTINCT opens FROM feed) w JOIN feed ON least(us, received_us) >= (w.opens + 660) * 1000000
+    GROUP BY ALL
+)
+SELECT {batch_folder("opens", "opens + 600")} AS batch_folder,
+    count(*) FILTER ((turn > sealed_at) IS NOT TRUE) AS n_rows, count(*) FILTER (turn > sealed_at) AS n_late, sealed_by
+FROM feed LEFT JOIN seals USING (opens) GROUP BY ALL"""
+
+STREAM_ALERT_COOLDOWN = f"""WITH RECURSIVE {RECORDS}, {THRESHOLDS},
+raised AS MATERIALIZED (
+    SELECT message_id, book, received_us, spread, (received_us - us > 600000000) IS TRUE AS is_late,
+        row_number() OVER (PARTITION BY book, is_late ORDER BY received_us, message_id) AS turn
+    FROM records JOIN thresholds USING (book) WHERE spread > threshold
+),
+notified AS (
+    SELECT book, turn, received_us, message_id FROM raised WHERE turn = 1 AND NOT is_late
+    UNION ALL
+    SELECT a.book, min(a.turn), min(a.received_us), arg_min(a.message_id, a.turn)
+    FROM notified n JOIN raised a ON a.book = n.book AND NOT is_late AND a.received_us >= n.received_us + 300000000
+    GROUP BY a.book
+)
+SELECT a.message_id, a.book, make_timestamp(a.received_us) AS received_at, spread,
+    CASE WHEN is_late THEN 'late' WHEN a.turn = n.turn THEN 'notified' ELSE 'suppressed' END AS outcome,
+    CASE WHEN outcome = 'suppressed' THEN n.message_id END AS silenced_by
+FROM raised a ASOF LEFT JOIN notified n ON a.book = n.book AND a.turn >= n.turn"""
+
+STREAM_ALERTS_LIVE_RULES = f"""WITH {OBSERVED},
+in_force AS (
+    SELECT *, epoch_us(valid_from) AS from_us FROM alert_rules
+    QUALIFY row_number() OVER (PARTITION BY book, valid_from ORDER BY rule_id DESC) = 1
+)
+SELECT o.book, make_timestamp(us) AS ts, spread, rule_id, threshold
+FROM observed o ASOF JOIN in_force r ON o.book = r.book AND us >= from_us WHERE spread > threshold"""

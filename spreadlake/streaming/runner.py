@@ -1,6 +1,6 @@
 """Starting streaming queries so that their output is exactly-once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,11 @@ def _writer(stream: DataFrame, progress: str, interval: Interval) -> DataStreamW
     return writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
 
 
-def start_appending(stream: DataFrame, output: str, progress: str, interval: Interval) -> StreamingQuery:
-    """Append a stream to a Parquet folder that has no other writer."""
-    return _writer(stream, progress, interval).format("parquet").start(output)
+def start_appending(
+    stream: DataFrame, output: str, progress: str, interval: Interval, folders: Sequence[str] | None = None
+) -> StreamingQuery:
+    """Append a stream to a Parquet folder that has no other writer, partitioned by `folders`."""
+    return _writer(stream, progress, interval).start(output, "parquet", partitionBy=folders)
 
 
 def start_batches(
