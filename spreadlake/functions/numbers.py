@@ -13,8 +13,10 @@ PRICE_PLACES = 2
 DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 
+MAX_BIGINT = 2**63 - 1
+
 _MAX_PLACES = 11
-_MAX_BASIS_POINTS = 1e15
+_FAR_BEYOND_BIGINT = 1e30
 
 
 def is_finite(*values: ColumnOrName) -> Column:
@@ -69,7 +71,20 @@ def mid_price(bid: ColumnOrName = "bid", ask: ColumnOrName = "ask") -> Column:
 
 
 def basis_points(spread: ColumnOrName) -> Column:
-    """A percentage as whole basis points, halves up. Fails on one so large that sums would overflow."""
-    points = column(spread) * 100
-    refusal = F.concat(F.lit("Too large for basis points: a spread of "), column(spread).cast("string"))
-    return F.when(F.abs(points) > _MAX_BASIS_POINTS, F.raise_error(refusal)).otherwise(F.floor(points + 0.5))
+    """A finite percentage as whole basis points, halves up, in a decimal that leaves room for sums.
+
+    Beyond 10^30 all count alike, since no result that fits a bigint can tell them apart.
+    """
+    points, kind = column(spread) * 100, "decimal(31,0)"
+    size = F.abs(points)
+    return (
+        F.when(size < float(2**52), F.floor(points + 0.5).cast(kind))
+        .when(size < float(2**63), points.cast("long").cast(kind))
+        .otherwise((F.signum(points) * F.least(size, F.lit(_FAR_BEYOND_BIGINT))).cast(kind))
+    )
+
+
+def as_bigint(number: ColumnOrName) -> Column:
+    """A whole decimal as a bigint. One that does not fit fails the job, whatever the session's ANSI mode."""
+    refusal = F.concat(F.lit("Too large for a bigint: "), column(number).cast("string"))
+    return F.when(F.abs(number) > MAX_BIGINT, F.raise_error(refusal)).otherwise(column(number).try_cast("long"))

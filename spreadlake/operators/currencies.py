@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.functions.numbers import basis_points, spread_pct
+from spreadlake.functions.numbers import as_bigint, basis_points, spread_pct
 from spreadlake.functions.times import at
 from spreadlake.operators.graphs import cheapest_paths
 from spreadlake.operators.lookup import lookup
@@ -26,7 +26,8 @@ def cheapest_conversion(observed: DataFrame, home: str, min_rows: int = 60) -> D
         F.col("quote").alias("target"),
         F.greatest(basis_points("median"), F.lit(0)).alias("cost"),
     )
-    return cheapest_paths(edges, home).toDF("currency", "cost_bp", "n_hops", "next_currency")
+    paths = cheapest_paths(edges, home).withColumn("cost", as_bigint("cost"))
+    return paths.toDF("currency", "cost_bp", "n_hops", "next_currency")
 
 
 def triangles(books: DataFrame) -> DataFrame:

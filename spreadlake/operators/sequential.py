@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadlake.functions.columns import never_null
-from spreadlake.functions.numbers import basis_points
+from spreadlake.functions.numbers import MAX_BIGINT, as_bigint, basis_points
 from spreadlake.functions.times import DAY, at, floor_to
 from spreadlake.operators.lookup import lookup
 from spreadlake.operators.ranks import exact_quantiles
@@ -151,7 +151,9 @@ class _Walk:
 
     def __init__(self, block: Arrays):
         self.limit, self.seconds, self.steps = int(block["limit"][0]), block["second"], block["step"]
-        # A step beyond the limit has the same effect as one just beyond it, and cannot overflow.
+        if (self.limit + 1) * (len(self.steps) + 1) + int(self.steps.max()) > MAX_BIGINT:
+            self.steps = self.steps.astype(object)
+        # A step beyond the limit has the same effect as one just beyond it, which keeps the sums small.
         self.total = np.append(0, np.cumsum(np.clip(self.steps, -self.limit, self.limit + 1)))
         self.lowest = np.minimum.accumulate(self.total[1:])
         self.highest = np.maximum.accumulate(self.total[1:])
@@ -189,9 +191,9 @@ def _summarise_steps(block: Arrays) -> Arrays:
     differs = np.diff(last_rests, prepend=-1) != 0
     entries, last_rests = entries[differs], last_rests[differs]
     return {
-        "entries": entries,
+        "entries": entries.astype(np.int64),
         "rested": last_rests > 0,
-        "gains": walk.total[-1] - walk.total[last_rests],
+        "gains": (walk.total[-1] - walk.total[last_rests]).astype(np.int64),
         "sinces": np.append(walk.seconds, _NEVER)[last_rests],
     }
 
@@ -204,7 +206,7 @@ def _advance_score(state: dict, summary: dict) -> dict:
 
 
 def _replay_steps(block: Arrays) -> Arrays:
-    walk, entering = _Walk(block), block["score"][0]
+    walk, entering = _Walk(block), int(block["score"][0])
     rests = _chain(walk.next_rests(), walk.first_rest(entering))
     starts = np.append(0, rests)[:-1]
     scores = walk.total[rests - 1] - walk.total[starts] + walk.steps[rests - 1]
@@ -218,7 +220,7 @@ def _replay_steps(block: Arrays) -> Arrays:
         "baseline_bp": block["baseline_bp"][starts],
         "score": scores,
     }
-    return {name: values[scores > walk.limit] for name, values in outcomes.items()}
+    return {name: values[scores > walk.limit].astype(np.int64) for name, values in outcomes.items()}
 
 
 def spread_shifts(series: DataFrame, limit_baselines: int = 60, block_s: int = DAY) -> DataFrame:
@@ -226,19 +228,21 @@ def spread_shifts(series: DataFrame, limit_baselines: int = 60, block_s: int = D
 
     The baseline is the book's median spread in basis points. Each row adds twice its excess over
     one and a half baselines, the sum never falls below zero, and it signals on passing
-    `limit_baselines` baselines. `since_ts` is where that climb began.
+    `limit_baselines` baselines. `since_ts` is where that climb began. Spreads may be of any size, but a
+    sum beyond 64 bits fails the job.
     """
     points = pin(series.select("book", "second", basis_points("spread").alias("points")))
     baselines = exact_quantiles(points, ["book"], "points", median=50).select(
         "book", F.greatest("median", F.lit(1)).alias("baseline_bp")
     )
     baseline = F.col("baseline_bp")
+    limit = F.least(limit_baselines * baseline, F.lit(MAX_BIGINT))
     steps = lookup(points, pin(baselines), ["book"]).select(
         "book",
         "second",
-        "baseline_bp",
-        (2 * F.col("points") - 3 * baseline).alias("step"),
-        (limit_baselines * baseline).alias("limit"),
+        as_bigint(F.least(baseline, F.lit(MAX_BIGINT))).alias("baseline_bp"),
+        as_bigint(F.greatest(2 * F.col("points") - 3 * baseline, -limit)).alias("step"),
+        as_bigint(limit).alias("limit"),
     )
     scan = _Scan(
         summarise=_summarise_steps,

@@ -49,11 +49,11 @@ def test_only_finite_decimal_text_is_a_price(spark):
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
-def test_basis_points_round_halves_up_and_refuse_to_overflow(spark):
-    values = [0.125, -0.125, 0.06, 1e13]
-    assert evaluate(spark, numbers.basis_points("value"), values, "DOUBLE") == [13, -12, 6, 10**15]
+def test_basis_points_round_halves_up_and_only_a_result_can_overflow(spark):
+    values, points = [0.125, -0.125, 0.06, 1e13, 2e13, -1e308], numbers.basis_points("value")
+    assert evaluate(spark, points, values, "DOUBLE") == [13, -12, 6, 10**15, 2 * 10**15, -(10**30)]
     with pytest.raises(PySparkException, match="Too large"):
-        evaluate(spark, numbers.basis_points("value"), [1e300], "DOUBLE")
+        evaluate(spark, numbers.as_bigint(points), [1e300], "DOUBLE")
 
 
 def test_instants_equal_python(spark):

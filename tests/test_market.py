@@ -122,6 +122,13 @@ def test_conversion_uses_well_named_books_with_enough_rows(spark):
     assert tuples(found) == [("a", 13, 2, "b"), ("b", 13, 1, "pel")]
 
 
+def test_a_huge_spread_is_a_cost_like_any_other(spark):
+    spreads = {"a_pel": 2e13, "b_a": 2e13, "b_pel": 1e300, "x_y": 1e300}
+    rows = [quote(0, book, spread) for book, spread in spreads.items()] * 60
+    found = currencies.cheapest_conversion(observations(spread_rows(spark, rows)), "pel")
+    assert tuples(found) == [("a", 2 * 10**15, 1, "pel"), ("b", 4 * 10**15, 2, "a")]
+
+
 def test_a_shape_is_the_peak_of_each_slice_over_the_threshold(spark):
     spreads = {0: 2.0, 15: 4.0, 59: 1.5, 100: 3.0}
     rows = [quote(second, book, spreads.get(second, 0.5)) for book in ("a", "off") for second in range(130)]

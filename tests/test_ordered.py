@@ -138,7 +138,9 @@ def test_cooldown_equals_a_loop(spark, cooldown_s, block_s):
 
 @pytest.mark.parametrize(("limit", "block_s"), [(60, 40), (60, 3_600), (60, 86_400), (3, 100)])
 def test_shift_detection_equals_a_loop(spark, limit, block_s):
-    points, expected = [*history(9), ("huge", 0, 0.1), ("huge", 1, 1e9), ("huge", 2, -1e9)], []
+    outliers = {"huge": [0.1, 1e9, -1e9, 2e13, -1e300, 0.1, 4e16], "vast": [2e13, 0, 5e13] * 4_000, "still": [1e25] * 3}
+    points = history(9) + [(book, *point) for book, spreads in outliers.items() for point in enumerate(spreads)]
+    expected = []
     for book, own in by_book(points).items():
         sizes = [math.floor(spread * 100 + 0.5) for _, spread in own]
         baseline, score, since = max(sorted(sizes)[(len(sizes) - 1) // 2], 1), 0, None
