@@ -14,6 +14,8 @@ from spreadlake.operators.alerts import with_threshold
 
 # Each is taken relative to the book's threshold, so one model serves all books.
 SIGNALS = ("highest", "closing", "usual")
+# The fit stops by its tolerance long before; a model says if it did not.
+MAX_STEPS = 1_000
 
 
 def with_alert_outcome(examples: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -33,6 +35,7 @@ class AlertRiskModel:
 
     weights: tuple[float, ...] = (1.0, 0.0, 0.0)
     intercept: float = 0.0
+    converged: bool = True
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "AlertRiskModel":
@@ -43,9 +46,10 @@ class AlertRiskModel:
             array_to_vector(F.array(*_features())).alias("features"),
             F.col("alerted").cast("double").alias("label"),
         )
-        fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-8).fit(rows)
+        fitted = LogisticRegression(regParam=0.01, maxIter=MAX_STEPS, tol=1e-8).fit(rows)
         # Rounding hides the order in which Spark added things up, so a refit gives the same.
-        return cls(tuple(fitted.coefficients.toArray().round(4).tolist()), round(fitted.intercept, 4))
+        weights = tuple(fitted.coefficients.toArray().round(4).tolist())
+        return cls(weights, round(fitted.intercept, 4), fitted.summary.totalIterations < MAX_STEPS)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The `probability` for each example, beside whether it `alerted`."""

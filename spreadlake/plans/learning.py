@@ -42,8 +42,10 @@ def predict_alerts(
     thresholds = current_thresholds(read_table(spark, data_dir, "alert_rules"))
     examples = alert_risk.with_alert_outcome(minute_examples(_observed(spark, data_dir)), thresholds)
     training, later = split_at(pin(examples), cutoff)
-    predictions = alert_risk.AlertRiskModel.fit(training).predict(later)
-    write_report(spark, "predict_alerts", {"area_under_roc": alert_risk.area_under_roc(predictions)}, reports)
+    model = alert_risk.AlertRiskModel.fit(training)
+    predictions = model.predict(later)
+    metrics = {"area_under_roc": alert_risk.area_under_roc(predictions), "converged": float(model.converged)}
+    write_report(spark, "predict_alerts", metrics, reports)
     return predictions
 
 

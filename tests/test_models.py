@@ -158,6 +158,7 @@ def test_each_model_reports_its_quality_to_a_table(spark, awkward_dir, tmp_path)
     for name, error in forecast.forecast_errors(forecasts).items():
         assert reported["forecast_spread", f"{name}_error"] == pytest.approx(error)
     assert reported["predict_alerts", "area_under_roc"] == pytest.approx(alert_risk.area_under_roc(predictions))
+    assert reported["predict_alerts", "converged"] == 1
     assert sum(reported["spread_regimes", f"calm_to_{name}"] for name in regimes.REGIMES) == pytest.approx(1)
     assert min(reported[job, "n_passes"] for job in ("forecast_spread", "spread_regimes")) > 1
 
