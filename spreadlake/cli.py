@@ -21,29 +21,36 @@ from spreadlake.functions.numbers import PRICE_PLACES
 from spreadlake.functions.times import utc_datetime
 from spreadlake.jobs import export as export_jobs
 from spreadlake.jobs import ingest as ingest_jobs
-from spreadlake.jobs import lake_care, table_care
+from spreadlake.jobs import lake_care, retention, table_care
 from spreadlake.jobs.ingest import Store
-from spreadlake.operators.alerts import current_thresholds
+from spreadlake.operators.alerts import CONTEXT_S, alert_context, current_thresholds, spread_alerts
+from spreadlake.operators.book_changes import books_as_of, order_book_changes
 from spreadlake.operators.quotes import PREVIEW_ROWS
+from spreadlake.operators.sequential import COOLDOWN_S
 from spreadlake.plans import catalog
 from spreadlake.schemas import TABLES
 from spreadlake.session import build_session
-from spreadlake.sinks.spread_table import SpreadTable, read_recent
+from spreadlake.sinks.series_table import SeriesTable
+from spreadlake.sinks.spread_table import SpreadTable, read_hours, read_recent
+from spreadlake.sinks.triage import outcome_totals, read_batch_counts
 from spreadlake.sources.database import Database
 from spreadlake.sources.exchange import HttpGet
-from spreadlake.sources.lake import read_lake_lines, scan_lake_window
-from spreadlake.sources.landing import read_landing, read_outbox
+from spreadlake.sources.lake import read_lake_lines, scan_lake_around, scan_lake_window
+from spreadlake.sources.landing import MAX_BYTES_PER_BATCH, read_landing, read_outbox
 from spreadlake.sources.tables import read_location
+from spreadlake.streaming import cooldown, flows, monitors
 from spreadlake.streaming import ingest as streams
-from spreadlake.streaming import monitors
-from spreadlake.streaming.polling import poll_continuously
-from spreadlake.streaming.runner import Interval
+from spreadlake.streaming.live_rules import RuledAlerts
+from spreadlake.streaming.polling import LEAD_S, SHIFT_S, poll_continuously
+from spreadlake.streaming.runner import Interval, start_batches
+from spreadlake.streaming.sealing import SealedBatches
 
 View = typing.Literal[
     "sliding-stats",
     "posted-stats",
     "latest-quotes",
     "silent-books",
+    "alert-board",
     "alert-episodes",
     "alert-context",
     "alert-notifications",
@@ -62,12 +69,16 @@ def _arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_landing(spark, folder, TABLES[table])
 
 
-def _posted(spark: SparkSession, messages: str | None, outbox: str | None, as_stream: bool) -> DataFrame:
+def _posted(
+    spark: SparkSession, messages: str | None, outbox: str | None, as_stream: bool, max_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     if (messages is None) == (outbox is None):
         raise SystemExit("Pass either --messages or --outbox")
     if outbox:
-        return read_outbox(spark, outbox, as_stream)
-    return (_arriving if as_stream else read_location)(spark, messages, "spread_messages")
+        return read_outbox(spark, outbox, as_stream, max_bytes)
+    if as_stream:
+        return read_landing(spark, messages, TABLES["spread_messages"], max_bytes)
+    return read_location(spark, messages, "spread_messages")
 
 
 def _every(interval_s: float | None) -> Interval:
@@ -89,11 +100,11 @@ def _thresholds(spark: SparkSession, rules: str | None) -> DataFrame:
 
 
 @command
-def poll(spark, base_url: str, request_path: str, books: str, landing: str):
-    """Fetch the comma-separated books once per second and land the raw responses, until stopped."""
+def poll(spark, base_url: str, request_path: str, books: str, landing: str, shift_s: int = SHIFT_S):
+    """Fetch the comma-separated books once per second and land the responses shift by shift, until stopped."""
     run = (0, "spark", "archive", base_url, request_path, books, utc_datetime(0), None)
     runs = spark.createDataFrame([run], TABLES["collector_runs"])
-    poll_continuously(runs, HttpGet(), landing)
+    poll_continuously(runs, HttpGet(), landing, shift_s=shift_s, lead_s=min(LEAD_S, shift_s))
 
 
 @command
@@ -193,27 +204,27 @@ def export(
 @command
 def export_history(spark, table: str, root: str, export_id: str):
     """Export a whole table to ten-minute batches and the lake. Run it again to resume."""
-    export_jobs.ResumableExport(read_location(spark, table, "spread_books"), root, export_id).run()
+    export_jobs.ResumableExport(read_hours(spark, table), root, export_id).run()
 
 
 @command
 def export_schedule(spark, table: str, runs: str, root: str, change_id: str | None = None):
     """Redo every successful run in a scheduler's log, and describe what each exported."""
-    rows, log = read_location(spark, table, "spread_books"), read_location(spark, runs, "export_runs")
+    rows, log = read_hours(spark, table), read_location(spark, runs, "export_runs")
     return export_jobs.export_schedule(rows, log, root, change_id)
 
 
 @command
 def export_missed(spark, table: str, runs: str, lake: str):
     """Add to the lake the rows that fell between the windows in a scheduler's log."""
-    rows, log = read_location(spark, table, "spread_books"), read_location(spark, runs, "export_runs")
+    rows, log = read_hours(spark, table), read_location(spark, runs, "export_runs")
     export_jobs.export_missed(rows, log, lake)
 
 
 @command
 def backfill(spark, table: str, root: str, offset_s: int = 0, change_id: str | None = None):
     """Cut a whole table into consecutive ten-minute batch folders, and describe them."""
-    rows = read_location(spark, table, "spread_books")
+    rows = read_hours(spark, table)
     return export_jobs.backfill_batches(rows, root, offset_s, change_id=change_id)
 
 
@@ -223,6 +234,49 @@ def scan(spark, lake: str, start: datetime, end: datetime):
     return scan_lake_window(spark, lake, start, end)
 
 
+@command
+def scan_alerts(spark, table: str, rules: str, lake: str, radius_s: int = CONTEXT_S):
+    """Fetch the archived quotes around all alerts of a table, opening only the minutes that they reach."""
+    return scan_lake_around(spread_alerts(read_hours(spark, table), _thresholds(spark, rules)), lake, radius_s)
+
+
+@command
+def expire(spark, table: str, lake: str, cutoff: datetime):
+    """Delete the table's rows from before the cutoff, after adding to the lake those that it lacks."""
+    return retention.expire_spread_table(SpreadTable(spark, table), lake, cutoff)
+
+
+@command
+def spent_files(spark, table: str):
+    """List the table's files whose rows have all expired. Remove them to free their space."""
+    return SpreadTable(spark, table).spent_files()
+
+
+@command
+def restore(spark, batches: str, lake: str, table: str, quarantine: str):
+    """Put back into the table the rows that only the batch folders or the lake still hold."""
+    return retention.restore_spread_table(batches, lake, SpreadTable(spark, table), quarantine)
+
+
+@command
+def book_changes(spark, responses: str, as_of: datetime | None = None):
+    """List the levels that changed between snapshots; with --as-of, every book as it stood then."""
+    changes = order_book_changes(read_location(spark, responses, "book_responses"))
+    return books_as_of(changes, as_of) if as_of else changes
+
+
+@command
+def context(spark, series: str, rules: str, start: datetime, end: datetime, radius_s: int = CONTEXT_S):
+    """Give a period's alerts with its quotes around them, from the table that stream-series keeps."""
+    return alert_context(SeriesTable(spark, series).series((start, end)), _thresholds(spark, rules), radius_s)
+
+
+@command
+def outcomes(spark, counts: str):
+    """Sum up what the running stages have accepted, and why they rejected the rest."""
+    return outcome_totals(read_batch_counts(spark, counts))
+
+
 @command
 def compact(spark, lake: str, target: str, quarantine: str):
     """Rewrite the lake as Parquet by hour, without repeated or misplaced rows."""
@@ -232,14 +286,38 @@ def compact(spark, lake: str, target: str, quarantine: str):
 @command
 def repair(spark, table: str, lake: str):
     """Add to the lake the stored quotes that it lacks, and list them."""
-    return lake_care.repair_lake(read_location(spark, table, "spread_books"), lake)
+    return lake_care.repair_lake(read_hours(spark, table), lake)
 
 
 @command
-def stream_collect(spark, responses: str, outbox: str, quarantine: str, progress: str, interval_s: float | None = None):
+def live_record(spark, responses: str, root: str, progress: str, interval_s: float = 1, export_interval_s: float = 600):
+    """Run collector, ingest and export side by side, with all outputs under the root, until stopped."""
+    landed, intervals = _arriving(spark, responses, "book_responses"), map(_every, (interval_s, export_interval_s))
+    with flows.start_recording(landed, flows.Outputs(root), progress, *intervals) as flow:
+        flow.wait()
+
+
+@command
+def live_monitor(spark, responses: str, rules: str, root: str, progress: str, interval_s: float = 1):
+    """Run the collector with alerts and a board that follow its messages, under the root, until stopped."""
+    landed, thresholds = _arriving(spark, responses, "book_responses"), _thresholds(spark, rules)
+    with flows.start_monitoring(landed, thresholds, flows.Outputs(root), progress, _every(interval_s)) as flow:
+        flow.wait()
+
+
+@command
+def stream_collect(
+    spark,
+    responses: str,
+    outbox: str,
+    quarantine: str,
+    progress: str,
+    interval_s: float | None = None,
+    counts: str | None = None,
+):
     """Publish raw responses as JSON spread records as they arrive."""
     landed = _arriving(spark, responses, "book_responses")
-    streams.start_publishing(landed, outbox, quarantine, progress, _every(interval_s)).awaitTermination()
+    streams.start_publishing(landed, outbox, quarantine, progress, _every(interval_s), counts).awaitTermination()
 
 
 @command
@@ -251,13 +329,14 @@ def stream_ingest(
     messages: str | None = None,
     outbox: str | None = None,
     interval_s: float | None = None,
+    counts: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: Path | None = None,
 ):
     """Append posted records to the spread table, in files or in a database, as they arrive."""
     posted = _posted(spark, messages, outbox, as_stream=True)
     stored = _store(spark, table, jdbc_url, jdbc_properties)
-    streams.start_ingest(posted, stored, quarantine, progress, _every(interval_s)).awaitTermination()
+    streams.start_ingest(posted, stored, quarantine, progress, _every(interval_s), counts).awaitTermination()
 
 
 @command
@@ -292,35 +371,101 @@ def stream_export(
     streams.start_lake_export(rows, lake, quarantine, progress, _every(interval_s), batches).awaitTermination()
 
 
+@command
+def stream_sealed(
+    spark,
+    batches: str,
+    location: str,
+    messages: str | None = None,
+    outbox: str | None = None,
+    grace_s: int = 60,
+    interval_s: float | None = None,
+):
+    """Fill ten-minute batch folders from posted records, and seal each once the feed has passed it."""
+    sealed = SealedBatches(spark, location, batches, grace_s=grace_s)
+    sealed.start(_posted(spark, messages, outbox, as_stream=True), _every(interval_s)).awaitTermination()
+    return sealed.read()
+
+
+@command
+def stream_series(
+    spark, table: str, series: str, progress: str, buckets: int | None = None, interval_s: float | None = None
+):
+    """Keep a bucketed copy of the table's per-second series, which analysis reads without a shuffle."""
+    rows, bucketed = _arriving(spark, table, "spread_books"), SeriesTable(spark, series, buckets)
+    start_batches(rows, bucketed.append, progress, _every(interval_s)).awaitTermination()
+
+
 @command
 def stream_alerts(
-    spark, messages: str, rules: str, alerts: str, progress: str, interval_s: float | None = None
+    spark,
+    rules: str,
+    alerts: str,
+    progress: str,
+    messages: str | None = None,
+    outbox: str | None = None,
+    interval_s: float | None = None,
 ):
     """Append an alert for each arriving record whose spread is above its book's threshold."""
-    posted, thresholds = _arriving(spark, messages, "spread_messages"), _thresholds(spark, rules)
+    posted, thresholds = _posted(spark, messages, outbox, as_stream=True), _thresholds(spark, rules)
     monitors.start_alerts(posted, thresholds, alerts, progress, _every(interval_s)).awaitTermination()
 
 
+@command
+def stream_notify(
+    spark,
+    rules: str,
+    decisions: str,
+    progress: str,
+    messages: str | None = None,
+    outbox: str | None = None,
+    cooldown_s: int = COOLDOWN_S,
+    interval_s: float | None = None,
+):
+    """Decide for each arriving alert whether it notifies, is suppressed by a notification, or is late."""
+    posted = _posted(spark, messages, outbox, as_stream=True, max_bytes=cooldown.MAX_BATCH_BYTES)
+    thresholds = _thresholds(spark, rules)
+    cooldown.start_cooldown(posted, thresholds, decisions, progress, _every(interval_s), cooldown_s).awaitTermination()
+
+
+@command
+def stream_ruled_alerts(spark, table: str, rules: str, location: str, interval_s: float | None = None):
+    """Follow the table and a folder of rules as two streams, and show the alerts that stand."""
+    live, rows = RuledAlerts(spark, location), _arriving(spark, table, "spread_books")
+    live.start(rows, _arriving(spark, rules, "alert_rules"), _every(interval_s)).awaitTermination()
+    return live.read()
+
+
 @command
 def monitor(
-    spark, view: View, source: str, location: str, rules: str | None = None, interval_s: float | None = None
+    spark,
+    view: View,
+    location: str,
+    source: str | None = None,
+    outbox: str | None = None,
+    rules: str | None = None,
+    interval_s: float | None = None,
 ):
     """Bring a live view up to date and show it.
 
-    The source of posted-stats, latest-quotes and silent-books is a folder of posted messages. That
-    of the others is the spread table. The alert views need --rules.
+    The source of posted-stats, latest-quotes, silent-books and alert-board is a folder of posted messages,
+    or an --outbox instead. That of the others is the spread table. The alert views need --rules.
     """
     build, table = {
         "sliding-stats": (monitors.SlidingStats, "spread_books"),
         "posted-stats": (monitors.PostedStats, "spread_messages"),
         "latest-quotes": (monitors.LatestQuotes, "spread_messages"),
         "silent-books": (monitors.SilentBooks, "spread_messages"),
+        "alert-board": (monitors.SpreadBoard, "spread_messages"),
         "alert-episodes": (monitors.AlertEpisodes, "spread_books"),
         "alert-context": (monitors.AlertContext, "spread_books"),
         "alert-notifications": (monitors.Notifications, "spread_books"),
     }[view]
+    if (source is None) == (outbox is None) or (outbox and table != "spread_messages"):
+        raise SystemExit("Pass either --source or, for a view of posted messages, --outbox")
+    stream = read_outbox(spark, outbox, as_stream=True) if outbox else _arriving(spark, source, table)
     live = build(_thresholds(spark, rules) if view.startswith("alert") else spark, location)
-    live.start(_arriving(spark, source, table), _every(interval_s)).awaitTermination()
+    live.start(stream, _every(interval_s)).awaitTermination()
     return live.read()
 
 

@@ -22,12 +22,20 @@ from spreadlake.sources.exchange import Fetch
 
 log = logging.getLogger(__name__)
 
+SHIFT_S = 10
+LEAD_S = 8
+
 # A shift that is still landing, the current one and the next may run at the same time.
 _OVERLAPPING_SHIFTS = 3
 
 
 def poll_continuously(
-    runs: DataFrame, fetch: Fetch, landing: str, stop: Event | None = None, shift_s: int = 10, lead_s: int = 8
+    runs: DataFrame,
+    fetch: Fetch,
+    landing: str,
+    stop: Event | None = None,
+    shift_s: int = SHIFT_S,
+    lead_s: int = LEAD_S,
 ) -> None:
     """Fetch every book of the running collectors once per second, until `stop` is set.
 

@@ -4,8 +4,9 @@ import pytest
 
 from spreadlake import cli
 from spreadlake.plans import catalog
+from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.database import embedded_database
-from tests.support import lines_under, messages, quote, record, responses, snapshot
+from tests.support import lines_under, messages, quote, record, responses, snapshot, spread_rows, tuples
 
 
 @pytest.fixture
@@ -87,3 +88,30 @@ def test_records_pass_through_a_database_to_an_export(spark, run, tmp_path):
             run(f"stream-ingest --messages @/posted {table} --quarantine @/bad --progress @/progress")
         name = run(f"export {table} --root @/out --now 2025-01-01T00:05:00").splitlines()[-1]
     assert lines_under(tmp_path / "out" / name) == ["2025-01-01T00:00:00+00:00,dov_pel,10.0,10.01,0.1"]
+
+
+def test_rows_expire_into_the_lake_and_come_back(spark, run, tmp_path):
+    table, rows = SpreadTable(spark, f"{tmp_path}/table"), [quote(-1, spread=0.9), quote(-1, spread=0.9), quote(5)]
+    table.append(spread_rows(spark, rows))
+    run("stream-series --table @/table --series @/series --progress @/progress --buckets 2")
+    assert "|6 " in run("context --series @/series --rules %alert_rules --start 2024-12-31 --end 2025-01-02")
+    run("expire --table @/table --lake @/lake --cutoff 2025-01-01")
+    assert "hour=2024-12-31T23" in run("spent-files --table @/table")
+    run("backfill --table @/table --root @/batches")
+    assert len(lines_under(tmp_path / "batches")) == 1
+    run("restore --batches @/batches --lake @/lake --table @/table --quarantine @/bad")
+    assert tuples(table.read()) == rows
+    assert run("scan-alerts --table @/table --rules %alert_rules --lake @/lake").count("dov_pel") == 2
+
+
+def test_alerts_notifications_seals_and_views_follow_the_outbox(spark, run, tmp_path):
+    responses(spark, [snapshot(ask="19"), snapshot(ask="20"), "{"]).write.parquet(f"{tmp_path}/landed")
+    run("stream-collect --responses @/landed --outbox @/outbox --quarantine @/bad --progress @/p1 --counts @/counts")
+    assert "no_payload" in run("outcomes --counts @/counts")
+    run("stream-alerts --outbox @/outbox --rules %alert_rules --alerts @/alerts --progress @/p2")
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == 2
+    run("stream-notify --outbox @/outbox --rules %alert_rules --decisions @/decisions --progress @/p3")
+    assert tuples(spark.read.parquet(f"{tmp_path}/decisions").select("outcome")) == [("late",)] * 2
+    assert "spread_book_20250101001000" in run("stream-sealed --outbox @/outbox --batches @/batches --location @/seals")
+    assert "13.51" in run("monitor --view alert-board --outbox @/outbox --location @/view --rules %alert_rules")
+    assert "19.0" in run("book-changes --responses @/landed --as-of 2025-01-02")
