@@ -8,6 +8,15 @@ SALTS = 64
 _TEXT_BYTES_PER_ROW = 64
 
 
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Measure a table. Each element of a list counts as a row, and so do every 64 bytes of its texts."""
+    lists = [F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
+    texts = [F.octet_length(F.col(name).cast("string")) for name, kind in table.dtypes if "string" in kind]
+    extras = [*lists, *(F.floor(n_bytes / _TEXT_BYTES_PER_ROW) for n_bytes in texts)]
+    size = sum((F.coalesce(extra, F.lit(0)) for extra in extras), F.lit(1))
+    return (table.agg(F.sum(size)).first()[0] or 0) <= max_rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -17,15 +26,10 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a narrow `table` that is unique on `keys`.
 
-    The table is measured first, so pin it if it is costly. Each element of a list counts as a row,
-    and so do every 64 bytes of a text, also of those in a list. A small table is broadcast. A larger one
-    is repeated per salt, and the rows of each key are spread over the salts by their content.
+    The table is measured first, so pin it if it is costly. A small one is broadcast. A larger one is
+    repeated per salt, and the rows of each key are spread over the salts by their content.
     """
-    lists = [F.array_size(name) for name, kind in table.dtypes if kind.startswith("array")]
-    texts = [F.octet_length(F.col(name).cast("string")) for name, kind in table.dtypes if "string" in kind]
-    extras = [*lists, *(F.floor(n_bytes / _TEXT_BYTES_PER_ROW) for n_bytes in texts)]
-    size = sum((F.coalesce(extra, F.lit(0)) for extra in extras), F.lit(1))
-    if (table.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_rows:
+    if fits_broadcast(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), keys, how)
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

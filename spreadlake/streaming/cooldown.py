@@ -27,7 +27,10 @@ MAX_BATCH_BYTES = 256 * 2**20
 
 DECISION = "message_id BIGINT, book STRING, received_at TIMESTAMP, spread DOUBLE, outcome STRING, silenced_by BIGINT"
 
-_DECIDED = "book STRING, message_id BIGINT, received_us BIGINT, spread DOUBLE, is_late BOOLEAN, silenced_by BIGINT"
+_DECIDED = (
+    "book STRING, message_id BIGINT, received_us BIGINT, spread DOUBLE, is_late BOOLEAN, "
+    "is_suppressed BOOLEAN, silenced_by BIGINT"
+)
 _LAST_NOTIFICATION = "received_us BIGINT, message_id BIGINT"
 _LONG_AGO = (-(2**62), 0)
 _ROWS_PER_FRAME = 100_000
@@ -38,18 +41,18 @@ def _decide(cooldown_us: int, key: tuple, frames: Iterator[pd.DataFrame], state:
     alerts = pd.concat(frame.drop(columns="book") for frame in frames)
     alerts = alerts.sort_values(["is_late", "received_us", "message_id"], ignore_index=True)
     arrivals = alerts["received_us"].to_numpy()[: np.count_nonzero(~alerts["is_late"])]
-    silenced_by = pd.arrays.IntegerArray(np.zeros(len(alerts), np.int64), mask=np.ones(len(alerts), bool))
+    is_suppressed, silenced_by = np.zeros(len(alerts), bool), np.zeros(len(alerts), np.int64)
 
     (notified_us, notified_id), place = state.getOption or _LONG_AGO, 0
     while place < len(arrivals):
         due = max(int(np.searchsorted(arrivals, notified_us + cooldown_us)), place)
-        silenced_by[place:due] = notified_id
+        is_suppressed[place:due], silenced_by[place:due] = True, notified_id
         if due < len(arrivals):
             notified_us, notified_id = int(arrivals[due]), int(alerts["message_id"].iat[due])
             state.update((notified_us, notified_id))
         place = due + 1
 
-    alerts["silenced_by"] = silenced_by
+    alerts["is_suppressed"], alerts["silenced_by"] = is_suppressed, silenced_by
     for start in range(0, len(alerts), _ROWS_PER_FRAME):
         yield alerts[start : start + _ROWS_PER_FRAME].assign(book=key[0])
 
@@ -69,14 +72,15 @@ def decide_alerts(
     """
     received_us = F.unix_micros("received_at")
     is_late = (received_us - F.unix_micros(event_time("orderbook_timestamp")) > late_s * MICROS).eqNullSafe(True)
-    outcome = F.when(F.col("is_late"), "late").when(F.isnull("silenced_by"), "notified").otherwise("suppressed")
+    outcome = F.when(F.col("is_late"), "late").when(F.col("is_suppressed"), "suppressed").otherwise("notified")
+    silenced_by = F.when(F.col("is_suppressed"), F.col("silenced_by"))
     decide = partial(_decide, cooldown_s * MICROS)
     return (
         above_threshold(accepted_records(messages), thresholds)
         .select("book", "message_id", received_us.alias("received_us"), "spread", is_late.alias("is_late"))
         .groupBy("book")
         .applyInPandasWithState(decide, _DECIDED, _LAST_NOTIFICATION, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({"received_at": F.timestamp_micros("received_us"), "outcome": outcome})
+        .withColumns({"received_at": F.timestamp_micros("received_us"), "outcome": outcome, "silenced_by": silenced_by})
         .select("message_id", "book", "received_at", "spread", "outcome", "silenced_by")
     )
 

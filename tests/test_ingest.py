@@ -35,6 +35,7 @@ from tests.support import (
     spread_rows,
     stamp,
     tuples,
+    visible_files,
 )
 
 
@@ -117,6 +118,28 @@ def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
         assert due <= requested <= float(called) - T0 + 1e-5 < due + 1
 
 
+def test_polling_goes_on_after_a_shift_has_failed(spark, tmp_path, monkeypatch, caplog):
+    shifts, stop = [], threading.Event()
+
+    def poll(runs, fetch, landing, period, change_id, n_tasks):
+        shifts.append(period)
+        if len(shifts) == 1:
+            raise OSError("storage is down")
+        if len(shifts) == 5:
+            stop.set()
+
+    monkeypatch.setattr("spreadlake.streaming.polling.poll_order_books", poll)
+    poll_continuously(collector(spark, "a_b", 0, None), None, str(tmp_path), stop, shift_s=1, lead_s=1)
+    assert len(shifts) >= 5 and "Outage" in caplog.text and "storage is down" in caplog.text
+
+
+def test_unordered_rows_give_one_file_per_quiet_hour(spark, tmp_path):
+    rows = [quote(second) for second in range(0, 20 * 3_600, 60)] + [("2025-01-01T00:00:00 junk", "b", 1.0, 1.0, 0.0)]
+    SpreadTable(spark, str(tmp_path)).append(spread_rows(spark, rows).repartition(16))
+    hours = [f"hour=2025-01-01T{hour:02d}" for hour in range(20)]
+    assert [file.parent.name for file in visible_files(tmp_path)] == [*hours, "hour=invalid"]
+
+
 def test_http_get_signs_requests_and_keeps_refusals(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(

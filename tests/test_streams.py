@@ -1,15 +1,14 @@
 """Streaming jobs: crashes within a batch, late rows, and the cuts between batches."""
 
-import itertools
+import os
 import random
+import time
 from collections import Counter
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
@@ -24,15 +23,13 @@ from spreadlake.sources.lake import read_batches, read_lake
 from spreadlake.sources.landing import read_landing
 from spreadlake.sources.tables import read_table
 from spreadlake.streaming import ingest, monitors
+from tests.feeds import Feed, posted
 from tests.support import (
     NEW_YEAR,
-    arrow_table,
     assert_same_rows,
     frame,
     in_order,
-    moment,
     quote,
-    record,
     run_sql,
     snapshot,
     spread_rows,
@@ -42,37 +39,6 @@ from tests.support import (
 )
 
 
-class Feed:
-    """A landing folder, and a job that is started anew for each delivery."""
-
-    def __init__(self, spark, folder: Path, table: str, start):
-        self.spark, self.folder, self.schema, self.start = spark, folder / "landing", TABLES[table], start
-        self.numbers = itertools.count()
-        self.folder.mkdir()
-
-    def deliver(self, rows) -> None:
-        table = arrow_table(rows, self.schema) if isinstance(rows, list) else rows
-        pq.write_table(table, self.folder / f"{next(self.numbers)}.parquet")
-        self.resume()
-
-    def resume(self) -> None:
-        self.start(read_landing(self.spark, str(self.folder), self.schema), interval=None).awaitTermination()
-
-    def deliver_and_crash(self, rows) -> None:
-        with pytest.raises(StreamingQueryException, match="storage is down"):
-            self.deliver(rows)
-
-    def forget_last_commit(self, progress: Path) -> None:
-        """As if the job had died after all its writes, so that Spark repeats the batch."""
-        last = max((progress / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-        for path in (last, last.with_name(f".{last.name}.crc")):
-            path.unlink(missing_ok=True)
-
-
-def posted(number: int, arrival: float, row: tuple) -> tuple:
-    return number, moment(arrival), record(row)
-
-
 @pytest.fixture
 def places(tmp_path) -> dict[str, str]:
     return {name: f"{tmp_path}/{name}" for name in ("quarantine", "progress")}
@@ -105,6 +71,18 @@ def test_the_lake_follows_the_table_and_files_late_rows_by_their_time(spark, tmp
     assert spark.read.parquet(places["quarantine"]).count() == 2
 
 
+def test_a_file_of_any_age_reaches_table_and_lake_once(spark, tmp_path, places):
+    table, lake = SpreadTable(spark, f"{tmp_path}/table"), f"{tmp_path}/lake"
+    job = partial(ingest.start_storing_responses, table=table, lake=lake, **places)
+    feed = Feed(spark, tmp_path, "book_responses", job)
+    for number, age_days in enumerate([0, 30, 10_000]):
+        file = feed.land([(number, 1, "b", NEW_YEAR, None, None, snapshot(time=stamp(number)))])
+        os.utime(file, (time.time() - age_days * DAY,) * 2)
+        feed.resume()
+    for rows in (table.read(), read_lake(spark, lake)):
+        assert tuples(rows.select("orderbook_timestamp")) == [(stamp(number),) for number in range(3)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, places):
     table = SpreadTable(spark, f"{tmp_path}/table")
     stream = read_landing(spark, table.location, TABLES["spread_books"])
