@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from itertools import pairwise
 
 _TOKEN = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -11,6 +12,15 @@ class MalformedExpression(ValueError):
     """The text is no licence expression."""
 
 
+def leading_expression(text: str) -> str:
+    """The start of an ASCII text up to where its sentence ends, or a word follows without an operator."""
+    sentence = re.split(r"\.(?:\s|$)", text, maxsplit=1)[0]
+    for token, following in pairwise(_TOKEN.finditer(sentence.lower())):
+        if token[0] not in ("(", *_PRECEDENCE) and following[0] not in (")", *_PRECEDENCE):
+            return sentence[: token.end()]
+    return sentence
+
+
 def to_postfix(expression: str) -> list[str]:
     """The identifiers and operators in lower case and postfix order; `with` binds most, `or` least."""
     output, waiting, expects_operand, previous = [], [], True, None

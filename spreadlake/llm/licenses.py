@@ -18,22 +18,25 @@ from pyspark.sql import DataFrame
 
 from spreadlake.llm.arrays import bounds_of
 from spreadlake.llm.corpus import whole_text, with_measures
-from spreadlake.llm.license_expressions import MalformedExpression, evaluate, licenses_in, to_postfix
+from spreadlake.llm.license_expressions import MalformedExpression, evaluate, leading_expression, licenses_in, to_postfix
 from spreadlake.llm.words import ALPHANUMERIC, Words
 
 TAG = "spdx license identifier"
 MALFORMED_TAG = "malformed-tag"
+RESERVATION = "all rights reserved"
 
 # Phrases and their labels. The places of the base phrases are also counted by themselves.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", RESERVATION: "reserved"}
+# The names of the Creative Commons attribution licence, and the usual spellings of its restrictions.
+_ATTRIBUTION = ("cc by", "cc attribution", "creative commons by", "creative commons attribution", "org licenses by")
+_RESTRICTIONS = {
+    "cc-by-sa": ("sa", "sharealike", "share alike"),
+    "cc-by-nd": ("nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative works"),
+    "cc-by-nc": ("nc", "noncommercial", "non commercial"),
+}
 NOTICE_PHRASES = {
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
+    **dict.fromkeys(_ATTRIBUTION[1:], "cc-by"),
+    **{f"{name} {term}": label for name in _ATTRIBUTION for label, terms in _RESTRICTIONS.items() for term in terms},
     "cc0": "cc0",
     "released into the public domain": "unlicense",
     "mit license": "mit",
@@ -58,6 +61,9 @@ _FREEDOM = {
 }
 _EXCEPTIONS = dict.fromkeys(["classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note"], 0.6)
 
+# "All rights reserved" closes the copyright line of many a free licence. A grant this near outranks it.
+_NOTICE_WORDS = 25
+
 _FOLD = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
 _EXPRESSION = re.compile(rb"[ \t]*:?([A-Za-z0-9.+:() \t-]*)")
 _COLUMNS = (
@@ -121,30 +127,35 @@ def _judge(words: Words, text: int, hits: list[_Hit], policy: Policy) -> dict:
     """The findings of one text. A phrase inside a longer one keeps its label but does not score."""
     base = [hit for hit in hits if hit.phrase in BASE_PHRASES]
     base_labels = {BASE_PHRASES[hit.phrase] for hit in base}
-    labels, values, expressions, reach = set(base_labels), [], [], -1
+    labels, values, expressions, reach = set(base_labels), {}, [], -1
 
     tags = [hit for hit in hits if hit.phrase == TAG]
     limits = [words.starts[tag.first] for tag in tags[1:]] + [len(words.data)]
-    tagged = set()
+    tagged, grants = set(), []
     for tag, limit in zip(tags, limits):
         found = _EXPRESSION.match(words.data, words.ends[tag.last], limit)
-        expressions.append(found[1].decode().strip(" \t.-"))
+        written = leading_expression(found[1].decode())
+        expressions.append(written.strip(" \t.-"))
         try:
             postfix = to_postfix(expressions[-1])
         except MalformedExpression:
             labels.add(MALFORMED_TAG)
-            values.append(policy.unknown)
+            values[tag] = policy.unknown
             continue
         labels.update(map(policy.label_of, licenses_in(postfix)))
-        values.append(evaluate(postfix, policy.freedom_of, policy.granted_by))
-        tagged.update(range(tag.last, np.searchsorted(words.starts, found.end())))
+        values[tag] = evaluate(postfix, policy.freedom_of, policy.granted_by)
+        grants.append(tag)
+        tagged.update(range(tag.last, np.searchsorted(words.starts, found.start(1) + len(written))))
 
     for hit in hits:
         if label := BASE_PHRASES.get(hit.phrase) or NOTICE_PHRASES.get(hit.phrase):
             labels.add(label)
             if hit.last > reach and hit.first not in tagged:
-                values.append(policy.freedom_of(label))
+                values[hit] = policy.freedom_of(label)
+                grants += [hit] * (hit.phrase != RESERVATION)
             reach = max(reach, hit.last)
+    granted = {word for grant in grants for word in range(grant.first - _NOTICE_WORDS, grant.last + _NOTICE_WORDS)}
+    binding = (value for hit, value in values.items() if hit.phrase != RESERVATION or hit.first not in granted)
     places = [hit.first - int(words.bounds[text]) for hit in base]
     return {
         "n_base": len(base),
@@ -152,7 +163,7 @@ def _judge(words: Words, text: int, hits: list[_Hit], policy: Policy) -> dict:
         "last_word": max(places, default=None),
         "base_labels": ",".join(sorted(base_labels)),
         "labels": ",".join(sorted(labels)),
-        "score": min(values, default=policy.unknown),
+        "score": min(binding, default=policy.unknown),
         "expressions": expressions,
     }
 
@@ -175,7 +186,8 @@ def scan_licenses(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
       stands, and the words (from 0) at which the first and the last begin.
     - `base_labels`, `labels`: those of the base phrases, and those of all phrases and tags, each
       distinct, sorted and joined by commas.
-    - `score`: the freedom that the strictest statement leaves. `expressions`: the tags' texts.
+    - `score`: the freedom that the strictest statement leaves. "All rights reserved" does not count
+      within 25 words of a licence. `expressions`: the tags' texts, up to where prose goes on.
 
     A text without a statement, null or empty included, has no labels, null places and the policy's
     `unknown` score. A tag that cannot be parsed is labelled `malformed-tag` and counts as unknown.

@@ -65,7 +65,15 @@ def test_notices_and_tags_give_labels_and_the_strictest_score(spark):
         ("Released under the MIT License.", "mit", 0.9),
         ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc", 0.1),
         ("GNU Lesser General Public License", "gpl,lgpl", 0.6),
-        ("Apache License 2.0\nAll rights reserved.", "apache,reserved", 0.0),
+        (f"Apache License 2.0\n{prose(1, 30)}\nAll rights reserved.", "apache,reserved", 0.0),
+        ("(c) A Body. All rights reserved.\nRedistribution and use in source and binary forms", "bsd,reserved", 0.9),
+        ("All rights reserved. SPDX-License-Identifier: (", "malformed-tag,reserved", 0.0),
+        ("Creative Commons Attribution-NoDerivs 3.0", "cc-by,cc-by-nd", 0.1),
+        ("Creative Commons Attribution-Non-Commercial", "cc-by,cc-by-nc", 0.1),
+        ("Creative Commons Attribution-Share Alike", "cc-by,cc-by-sa", 0.4),
+        ("creativecommons.org/licenses/by-nc-sa/4.0", "cc-by,cc-by-nc", 0.1),
+        ("SPDX-License-Identifier: AGPL-3.0-only. And see the file COPYING.", "agpl", 0.3),
+        ("SPDX-License-Identifier: (MIT OR ISC) images under CC BY-ND", "cc-by,cc-by-nd,isc,mit", 0.1),
         ("/* SPDX-License-Identifier: (CC-BY-NC-4.0 OR MIT) */\nmore", "cc-by,cc-by-nc,mit", 0.9),
         ("<!-- SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note -->", "gpl", 0.6),
         ("SPDX-License-Identifier: MIT SPDX-License-Identifier: AGPL-3.0.", "agpl,mit", 0.3),
