@@ -1,5 +1,6 @@
 """Sparse, calibrated logistic models over feature sets, fitted on a bounded sample."""
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -7,12 +8,15 @@ import numpy as np
 from spreadlake.llm.arrays import starts_run
 from spreadlake.llm.quality_features import FeatureSets
 
-_MAX_STEPS = 100
+# A fit ends by its tolerance in a few dozen steps. One that has not by this many warns.
+_MAX_STEPS = 1_000
 _TOLERANCE = 0.02
 _RIDGE = 0.01
 # A feature must be at least this surprising (G statistic; about one in a thousand by chance).
 _MIN_EVIDENCE = 11
 _LASSO = 0.3
+_FIRST_ENTRANTS = 128
+_ROWS_PER_PRODUCT = 2_048
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -24,24 +28,41 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, lasso: float = 0.0) ->
 
     The `lasso` penalty is bounded by a parabola at each step. Without rows all weights are zero.
     """
-    inputs = np.column_stack([inputs, np.ones(len(labels), bool)]).astype(np.float32)
-    weights, penalised = np.zeros(inputs.shape[1]), np.arange(inputs.shape[1]) < inputs.shape[1] - 1
+    weights, penalties = np.zeros(inputs.shape[1] + 1), np.append(np.full(inputs.shape[1], lasso), 0)
     for step_number in range(_MAX_STEPS):
-        chances = sigmoid(inputs @ weights.astype(np.float32))
-        stiffness = _RIDGE + lasso * penalised / (np.abs(weights) + 0.5**step_number + 1e-3)
-        gradient = inputs.T @ (chances - labels).astype(np.float32) + stiffness * weights
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(stiffness), gradient)
+        stiffness = _RIDGE + penalties / (np.abs(weights) + 0.5**step_number + 1e-3)
+        gradient, curvature = stiffness * weights, np.diag(stiffness)
+        for start in range(0, len(labels), _ROWS_PER_PRODUCT):
+            rows, wanted = (values[start : start + _ROWS_PER_PRODUCT] for values in (inputs, labels))
+            rows = np.column_stack([rows, np.ones(len(rows), bool)]).astype(np.float32)
+            chances = sigmoid(rows @ weights.astype(np.float32))
+            gradient += rows.T @ (chances - wanted).astype(np.float32)
+            rows *= np.sqrt(chances * (1 - chances))[:, None]
+            curvature += rows.T @ rows
+        step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(step).max() / 2)
         if np.abs(step).max() < _TOLERANCE:
-            break
+            return weights
+    warnings.warn(f"A logistic fit has not converged in {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     return weights
 
 
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt scaling of one or more columns of held-out log-odds, with smoothed targets."""
+    """Platt scaling of columns of held-out log-odds, with smoothed targets.
+
+    No slope is negative: a column that would count against its own verdict is left out.
+    """
     n_positive, n_negative = labels.sum(), len(labels) - labels.sum()
-    return fit_logistic(log_odds, np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)))
+    targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
+    is_used = np.ones(log_odds.shape[1], bool)
+    while (weights := fit_logistic(log_odds * is_used, targets))[:-1].min() < 0:
+        is_used[np.argmin(weights[:-1])] = False
+    return weights
+
+
+def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
+    """The mean surprise at the labels, in nats; 0 without any."""
+    return float(np.logaddexp(0, log_odds * (1 - 2 * labels)).sum() / max(len(labels), 1))
 
 
 class LinearModel(NamedTuple):
@@ -59,11 +80,11 @@ class LinearModel(NamedTuple):
 
 
 class Learner:
-    """Fits models on subsets of one sample's rows, each on the features that tell most about its label."""
+    """Fits models on subsets of one sample's rows, each on all features that tell about its label."""
 
-    def __init__(self, parts: list[FeatureSets], max_features: int):
+    def __init__(self, parts: list[FeatureSets]):
         """The sample comes in parts and stays so, which keeps every temporary array small."""
-        self._n_rows, self._max_features, self._parts = 0, max_features, []
+        self._n_rows, self._parts = 0, []
         listed = np.concatenate([np.zeros(0, np.int32), *(part.features for part in parts)])
         listed.sort()
         is_repeat = ~starts_run(listed)
@@ -76,20 +97,41 @@ class Learner:
             self._n_rows += part.n_rows
 
     def fit(self, labels: np.ndarray) -> tuple[LinearModel, np.ndarray]:
-        """A model of the rows whose label is 0 or 1, not NaN, and its log-odds for all rows."""
-        evidence = self._evidence(labels)
-        best = np.argsort(-evidence, kind="stable")[: self._max_features]
-        chosen = np.sort(best[evidence[best] >= _MIN_EVIDENCE])
+        """A model of the rows whose label is 0 or 1, not NaN, and its log-odds for all rows.
+
+        Features join in waves, the most telling first. Many only repeat what others say, so a later one
+        must also be evident in the errors that are left (a score test). The waves go on until no such
+        feature remains, however many have joined.
+        """
+        known, evidence = ~np.isnan(labels), self._evidence(labels)
+        is_waiting, chosen = evidence >= _MIN_EVIDENCE, np.zeros(0, np.int64)
+        evident = np.flatnonzero(is_waiting)
+        while True:
+            entrants = evident[np.argsort(-evidence[evident], kind="stable")[: max(_FIRST_ENTRANTS, len(chosen))]]
+            is_waiting[entrants], chosen = False, np.union1d(chosen, entrants)
+            inputs = self._columns(chosen)
+            *weights, bias = fit_logistic(inputs[known], labels[known], _LASSO)
+            model = LinearModel(self._features[chosen], np.array(weights), bias)
+            log_odds = np.einsum("rc,c->r", inputs, model.weights) + bias
+            chances = sigmoid(log_odds)
+            pulls = np.maximum(np.abs(self._sums(np.nan_to_num(labels - chances))) - _LASSO, 0)
+            evidence = pulls**2 / (self._sums(known * chances * (1 - chances)) + _RIDGE)
+            if not len(evident := np.flatnonzero(is_waiting & (evidence >= _MIN_EVIDENCE))):
+                return model, log_odds
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of a value of the rows that have it."""
+        sums = (np.bincount(kinds, values[owners], len(self._features)) for owners, kinds in self._parts)
+        return sum(sums, np.zeros(len(self._features)))
+
+    def _columns(self, chosen: np.ndarray) -> np.ndarray:
         columns = np.full(len(self._features), -1, np.int32)
         columns[chosen] = np.arange(len(chosen))
         inputs = np.zeros((self._n_rows, len(chosen)), bool)
         for owners, kinds in self._parts:
             present = np.flatnonzero(columns[kinds] >= 0)
             inputs[owners[present], columns[kinds[present]]] = True
-        known = ~np.isnan(labels)
-        *weights, bias = fit_logistic(inputs[known], labels[known], _LASSO)
-        model = LinearModel(self._features[chosen], np.array(weights), bias)
-        return model, inputs @ model.weights.astype(np.float32) + bias
+        return inputs
 
     def _evidence(self, labels: np.ndarray) -> np.ndarray:
         """The G statistic of each feature's two-by-two table with the label."""

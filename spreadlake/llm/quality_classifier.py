@@ -4,6 +4,7 @@ For each label there is one classifier on a document's content and one on its pa
 pass both score every unlabelled document. Where one is confident and the other undecided, the
 first one's verdict becomes a training label for the second. Both are calibrated on true labels that
 they were not fitted on, and a last regression on those weighs the two views against each other.
+What the views have taught each other about a label is kept only if it does not raise that held-out loss.
 
 The bounded training sample stays in the shared folder and is fitted in a task, so the application
 holds nothing but the weights.
@@ -22,20 +23,22 @@ from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import release_memory, starts_run
 from spreadlake.llm.corpus import ROW_KEY, arrow_schema, row_key, settle, whole_text, with_measures
-from spreadlake.llm.logistic import Learner, LinearModel, fit_calibration, sigmoid
+from spreadlake.llm.logistic import Learner, LinearModel, fit_calibration, log_loss, sigmoid
 from spreadlake.llm.quality_features import VIEWS, FeatureSets, view_features
 
 LABELS = ("quality", "toxic")
 
 _N_FOLDS = 3
 _ROWS_PER_PART = 2_000
+# Losses closer than this differ only by where the fits stopped.
+_SAME_LOSS = 1e-4
 # The column of the sample that holds what a view is to learn about a label.
 _TARGETS = {(label, view): f"{label}_{view}" for label, view in product(LABELS, VIEWS)}
 _FEATURE_COLUMNS = ", ".join(f"{view} array<int>" for view in VIEWS)
 _LESSON_COLUMNS = ", ".join(f"{target} double" for target in _TARGETS.values())
 _MODEL_COLUMNS = (
     "label string, view string, features array<int>, weights array<double>, bias double, "
-    "blend array<double>, n_taught long"
+    "blend array<double>, loss double, n_taught long"
 )
 
 
@@ -49,14 +52,18 @@ class CoTraining:
     max_taught: int = 2_000
     n_exchanges: int = 2
     confidence: float = 0.98
-    max_features: int = 256
 
 
 class LabelModel(NamedTuple):
-    """The calibrated model of each view, and the weights of the views followed by a bias."""
+    """The calibrated model of each view, and the weights of the views followed by a bias.
+
+    `loss` is that on held-out true labels, and `n_taught` counts the pseudo-labels that each view got.
+    """
 
     views: dict[str, LinearModel]
     blend: np.ndarray
+    loss: float
+    n_taught: dict[str, int]
 
     def view_log_odds(self, rows: dict[str, FeatureSets]) -> dict[str, np.ndarray]:
         return {view: model.log_odds(rows[view]) for view, model in self.views.items()}
@@ -67,11 +74,15 @@ class LabelModel(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A trained classifier; `n_taught` counts the pseudo-labels that each view got from the other."""
+    """A trained classifier."""
 
     labels: dict[str, LabelModel]
     metadata: Sequence[str]
-    n_taught: dict[str, int]
+
+    @property
+    def n_taught(self) -> dict[str, int]:
+        """The pseudo-labels that each view got from the other."""
+        return {view: sum(model.n_taught[view] for model in self.labels.values()) for view in VIEWS}
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `p_quality`, `p_toxic`, `score` (good and not toxic) and `kept`. Nothing is shuffled.
@@ -149,14 +160,15 @@ def _fit_label(learners: dict[str, Learner], truth: np.ndarray, taught: dict[str
             hidden = labels.copy()
             hidden[known[fold::_N_FOLDS]] = np.nan
             held_out[fold::_N_FOLDS, number] = learner.fit(hidden)[1][known[fold::_N_FOLDS]]
-        slope, shift = fit_calibration(held_out[:, number], truth[known])
+        slope, shift = fit_calibration(held_out[:, [number]], truth[known])
         held_out[:, number] = slope * held_out[:, number] + shift
         model = learner.fit(labels)[0]
         views[view] = LinearModel(model.features, slope * model.weights, slope * model.bias + shift)
-    return LabelModel(views, fit_calibration(held_out, truth[known]))
+    blend, n_taught = fit_calibration(held_out, truth[known]), {view: np.isfinite(taught[view]).sum() for view in VIEWS}
+    return LabelModel(views, blend, log_loss(held_out @ blend[:-1] + blend[-1], truth[known]), n_taught)
 
 
-def _fit_sample(max_features: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_sample(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per label and view, fitted on each text of the sample once and in a fixed order."""
     parts = list(batches)
     if not parts:
@@ -166,7 +178,7 @@ def _fit_sample(max_features: int, schema: pa.Schema, batches: Iterator[pa.Recor
     sample = sample.filter(starts_run(sample["text_hash"].to_numpy()))
     is_labelled = sample["exchange"].to_numpy() == 0
     targets = {key: sample[target].to_numpy() for key, target in _TARGETS.items()}
-    learners = {view: Learner(_in_parts(sample, view), max_features) for view in VIEWS}
+    learners = {view: Learner(_in_parts(sample, view)) for view in VIEWS}
     del sample
     release_memory()
     rows = []
@@ -174,24 +186,23 @@ def _fit_sample(max_features: int, schema: pa.Schema, batches: Iterator[pa.Recor
         taught = {view: targets[label, view][~is_labelled] for view in VIEWS}
         model = _fit_label(learners, targets[label, VIEWS[0]][is_labelled], taught)
         for view, linear in model.views.items():
-            n_taught = int(np.isfinite(taught[view]).sum())
-            rows.append(dict(zip(schema.names, (label, view, *linear, model.blend, n_taught))))
+            rows.append(dict(zip(schema.names, (label, view, *linear, model.blend, model.loss, model.n_taught[view]))))
     del learners
     release_memory()
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _fit(sample: DataFrame, settings: CoTraining) -> QualityModel:
-    """The model of a sample. An empty one gives no weights, and so even odds for every document."""
-    fit = partial(_fit_sample, settings.max_features, arrow_schema(_MODEL_COLUMNS))
-    views = {label: dict.fromkeys(VIEWS, LinearModel(np.zeros(0, np.int32), np.zeros(0), 0.0)) for label in LABELS}
-    blends, n_taught = dict.fromkeys(LABELS, np.zeros(len(VIEWS) + 1)), dict.fromkeys(VIEWS, 0)
+def _fit(sample: DataFrame) -> dict[str, LabelModel]:
+    """The model of each label. An empty sample gives no weights, and so even odds for every document."""
+    nothing = LinearModel(np.zeros(0, np.int32), np.zeros(0), 0.0)
+    blank = LabelModel(dict.fromkeys(VIEWS, nothing), np.zeros(len(VIEWS) + 1), 0.0, dict.fromkeys(VIEWS, 0))
+    models, fit = dict.fromkeys(LABELS, blank), partial(_fit_sample, arrow_schema(_MODEL_COLUMNS))
     for row in sample.coalesce(1).mapInArrow(fit, _MODEL_COLUMNS).collect():
-        views[row.label][row.view] = LinearModel(np.array(row.features, np.int32), np.array(row.weights), row.bias)
-        blends[row.label] = np.array(row.blend)
-        n_taught[row.view] += row.n_taught
-    models = {label: LabelModel(views[label], blends[label]) for label in LABELS}
-    return QualityModel(models, settings.metadata, n_taught)
+        linear = LinearModel(np.array(row.features, np.int32), np.array(row.weights), row.bias)
+        so_far = models[row.label]
+        n_taught = so_far.n_taught | {row.view: row.n_taught}
+        models[row.label] = LabelModel(so_far.views | {row.view: linear}, np.array(row.blend), row.loss, n_taught)
+    return models
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
@@ -214,9 +225,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     truth = {target: F.col(label) for (label, _), target in _TARGETS.items()}
     sample = _as_sample(labelled.withColumns(truth), 0, settings.max_labelled)
 
-    model = _fit(sample, settings)
+    models = _fit(sample)
     for exchange in range(1, settings.n_exchanges + 1):
-        certainty = partial(_certainty, model.labels, settings.confidence)
+        certainty = partial(_certainty, models, settings.confidence)
         teachable = (
             with_measures(pages, certainty, "certainty double", *inputs)
             .where(F.col("certainty") < np.inf)
@@ -228,9 +239,14 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
         chosen = settle(least_sure.select(*ROW_KEY).distinct())
         if chosen.isEmpty():
             break
-        lessons = partial(_examples, model.labels, settings.confidence)
+        lessons = partial(_examples, models, settings.confidence)
         columns = f"{_FEATURE_COLUMNS}, {_LESSON_COLUMNS}"
         taught = with_measures(pages.join(F.broadcast(chosen), ROW_KEY), lessons, columns, *inputs)
-        sample = sample.unionByName(_as_sample(taught, exchange, settings.max_taught))
-        model = _fit(sample, settings)
-    return model
+        added = _as_sample(taught, exchange, settings.max_taught)
+        tried = _fit(sample.unionByName(added))
+        better = {label: model for label, model in tried.items() if model.loss <= models[label].loss + _SAME_LOSS}
+        if not better:
+            break
+        unlearned = {target: F.lit(np.nan) for (label, _), target in _TARGETS.items() if label not in better}
+        models, sample = models | better, sample.unionByName(added.withColumns(unlearned))
+    return QualityModel(models, settings.metadata)

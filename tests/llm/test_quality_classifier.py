@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spreadlake.llm.corpus import read_corpus_table
-from spreadlake.llm.logistic import fit_logistic, sigmoid
+from spreadlake.llm import logistic
+from spreadlake.llm.corpus import read_corpus_table, row_key
+from spreadlake.llm.logistic import Learner, fit_calibration, fit_logistic, log_loss, sigmoid
 from spreadlake.llm.quality_classifier import CoTraining, train_quality_model
-from spreadlake.llm.quality_features import content_features
+from spreadlake.llm.quality_features import VIEWS, FeatureSets, content_features, view_features
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
 LABEL_COLUMNS = "doc_id long, quality int, toxic int"
@@ -22,6 +23,72 @@ def test_the_fit_recovers_known_weights_and_the_lasso_drops_noise():
     assert fit_logistic(inputs, labels, lasso=200)[2:4] == pytest.approx([0, 0], abs=0.02)
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_logistic(np.eye(2), np.array([0, 1]))
+
+
+def test_no_view_counts_against_its_own_verdict():
+    draw = np.random.default_rng(1)
+    log_odds = draw.normal(size=(5_000, 2))
+    labels = (draw.random(5_000) < sigmoid(log_odds @ [2, -1])).astype(float)
+    first, second, _ = fit_calibration(log_odds, labels)
+    assert first > 1 and second == 0
+
+
+def test_a_thousand_telling_words_are_all_learned():
+    """Each stands in seven of the positive third of the rows, which is just enough to be evident."""
+    rows, draw = np.arange(21_000), np.random.default_rng(2)
+    telling, idle = (rows[::3], rows[::3] // 3 % 1_000), (np.repeat(rows, 20), draw.integers(1_000, 1_500, 420_000))
+    model, _ = Learner([FeatureSets.of(len(rows), [telling, idle])]).fit((rows % 3 == 0).astype(float))
+    one_word_each = FeatureSets.of(1_500, [(np.arange(1_500), np.arange(1_500))])
+    assert (model.log_odds(one_word_each) > 0).tolist() == [True] * 1_000 + [False] * 500
+
+
+def plain_co_training(texts: list[str], truth: np.ndarray) -> tuple[np.ndarray, dict[str, int]]:
+    """The chances and the pseudo-labels per view after one exchange, in memory. The labelled texts come first."""
+    rows = view_features(pa.array(texts), pa.array([[]] * len(texts), pa.list_(pa.int32())))
+    known, sure = np.arange(len(truth)), np.log(0.98 / 0.02)
+
+    def train(targets: dict) -> tuple[float, np.ndarray, dict]:
+        held_out, verdicts = np.zeros((len(truth), 2)), {}
+        for column, view in enumerate(VIEWS):
+            learner = Learner([rows[view]])
+            for fold in (known[start::3] for start in range(3)):
+                hidden = np.where(np.isin(np.arange(len(texts)), fold), np.nan, targets[view])
+                held_out[fold, column] = learner.fit(hidden)[1][fold]
+            slope, shift = fit_calibration(held_out[:, [column]], truth)
+            held_out[:, column] = slope * held_out[:, column] + shift
+            verdicts[view] = slope * learner.fit(targets[view])[1] + shift
+        *weights, bias = fit_calibration(held_out, truth)
+        chances = sigmoid(np.column_stack([*verdicts.values()]) @ weights + bias)
+        return log_loss(held_out @ weights + bias, truth), chances, verdicts
+
+    given = np.append(truth, np.full(len(texts) - len(truth), np.nan))
+    loss, _, verdicts = train(dict.fromkeys(VIEWS, given))
+    taught = {}
+    for pupil, teacher in (VIEWS, VIEWS[::-1]):
+        is_taught = np.isnan(given) & (abs(verdicts[teacher]) >= sure) & (abs(verdicts[pupil]) < sure)
+        taught[pupil] = np.where(is_taught, verdicts[teacher] > 0, given)
+    new_loss, chances, _ = train(taught)
+    assert new_loss <= loss + 1e-4
+    return chances, {view: np.isfinite(targets).sum() - len(truth) for view, targets in taught.items()}
+
+
+def test_pseudo_labels_and_scores_equal_those_of_a_plain_co_training(spark):
+    # Made-up spam: all of it is full of symbols, and half of it has a telltale word.
+    rows = [(n, prose(n, 60) + (" ###" * 30 + " jackpot" * (n % 8 == 0)) * (n % 4 == 0)) for n in range(900)]
+    documents, settings = with_clashes(frame(spark, rows), "kept", "p_toxic"), CoTraining(metadata=(), n_exchanges=1)
+    labels = spark.createDataFrame([(n, int(n % 4 > 0), None) for n in range(400)], LABEL_COLUMNS)
+    model = train_quality_model(documents, labels, settings)
+    scored = model.score(documents).orderBy(F.col("doc_id") >= 400, row_key()[1]).toPandas()
+    chances, n_taught = plain_co_training(scored.text.tolist(), (scored.doc_id[:400] % 4 > 0).to_numpy(float))
+    assert model.n_taught == n_taught and n_taught["content"] > 100
+    assert scored.p_quality.tolist() == pytest.approx(chances, abs=1e-3)
+    assert scored.columns.is_unique and scored.kept.dtype == bool and set(scored["an.odd name"]) == {"extra"}
+
+
 def test_held_out_documents_are_judged_well_with_calibrated_chances(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     documents, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
@@ -33,6 +100,8 @@ def test_held_out_documents_are_judged_well_with_calibrated_chances(spark, sampl
     # These labels are noisy: one in fifteen of the toxic ones is on a text without any insult.
     assert held_out.kept[held_out.toxic == 1].mean() < 0.1
     assert held_out.kept[held_out.quality == 0].mean() < 0.1
+    alone = train_quality_model(documents, labels.where(~is_held_out), CoTraining(n_exchanges=0))
+    assert all(model.labels[label].loss <= alone.labels[label].loss + 2e-4 for label in model.labels)
     assert held_out.score.mean() == pytest.approx(clean.mean(), abs=0.02)
 
 
