@@ -6,32 +6,60 @@ running sums of its shingles' weighted bits. A multi-index over blocks of the it
 many in all blocks at once. The exact weighted Jaccard similarity then verifies each candidate.
 
 A shingle weighs the bytes of its words, so runs of short, common words count for little.
+
+The texts are searched in one pass, against nothing but the items' fingerprints and a bit filter of their
+shingles. Only the candidate windows are shuffled, to meet the shingles of their items.
 """
 
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlake.llm.arrays import bounds_of, list_array, owners_of, ranges, starts_run, struct_array
+from spreadlake.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    list_array,
+    mix,
+    owners_of,
+    ranges,
+    starts_run,
+    struct_array,
+    sums_between,
+)
 from spreadlake.llm.bags import Bags, weighted_jaccard
 from spreadlake.llm.corpus import ROW_KEY, per_worker, row_key, settle, whole_text, with_measures
-from spreadlake.llm.words import ALPHANUMERIC, Words, slices
+from spreadlake.llm.words import ALPHANUMERIC, Words
+from spreadlake.operators.lookup import fits_broadcast, salted_join
+
+# A pass broadcasts 32 bytes for each of at most this many items, and a filter of at most 32 MB.
+ITEMS_PER_PASS = 1_000_000
 
-MAX_BROADCAST_BYTES = 4 << 20
+_MAX_FILTER_BITS = 28
+_SHINGLES_PER_STEP = 1 << 16
+_SHINGLE = np.dtype([("hash", "<u8"), ("weight", "<i8")])
+_ITEM = "size long, weight long, fingerprint long, item_shingles binary, hashes array<long>"
+_CANDIDATES = "candidates array<struct<item:long,first:long,window_size:long,starts:array<long>,shingles:binary>>"
 
-_MAX_WORD_WEIGHT = 32
-_FILTER_BITS = 22
-_SHINGLES_PER_STEP = 1 << 17
-_LEAKS = "array<struct<item_id:long,similarity:double,first_word:long,n_words:long>>"
+_UNUSUAL = r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]"
+_INVISIBLE = regex.compile(r"(?!\u200b)\p{Cf}")
+_SEPARATORS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
+# The scripts that are written without spaces between their words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. A verbatim item is always found, whatever its case and punctuation.
+    """What counts as a leak. A verbatim item is always found, whatever its case, spaces and punctuation.
 
     For an edited one the distance of the fingerprints is random: a window with a similarity of 0.7
     lies within the default radius 5 times in 6, one with 0.85 199 times in 200.
@@ -43,30 +71,50 @@ class Matching:
     block_bits: int = 8
 
 
+def _plain(text: str) -> str:
+    """A text in its compatibility form, with ASCII spaces between its words."""
+    folded = unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)).casefold()
+    return _UNSPACED.sub(r" \g<0> ", _SEPARATORS.sub(" ", folded))
+
+
+def _words(texts: pa.Array) -> Words:
+    is_unusual = pc.match_substring_regex(texts, _UNUSUAL)
+    plain = pa.array(map(_plain, texts.filter(is_unusual).to_pylist()), texts.type)
+    return Words.caseless(pc.replace_with_mask(texts, is_unusual, plain), ALPHANUMERIC)
+
+
 class Shingles:
-    """The hashes and weights of the shingles of some texts, in order, with the bounds of the texts."""
+    """The hashes and weights of the shingles of some texts, in order, with the bounds of the texts.
+
+    A text with words, but fewer than a shingle has, is one shingle as a whole.
+    """
 
     def __init__(self, texts: pa.Array, n_words: int):
-        words = Words.caseless(texts, ALPHANUMERIC)
-        first, self.hashes = words.ngrams(n_words)
-        weight_before = bounds_of(np.minimum(words.ends - words.starts, _MAX_WORD_WEIGHT))
-        self.weights = weight_before[first + n_words] - weight_before[first]
-        self.counts = np.maximum(words.counts - n_words + 1, 0)
+        words = _words(texts)
+        self.counts = np.maximum(words.counts - n_words + 1, words.counts > 0)
         self.bounds = bounds_of(self.counts)
-
-    def bags(self, starts: np.ndarray, size: int) -> Bags:
-        """The weighted set of each window."""
-        members = (starts[:, None] + np.arange(size)).ravel()
-        return Bags.of(len(starts), np.arange(len(members)) // size, self.hashes[members], self.weights[members])
+        first = ranges(words.bounds[:-1], self.counts)
+        ends = np.minimum(first + n_words, np.repeat(words.bounds[1:], self.counts))
+        combined, padded = np.zeros(len(first), np.uint64), np.append(words.hashes, np.zeros(n_words, np.uint64))
+        for step in range(n_words):
+            combined = combined * GOLDEN + padded[first + step] * (first + step < ends)
+        weight_before = bounds_of(words.ends - words.starts)
+        self.hashes, self.weights = mix(combined), weight_before[ends] - weight_before[first]
+
+    def packed(self, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The shingles of each stretch as one binary value."""
+        members = ranges(starts, sizes)
+        records = np.rec.fromarrays([self.hashes[members], self.weights[members]], _SHINGLE)
+        return binary_array(records.tobytes(), bounds_of(sizes) * _SHINGLE.itemsize).cast(pa.binary())
 
     def simhashes(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         """The fingerprint of each window, for ascending `starts`. Only shingles in a window are summed."""
         ends = starts + sizes
         n_new = ends - np.maximum(starts, np.append(0, ends[:-1]))
         members = ranges(ends - n_new, n_new)
-        bits = np.unpackbits(self.hashes[members].view(np.uint8)).reshape(-1, 64).astype(np.int32)
-        sums = np.zeros((len(members) + 1, 64), np.int32)
-        np.cumsum((2 * bits - 1) * self.weights[members, None].astype(np.int32), axis=0, out=sums[1:])
+        bits = np.unpackbits(self.hashes[members].view(np.uint8)).reshape(-1, 64).view(np.int8)
+        sums = np.zeros((len(members) + 1, 64), np.int64)
+        np.cumsum((2 * bits - 1) * self.weights[members, None], axis=0, out=sums[1:])
         last = np.cumsum(n_new)
         return np.packbits(sums[last] - sums[last - sizes] > 0).view(np.uint64)
 
@@ -74,8 +122,8 @@ class Shingles:
 class HammingIndex:
     """Finds all fingerprints of a group within a radius, by looking up each block of bits.
 
-    Some block differs in at most `radius // n_blocks` bits, so a fingerprint is filed under all
-    values that near to each of its blocks.
+    Some block differs in at most `radius // n_blocks` bits, so a query looks up all values that
+    near to each of its blocks.
     """
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int, block_bits: int):
@@ -83,10 +131,10 @@ class HammingIndex:
             raise ValueError("block_bits must be 8 or 16")
         self._fingerprints, self._radius, self._block_bits = fingerprints, radius, block_bits
         values = np.arange(1 << block_bits)
-        flips = values[np.bitwise_count(values) <= radius // (64 // block_bits)]
-        keys = self._keys(fingerprints, groups)[:, :, None] ^ flips
+        self._flips = values[np.bitwise_count(values) <= radius // (64 // block_bits)]
+        keys = self._keys(fingerprints, groups)
         order = np.argsort(keys, axis=None)
-        self._filed_keys, self._filed = keys.ravel()[order], np.unravel_index(order, keys.shape)[0]
+        self._filed_keys, self._filed = keys.ravel()[order], order // keys.shape[1]
 
     def _keys(self, fingerprints: np.ndarray, groups: np.ndarray) -> np.ndarray:
         blocks = fingerprints.view(f"u{self._block_bits // 8}").reshape(-1, 64 // self._block_bits)
@@ -94,116 +142,169 @@ class HammingIndex:
 
     def search(self, fingerprints: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a query and a filed fingerprint within the radius, once."""
-        keys = self._keys(fingerprints, np.full(len(fingerprints), group))
+        keys = self._keys(fingerprints, np.full(len(fingerprints), group))[:, :, None] ^ self._flips
         first, last = (np.searchsorted(self._filed_keys, keys.ravel(), side) for side in ("left", "right"))
-        queries, filed = owners_of(last - first) // keys.shape[1], self._filed[ranges(first, last - first)]
+        queries, filed = owners_of(last - first) // np.prod(keys.shape[1:]), self._filed[ranges(first, last - first)]
         near = np.bitwise_count(fingerprints[queries] ^ self._fingerprints[filed]) <= self._radius
         return np.divmod(np.unique(queries[near] * len(self._fingerprints) + filed[near]), len(self._fingerprints))
 
 
-class _Benchmark:
-    """The items of one broadcast, indexed by size and fingerprint."""
-
-    def __init__(self, matching: Matching, items: pa.Table):
-        self._matching, self._ids = matching, items["item_id"].combine_chunks()
-        texts = items["text"].combine_chunks()
-        self._items = shingles = Shingles(texts, matching.shingle_words)
-        parts = [shingles.simhashes(shingles.bounds[part], shingles.counts[part]) for part in slices(texts, 1 << 18)]
-        self._index = HammingIndex(np.concatenate(parts), shingles.counts, matching.radius, matching.block_bits)
-        self._n_by_size = dict(zip(*np.unique(shingles.counts[shingles.counts > 0], return_counts=True)))
-        self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_hold[shingles.hashes >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        """Per text, the best window for each item that it holds."""
-        threshold, shingles = self._matching.threshold, Shingles(texts, self._matching.shingle_words)
-        owners = owners_of(shingles.counts)
-        # Too little weight in the benchmark's shingles rules a window out, whatever its fingerprint.
-        is_known = self._may_hold[shingles.hashes >> np.uint64(64 - _FILTER_BITS)]
-        surplus = bounds_of(shingles.weights * (1024 * is_known - int(1024 * threshold)))
-
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for size, n_items in self._n_by_size.items():
-            possible = np.flatnonzero(surplus[size:] >= surplus[:-size])
-            possible = possible[owners[possible] == owners[possible + size - 1]]
-            step = _SHINGLES_PER_STEP // max(size, n_items) + 1
-            for starts in (possible[at : at + step] for at in range(0, len(possible), step)):
-                windows, items = self._index.search(shingles.simhashes(starts, size), size)
-                if len(items):
-                    item_bags = self._items.bags(self._items.bounds[items], size)
-                    similarities = weighted_jaccard(shingles.bags(starts[windows], size), item_bags)
-                    close = similarities >= threshold
-                    found.append((starts[windows[close]], items[close], similarities[close]))
-
-        starts, items, similarities = map(np.concatenate, zip(*found))
-        pairs = owners[starts] * len(self._ids) + items
-        ranked = np.lexsort((starts, -similarities, pairs))
-        best = ranked[starts_run(pairs[ranked])]
-        starts, items = starts[best], items[best]
-        leaks = struct_array(
-            item_id=self._ids.take(items),
-            similarity=similarities[best],
-            first_word=starts - shingles.bounds[owners[starts]],
-            n_words=self._items.counts[items] + self._matching.shingle_words - 1,
-        )
-        return list_array(leaks, np.searchsorted(owners[starts], np.arange(len(texts) + 1)))
-
+class _Index:
+    """The items of one pass by size and fingerprint, and a filter that passes all their shingles."""
 
-def _shards(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items in parts that are measured to hold at most `max_bytes`, or a single item."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    n_shards = 1
-    while True:
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-        size = F.sum(F.octet_length("text") + 64)
-        sizes = items.groupBy(shard).agg((size <= max_bytes) | (F.count("*") == 1)).collect()
-        if all(fits for _, fits in sizes):
-            return [items.where(shard == number) for number, _ in sorted(sizes)]
-        n_shards *= 2
+    def __init__(self, matching: Matching, source: tuple[pa.Table, np.ndarray]):
+        items, self._filter = source
+        self._matching, (self._items, sizes, weights, fingerprints) = matching, map(np.array, items.columns)
+        self._hamming = HammingIndex(fingerprints.view(np.uint64), sizes, matching.radius, matching.block_bits)
+        order = np.lexsort((weights, sizes))
+        firsts = np.flatnonzero(starts_run(sizes[order]))
+        self._groups = list(zip(sizes[order[firsts]], weights[order[firsts]], np.diff(firsts, append=len(order))))
 
+    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size of items, the starts and sizes of the windows that could be close to one of them.
 
-def _with_leaks(rows: DataFrame, shard: DataFrame, matching: Matching) -> DataFrame:
-    """Add the `leaks` of the items of one shard."""
-    index = per_worker(rows.sparkSession, shard.toArrow(), partial(_Benchmark, matching))
-    return with_measures(rows, lambda texts: {"leaks": index().leaks(texts)}, f"leaks {_LEAKS}", whole_text())
-
-
-def _add_leaks(rows: DataFrame, documents: DataFrame, shards: list[DataFrame], matching: Matching) -> DataFrame:
-    """Extend the `leaks` of `rows` by those of further shards. A pass stores its finds, never a text."""
-    texts = documents.select(*row_key(), "text")
-    passes = (settle(_with_leaks(texts, shard, matching).select(*ROW_KEY, F.explode("leaks"))) for shard in shards)
-    found = reduce(DataFrame.union, passes).groupBy(*ROW_KEY).agg(F.collect_set("col").alias("further"))
-    keyed = rows.select(*row_key(), F.struct("*").alias("row")).join(found, ROW_KEY, "left")
-    leaks = F.concat("row.leaks", F.coalesce("further", F.array()))
-    return keyed.select(F.inline(F.array(F.col("row").withField("leaks", leaks))))
+        Too little weight in the benchmark's shingles rules a window out, whatever its fingerprint. A text
+        that is shorter than the items is one window.
+        """
+        threshold, bounds = self._matching.threshold, shingles.bounds
+        bits = shingles.hashes & np.uint64(8 * len(self._filter) - 1)
+        is_known = (self._filter[bits >> np.uint64(3)] >> (bits & np.uint64(7)) & 1).astype(bool)
+        surplus = bounds_of(shingles.weights * (1024 * is_known - int(1024 * threshold)))
+        best_later = np.maximum.accumulate(surplus[::-1])[::-1]
+        starts, text_ends = np.arange(bounds[-1]), np.repeat(bounds[1:], shingles.counts)
+        whole = np.flatnonzero((shingles.counts > 0) & (np.diff(surplus[bounds]) >= 0))
+        whole_weights = sums_between(shingles.weights, bounds)[whole]
+        for size, least_weight, n_items in self._groups:
+            starts = starts[starts + size <= text_ends[starts]]
+            starts = starts[best_later[starts + size] >= surplus[starts]]
+            sliding = starts[surplus[starts + size] >= surplus[starts]]
+            short = whole[(shingles.counts[whole] < size) & (whole_weights + 1 > threshold * least_weight)]
+            step = _SHINGLES_PER_STEP // max(size, n_items // 16) + 1
+            for firsts, sizes in ((sliding, np.full(len(sliding), size)), (bounds[short], shingles.counts[short])):
+                yield from ((size, firsts[at : at + step], sizes[at : at + step]) for at in range(0, len(firsts), step))
+
+    def candidates(self, texts: pa.Array) -> pa.Array:
+        """Per text, the stretches in which overlapping windows have a fingerprint near to an item's."""
+        shingles, found = Shingles(texts, self._matching.shingle_words), [np.zeros((3, 0), np.int64)]
+        for size, starts, sizes in self._windows(shingles):
+            windows, items = self._hamming.search(shingles.simhashes(starts, sizes), size)
+            found.append(np.stack([starts[windows], sizes[windows], items]))
+        starts, sizes, items = np.concatenate(found, axis=1)
+        owners = np.searchsorted(shingles.bounds, starts, "right") - 1
+        starts, sizes, items, owners = np.stack([starts, sizes, items, owners])[:, np.lexsort((starts, items, owners))]
+        opens = np.flatnonzero(starts_run(owners) | starts_run(items) | (np.diff(starts, prepend=0) > sizes))
+        edges = np.append(opens, len(starts))
+        stretches = struct_array(
+            item=self._items[items[opens]],
+            first=starts[opens] - shingles.bounds[owners[opens]],
+            window_size=sizes[opens],
+            starts=list_array(starts - np.repeat(starts[opens], np.diff(edges)), edges),
+            shingles=shingles.packed(starts[opens], starts[edges[1:] - 1] + sizes[opens] - starts[opens]),
+        )
+        return list_array(stretches, np.searchsorted(owners[opens], np.arange(len(texts) + 1)))
+
+
+def _describe(n_words: int, texts: pa.Array) -> dict:
+    shingles = Shingles(texts, n_words)
+    starts, sizes = shingles.bounds[:-1], shingles.counts
+    return {
+        "size": sizes,
+        "weight": sums_between(shingles.weights, shingles.bounds),
+        "fingerprint": shingles.simhashes(starts, sizes).view(np.int64),
+        "item_shingles": shingles.packed(starts, sizes),
+        "hashes": list_array(shingles.hashes.view(np.int64), shingles.bounds),
+    }
+
+
+def _filter_of(items: DataFrame, n_shingles: int) -> np.ndarray:
+    """A bit array in which the low bits of each shingle's hash are set, filled to a small share."""
+    n_bits = 1 << min(max(n_shingles.bit_length() + 7, 6), _MAX_FILTER_BITS)
+    bit = F.pmod("hash", F.lit(n_bits))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    cells = items.select(F.explode("hashes").alias("hash")).groupBy(F.shiftright(bit, 6)).agg(F.bit_or(one))
+    places, values = cells.toArrow().columns
+    words = np.zeros(n_bits // 64, "<i8")
+    words[places.to_numpy()] = values.to_numpy()
+    return words.view(np.uint8)
+
+
+def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    described = items.select("item", "size", "weight", "fingerprint").toArrow()
+    source = described, _filter_of(items, pc.sum(described["size"], min_count=0).as_py())
+    index = per_worker(texts.sparkSession, source, partial(_Index, matching))
+    found = with_measures(texts, lambda some: {"candidates": index().candidates(some)}, _CANDIDATES, whole_text())
+    return settle(found.select(*ROW_KEY, F.inline("candidates")))
+
+
+def _bags(shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Bags:
+    members = shingles[ranges(starts, sizes)]
+    return Bags.of(len(starts), owners_of(sizes), members["hash"], members["weight"])
+
+
+def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(values)
+    return np.frombuffer(data, _SHINGLE), bounds // _SHINGLE.itemsize
+
+
+def _verify(stretches: pa.Array, starts: pa.Array, window_sizes: pa.Array, items: pa.Array) -> dict:
+    """The exact `similarity` of each stretch's `best` window to its item, the earliest on a tie."""
+    (found, found_bounds), (wanted, wanted_bounds) = _unpacked(stretches), _unpacked(items)
+    rows, offsets = owners_of(starts.value_lengths().to_numpy()), starts.flatten().to_numpy()
+    sizes, item_sizes, similarities = window_sizes.to_numpy(), np.diff(wanted_bounds), np.zeros(len(rows))
+    step = _SHINGLES_PER_STEP // item_sizes.max() + 1
+    for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+        windows = _bags(found, found_bounds[rows[part]] + offsets[part], sizes[rows[part]])
+        similarities[part] = weighted_jaccard(windows, _bags(wanted, wanted_bounds[rows[part]], item_sizes[rows[part]]))
+    ranked = np.lexsort((offsets, -similarities, rows))
+    best = ranked[starts_run(rows[ranked])]
+    return {"similarity": similarities[best], "best": offsets[best]}
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching, items_per_pass: int) -> DataFrame:
+    """The `leaks` of the documents that have any, by row key; marked for broadcast if they are few."""
+    distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    describe = partial(_describe, matching.shingle_words)
+    described = with_measures(distinct, describe, _ITEM, F.col("text"), slice_bytes=2 * _SHINGLES_PER_STEP)
+    items = settle(described.where("size > 0").withColumn("item", F.monotonically_increasing_id()).drop("text"))
+    texts, n_passes = documents.select(*row_key(), "text"), items.count() // items_per_pass + 1
+    passes = (items.where(F.pmod(F.xxhash64("item"), F.lit(n_passes)) == number) for number in range(n_passes))
+    candidates = reduce(DataFrame.union, (_search(texts, some, matching) for some in passes))
+
+    met = salted_join(candidates, items.select("item", "item_id", "item_shingles"), "item", "row_id")
+    inputs = map(F.col, ("shingles", "starts", "window_size", "item_shingles"))
+    first_word, n_words = F.col("first") + F.col("best"), F.col("window_size") + matching.shingle_words - 1
+    leak = F.struct("item_id", "similarity", first_word.alias("first_word"), n_words.alias("n_words"))
+    leaks = settle(
+        with_measures(met, _verify, "similarity double, best long", *inputs)
+        .where(F.col("similarity") >= matching.threshold)
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+    )
+    return F.broadcast(leaks) if fits_broadcast(leaks) else leaks
 
 
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), items_per_pass: int = ITEMS_PER_PASS
 ) -> DataFrame:
     """Add to each row its `leaks` of the benchmark (`item_id`, `text`), and whether it is `contaminated`.
 
     A leak is an item's `item_id` with the `similarity`, `first_word` and `n_words` of its best window,
-    the earliest on a tie. Words are caseless runs of letters and digits. Texts and items shorter than
-    a shingle, null and empty ones among them, match nothing. Repeated items count once.
+    the earliest on a tie. Words are caseless runs of letters and digits in their NFKC form; in Chinese
+    and other scripts without spaces each character is one. An item shorter than a shingle proves nothing
+    within a longer text, so it matches only a text of just its words, as a window of one shingle. Null
+    and empty texts and items match nothing, and repeated items count once.
 
-    Documents are not shuffled, unless the benchmark is over `max_broadcast_bytes`. It is then split,
-    with one pass over the texts for each part, one join of their finds, and the same result.
+    The documents are shuffled only if too many leak to broadcast their keys. A benchmark of more than
+    `items_per_pass` items takes a further pass for each such share, with the same result.
     """
-    shards = _shards(benchmark, max_broadcast_bytes)
-    if shards:
-        rows = _with_leaks(documents, shards[0], matching)
-    else:
-        rows = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    if len(shards) > 1:
-        rows = _add_leaks(rows, documents, shards[1:], matching)
-    return rows.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    keyed = documents.select(*row_key(), F.struct("*").alias("row"))
+    leaks = F.coalesce("leaks", F.array())
+    row = F.col("row").withField("leaks", leaks).withField("contaminated", F.size(leaks) > 0)
+    joined = keyed.join(_leaks(documents, benchmark, matching, items_per_pass), ROW_KEY, "left")
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that hold no benchmark item, unchanged."""
-    found = find_leaks(documents.select("doc_id", "text", F.struct("*").alias("row")), benchmark, matching)
-    return found.where(~F.col("contaminated")).select("row.*")
+    keyed = documents.select(*row_key(), F.struct("*").alias("row"))
+    return keyed.join(_leaks(documents, benchmark, matching, ITEMS_PER_PASS), ROW_KEY, "left_anti").select("row.*")

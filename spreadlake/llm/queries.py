@@ -76,7 +76,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the one that matches best."""
+    """Per document: whether it holds benchmark items, how many, and the best, ties to the greatest id."""
     found = find_leaks(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     best = F.array_max(F.transform("leaks", lambda leak: F.struct(leak.similarity, leak.item_id)))
     return found.select(

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.decontamination import HammingIndex, Matching, Shingles, drop_contaminated, find_leaks
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
-ITEMS = [*((n, prose(n, 14 + 3 * n)) for n in range(12)), (3, prose(3, 23)), (20, None), (21, "one"), (22, "")]
+ITEMS = [*((n, prose(n, 14 + 3 * n)) for n in range(12)), (3, prose(3, 23)), (20, None), (21, "row"), (22, "")]
 
 
 def benchmark(spark, items=ITEMS):
@@ -25,13 +26,13 @@ def best_similarity(text, item):
     def bag(words):
         weights = Counter()
         for shingle in zip(words, words[1:], words[2:]):
-            weights[shingle] += sum(min(len(word), 32) for word in shingle)
+            weights[shingle] += sum(map(len, shingle))
         return weights
 
     words, size, wanted = words_of(text), len(words_of(item)), bag(words_of(item))
     if not wanted.keys() & bag(words).keys():
         return 0
-    windows = (bag(words[at : at + size]) for at in range(len(words) - size + 1))
+    windows = (bag(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1))
     return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
 
 
@@ -52,8 +53,8 @@ def test_a_sliding_fingerprint_equals_that_of_the_window_alone():
     assert np.array_equal(sliding, alone.simhashes(alone.bounds[:-1], alone.counts))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 2_500])
-def test_leaks_equal_brute_force(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("items_per_pass", [1_000, 5])
+def test_leaks_equal_brute_force(spark, items_per_pass):
     item = dict(ITEMS)
     words = item[11].split()
     rows = [
@@ -62,11 +63,12 @@ def test_leaks_equal_brute_force(spark, max_broadcast_bytes):
         (3, " ".join([prose(52, 30), *words[:20], "changed", *words[21:], prose(53, 30)])),
         (4, " ".join([prose(54, 40), *words[:20]])),
         (5, " ".join([*words[20:], prose(55, 1)])),
+        (6, " ".join(words[:-1])),
         (None, f"{prose(56, 20_000)} {item[7]}"),
         *ODD_ROWS,
     ]
     documents = with_clashes(frame(spark, rows), "leaks", "contaminated").coalesce(1)
-    found = find_leaks(documents, benchmark(spark), Matching(), max_broadcast_bytes).collect()
+    found = find_leaks(documents, benchmark(spark), Matching(), items_per_pass).collect()
     assert in_order((row.doc_id, row.text) for row in found) == in_order(rows)
     for row in found:
         expected = {n: best for n, text in item.items() if (best := best_similarity(row.text, text)) >= 0.7}
@@ -80,16 +82,66 @@ def test_leaks_equal_brute_force(spark, max_broadcast_bytes):
     ]
 
 
-def test_a_split_benchmark_keeps_repeated_rows_and_stores_no_text(spark, monkeypatch):
+def test_repeated_rows_keep_their_leaks_and_no_text_is_stored(spark, monkeypatch):
     stored, settle = [], decontamination.settle
     monkeypatch.setattr(decontamination, "settle", lambda rows: stored.append(rows.columns) or settle(rows))
     everything = " ".join(text for _, text in ITEMS[:12])
     documents = frame(spark, [(1, everything), (1, everything), (1, None), (None, everything)]).coalesce(1)
-    found = find_leaks(documents, benchmark(spark), Matching(), 2_500).collect()
+    found = find_leaks(documents, benchmark(spark), Matching(), 7).collect()
     assert sorted([leak.item_id for leak in row.leaks] for row in found) == [[], *[list(range(12))] * 3]
     assert stored and not any("text" in columns for columns in stored)
 
 
+def test_no_spacing_script_or_shortness_hides_a_verbatim_item(spark):
+    latin, chinese = prose(1, 20), "下列哪一项是光合作用的主要产物，并说明理由。"
+    items = [(1, latin), (2, chinese), (3, "Two words"), (4, f"{'long' * 10**5} tail end")]
+    texts = {
+        latin.replace(" ", "\N{NO-BREAK SPACE}"): [1],
+        latin.replace(" ", "\N{EM DASH}").replace("a", "a\N{SOFT HYPHEN}").replace("é", "e\u0301"): [1],
+        latin.upper().replace("K", "\N{FULLWIDTH LATIN CAPITAL LETTER K}"): [1],
+        f"{prose(56, 300_000)} {latin}": [1],
+        chinese: [2],
+        f"请回答{chinese.replace('，', ' ')}谢谢": [2],
+        chinese[::-1]: [],
+        "two, WORDS!": [3],
+        "just two words among others": [],
+        f"the {'long' * 10**5} tail end": [4],
+    }
+    found = find_leaks(frame(spark, list(enumerate(texts))), benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == list(texts.values())
+
+
+def test_edited_items_are_recalled_and_nothing_false_is_found(spark):
+    draw, items, rows = random.Random(3), [(n, prose(n, 30 + n % 70)) for n in range(400)], []
+    for number, item in items:
+        words = item.split()
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([[], ["edited"], [words[at], "added"]])
+        rows.append((number, " ".join([prose(1_000 + number, 20), *words, prose(2_000 + number, 20)])))
+    leaking = {number for (number, text), (_, item) in zip(rows, items) if best_similarity(text, item) >= 0.7}
+    flagged = find_leaks(frame(spark, rows), benchmark(spark, items)).where("contaminated")
+    found = {row.doc_id for row in flagged.collect()}
+    assert found <= leaking and len(found) >= 0.9 * len(leaking) > 200
+
+
+def test_a_benchmark_of_fifty_megabytes_takes_one_pass(spark, monkeypatch):
+    passes, search = [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *arguments: passes.append(1) or search(*arguments))
+    words = "transform(sequence(0, 14 + id % 9), place -> md5(concat(id, ' ', place)))"
+    items = spark.range(85_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 50_000_000
+    documents = frame(spark, [(1, f"{prose(1, 50)} {items.where('item_id = 777').first().text}"), (2, prose(2, 50))])
+    assert in_order(find_leaks(documents, items).select("doc_id", "leaks.item_id").collect()) == [(1, [777]), (2, [])]
+    assert len(passes) == 1
+
+
+def test_of_items_that_match_equally_well_the_query_names_the_greatest(spark, tmp_path):
+    frame(spark, [(1, f"{ITEMS[2][1]} {ITEMS[9][1]} {ITEMS[4][1]}")]).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert queries.benchmark_leaks(spark, str(tmp_path)).collect() == [(1, True, 3, 9, 1.0)]
+
+
 def test_clean_rows_pass_unchanged_and_empty_tables_are_fine(spark):
     documents = with_clashes(frame(spark, [(1, ITEMS[2][1]), *ODD_ROWS]), "leaks")
     clean = documents.where("doc_id IS DISTINCT FROM 1")
