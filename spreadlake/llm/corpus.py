@@ -1,6 +1,7 @@
 """Document tables: reading them, measuring each row in Arrow batches, keeping intermediate results."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -94,10 +95,14 @@ def map_slices(
     return rows.mapInArrow(run, columns)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees the shuffle files of each query when it has ended."""
+    return with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` into the shared folder, and free the shuffle files that led to them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with with_settings(rows.sparkSession, cleanup):
+    with freeing_shuffles(rows.sparkSession):
         return pin(rows.select("*"))
 
 

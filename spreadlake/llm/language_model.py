@@ -1,8 +1,9 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007), as joins on count tables.
 
-For each order, the documents are exploded into n-grams, hash-partitioned into buckets, summed to
-that bucket's part of the count table and joined to it. The counts then return to their documents,
-which sum their words' scores. No model is ever collected or broadcast.
+Fitting writes a table of counts for each order, partitioned into buckets by the n-grams' hashes. To be
+scored, documents are exploded into n-grams, which are partitioned alike and joined to the table bucket
+by bucket. The counts then return to their documents, which sum their words' scores. No model is ever
+collected or broadcast.
 
 A row per n-gram would shuffle dozens of times the corpus. So documents travel in blocks, a block
 sends each distinct n-gram once with its count, and a row holds all that one block has for one
@@ -14,17 +15,21 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, ranges, starts_run
-from spreadlake.llm.corpus import arrow_schema, map_slices, record_batch, settle, whole_text
+from spreadlake.llm.corpus import arrow_schema, freeing_shuffles, map_slices, record_batch, settle, whole_text
 from spreadlake.llm.words import Words
+from spreadlake.session import new_workspace
 
 BLOCK_BYTES = 4 << 20
 BUCKET_NGRAMS = 2_000_000
 
+_NGRAMS_PER_ROW = 512
 _NGRAM_COLUMNS = "bucket long, block long, ngrams array<long>, counts binary"
+_TABLE_COLUMNS = "bucket long, ngrams array<long>, counts array<long>"
 _COUNT_COLUMNS = "block long, n int, bucket long, counts binary"
 _SCORE_COLUMNS = "doc_id long, n_words long, log10_score double, perplexity double, n_matched array<long>"
 
@@ -46,7 +51,7 @@ def _from_varints(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """The documents in compressed blocks, each with its number of words."""
+    """The documents in stored, compressed blocks, each with its number of words."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -56,7 +61,12 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
             yield {"n_words": [len(Words(batch["text"]).starts)], "documents": [sink.getvalue().to_pybytes()]}
 
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_slices(rows, pack, "n_words long, documents binary", block_bytes)
+    blocks = map_slices(rows, pack, "n_words long, documents binary", block_bytes)
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _n_words(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
 def _unpack(documents: pa.Scalar) -> tuple[pa.Array, Words]:
@@ -64,34 +74,54 @@ def _unpack(documents: pa.Scalar) -> tuple[pa.Array, Words]:
     return batch["doc_id"], Words.caseless(batch["text"])
 
 
-def _explode(n: int, n_buckets: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _exploded(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     """Each block's distinct n-grams in ascending order, cut into buckets by their leading bits."""
-    for batch in batches:
-        for block, trains, scored, documents in zip(*batch.select(["block", "trains", "scored", "documents"]).columns):
-            ngrams, counts = np.unique(_unpack(documents)[1].ngrams(n)[1], return_counts=True)
-            buckets = (ngrams >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            bounds = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
-            values = {
-                "bucket": buckets[bounds[:-1]],
-                "block": pa.repeat(block if scored.as_py() else pa.scalar(None, pa.int64()), len(bounds) - 1),
-                "ngrams": list_array(ngrams.view(np.int64), bounds),
-                "counts": _to_varints(counts * trains.as_py(), bounds),
-            }
-            yield record_batch(schema, values)
-
-
-def _join_counts(n: int, schema: pa.Schema, bucket: pa.Table) -> pa.Table:
-    """Sum a bucket's entries to its count table, and give each entry that asks its n-gram's count."""
-    entries = bucket["ngrams"].combine_chunks()
-    ngrams = entries.flatten().to_numpy()
+    schema = arrow_schema(_NGRAM_COLUMNS)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, documents in zip(batch["block"], batch["documents"]):
+                ngrams, counts = np.unique(_unpack(documents)[1].ngrams(n)[1], return_counts=True)
+                buckets = (ngrams >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+                bounds = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
+                values = {
+                    "bucket": buckets[bounds[:-1]],
+                    "block": pa.repeat(block, len(bounds) - 1),
+                    "ngrams": list_array(ngrams.view(np.int64), bounds),
+                    "counts": _to_varints(counts, bounds),
+                }
+                yield record_batch(schema, values)
+
+    return blocks.mapInArrow(explode, _NGRAM_COLUMNS)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _sum_counts(min_count: int, schema: pa.Schema, bucket: pa.Table) -> pa.Table:
+    """A bucket's part of the count table, from the entries of all blocks."""
+    ngrams = _flat(bucket["ngrams"])
     order = np.argsort(ngrams)
-    table_bounds = np.append(np.flatnonzero(starts_run(ngrams[order])), len(order))
-    table_counts = np.add.reduceat(_from_varints(bucket["counts"])[order], table_bounds[:-1])
-    joined = np.empty(len(order), np.int64)
-    joined[order] = np.repeat(table_counts, np.diff(table_bounds))
-    values = {name: bucket[name].combine_chunks() for name in ("block", "bucket")}
-    counts = _to_varints(joined, bounds_of(entries.value_lengths().to_numpy()))
-    return pa.table(record_batch(schema, values | {"n": np.full(len(bucket), n), "counts": counts})).drop_null()
+    firsts = np.flatnonzero(starts_run(ngrams[order]))
+    counts = np.add.reduceat(_from_varints(bucket["counts"])[order], firsts)
+    kept = np.flatnonzero(counts >= min_count)
+    bounds = np.append(np.arange(0, len(kept), _NGRAMS_PER_ROW), len(kept))
+    values = {
+        "bucket": pa.repeat(bucket["bucket"][0], len(bounds) - 1),
+        "ngrams": list_array(ngrams[order[firsts[kept]]], bounds),
+        "counts": list_array(counts[kept], bounds),
+    }
+    return pa.table(record_batch(schema, values))
+
+
+def _join_counts(n: int, schema: pa.Schema, asked: pa.Table, table: pa.Table) -> pa.Table:
+    """The left hash join of a bucket's exploded n-grams to its part of the table; 0 where that has none."""
+    places = pc.index_in(_flat(asked["ngrams"]), pa.array(_flat(table["ngrams"])))
+    joined = pa.array(_flat(table["counts"])).take(places).fill_null(0).to_numpy()
+    counts = _to_varints(joined, bounds_of(pc.list_value_length(asked["ngrams"]).to_numpy()))
+    values = {name: asked[name].combine_chunks() for name in ("block", "bucket")}
+    return pa.table(record_batch(schema, values | {"n": np.full(len(asked), n), "counts": counts}))
 
 
 def _counts_by_word(words: Words, n: int, counts: np.ndarray, leave_out: bool) -> np.ndarray:
@@ -101,16 +131,17 @@ def _counts_by_word(words: Words, n: int, counts: np.ndarray, leave_out: bool) -
     found = counts[kinds]
     if leave_out:
         _, in_text, own = np.unique(words.owners[first] << 32 | kinds, return_inverse=True, return_counts=True)
-        found -= own[in_text]
+        found = np.maximum(found - own[in_text], 0)
     by_word = np.zeros(len(words.starts), np.int64)
     by_word[first + n - 1] = found
     return by_word
 
 
-def _score_block(order: int, backoff: float, n_corpus: int, schema: pa.Schema, block: pa.Table, counts: pa.Table):
+def _score_block(
+    order: int, backoff: float, n_corpus: int, leave_out: bool, schema: pa.Schema, block: pa.Table, counts: pa.Table
+) -> pa.Table:
     doc_ids, words = _unpack(block["documents"][0])
-    leave_out, owners = block["trains"][0].as_py(), words.owners
-    counts = counts.sort_by("bucket")
+    owners, counts = words.owners, counts.sort_by("bucket")
     others = n_corpus - leave_out * words.counts[owners]
 
     # From an unseen word upwards, each order takes over where it has seen the n-gram.
@@ -135,46 +166,88 @@ def _score_block(order: int, backoff: float, n_corpus: int, schema: pa.Schema, b
     return pa.table(record_batch(schema, values))
 
 
+class LanguageModel:
+    """The count tables that `fit_language_model` has stored at a location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
+        self.order, self.n_words, self.n_buckets, self.bucket_ngrams = spark.read.parquet(f"{location}/model").first()
+
+    def _table(self, n: int) -> DataFrame:
+        return self.spark.read.schema(_TABLE_COLUMNS).parquet(f"{self.location}/order={n}")
+
+    def counts(self, n: int) -> DataFrame:
+        """The table of one order as plain rows: each `ngram`, which is a hash, its `bucket` and its `count`."""
+        return self._table(n).select("bucket", F.inline(F.arrays_zip("ngrams", "counts")).alias("ngram", "count"))
+
+    def score(self, documents: DataFrame, backoff: float = 0.4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """Per row: `doc_id`, `n_words`, `log10_score`, `perplexity`, and `n_matched` words by order from 0.
+
+        A word scores count(n-gram) / count(context) at the longest n-gram that was seen, times `backoff`
+        for each order given up. An unseen word gives up one more and scores 1 / (corpus words + 1). The
+        first words use the context they have. A text without words scores 0 with a null perplexity.
+        """
+        return self._score(_blocks(documents, block_bytes), backoff, leave_out=False)
+
+    def _score(self, blocks: DataFrame, backoff: float, leave_out: bool) -> DataFrame:
+        # Documents that outnumber the corpus meet copies of a bucket in turns.
+        n_turns = _n_words(blocks) // (self.n_buckets * self.bucket_ngrams) + 1
+        turn = F.pmod(F.hash("block"), F.lit(n_turns))
+
+        def counts_of(n: int) -> DataFrame:
+            join = partial(_join_counts, n, arrow_schema(_COUNT_COLUMNS))
+            asked = _exploded(blocks, n, self.n_buckets).drop("counts").withColumn("turn", turn)
+            table = self._table(n).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(n_turns - 1))))
+            met = asked.groupBy("bucket", "turn").cogroup(table.groupBy("bucket", "turn"))
+            return met.applyInArrow(lambda left, right: join(left, right), _COUNT_COLUMNS)
+
+        # One order at a time, so that only one order's n-grams are on disk at once.
+        counts = reduce(DataFrame.unionByName, [settle(counts_of(n)) for n in range(self.order, 0, -1)])
+        score = partial(_score_block, self.order, backoff, self.n_words, leave_out, arrow_schema(_SCORE_COLUMNS))
+        grouped = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+        return grouped.applyInArrow(lambda block, found: score(block, found), _SCORE_COLUMNS)
+
+
+def _fit(blocks: DataFrame, location: str, order: int, min_count: int, bucket_ngrams: int) -> LanguageModel:
+    spark, n_words = blocks.sparkSession, _n_words(blocks)
+    n_buckets, add_up = n_words // bucket_ngrams + 1, partial(_sum_counts, min_count, arrow_schema(_TABLE_COLUMNS))
+    for n in range(order, 0, -1):
+        buckets = _exploded(blocks, n, n_buckets).groupBy("bucket")
+        with freeing_shuffles(spark):
+            buckets.applyInArrow(lambda rows: add_up(rows), _TABLE_COLUMNS).write.parquet(f"{location}/order={n}")
+    sizes = {"order": order, "n_words": n_words, "n_buckets": n_buckets, "bucket_ngrams": bucket_ngrams}
+    description = spark.range(1, numPartitions=1).select(*(F.lit(size).alias(name) for name, size in sizes.items()))
+    description.write.parquet(f"{location}/model")
+    return LanguageModel(spark, location)
+
+
+def fit_language_model(
+    corpus: DataFrame,
+    location: str,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    bucket_ngrams: int = BUCKET_NGRAMS,
+) -> LanguageModel:
+    """Count all n-grams of a corpus up to `order`, into a new location.
+
+    Words are caseless runs of anything but ASCII white space, and n-grams are told apart by 64-bit
+    hashes. A task holds one block, or about `bucket_ngrams` entries at 100 bytes each. On executors
+    with more memory, raise both sizes: there is a shuffled row per block and bucket.
+    """
+    return _fit(_blocks(corpus, block_bytes), location, order, 1, bucket_ngrams)
+
+
 def score_documents(
     documents: DataFrame,
-    corpus: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
     bucket_ngrams: int = BUCKET_NGRAMS,
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_words`, `log10_score`, `perplexity`, and `n_matched` words by order from 0.
+    """As `LanguageModel.score`, each row by a model of all *other* rows; a repeated row is another one.
 
-    Counts come from all of `corpus`. Without one they come from all *other* documents, since a text
-    would always have seen itself; a repeated row is another document. Words are caseless runs of
-    anything but ASCII white space, and n-grams are told apart by 64-bit hashes.
-
-    A word scores count(n-gram) / count(context) at the longest n-gram that was seen, times `backoff`
-    for each order given up. An unseen word gives up one more and scores 1 / (corpus words + 1). The
-    first words use the context they have. A text without words scores 0 with a null perplexity.
-
-    A task holds one block, or about `bucket_ngrams` entries at 100 bytes each. On executors with
-    more memory, raise both sizes: there is a shuffled row per block and bucket.
+    One model is fitted on all of them, and a text's own n-grams are taken off its counts. An n-gram that
+    occurs only once then counts for nobody, so the tables leave those out.
     """
-
-    def marked(rows: DataFrame, trains: bool, scored: bool) -> DataFrame:
-        return _blocks(rows, block_bytes).withColumns({"trains": F.lit(trains), "scored": F.lit(scored)})
-
-    blocks = marked(documents, corpus is None, True)
-    if corpus is not None:
-        blocks = blocks.unionByName(marked(corpus, True, False))
-    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_words = dict(blocks.groupBy("trains").sum("n_words").collect())
-    n_buckets = sum(n_words.values()) // bucket_ngrams + 1
-
-    ngram_schema, count_schema, score_schema = map(arrow_schema, (_NGRAM_COLUMNS, _COUNT_COLUMNS, _SCORE_COLUMNS))
-
-    def counts_of(n: int) -> DataFrame:
-        ngrams = blocks.mapInArrow(partial(_explode, n, n_buckets, ngram_schema), _NGRAM_COLUMNS)
-        return ngrams.groupBy("bucket").applyInArrow(lambda rows: _join_counts(n, count_schema, rows), _COUNT_COLUMNS)
-
-    # One order at a time, so that only one order's n-grams are on disk at once.
-    counts = reduce(DataFrame.unionByName, [settle(counts_of(n)) for n in range(order, 0, -1)])
-    score = partial(_score_block, order, backoff, n_words.get(True, 0), score_schema)
-    grouped = blocks.where("scored").groupBy("block").cogroup(counts.groupBy("block"))
-    return grouped.applyInArrow(lambda block, found: score(block, found), _SCORE_COLUMNS)
+    blocks, location = _blocks(documents, block_bytes), new_workspace(documents.sparkSession, "language-model")
+    return _fit(blocks, location, order, 2, bucket_ngrams)._score(blocks, backoff, leave_out=True)

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from spreadlake.llm.language_model import score_documents
+from spreadlake.llm.language_model import LanguageModel, fit_language_model, score_documents
 from tests.llm.texts import ODD_ROWS, frame, prose, with_clashes
 
 ROWS = [*((n, prose(n % 25, 20 + n) + " a shared closing line") for n in range(40)), *ODD_ROWS]
@@ -45,12 +45,22 @@ def test_each_document_is_scored_by_all_the_others(spark, order, sizes):
     assert_scores(score_documents(with_clashes(frame(spark, ROWS), "block"), order=order, **sizes), expected)
 
 
-@pytest.mark.parametrize("corpus", [ROWS[::2], []])
-def test_documents_are_scored_by_another_corpus(spark, corpus):
+@pytest.mark.parametrize("corpus", [ROWS[::2], ROWS[:9], []], ids=["half", "smaller", "empty"])
+def test_documents_are_scored_by_the_stored_tables_of_another_corpus(spark, tmp_path, corpus):
     counts = ngram_counts((text for _, text in corpus), 2)
-    found = score_documents(frame(spark, ROWS), frame(spark, corpus), order=2, bucket_ngrams=2_000)
+    fit_language_model(frame(spark, corpus), f"{tmp_path}/model", order=2, bucket_ngrams=2_000)
+    model = LanguageModel(spark, f"{tmp_path}/model")
+    stored = sorted(row["count"] for row in model.counts(2).collect())
+    assert stored == sorted(count for ngram, count in counts.items() if len(ngram) == 2)
+    found = model.score(frame(spark, ROWS), block_bytes=2_000)
     assert_scores(found, [(n, brute_force(text, counts, 2)) for n, text in ROWS])
 
 
+def test_a_text_longer_than_a_block_is_scored_whole(spark):
+    rows = [(1, prose(1, 200_000)), (2, prose(2, 500))]
+    expected = [(n, brute_force(text, ngram_counts([other], 3), 3)) for (n, text), (_, other) in zip(rows, rows[::-1])]
+    assert_scores(score_documents(frame(spark, rows), block_bytes=1 << 20), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert score_documents(frame(spark, [])).count() == 0
