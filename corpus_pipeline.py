@@ -4,6 +4,9 @@ Each stage takes what the one before kept. All but the last return the columns o
 rows (nulls, repeats, empty texts, extra columns) fare as the operator of each stage describes.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.llm.corpus import read_corpus_table
@@ -15,6 +18,7 @@ from spreadlake.llm.queries import END_ID, SEQUENCE_TOKENS, TRAINING_TOKENIZER
 from spreadlake.llm.substring_dedup import remove_repeated_passages
 from spreadlake.llm.tokenizer import tokenizer_file
 from spreadlake.session import new_workspace
+from spreadlake.sinks.storage import Folder, write_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each written as Parquet to the shared folder and read back."""
-    workspace, docs = new_workspace(spark, "corpus-pipeline"), read_corpus_table(spark, sf_dir)
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each written as Parquet to the shared folder and read back.
+
+    A stage's output appears whole or not at all. Give the `workspace` of a run that was stopped to go on
+    after its last finished stage.
+    """
+    outputs = Folder(spark, workspace or new_workspace(spark, "corpus-pipeline"))
+    docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        done = write_once(outputs, name, partial(_write_stage, stage, docs, sf_dir))
+        docs = spark.read.parquet(done.path)
     return docs

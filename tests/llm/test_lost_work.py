@@ -3,10 +3,33 @@
 import pytest
 
 from spreadlake.llm import corpus, queries
+from spreadlake.llm.conversations import repair_conversations
+from spreadlake.llm.spelling import group_spellings, word_runs
 from tests.llm.texts import in_order
 
 
-@pytest.mark.parametrize("query", [queries.repeated_passages, queries.language_model_scores, queries.packed_pieces])
+def spellings(spark, data_dir):
+    return group_spellings(word_runs(corpus.read_corpus_table(spark, data_dir)), min_count=2, ratio=2)
+
+
+def repaired_turns(spark, data_dir):
+    return repair_conversations(corpus.read_corpus_table(spark, data_dir, "conversations")).turns
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.repeated_passages,
+        queries.token_files,
+        queries.quality_scores,
+        queries.packed_pieces,
+        queries.benchmark_leaks,
+        queries.language_model_scores,
+        queries.near_duplicates,
+        spellings,
+        repaired_turns,
+    ],
+)
 def test_the_result_survives_losing_the_executor_after_every_step(spark, sample_dir, lose_executor, monkeypatch, query):
     undisturbed, pin = in_order(query(spark, sample_dir).collect()), corpus.pin
 

@@ -71,6 +71,12 @@ def test_the_last_stage_packs_the_tokens_of_all_that_was_kept(stages):
     assert max(piece.offset + piece.length for piece in stages[5]) <= 4096
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
+def test_an_empty_corpus_passes_through_every_stage_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch, fail_move):
+    data_dir, workspace = write_tables(spark, tmp_path, []), f"{tmp_path}/work"
+    fail_move(3)
+    with pytest.raises(OSError, match="storage is down"):
+        corpus_pipeline.run(spark, data_dir, workspace)
+    finished = [(name, None) for name, _ in corpus_pipeline.STAGES[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[2:])
+    packed = corpus_pipeline.run(spark, data_dir, workspace)
     assert packed.count() == 0 and "sequence_id" in packed.columns
