@@ -41,7 +41,7 @@ from spreadlake.llm.corpus import ROW_KEY, per_worker, row_key, settle, whole_te
 from spreadlake.llm.words import ALPHANUMERIC, Words
 from spreadlake.operators.lookup import fits_broadcast, salted_join
 
-# A pass broadcasts 32 bytes for each of at most this many items, and a filter of at most 32 MB.
+# A pass broadcasts 32 bytes for each of about this many items at most, and a filter of up to 32 MB.
 ITEMS_PER_PASS = 1_000_000
 
 _MAX_FILTER_BITS = 28

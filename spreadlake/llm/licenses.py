@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 
 from spreadlake.llm.arrays import bounds_of
 from spreadlake.llm.corpus import whole_text, with_measures
-from spreadlake.llm.license_expressions import MalformedExpression, evaluate, leading_expression, licenses_in, to_postfix
+from spreadlake.llm.license_expressions import (
+    MalformedExpression,
+    evaluate,
+    leading_expression,
+    licenses_in,
+    to_postfix,
+)
 from spreadlake.llm.words import ALPHANUMERIC, Words
 
 TAG = "spdx license identifier"

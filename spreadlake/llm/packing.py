@@ -117,7 +117,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there; offsets are gapless from 0.
 
     Pieces need `doc_id`, `piece` and a `length` from 1 to `max_tokens`. Equal lengths are placed in
-    the order of `doc_id` and `piece`, and a very common length is spread over many tasks by these.
+    the order of `doc_id` and `piece`, and a very common length is spread over many tasks by these. Pieces
+    that agree in all three, as those of repeated rows do, share out the same places in any order.
     """
     # Kept first, or drawing the range bounds would encode the corpus a second time.
     pieces = settle(pieces.drop("sequence_id", "offset"))

@@ -40,7 +40,8 @@ def brute_force(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-PIECES = [*"a_@.. -+()0259é\n", "b.c", "256", "007.", "10.0.0.1", "4111 1111 1111 1111", "+1 555 010 0199", " at ", "one"]
+PIECES = [*"a_@.. -+()0259é\n", "b.c", "256", "007.", " at ", "one"]
+PIECES += ["10.0.0.1", "4111 1111 1111 1111", "+1 555 010 0199"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -79,7 +80,7 @@ def test_spans_are_traced_through_a_cascade_as_a_map_of_every_character_would(te
         ("ana arroba ejemplo punto es", "email", "ana@ejemplo.es"),
         ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ", "email", "jo@example.com"),
         ("jо@ехаmрlе.соm", "email", "jo@example.com"),
-        ("oﬃce​@exam­ple⁠.com", "email", "office@example.com"),
+        ("oﬃce\u200b@exam\u00adple\u2060.com", "email", "office@example.com"),
         ("192[.]0[.]2[.]17", "ip", "192.0.2.17"),
         ("192 dot 0 dot 2 dot 17", "ip", "192.0.2.17"),
         ("one nine two dot zero dot two dot one seven", "ip", "192.0.2.17"),
@@ -94,7 +95,7 @@ def test_spans_are_traced_through_a_cascade_as_a_map_of_every_character_would(te
     ],
 )
 def test_a_disguise_is_traced_to_its_own_characters(written, kind, value):
-    before = "Straße ﬁ 🙂 é​: "
+    before = "Straße ﬁ 🙂 e\u0301\u200b: "
     span = len(before), len(before + written)
     assert findings_in(f"{before}{written}; thanks") == [(kind, *span, value, True)]
 
@@ -123,7 +124,7 @@ def test_randomly_mixed_disguises_are_all_found():
 
     for seed in range(200):
         kind, value = draw.choice([("email", "sam.lee@example.org"), ("ip", "203.0.113.9"), ("card", "4" + "1" * 15)])
-        written = draw.choice(["", "​"]).join(map(disguised, value))
+        written = draw.choice(["", "\u200b"]).join(map(disguised, value))
         if kind == "card" and seed % 2:
             written = " ".join(NAMES[int(figure)] for figure in value)
         before = prose(seed, 30) + "; "
@@ -138,7 +139,9 @@ def test_a_plain_finding_stays_beside_the_longer_one_that_holds_it():
     ]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "@a.", "o", "one ", "a dot ", "a at b dot ", "a at ", "é"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "+1", "a@", "@a.", "o", "one ", "a dot ", "a at b dot ", "a at ", "é"]
+)
 def test_no_text_makes_the_search_quadratic(unit):
     def seconds(n_units: int) -> float:
         start = time.process_time()
