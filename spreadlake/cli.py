@@ -31,7 +31,7 @@ from spreadlake.plans import catalog
 from spreadlake.schemas import TABLES
 from spreadlake.session import build_session
 from spreadlake.sinks.series_table import SeriesTable
-from spreadlake.sinks.spread_table import SpreadTable, read_hours, read_recent
+from spreadlake.sinks.spread_table import SpreadTable, read_recent
 from spreadlake.sinks.triage import outcome_totals, read_batch_counts
 from spreadlake.sources.database import Database
 from spreadlake.sources.exchange import HttpGet
@@ -204,27 +204,27 @@ def export(
 @command
 def export_history(spark, table: str, root: str, export_id: str):
     """Export a whole table to ten-minute batches and the lake. Run it again to resume."""
-    export_jobs.ResumableExport(read_hours(spark, table), root, export_id).run()
+    export_jobs.ResumableExport(read_location(spark, table, "spread_books"), root, export_id).run()
 
 
 @command
 def export_schedule(spark, table: str, runs: str, root: str, change_id: str | None = None):
     """Redo every successful run in a scheduler's log, and describe what each exported."""
-    rows, log = read_hours(spark, table), read_location(spark, runs, "export_runs")
+    rows, log = read_location(spark, table, "spread_books"), read_location(spark, runs, "export_runs")
     return export_jobs.export_schedule(rows, log, root, change_id)
 
 
 @command
 def export_missed(spark, table: str, runs: str, lake: str):
     """Add to the lake the rows that fell between the windows in a scheduler's log."""
-    rows, log = read_hours(spark, table), read_location(spark, runs, "export_runs")
+    rows, log = read_location(spark, table, "spread_books"), read_location(spark, runs, "export_runs")
     export_jobs.export_missed(rows, log, lake)
 
 
 @command
 def backfill(spark, table: str, root: str, offset_s: int = 0, change_id: str | None = None):
     """Cut a whole table into consecutive ten-minute batch folders, and describe them."""
-    rows = read_hours(spark, table)
+    rows = read_location(spark, table, "spread_books")
     return export_jobs.backfill_batches(rows, root, offset_s, change_id=change_id)
 
 
@@ -237,7 +237,8 @@ def scan(spark, lake: str, start: datetime, end: datetime):
 @command
 def scan_alerts(spark, table: str, rules: str, lake: str, radius_s: int = CONTEXT_S):
     """Fetch the archived quotes around all alerts of a table, opening only the minutes that they reach."""
-    return scan_lake_around(spread_alerts(read_hours(spark, table), _thresholds(spark, rules)), lake, radius_s)
+    alerts = spread_alerts(read_location(spark, table, "spread_books"), _thresholds(spark, rules))
+    return scan_lake_around(alerts, lake, radius_s)
 
 
 @command
@@ -286,7 +287,7 @@ def compact(spark, lake: str, target: str, quarantine: str):
 @command
 def repair(spark, table: str, lake: str):
     """Add to the lake the stored quotes that it lacks, and list them."""
-    return lake_care.repair_lake(read_hours(spark, table), lake)
+    return lake_care.repair_lake(read_location(spark, table, "spread_books"), lake)
 
 
 @command

@@ -6,7 +6,7 @@ their own, so that every other file expires entirely in due course.
 
 Old rows are deleted by noting in `_deleted` up to which instant each file's rows are gone. That is one
 atomic step, and neither a running reader nor a stream that follows the table sees a file vanish or a
-row come twice. A file without any row left is *spent*, and the table's owner may remove it at any time.
+row come twice. A file without any row left is *spent*, and the table's owner may remove it.
 """
 
 import hashlib
@@ -70,7 +70,7 @@ class SpreadTable:
     def read_files_before(self, cutoff: datetime) -> DataFrame:
         """The rows, with their `file_path`, of all present files that can hold an instant before `cutoff`."""
         last_hour = epoch_micros(cutoff) // MICROS // HOUR + MAX_OFFSET_HOURS
-        return _read_files(self.spark, self.location, range(-sys.maxsize, last_hour + 1))
+        return read_hours(self.spark, self.location, range(-sys.maxsize, last_hour + 1), with_files=True)
 
     def delete_before(self, cutoff: datetime, files: DataFrame) -> None:
         """Delete the rows with an instant before `cutoff` from these files, and from no later ones.
@@ -93,15 +93,18 @@ class SpreadTable:
         return self._still_there(deletions.where("is_spent")).select("file_path")
 
     def _still_there(self, files: DataFrame) -> DataFrame:
-        with coarse_listing(self.spark):
-            present = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        return files.join(present.select("_metadata.file_path"), "file_path", "left_semi")
+        return files.join(_listing(self.spark, [self.location]), "file_path", "left_semi")
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    with coarse_listing(spark):
+        return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
 
 
 def _deletions(spark: SparkSession, location: str) -> DataFrame | None:
-    versions = Folder(spark, location) / "_deleted"
-    latest = max(versions.names(), default=None)
-    return None if latest is None else spark.read.schema(_DELETIONS).parquet((versions / latest).path)
+    root = Folder(spark, location)
+    versions = (root / "_deleted").names() if root.is_folder() else []
+    return spark.read.schema(_DELETIONS).parquet(f"{root.path}/_deleted/{versions[-1]}") if versions else None
 
 
 def _is_among(folder: str, hours: Container[int]) -> bool:
@@ -111,29 +114,40 @@ def _is_among(folder: str, hours: Container[int]) -> bool:
         return not folder.startswith("hour=")
 
 
-def _read_files(spark: SparkSession, location: str, hours: Container[int] | None) -> DataFrame:
-    names = [] if hours is None else Folder(spark, location).names()
-    if any(name.startswith("hour=") for name in names):
-        paths = [f"{location}/{name}" for name in names if _is_among(name, hours)]
-    else:
-        paths = [location]
-    if not paths:
-        return spark.createDataFrame([], f"{SPREAD_ROW}, file_path STRING")
-    with coarse_listing(spark):
-        rows = spark.read.schema(SPREAD_ROW).parquet(*paths, recursiveFileLookup=True)
-    rows = rows.select("*", "_metadata.file_path")
-    if (deletions := _deletions(spark, location)) is None:
-        return rows
-    is_deleted = F.col("deleted_before_us") > F.unix_micros(event_time("orderbook_timestamp"))
-    return lookup(rows, deletions, ["file_path"], "left").where(~is_deleted.eqNullSafe(True)).select(*rows.columns)
+def _paths(spark: SparkSession, location: str, hours: Container[int] | None, deletions: DataFrame | None) -> list[str]:
+    """What must be opened for some hours. An hour whose files are all spent never is."""
+    names = [] if hours is None and deletions is None else Folder(spark, location).names()
+    if not any(name.startswith("hour=") for name in names):
+        return [location]
+    paths = {name: f"{location}/{name}" for name in names if hours is None or _is_among(name, hours)}
+    if deletions is None or not paths:
+        return list(paths.values())
+    files = _listing(spark, list(paths.values())).join(deletions, "file_path", "left")
+    folders = files.groupBy(F.regexp_extract("file_path", r"/(hour=[^/]+)/[^/]+\z", 1))
+    is_spent = dict(folders.agg(F.every(F.col("is_spent").eqNullSafe(True))).collect())
+    return [path for name, path in paths.items() if not is_spent.get(name)]
 
 
-def read_hours(spark: SparkSession, location: str, hours: Container[int] | None = None) -> DataFrame:
+def read_hours(
+    spark: SparkSession, location: str, hours: Container[int] | None = None, with_files: bool = False
+) -> DataFrame:
     """The rows of a table folder: all, or those filed under these wall-clock hours, counted from 1970.
 
-    Files outside any hour folder, such as those of a plain Parquet table, are always read.
+    Files outside any hour folder, such as those of a plain Parquet table, are always read. With files,
+    each row also has its `file_path`.
     """
-    return _read_files(spark, location, hours).drop("file_path")
+    deletions, columns = _deletions(spark, location), [*SPREAD_COLUMNS, *["file_path"] * with_files]
+    if not (paths := _paths(spark, location, hours, deletions)):
+        return spark.createDataFrame([], f"{SPREAD_ROW}, file_path STRING").select(*columns)
+    with coarse_listing(spark):
+        rows = spark.read.schema(SPREAD_ROW).parquet(*paths, recursiveFileLookup=True)
+    # Asking for the file adds a hidden column to the scan, even if it is dropped again.
+    if with_files or deletions is not None:
+        rows = rows.select("*", "_metadata.file_path")
+    if deletions is None:
+        return rows
+    is_deleted = F.col("deleted_before_us") > F.unix_micros(event_time("orderbook_timestamp"))
+    return lookup(rows, deletions, ["file_path"], "left").where(~is_deleted.eqNullSafe(True)).select(*columns)
 
 
 def read_recent(spark: SparkSession, location: str, now: datetime, length: timedelta) -> DataFrame:

@@ -40,6 +40,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

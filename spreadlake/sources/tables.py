@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadlake.schemas import TABLES
+from spreadlake.sinks.spread_table import read_hours
 
 
 def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a Parquet file, or all files below a folder, with the declared schema of the table `name`."""
+    """Read a Parquet file, or all files below a folder, with the declared schema of the table `name`.
+
+    Rows that have been deleted from a spread table are left out.
+    """
+    if name == "spread_books":
+        return read_hours(spark, location)
     return spark.read.schema(TABLES[name]).parquet(location, recursiveFileLookup=True)
 
 

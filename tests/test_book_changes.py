@@ -67,8 +67,10 @@ def test_changes_equal_a_diff_of_each_snapshot_with_the_one_before(landed, block
 def test_replaying_the_changes_rebuilds_the_books_at_any_moment(landed):
     changes, books = order_book_changes(landed).checkpoint(), snapshots_of(history())
     for now in (-21, -10, 0.25, 3_600, 10**7):
-        standing = {book: own.get(max(filter(lambda time: time <= now, own), default=None)) for book, own in books.items()}
-        expected = [(book, *level, amount) for book in books for level, amount in (standing[book] or {}).items()]
+        expected = []
+        for book, snapshots in books.items():
+            latest = max((time for time in snapshots if time <= now), default=None)
+            expected += [(book, *level, amount) for level, amount in snapshots.get(latest, {}).items()]
         assert tuples(books_as_of(changes, moment(now))) == in_order(expected)
 
 

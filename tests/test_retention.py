@@ -15,6 +15,7 @@ from spreadlake.schemas import SPREAD_COLUMNS, SPREAD_ROW
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.lake import read_lake
 from spreadlake.sources.landing import read_landing
+from spreadlake.sources.tables import read_location
 from spreadlake.streaming.ingest import start_lake_export
 from tests.awkward import BAD_TIMES, ODD_BOOKS, ODD_NUMBERS
 from tests.support import in_order, lines_under, moment, quote, spread_rows, stamp, tuples, visible_files
@@ -120,6 +121,8 @@ def test_spent_files_can_go_and_a_stream_on_the_table_repeats_nothing(spark, tmp
     assert tuples(expire_spread_table(table, lake, CUTOFF)) == [(-4_020, 1, 0), (0, 1, 0)]
     (file,) = spent()
     assert file.parent == tmp_path / "the table" / "hour=2024-12-31T22"
+    file.write_text("made unreadable for the test")
+    assert read_location(spark, table.location, "spread_books").count() == table.read().count() == 3
     file.unlink()
     assert tuples(expire_spread_table(table, lake, moment(61))) == [(60, 1, 0)]
     assert [file.parent.name for file in spent()] == ["hour=2025-01-01T00"]
@@ -154,7 +157,8 @@ def test_restoring_takes_the_fullest_export_of_each_row_once(spark, tmp_path, ta
     restore()
     assert failing or visible_files(table.location) == files
     assert tuples(table.read().select(*SPREAD_COLUMNS)) == in_order([*own, twice, overlapped, misfiled, misfiled])
-    assert tuples(spark.read.parquet(quarantine).select("reject_reason")) == [("bad_text",), *[("not_five_fields",)] * 2]
+    reasons = tuples(spark.read.parquet(quarantine).select("reject_reason"))
+    assert reasons == [("bad_text",), *[("not_five_fields",)] * 2]
     assert everything_under(batches) | everything_under(lake) == exports
 
 
