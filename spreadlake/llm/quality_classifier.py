@@ -6,11 +6,11 @@ first one's verdict becomes a training label for the second. Both are calibrated
 they were not fitted on, and a last regression on those weighs the two views against each other.
 What the views have taught each other about a label is kept only if it does not raise that held-out loss.
 
-The bounded training sample stays in the shared folder and is fitted in a task, so the application
-holds nothing but the weights.
+The features of all documents are computed once and stay in the shared folder, as does the bounded
+training sample. Each label is fitted in a task of its own, so the application holds nothing but the weights.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import permutations, product
@@ -36,6 +36,7 @@ _SAME_LOSS = 1e-4
 _TARGETS = {(label, view): f"{label}_{view}" for label, view in product(LABELS, VIEWS)}
 _FEATURE_COLUMNS = ", ".join(f"{view} array<int>" for view in VIEWS)
 _LESSON_COLUMNS = ", ".join(f"{target} double" for target in _TARGETS.values())
+_SCORE_COLUMNS = "p_quality double, p_toxic double, score double, kept boolean"
 _MODEL_COLUMNS = (
     "label string, view string, features array<int>, weights array<double>, bias double, "
     "blend array<double>, loss double, n_taught long"
@@ -84,21 +85,23 @@ class QualityModel:
         """The pseudo-labels that each view got from the other."""
         return {view: sum(model.n_taught[view] for model in self.labels.values()) for view in VIEWS}
 
+    def _verdicts(self, rows: dict[str, FeatureSets]) -> dict:
+        quality, toxic = (self.labels[label].chance(rows) for label in LABELS)
+        kept = (quality >= 0.5) & (toxic <= 0.5)
+        return {"p_quality": quality, "p_toxic": toxic, "score": quality * (1 - toxic), "kept": kept}
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `p_quality`, `p_toxic`, `score` (good and not toxic) and `kept`. Nothing is shuffled.
 
         A row is kept unless it is more likely than not to be poor or to be toxic. A null or empty text
         is scored like any other, and a null or absent metadata column is a value of its own.
         """
+        inputs = whole_text(), _hashed(documents, self.metadata)
+        return with_measures(documents, lambda *page: self._verdicts(view_features(*page)), _SCORE_COLUMNS, *inputs)
 
-        def chances(texts: pa.Array, metadata: pa.Array) -> dict:
-            rows = view_features(texts, metadata)
-            quality, toxic = (self.labels[label].chance(rows) for label in LABELS)
-            kept = (quality >= 0.5) & (toxic <= 0.5)
-            return {"p_quality": quality, "p_toxic": toxic, "score": quality * (1 - toxic), "kept": kept}
-
-        columns = "p_quality double, p_toxic double, score double, kept boolean"
-        return with_measures(documents, chances, columns, whole_text(), _hashed(documents, self.metadata))
+    def score_features(self, features: DataFrame) -> DataFrame:
+        """Add the same columns to the result of `store_features`, without reading any text again."""
+        return _with_view_measures(features, self._verdicts, _SCORE_COLUMNS)
 
     def keep(self, documents: DataFrame) -> DataFrame:
         """The rows that are kept, unchanged."""
@@ -112,6 +115,30 @@ def _hashed(documents: DataFrame, metadata: Sequence[str]) -> Column:
     return F.array(*(F.hash(F.lit(name), value) for name, value in zip(metadata, values))).cast("array<int>")
 
 
+def store_features(documents: DataFrame, metadata: Sequence[str] = CoTraining.metadata) -> DataFrame:
+    """Each row's `doc_id` and the features of both views, computed into the shared folder.
+
+    Repeated rows stay repeated, a null text counts as empty, and no other column is carried along.
+    """
+
+    def as_lists(texts: pa.Array, hashed: pa.Array) -> dict:
+        return {view: features.to_lists() for view, features in view_features(texts, hashed).items()}
+
+    inputs = whole_text().alias("text"), _hashed(documents, metadata).alias("hashed")
+    pages = documents.select("doc_id", *row_key(), *inputs)
+    features = with_measures(pages, as_lists, _FEATURE_COLUMNS, F.col("text"), F.col("hashed"))
+    return settle(features.drop("text", "hashed"))
+
+
+def _with_view_measures(features: DataFrame, measure: Callable[[dict], dict], columns: str) -> DataFrame:
+    """Add the `columns` that `measure` computes from the stored features of each view."""
+
+    def measured(*lists: pa.Array) -> dict:
+        return measure(dict(zip(VIEWS, map(FeatureSets.from_lists, lists))))
+
+    return with_measures(features, measured, columns, *map(F.col, VIEWS))
+
+
 def _in_parts(sample: pa.Table, view: str) -> list[FeatureSets]:
     return [FeatureSets.from_lists(part[view]) for part in sample.to_batches(_ROWS_PER_PART)]
 
@@ -126,22 +153,19 @@ def _lessons(model: LabelModel, rows: dict[str, FeatureSets], confidence: float)
     return lessons
 
 
-def _certainty(models: dict[str, LabelModel], confidence: float, texts: pa.Array, metadata: pa.Array) -> dict:
+def _certainty(models: dict[str, LabelModel], confidence: float, rows: dict[str, FeatureSets]) -> dict:
     """How sure the least sure view is among those that could be taught; infinite if there is none."""
-    rows = view_features(texts, metadata)
     lessons = (lesson for model in models.values() for lesson in _lessons(model, rows, confidence).values())
     return {"certainty": np.min([certainty for _, certainty in lessons], axis=0)}
 
 
-def _examples(models: dict[str, LabelModel], confidence: float, texts: pa.Array, metadata: pa.Array) -> dict:
-    """The features of each view, and what the other one teaches it about each label in `models`."""
-    rows = view_features(texts, metadata)
-    taught = {
+def _pseudo_labels(models: dict[str, LabelModel], confidence: float, rows: dict[str, FeatureSets]) -> dict:
+    """What each view is taught by the other one about each label."""
+    return {
         _TARGETS[label, view]: lesson
         for label, model in models.items()
         for view, (lesson, _) in _lessons(model, rows, confidence).items()
     }
-    return {view: features.to_lists() for view, features in rows.items()} | taught
 
 
 def _as_sample(examples: DataFrame, exchange: int, limit: int) -> DataFrame:
@@ -169,27 +193,23 @@ def _fit_label(learners: dict[str, Learner], truth: np.ndarray, taught: dict[str
 
 
 def _fit_sample(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per label and view, fitted on each text of the sample once and in a fixed order."""
+    """One row per view for the `label` that the rows name, fitted on each text once and in a fixed order."""
     parts = list(batches)
     if not parts:
         return
     sample = pa.Table.from_batches(parts).sort_by([(name, "ascending") for name in ("exchange", "text_hash", "row_id")])
     parts.clear()
     sample = sample.filter(starts_run(sample["text_hash"].to_numpy()))
-    is_labelled = sample["exchange"].to_numpy() == 0
-    targets = {key: sample[target].to_numpy() for key, target in _TARGETS.items()}
+    label, is_labelled = sample["label"][0].as_py(), sample["exchange"].to_numpy() == 0
+    targets = {view: sample[_TARGETS[label, view]].to_numpy() for view in VIEWS}
     learners = {view: Learner(_in_parts(sample, view)) for view in VIEWS}
     del sample
     release_memory()
-    rows = []
-    for label in LABELS:
-        taught = {view: targets[label, view][~is_labelled] for view in VIEWS}
-        model = _fit_label(learners, targets[label, VIEWS[0]][is_labelled], taught)
-        for view, linear in model.views.items():
-            rows.append(dict(zip(schema.names, (label, view, *linear, model.blend, model.loss, model.n_taught[view]))))
+    model = _fit_label(learners, targets[VIEWS[0]][is_labelled], {view: targets[view][~is_labelled] for view in VIEWS})
     del learners
     release_memory()
-    yield pa.RecordBatch.from_pylist(rows, schema)
+    rows = ((label, view, *model.views[view], model.blend, model.loss, model.n_taught[view]) for view in VIEWS)
+    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def _fit(sample: DataFrame) -> dict[str, LabelModel]:
@@ -197,7 +217,8 @@ def _fit(sample: DataFrame) -> dict[str, LabelModel]:
     nothing = LinearModel(np.zeros(0, np.int32), np.zeros(0), 0.0)
     blank = LabelModel(dict.fromkeys(VIEWS, nothing), np.zeros(len(VIEWS) + 1), 0.0, dict.fromkeys(VIEWS, 0))
     models, fit = dict.fromkeys(LABELS, blank), partial(_fit_sample, arrow_schema(_MODEL_COLUMNS))
-    for row in sample.coalesce(1).mapInArrow(fit, _MODEL_COLUMNS).collect():
+    copies = sample.select("*", F.posexplode(F.lit(list(LABELS))).alias("task", "label"))
+    for row in copies.repartitionById(len(LABELS), F.col("task")).mapInArrow(fit, _MODEL_COLUMNS).collect():
         linear = LinearModel(np.array(row.features, np.int32), np.array(row.weights), row.bias)
         so_far = models[row.label]
         n_taught = so_far.n_taught | {row.view: row.n_taught}
@@ -211,17 +232,18 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     A null label leaves the row out for that label only. Of several labels for one id the worst
     counts, and copies of a text count once. Without any label the model keeps every document.
     """
-    metadata = _hashed(documents, settings.metadata).alias("metadata")
-    pages = documents.select(*row_key(), "doc_id", whole_text().alias("text"), metadata)
+    return co_train(store_features(documents, settings.metadata), labels, settings)
+
+
+def co_train(features: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+    """`train_quality_model` on what `store_features` gave for the same `metadata`."""
     verdicts = (
-        labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+        labels.join(features.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min("quality").cast("double").alias("quality"), F.max("toxic").cast("double").alias("toxic"))
     )
     drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
-    inputs = F.col("text"), F.col("metadata")
-    features = partial(_examples, {}, settings.confidence)
-    labelled = with_measures(pages.join(F.broadcast(drawn), "doc_id"), features, _FEATURE_COLUMNS, *inputs)
+    labelled = features.join(F.broadcast(drawn), "doc_id")
     truth = {target: F.col(label) for (label, _), target in _TARGETS.items()}
     sample = _as_sample(labelled.withColumns(truth), 0, settings.max_labelled)
 
@@ -229,7 +251,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     for exchange in range(1, settings.n_exchanges + 1):
         certainty = partial(_certainty, models, settings.confidence)
         teachable = (
-            with_measures(pages, certainty, "certainty double", *inputs)
+            _with_view_measures(features, certainty, "certainty double")
             .where(F.col("certainty") < np.inf)
             .join(F.broadcast(sample.select("text_hash")), "text_hash", "left_anti")
             .select("doc_id", *ROW_KEY, "certainty")
@@ -239,9 +261,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
         chosen = settle(least_sure.select(*ROW_KEY).distinct())
         if chosen.isEmpty():
             break
-        lessons = partial(_examples, models, settings.confidence)
-        columns = f"{_FEATURE_COLUMNS}, {_LESSON_COLUMNS}"
-        taught = with_measures(pages.join(F.broadcast(chosen), ROW_KEY), lessons, columns, *inputs)
+        lessons = partial(_pseudo_labels, models, settings.confidence)
+        taught = _with_view_measures(features.join(F.broadcast(chosen), ROW_KEY), lessons, _LESSON_COLUMNS)
         added = _as_sample(taught, exchange, settings.max_taught)
         tried = _fit(sample.unionByName(added))
         better = {label: model for label, model in tried.items() if model.loss <= models[label].loss + _SAME_LOSS}

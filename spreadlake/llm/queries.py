@@ -10,7 +10,7 @@ from spreadlake.llm.licenses import scan_licenses
 from spreadlake.llm.near_duplicates import near_duplicate_classes
 from spreadlake.llm.packing import cut_pieces, pack_pieces
 from spreadlake.llm.personal_data import KINDS, find_personal_data
-from spreadlake.llm.quality_classifier import train_quality_model
+from spreadlake.llm.quality_classifier import co_train, store_features
 from spreadlake.llm.repetition import apply_repetition_rules
 from spreadlake.llm.substring_dedup import find_repeated_passages
 from spreadlake.llm.token_counts import count_tokens
@@ -64,9 +64,9 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-train on the labelled documents; per document, its chances and whether it is kept."""
-    documents = read_corpus_table(spark, data_dir)
-    model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
-    return model.score(documents).select("doc_id", "kept", "score", "p_quality", "p_toxic")
+    features = store_features(read_corpus_table(spark, data_dir))
+    model = co_train(features, read_corpus_table(spark, data_dir, "labels"))
+    return model.score_features(features).select("doc_id", "kept", "score", "p_quality", "p_toxic")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

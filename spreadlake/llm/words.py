@@ -19,9 +19,11 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of rows with at most `max_bytes` each; a longer text stands alone.
 
-    A row counts as 64 bytes more than its text, for what is computed per row.
+    A row counts as 64 bytes more than its text, for what is computed per row. A text that is given
+    as a list, such as that of its hashed words, counts as 8 bytes per element.
     """
-    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 64)
+    sizes = pc.multiply(texts.value_lengths(), 8) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    bounds = bounds_of(sizes.fill_null(0).to_numpy().astype(np.int64) + 64)
     start = 0
     while start < len(texts):
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)

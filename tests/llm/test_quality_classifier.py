@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spreadlake.llm import logistic
 from spreadlake.llm.corpus import read_corpus_table, row_key
 from spreadlake.llm.logistic import Learner, fit_calibration, fit_logistic, log_loss, sigmoid
-from spreadlake.llm.quality_classifier import CoTraining, train_quality_model
+from spreadlake.llm.quality_classifier import CoTraining, co_train, store_features, train_quality_model
 from spreadlake.llm.quality_features import VIEWS, FeatureSets, content_features, view_features
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
@@ -136,6 +136,23 @@ def test_odd_rows_are_kept_unchanged_when_no_label_speaks_against_them(spark, la
     assert in_order(model.keep(documents).collect()) == in_order(documents.collect())
 
 
+def test_stored_features_score_like_the_texts_and_need_them_no_more(spark, tmp_path):
+    # A made-up insult in every fifth document, and one text whose features fill more than a slice.
+    rows = [(n, prose(n, 40) + " grumpf" * (n % 5 == 0)) for n in range(300)]
+    rows += [(300, " ".join(f"w{n}" for n in range(150_000))), *ODD_ROWS]
+    documents = with_clashes(frame(spark, rows), "content", "hashed", "label")
+    documents.write.parquet(f"{tmp_path}/documents")
+    features = store_features(spark.read.parquet(f"{tmp_path}/documents"))
+    (tmp_path / "documents").rename(tmp_path / "elsewhere")
+    model = co_train(features, spark.createDataFrame([(n, 1, int(n % 5 == 0)) for n in range(200)], LABEL_COLUMNS))
+    stored, direct = (
+        in_order(scored.select("doc_id", "p_quality", "p_toxic", "score", "kept").collect())
+        for scored in (model.score_features(features), model.score(documents))
+    )
+    assert stored == direct and len(stored) == len(rows)
+    assert {doc_id for doc_id, *_, kept in stored if not kept} == set(range(0, 300, 5))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     empty = frame(spark, [])
     assert train_quality_model(empty, spark.createDataFrame([(1, 1, 0)], LABEL_COLUMNS)).keep(empty).count() == 0
