@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spreadlake.llm import queries
+from spreadlake.llm import queries, substring_dedup
 from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from spreadlake.llm.suffix_sort import common_prefixes, key_matrix, multikey_quicksort
@@ -78,6 +78,12 @@ def test_a_passage_in_most_documents_is_split_over_buckets(spark):
     assert_matches_brute_force(frame(spark, rows), rows, 200, bucket_suffixes=60)
 
 
+def test_the_suffix_sort_finds_every_repeat_when_no_two_texts_are_combined(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_COMBINE_BYTES", 1)
+    rows = [(n, f"{prose(100 + n % 25, 40)} {prose(n % 4, 45)} {prose(1000 + n % 30, 40)}") for n in range(40)]
+    assert_matches_brute_force(frame(spark, rows), rows, 200, bucket_suffixes=60)
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_rows(spark):
     passage = "p" + prose(1, 60) + "p"
     rows = [(1, f"left é{passage}é right"), (2, f"first è{passage}è last"), (3, passage), (4, None), (5, "short")]
