@@ -1,12 +1,20 @@
 """A stream's memory of what it has seen, on plain Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlake.functions.times import MINUTE, floor_to
 from spreadlake.sinks.storage import Folder, append, coarse_listing
 
 
+def minutes_near(margin_s: int) -> Column:
+    """A row for each `minute` that comes within `margin_s` of a row's `second`."""
+    first, last = (floor_to(F.col("second") + shift, MINUTE) for shift in (-margin_s, margin_s))
+    return F.explode(F.sequence(first, last, F.lit(MINUTE))).alias("minute")
+
+
 class MinuteLog:
     """Rows that are only ever appended, in a folder for each minute.
 
@@ -25,12 +33,51 @@ class MinuteLog:
         writer = placed.hint("rebalance", "minute").write.partitionBy("minute")
         append(self.spark, self.root.path, writer.parquet, change_id)
 
-    def around(self, rows: DataFrame, margin_s: int = 0) -> DataFrame:
-        """All that is filed under the minutes which come within `margin_s` of the `second` of any row."""
-        first, last = (floor_to(F.col("second") + shift, MINUTE) for shift in (-margin_s, margin_s))
-        minutes = rows.select(F.explode(F.sequence(first, last, F.lit(MINUTE)))).distinct().collect()
-        known = [folder.path for (minute,) in minutes if (folder := self.root / f"minute={minute}").exists()]
-        if not known:
+    def read(self, minutes: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those that are filed under these minutes."""
+        names = self.root.names() if minutes is None else (f"minute={minute}" for minute in minutes)
+        if not (known := [folder.path for name in names if (folder := self.root / name).exists()]):
             return self.empty
         with coarse_listing(self.spark):
             return self.spark.read.schema(self.empty.schema).parquet(*known)
+
+    def around(self, rows: DataFrame, margin_s: int = 0) -> DataFrame:
+        """All that is filed under the minutes which come within `margin_s` of the `second` of any row."""
+        return self.read(row.minute for row in rows.select(minutes_near(margin_s)).distinct().collect())
+
+
+class Generations:
+    """Numbered folders for what a stream appends, of which only the newest is in use.
+
+    The writer compacts a full one into a table and then opens the next. A running stream finds the
+    newest without listing the older ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_changes: int):
+        self.root, self.max_changes = Folder(spark, root), max_changes
+        self._number = 0
+
+    def _folder(self, number: int) -> Folder:
+        return self.root / f"{number:09d}"
+
+    def current(self) -> Folder:
+        if not self._folder(self._number).exists() or self._folder(self._number + 1).exists():
+            self._number = int(max(self.root.names(), default=0))
+        return self._folder(self._number)
+
+    def admit(self) -> bool:
+        """Count one more change towards the current generation, unless that is full."""
+        slots = self.current() / "_slots"
+        for number in range(self.max_changes):
+            if not (slot := slots / str(number)).exists():
+                slot.create()
+                return True
+        return False
+
+    def open_next(self) -> None:
+        self.current()
+        self._folder(self._number + 1).create()
+
+    def superseded(self) -> list[str]:
+        """The folders of all generations but the current one."""
+        return [f"{self.root.path}/{name}" for name in self.root.names()[:-1]]
