@@ -4,9 +4,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spreadlake.llm import corpus
 from spreadlake.llm.corpus import read_corpus_table
 from spreadlake.llm.tokenizer import tokenizer_file
-from tests.llm.texts import ODD_ROWS, frame, prose, with_clashes
+from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
 ITEM, PASSAGE = prose(7001, 20), prose(7002, 70)
 CLEAN = {n: prose(n, 120) for n in range(200)}
@@ -15,6 +16,7 @@ TOXIC = {n: f"{prose(n, 90)} grumpf" for n in range(200, 260)}
 COPIES = {300: CLEAN[1], 301: CLEAN[2] + " and one more line"}
 SHARING = {n: f"{prose(n, 60)} {n}|{PASSAGE}|{n % 10} {prose(2 * n, 60)}" for n in (400, 401)}
 LEAKING = {500: f"{prose(500, 50)} {ITEM.upper()} {prose(501, 50)}"}
+ROWS = [*(CLEAN | TOXIC | COPIES | SHARING | LEAKING).items(), *ODD_ROWS]
 
 
 def write_tables(spark, folder: Path, rows: list[tuple]) -> str:
@@ -34,7 +36,7 @@ def write_tables(spark, folder: Path, rows: list[tuple]) -> str:
 def stages(spark, tmp_path_factory) -> list[list]:
     """The rows before the first stage and after each one."""
     folder = tmp_path_factory.mktemp("corpus")
-    data_dir = write_tables(spark, folder, [*(CLEAN | TOXIC | COPIES | SHARING | LEAKING).items(), *ODD_ROWS])
+    data_dir = write_tables(spark, folder, ROWS)
     tables = [read_corpus_table(spark, data_dir)]
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, tables[-1], data_dir).write.parquet(f"{folder}/{name}")
@@ -71,6 +73,19 @@ def test_the_last_stage_packs_the_tokens_of_all_that_was_kept(stages):
     assert max(piece.offset + piece.length for piece in stages[5]) <= 4096
 
 
+def test_a_whole_run_survives_losing_the_executor_after_every_step(spark, stages, tmp_path, monkeypatch, lose_executor):
+    pin = corpus.pin
+
+    def pin_and_lose(rows):
+        pinned = pin(rows)
+        lose_executor()
+        return pinned
+
+    monkeypatch.setattr(corpus, "pin", pin_and_lose)
+    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, ROWS))
+    assert in_order(packed.collect()) == in_order(stages[-1])
+
+
 def test_an_empty_corpus_passes_through_every_stage_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch, fail_move):
     data_dir, workspace = write_tables(spark, tmp_path, []), f"{tmp_path}/work"
     fail_move(3)
