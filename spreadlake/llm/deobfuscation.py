@@ -1,10 +1,12 @@
 """Transducers that undo the disguises of identifiers and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and some marks that look like ASCII, which Unicode does not fold.
 _LOOKALIKES = str.maketrans(
@@ -23,6 +25,7 @@ _DIGITS = {"oh": "0"} | {name: str(digit) for names in _DIGIT_NAMES for digit, n
 _AT, _DOT = "(?:at|arobase|arroba)", "(?:dot|punkt|point|punto)"
 # Endings of host names that hardly ever follow the word "dot" in prose.
 _COMMON_ENDING = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|ch|ca|mx)"
+_TIMES = {"double": 2, "triple": 3, "treble": 3}
 
 
 class Alignment:
@@ -100,11 +103,33 @@ def _spoken_number(written: str) -> str:
     return "+" if word == "plus" else _DIGITS.get(word, ".")
 
 
+def _unescaped(written: str) -> str:
+    return html.unescape(written) if written.startswith("&") else unquote(written)
+
+
+def _repeated_digit(written: str) -> str:
+    times, digit = re.split("[ -]", written)
+    return " ".join([digit] * _TIMES[times])
+
+
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})(?![a-z])"
 _NUMERAL = rf"(?:{_DIGIT_NAME}|[0-9]++)"
 _GAP = rf"(?: {_DOT} |[ ,().-]{{0,3}})"
 _LABEL = "[a-z0-9-]++"
-
+_BLANK = r"\s{1,4}+"
+_JOINED_AT, _JOINED_DOT = (f"(?:{name}|[_-](?i:{name})[_-])" for name in ("AT", "DOT"))
+
+# Character references of HTML, and the escapes that URLs use for a space, plus, dot and at.
+ESCAPES = Transducer(re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-z]{2,8});|%(?:2[0BbEe]|40)"), _unescaped)
+# Within one word, as in "joATexampleDOTcom" or "jo_at_example_dot_com". This needs the capitals still there.
+JOINED_ADDRESSES = Transducer(
+    re.compile(f"{_JOINED_AT}|{_JOINED_DOT}"),
+    lambda written: _spoken_mark(written.strip("_-").lower()),
+    context=re.compile(
+        rf"(?=[AD_-])(?<=[a-z0-9])(?:{_JOINED_DOT}[a-z0-9]++){{0,8}}+{_JOINED_AT}"
+        rf"(?:[a-z0-9]++(?:[.-][a-z0-9]++)??{_JOINED_DOT}){{1,4}}{_COMMON_ENDING}(?![\w@-])"
+    ),
+)
 HOMOGLYPHS = Transducer(re.compile(r"[A-Z\x80-\U0010ffff]"), _PlainForms().__getitem__)
 LETTERS_FOR_DIGITS = Transducer(
     re.compile("[oil]"),
@@ -112,18 +137,25 @@ LETTERS_FOR_DIGITS = Transducer(
     context=re.compile(r"\b[oil]*+[0-9][0-9oil]*+\b(?!@)"),
 )
 BRACKETED_MARKS = Transducer(re.compile(_bracketed(rf"(?:{_AT}|{_DOT}|[@.])")), _spoken_mark)
+SPACED_ADDRESSES = Transducer(
+    re.compile(" "),
+    lambda written: "",
+    context=re.compile(r"\b(?:[a-z0-9._+-] ){1,64}+@(?: [a-z0-9.-](?![a-z0-9])){3,253}(?<=[a-z] [a-z])"),
+)
 # Bare "at" and "dot" are ordinary words. They count as marks only where a whole address has been spoken:
 # its host ends in a spoken dot, or its name has a digit or a mark, as no word of prose does.
 SPOKEN_ADDRESSES = Transducer(
-    re.compile(rf" (?:{_AT}|{_DOT}|[@.]) "),
+    re.compile(rf"{_BLANK}(?:{_AT}|{_DOT}|[@.]){_BLANK}"),
     _spoken_mark,
     context=re.compile(
         rf"(?<![a-z0-9._%+-])(?=(?P<handle>[a-z]++[0-9._+]++(?:[a-z]|(?<=[0-9])))?)"
-        rf"[a-z0-9._%+-]++(?: {_DOT} [a-z0-9._%+-]++){{0,8}}+(?<!\.)(?: {_AT} |(?P<sign> @ |@))"
-        rf"{_LABEL}(?:(?:\.| (?:{_DOT}|\.) ){_LABEL})*"
-        rf"(?: (?:{_DOT}|\.) |(?(handle)\.|(?(sign)\.|(?!)))){_COMMON_ENDING}\b"
+        rf"[a-z0-9._%+-]++(?:{_BLANK}{_DOT}{_BLANK}[a-z0-9._%+-]++){{0,8}}+(?<!\.)"
+        rf"(?:{_BLANK}{_AT}{_BLANK}|(?P<sign>{_BLANK}@{_BLANK}|@))"
+        rf"{_LABEL}(?:(?:\.|{_BLANK}(?:{_DOT}|\.){_BLANK}){_LABEL})*"
+        rf"(?:{_BLANK}(?:{_DOT}|\.){_BLANK}|(?(handle)\.|(?(sign)\.|(?!)))){_COMMON_ENDING}\b"
     ),
 )
+REPEATED_DIGITS = Transducer(re.compile(rf"(?:{'|'.join(_TIMES)})[ -]{_DIGIT_NAME}"), _repeated_digit)
 # A number word that merely stands before or after figures is prose, as in "one 4111 1111 1111 1111".
 SPELLED_DIGITS = Transducer(
     re.compile(rf"plus | {_DOT} |{_DIGIT_NAME}(?:[ ,-]++(?={_DIGIT_NAME}))?"),
@@ -133,7 +165,24 @@ SPELLED_DIGITS = Transducer(
         rf"(?:(?!(?<=[0-9]),? {_DIGIT_NAME}(?!{_GAP}{_NUMERAL})){_GAP}{_NUMERAL})++"
     ),
 )
-CASCADE = (HOMOGLYPHS, BRACKETED_MARKS, SPOKEN_ADDRESSES, LETTERS_FOR_DIGITS, SPELLED_DIGITS)
+# Four times four digits with one kind of gap. The first digit is that of a bank card, which a year's is not.
+CARD_GROUPS = Transducer(
+    re.compile("[^0-9]+"),
+    lambda written: written if written == "-" else " ",
+    context=re.compile(r"[3-6](?<![0-9]{2})[0-9]{3}([ \t./_*|-]{1,3})[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
+)
+CASCADE = (
+    ESCAPES,
+    JOINED_ADDRESSES,
+    HOMOGLYPHS,
+    BRACKETED_MARKS,
+    SPACED_ADDRESSES,
+    SPOKEN_ADDRESSES,
+    LETTERS_FOR_DIGITS,
+    REPEATED_DIGITS,
+    SPELLED_DIGITS,
+    CARD_GROUPS,
+)
 
 
 class Deobfuscated:

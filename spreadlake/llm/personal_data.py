@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Each text is searched twice with the same rules: as it is written, and after transducers have undone
-homoglyphs, spelled digits and at/dot disguises. What only the second search finds is mapped back to
-the characters of the source. Both take time in proportion to the text, and nothing is shuffled.
+escapes, homoglyphs, odd spacing, spelled digits and at/dot disguises. What only the second search finds is
+mapped back to the characters of the source. Both take time in proportion to the text, and nothing is shuffled.
 """
 
 import re

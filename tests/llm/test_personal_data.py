@@ -41,7 +41,7 @@ def brute_force(text: str) -> list[tuple]:
 
 
 PIECES = [*"a_@.. -+()0259é\n", "b.c", "256", "007.", " at ", "one"]
-PIECES += ["10.0.0.1", "4111 1111 1111 1111", "+1 555 010 0199"]
+PIECES += ["&#64;", "&#1;", "%20", "_at_", "DOTcom", "double ", "10.0.0.1", "4111 1111 1111 1111", "+1 555 010 0199"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -92,6 +92,17 @@ def test_spans_are_traced_through_a_cascade_as_a_map_of_every_character_would(te
         ("plus one five five five, oh one oh, zero one nine nine", "phone", "+15550100199"),
         ("+49 drei null fünf fünf FÜNF null eins zwei", "phone", "+49 30555012"),
         ("＋1 (555) O1O-O199", "phone", "+1 (555) 010-0199"),
+        ("&#106;&#x43E;&commat;example&period;co&#X6d;", "email", "jo@example.com"),
+        ("jo%40example%2Ecom", "email", "jo@example.com"),
+        ("%2B1%20555&nbsp;010%200199", "phone", "+1 555 010 0199"),
+        ("joATexampleDOTcom", "email", "jo@example.com"),
+        ("jo_dot_doe_AT_mail_dot_example_dot_co_dot_uk", "email", "jo.doe@mail.example.co.uk"),
+        ("jo-at-my-example-dot-org", "email", "jo@my-example.org"),
+        ("j o . d @ e x a m p l e . c o m", "email", "jo.d@example.com"),
+        ("jo\tat\r\nexample  dot\ncom", "email", "jo@example.com"),
+        ("plus double four double-seven double oh nine triple oh one two", "phone", "+447700900012"),
+        ("4111.1111.1111.1111", "card", "4111 1111 1111 1111"),
+        ("4111 / 1111 / 1111 / 111l", "card", "4111 1111 1111 1111"),
     ],
 )
 def test_a_disguise_is_traced_to_its_own_characters(written, kind, value):
@@ -107,6 +118,8 @@ def test_a_disguise_is_traced_to_its_own_characters(written, kind, value):
         "She stared at the dot in silence. At that point com was a mere suffix.",
         "one two three four five six seven eight nine, version 1.2.3 at noon",
         "order one 111111111111117 and 411111111111111 one more time",
+        "See /a-look-at-the-dot-com-bubble, GREATBIGDOTCOM and created_at_utc &amp; 30%40 &#0; &#xD800; &#9999999;",
+        "In 2001/2002/2003/2006 they won a double six, and bought 3 @ 1 . 5 0 each.",
         "Привет, это обычный текст. Καλημέρα σας. 今日は晴れです。",
     ],
 )
@@ -139,9 +152,16 @@ def test_a_plain_finding_stays_beside_the_longer_one_that_holds_it():
     ]
 
 
-@pytest.mark.parametrize(
-    "unit", ["a", "1", "1.", "1 ", "+1", "a@", "@a.", "o", "one ", "a dot ", "a at b dot ", "a at ", "é"]
-)
+@pytest.mark.parametrize("text", ["jo_at_home_dot_com@example.com", "4111-1111-1111-1111", "4111 1111 1111 1111"])
+def test_a_plain_identifier_that_resembles_a_disguise_is_found_once(text):
+    assert [finding[1:] for finding in findings_in(text)] == [(0, len(text), text, False)]
+
+
+UNITS = ["a", "1", "1.", "1 ", "+1", "a@", "@a.", "o", "one ", "a dot ", "a at b dot ", "a at ", "é"]
+UNITS += ["&#", "%40", "aAT", "aDOT", "a-at-a-dot-", "a ", "a @ ", " ", "a\nat\n", "double one ", "4111."]
+
+
+@pytest.mark.parametrize("unit", UNITS)
 def test_no_text_makes_the_search_quadratic(unit):
     def seconds(n_units: int) -> float:
         start = time.process_time()
