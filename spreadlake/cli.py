@@ -41,7 +41,7 @@ from spreadlake.sources.tables import read_location
 from spreadlake.streaming import cooldown, flows, monitors
 from spreadlake.streaming import ingest as streams
 from spreadlake.streaming.live_rules import RuledAlerts
-from spreadlake.streaming.polling import LEAD_S, SHIFT_S, poll_continuously
+from spreadlake.streaming.polling import SHIFT_S, poll_continuously
 from spreadlake.streaming.runner import Interval, start_batches
 from spreadlake.streaming.sealing import SealedBatches
 
@@ -104,7 +104,7 @@ def poll(spark, base_url: str, request_path: str, books: str, landing: str, shif
     """Fetch the comma-separated books once per second and land the responses shift by shift, until stopped."""
     run = (0, "spark", "archive", base_url, request_path, books, utc_datetime(0), None)
     runs = spark.createDataFrame([run], TABLES["collector_runs"])
-    poll_continuously(runs, HttpGet(), landing, shift_s=shift_s, lead_s=min(LEAD_S, shift_s))
+    poll_continuously(runs, HttpGet(), landing, shift_s=shift_s)
 
 
 @command
@@ -369,7 +369,7 @@ def stream_export(
 ):
     """Move rows to the lake and the batch folders as they appear in the table, late ones by their own time."""
     rows = _arriving(spark, table, "spread_books")
-    streams.start_lake_export(rows, lake, quarantine, progress, _every(interval_s), batches).awaitTermination()
+    streams.start_lake_export(rows, lake, quarantine, progress, _every(interval_s), batches, table).awaitTermination()
 
 
 @command

@@ -19,7 +19,7 @@ from spreadlake.operators.snapshots import refuse_long_texts
 from spreadlake.session import cached, pin
 from spreadlake.sinks.csv_files import append_to_lake
 from spreadlake.sinks.spread_table import SpreadTable, read_hours
-from spreadlake.sinks.storage import append_missing
+from spreadlake.sinks.storage import append_missing, finish_micro_batches
 from spreadlake.sources.lake import read_batch_lines, read_lake_lines, read_minutes_of, scan_minutes_of
 
 
@@ -49,7 +49,10 @@ def expire_spread_table(table: SpreadTable, lake: str, cutoff: datetime) -> Data
     The deletion comes last, is atomic, and names the files that were archived. So a stop at any point
     loses nothing, and an old row that arrives meanwhile waits for the next run. Only the table's hours
     up to the cutoff and the lake's minutes with expired rows are opened.
+
+    A streaming export to the same lake must not write meanwhile, but it may be behind or have crashed.
     """
+    finish_micro_batches(table.spark, lake)
     minute, has_break = floor_to("second", MINUTE).alias("second"), F.col("book").rlike("[\r\n]")
     is_expired = (event_micros() < epoch_micros(cutoff)).eqNullSafe(True)
     rows = with_second(table.read_files_before(cutoff))

@@ -144,10 +144,18 @@ def read_hours(
     # Asking for the file adds a hidden column to the scan, even if it is dropped again.
     if with_files or deletions is not None:
         rows = rows.select("*", "_metadata.file_path")
-    if deletions is None:
-        return rows
+    return rows if deletions is None else _surviving(rows, deletions).select(*columns)
+
+
+def _surviving(rows: DataFrame, deletions: DataFrame) -> DataFrame:
     is_deleted = F.col("deleted_before_us") > F.unix_micros(event_time("orderbook_timestamp"))
-    return lookup(rows, deletions, ["file_path"], "left").where(~is_deleted.eqNullSafe(True)).select(*columns)
+    return lookup(rows, deletions, ["file_path"], "left").where(~is_deleted.eqNullSafe(True)).select(*rows.columns)
+
+
+def without_deleted(rows: DataFrame, location: str) -> DataFrame:
+    """Of rows that were read from a table's files, with their `file_path`, those that it still holds."""
+    deletions = _deletions(rows.sparkSession, location)
+    return rows if deletions is None else _surviving(rows, deletions)
 
 
 def read_recent(spark: SparkSession, location: str, now: datetime, length: timedelta) -> DataFrame:

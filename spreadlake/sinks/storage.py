@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,9 @@ Write = Callable[[str], None]
 # Calls to the file system mostly wait for an answer, so several are made at a time.
 _CONCURRENT_CALLS = 8
 _MINUTES_PER_HOUR = 60
+_MICRO_BATCH_ID = re.compile(r"(?P<stream>[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-(?P<number>\d+)")
+
+_noted_marks: ContextVar[list["Folder"]] = ContextVar("noted_marks")
 
 
 class Folder:
@@ -127,7 +131,39 @@ def write_once(parent: Folder, name: str, write: Write) -> Folder:
 
 def stage(target: Folder, change_id: str, write: Write) -> Folder:
     """Write a change next to its target, hidden from readers, unless an earlier call did."""
-    return write_once(target / "_staging", checked_id(change_id), write)
+    staging = target / "_staging"
+
+    def write_and_note(path: str) -> None:
+        write(path)
+        _noted_marks.get([]).append(staging / change_id)
+
+    return write_once(staging, checked_id(change_id), write_and_note)
+
+
+class OwnMarks:
+    """The emptied folders that a running job has staged its changes in.
+
+    Each keeps its change from being made twice. A job that never ends would pile them up, so it drops
+    those whose change it can no longer repeat. The folders of any other run are never noted.
+    """
+
+    def __init__(self):
+        self._marks: list[Folder] = []
+
+    @contextmanager
+    def noting(self) -> Iterator[None]:
+        """Note what this thread stages within the block, if the block succeeds."""
+        token = _noted_marks.set([])
+        try:
+            yield
+            self._marks += _noted_marks.get()
+        finally:
+            _noted_marks.reset(token)
+
+    def drop(self) -> None:
+        while self._marks:
+            mark = self._marks.pop()
+            mark._system.delete(mark._path, True)
 
 
 def append(spark: SparkSession, root: str, write: Write, change_id: str | None = None) -> None:
@@ -155,6 +191,20 @@ def finish_staged(spark: SparkSession, root: str, n_latest: int) -> None:
         publish_staged(target, change_id)
 
 
+def micro_batch_id(stream_id: str, number: int) -> str:
+    """The change id of a stream's batch."""
+    return f"{stream_id}-{number}"
+
+
+def finish_micro_batches(spark: SparkSession, root: str) -> None:
+    """Complete the last batch of each stream that appends to `root`, as its restart would."""
+    target, latest = Folder(spark, root), {}
+    for batch in filter(None, map(_MICRO_BATCH_ID.fullmatch, (target / "_staging").names())):
+        latest[batch["stream"]] = max(int(batch["number"]), latest.get(batch["stream"], 0))
+    for stream_id, number in latest.items():
+        publish_staged(target, micro_batch_id(stream_id, number))
+
+
 def append_parquet(rows: DataFrame, root: str, change_id: str | None = None) -> None:
     """Append rows to a Parquet folder, such as a quarantine."""
     append(rows.sparkSession, root, lambda path: rows.write.parquet(path, "append"), change_id)

@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spreadlake.sinks.storage import OwnMarks, micro_batch_id
+
 # An interval of None processes what has arrived and then stops, for scheduled runs and backfills.
 Interval = timedelta | None
 
@@ -36,11 +38,15 @@ def start_batches(
     """Call `process(rows, change_id)` for each micro-batch.
 
     After a crash Spark repeats the unfinished batch with the same rows. It then has the same
-    change id, by which the sinks know what they have written already.
+    change id, by which the sinks know what they have written already. A batch is never repeated once
+    the next has begun, so a run leaves the marks of its last batch only.
     """
+    marks = OwnMarks()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(rows, f"{query_id}-{batch_id}")
+        marks.drop()
+        with marks.noting():
+            process(rows, micro_batch_id(query_id, batch_id))
 
     return _writer(stream, progress, interval).outputMode(mode).foreachBatch(on_batch).start()

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spreadlake.functions.columns import repeated
 from spreadlake.functions.times import DAY
@@ -166,3 +167,36 @@ def test_any_number_of_copies_is_spelt_out(spark):
     copies = {"a": 1, "b": 100_000, "c": 250_001}
     rows = repeated(spark.createDataFrame(list(copies.items()), "name STRING, copies BIGINT"), "copies")
     assert rows.columns == ["name"] and Counter(rows.toArrow()["name"].to_pylist()) == copies
+
+
+def export_table(table: SpreadTable, folder: Path) -> None:
+    rows = read_landing(table.spark, table.location, SPREAD_ROW)
+    places = (f"{folder}/{name}" for name in ("lake", "bad", "progress"))
+    start_lake_export(rows, *places, None, f"{folder}/batches", table.location).awaitTermination()
+
+
+def test_an_export_that_is_behind_does_not_archive_expired_rows_again(spark, tmp_path, table_of):
+    early, late = [quote(0), quote(40)], [quote(0), quote(1), quote(41)]
+    table = table_of(early)
+    export_table(table, tmp_path)
+    table.append(spread_rows(spark, [*late, (None,) * 5]))
+    assert tuples(expire_spread_table(table, f"{tmp_path}/lake", CUTOFF)) == [(0, 3, 2)]
+    table.append(spread_rows(spark, [quote(2)]))
+    export_table(table, tmp_path)
+    expected = sorted(map(line, [*early, *late, quote(2)]))
+    assert lines_under(tmp_path / "lake") == lines_under(tmp_path / "batches") == expected
+    assert tuples(spark.read.parquet(f"{tmp_path}/bad")) == [(None,) * 5]
+
+
+@pytest.mark.parametrize("failing", [3, 4, 5], ids=["before staging", "staged", "half moved"])
+def test_expiry_between_the_crash_of_an_export_and_its_restart(tmp_path, table_of, fail_move, failing):
+    rows = [quote(-1), quote(0), quote(0), quote(40)]
+    table = table_of(rows[1:])
+    table.append(spread_rows(table.spark, rows[:1]))
+    fail_move(failing)
+    with pytest.raises(StreamingQueryException, match="storage is down"):
+        export_table(table, tmp_path)
+    assert len(lines_under(tmp_path / "lake")) == (failing == 5)
+    expire_spread_table(table, f"{tmp_path}/lake", CUTOFF)
+    export_table(table, tmp_path)
+    assert lines_under(tmp_path / "lake") == lines_under(tmp_path / "batches") == sorted(map(line, rows))
