@@ -3,6 +3,9 @@
 Spark needs a second or more to start a job, so a micro-batch that fetched what has fallen due would
 always be late. Time is cut into shifts instead. Each shift is a job that is started well ahead, and
 whose tasks wait for their requests' times while the shift before is still running.
+
+A shift lands as soon as its last call is answered. Shifts of one second therefore hand each second's
+answers on at once, for the price of a job and a file per second; longer ones make fewer of both.
 """
 
 import logging
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from spreadlake.functions.times import utc_datetime
 from spreadlake.jobs.ingest import poll_order_books
-from spreadlake.sinks.storage import finish_staged
+from spreadlake.sinks.storage import OwnMarks, finish_staged
 from spreadlake.sources.exchange import Fetch
 
 log = logging.getLogger(__name__)
@@ -25,8 +28,10 @@ log = logging.getLogger(__name__)
 SHIFT_S = 10
 LEAD_S = 8
 
-# A shift that is still landing, the current one and the next may run at the same time.
-_OVERLAPPING_SHIFTS = 3
+# A shift that waits for its time holds cores, so only a few are started ahead.
+_MAX_SHIFTS_AHEAD = 3
+# How long a shift may outlast its time, waiting for a slow answer and then landing.
+_LINGER_S = 6
 
 
 def poll_continuously(
@@ -43,31 +48,37 @@ def poll_continuously(
     has a row without an answer. A second in which no poller ran has no row at all, so the two can be
     told apart. A shift whose job fails is logged as such an outage, and polling goes on.
 
-    The poller uses up to two thirds of the cores, and needs three at least.
+    The cores are shared among the shifts that can overlap. The poller needs three at least, and with shifts
+    of one second as many as its slowest answer takes seconds, plus two.
     """
     spark, stop = runs.sparkSession, stop or Event()
-    n_tasks = max(spark.sparkContext.defaultParallelism // _OVERLAPPING_SHIFTS, 1)
+    ahead_s = min(lead_s, _MAX_SHIFTS_AHEAD * shift_s)
+    n_overlapping = math.ceil((ahead_s + _LINGER_S) / shift_s) + 1
+    n_tasks = max(spark.sparkContext.defaultParallelism // n_overlapping, 1)
     is_stopped = spark._jsc.sc().isStopped
-    finish_staged(spark, landing, n_latest=_OVERLAPPING_SHIFTS)
+    finish_staged(spark, landing, n_latest=_MAX_SHIFTS_AHEAD + _LINGER_S + 1)
 
     def work(start: int) -> None:
-        period = utc_datetime(start), utc_datetime(start + shift_s)
+        period, marks = (utc_datetime(start), utc_datetime(start + shift_s)), OwnMarks()
         try:
-            poll_order_books(runs, fetch, landing, period, f"shift-{start}", n_tasks)
+            with marks.noting():
+                poll_order_books(runs, fetch, landing, period, f"shift-{start}", n_tasks)
+            marks.drop()
         except (PySparkException, Py4JJavaError, OSError):
             if is_stopped():
                 raise
             log.exception("Outage: the shift from %s to %s failed", *period)
 
-    with ThreadPoolExecutor(_OVERLAPPING_SHIFTS) as pool:
+    with ThreadPoolExecutor(n_overlapping) as pool:
         start = math.ceil(time.time()) + lead_s
         shifts: list[Future] = []
-        while not stop.wait(max(start - lead_s - time.time(), 0)):
-            if len(shifts) == _OVERLAPPING_SHIFTS:
+        while not stop.is_set():
+            if len(shifts) == n_overlapping:
                 shifts.pop(0).result()
             # After a stall the books of the past seconds are gone; they stay an outage.
             start = max(start, math.ceil(time.time()))
             shifts.append(pool.submit(work, start))
             start += shift_s
+            stop.wait(max(start - ahead_s - time.time(), 0))
         for shift in shifts:
             shift.result()

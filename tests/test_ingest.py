@@ -2,6 +2,7 @@
 
 import io
 import json
+import statistics
 import threading
 import time
 import urllib.error
@@ -118,6 +119,26 @@ def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
         assert due <= requested <= float(called) - T0 + 1e-5 < due + 1
 
 
+def test_shifts_of_one_second_hand_their_answers_on_at_once(spark, tmp_path, monkeypatch):
+    landed_at, stop = {}, threading.Event()
+
+    def poll(runs, fetch, landing, period, change_id, n_tasks):
+        ingest.poll_order_books(runs, fetch, landing, period, change_id, n_tasks)
+        landed_at[period[0].timestamp() - T0] = time.time() - T0
+        if len(landed_at) == 5:
+            stop.set()
+
+    monkeypatch.setattr("spreadlake.streaming.polling.poll_order_books", poll)
+    runs = collector(spark, "a_b,c_d", -10**9, None)
+    poll_continuously(runs, lambda request: (200, "{}"), str(tmp_path), stop, shift_s=1, lead_s=10)
+
+    landed = tuples(spark.read.parquet(str(tmp_path)).select("due_at", "requested_book", "received_at"))
+    seconds = [min(landed_at) + step for step in range(len(landed_at))]
+    assert [row[:2] for row in landed] == [(second, book) for second in seconds for book in ("a_b", "c_d")]
+    assert statistics.median(landed_at[due] - due for due in seconds) < 1
+    assert not list((tmp_path / "_staging").iterdir())
+
+
 def test_polling_goes_on_after_a_shift_has_failed(spark, tmp_path, monkeypatch, caplog):
     shifts, stop = [], threading.Event()
 
