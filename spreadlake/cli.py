@@ -38,7 +38,7 @@ from spreadlake.sources.exchange import HttpGet
 from spreadlake.sources.lake import read_lake_lines, scan_lake_around, scan_lake_window
 from spreadlake.sources.landing import MAX_BYTES_PER_BATCH, read_landing, read_outbox
 from spreadlake.sources.tables import read_location
-from spreadlake.streaming import cooldown, flows, monitors
+from spreadlake.streaming import consumed, cooldown, flows, monitors
 from spreadlake.streaming import ingest as streams
 from spreadlake.streaming.live_rules import RuledAlerts
 from spreadlake.streaming.polling import SHIFT_S, poll_continuously
@@ -253,6 +253,12 @@ def spent_files(spark, table: str):
     return SpreadTable(spark, table).spent_files()
 
 
+@command
+def consumed_files(spark, folder: str, progress: str):
+    """List the files of a landing folder or outbox that its streams, by comma-separated progress, are done with."""
+    return consumed.consumed_files(spark, folder, progress.split(","))
+
+
 @command
 def restore(spark, batches: str, lake: str, table: str, quarantine: str):
     """Put back into the table the rows that only the batch folders or the lake still hold."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spreadlake.functions.times import HOUR, MICROS, epoch_micros, event_time, wall_second, whole_seconds
 from spreadlake.operators.lookup import lookup
 from spreadlake.schemas import MAX_BOOK_LENGTH, MAX_TIME_LENGTH, SPREAD_COLUMNS, SPREAD_ROW, TEXT_LIMITS
-from spreadlake.sinks.storage import Folder, append, coarse_listing, sql_text, write_once
+from spreadlake.sinks.storage import Folder, append, coarse_listing, list_files, sql_text, write_once
 
 # An offset puts a wall clock less than this far from its instant.
 MAX_OFFSET_HOURS = 24
@@ -93,12 +93,7 @@ class SpreadTable:
         return self._still_there(deletions.where("is_spent")).select("file_path")
 
     def _still_there(self, files: DataFrame) -> DataFrame:
-        return files.join(_listing(self.spark, [self.location]), "file_path", "left_semi")
-
-
-def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
-    with coarse_listing(spark):
-        return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+        return files.join(list_files(self.spark, [self.location]), "file_path", "left_semi")
 
 
 def _deletions(spark: SparkSession, location: str) -> DataFrame | None:
@@ -122,7 +117,7 @@ def _paths(spark: SparkSession, location: str, hours: Container[int] | None, del
     paths = {name: f"{location}/{name}" for name in names if hours is None or _is_among(name, hours)}
     if deletions is None or not paths:
         return list(paths.values())
-    files = _listing(spark, list(paths.values())).join(deletions, "file_path", "left")
+    files = list_files(spark, list(paths.values())).join(deletions, "file_path", "left")
     folders = files.groupBy(F.regexp_extract("file_path", r"/(hour=[^/]+)/[^/]+\z", 1))
     is_spent = dict(folders.agg(F.every(F.col("is_spent").eqNullSafe(True))).collect())
     return [path for name, path in paths.items() if not is_spent.get(name)]

@@ -107,6 +107,12 @@ def coarse_listing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `file_path` of each visible file below these paths that is not empty. No file is opened."""
+    with coarse_listing(spark):
+        return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+
+
 def sql_text(text: str) -> str:
     """A text, such as a location, as a literal for a statement that takes no parameters."""
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -20,7 +20,8 @@ def marks_in(root: Path) -> list[str]:
 def test_each_run_leaves_the_mark_of_its_last_batch_only(spark, tmp_path):
     def start(stream, interval):
         file_by_file = read_landing(spark, str(feed.folder), SPREAD_ROW, max_bytes=1)
-        return start_lake_export(file_by_file, *(str(tmp_path / name) for name in ("lake", "bad", "progress")), interval)
+        places = (f"{tmp_path}/{name}" for name in ("lake", "bad", "progress"))
+        return start_lake_export(file_by_file, *places, interval)
 
     feed = Feed(spark, tmp_path, "spread_books", start)
     for second in range(4):
