@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 
 from spreadlake.llm.license_expressions import MalformedExpression, evaluate, licenses_in, to_postfix
-from spreadlake.llm.licenses import BASE_PHRASES, Policy, scan_licenses
+from spreadlake.llm.licenses import BASE_PHRASES, NOTICE_PHRASES, Policy, scan_licenses
 from tests.llm.texts import ODD_ROWS, frame, in_order, prose, with_clashes
 
 
@@ -83,5 +84,49 @@ def test_notices_and_tags_give_labels_and_the_strictest_score(spark):
     assert [tuple(row) for row in found.select("text", "labels", "score").collect()] == cases
 
 
+def labels_and_score(text):
+    """By trying every phrase at every word."""
+    words, phrases = re.findall("[a-z0-9]+", text.lower()), BASE_PHRASES | NOTICE_PHRASES
+    hits = {
+        (at, at + phrase.count(" ")): label
+        for phrase, label in phrases.items()
+        for at in range(len(words))
+        if words[at : at + len(phrase.split())] == phrase.split()
+    }
+    outermost = [hit for hit in hits if sum(first <= hit[0] and hit[1] <= last for first, last in hits) == 1]
+    grants = [hit for hit in outermost if hits[hit] != "reserved"]
+    unanswered = [hit for hit in outermost if not any(first - 25 <= hit[0] < last + 25 for first, last in grants)]
+    score = min((Policy().freedom[hits[hit]] for hit in grants + unanswered), default=0.5)
+    return ",".join(sorted(set(hits.values()))), score
+
+
+def test_labels_and_scores_of_mixed_notices_equal_brute_force(spark):
+    draw = random.Random(4)
+    pieces = [*BASE_PHRASES, *NOTICE_PHRASES, *["All Rights Reserved", "cc", "lesser", "nc", "and so on " * 4] * 20]
+    texts = [draw.choice([" ", "-", ".\n"]).join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(600)]
+    found = scan_licenses(frame(spark, [*enumerate(texts)])).collect()
+    assert {row.score for row in found} >= {0.0, 0.1, 0.4, 0.5, 0.9}
+    for row in found:
+        assert (row.labels, row.score) == labels_and_score(row.text), row.text
+
+
+def test_a_tag_scores_as_the_tree_that_it_was_written_from(spark):
+    draw = random.Random(5)
+    leaves = [("MIT", 0.9), ("GPL-2.0+", 0.4), ("GPL-2.0 WITH GCC-exception-3.1", 0.6), ("CC0-1.0", 1.0), ("X-1", 0.5)]
+
+    def tree(depth, under):
+        if depth == 0 or draw.random() < 0.2:
+            return draw.choice(leaves)
+        operator, combine = draw.choice([("AND", min), ("OR", max)])
+        texts, values = zip(tree(depth - 1, operator), tree(depth - 1, operator))
+        text = f" {operator} ".join(texts)
+        return f"({text})" if (under, operator) == ("AND", "OR") else text, combine(values)
+
+    trees = [tree(4, None) for _ in range(300)]
+    rows = [(number, f"// SPDX-License-Identifier: {text}\nmore") for number, (text, _) in enumerate(trees)]
+    found = scan_licenses(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [(*row.expressions, row.score) for row in found] == trees
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
