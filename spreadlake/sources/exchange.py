@@ -4,9 +4,12 @@ import logging
 import time
 import urllib.error
 import urllib.request
+from bisect import bisect_right
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Semaphore
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -67,8 +70,40 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, threads: int = 64) -> Dat
             return requested_us, None, None, None
         return requested_us, time.time_ns() // 1_000, status, body
 
-    def with_answers(batch: pa.RecordBatch, calls: list[Future]) -> pa.RecordBatch:
-        for (name, kind), values in zip(_ANSWER_TYPES.items(), zip(*(made.result() for made in calls))):
+    def begin_calls(batch: pa.RecordBatch, pool: ThreadPoolExecutor) -> tuple[list, list[Future]]:
+        """Queue each request once it is due. The answers are complete when the workers have ended.
+
+        A future costs more than a quick call, so all that is due shares one queue. Workers join it one by
+        one, and since they contend for the interpreter, only while those before them leave requests waiting.
+        """
+        urls, books, dues = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in Request._fields)
+        answers, workers, begun = [None] * len(batch), [], Semaphore(0)
+
+        def work_off(waiting: deque[int]) -> None:
+            begun.release()
+            while True:
+                try:
+                    place = waiting.popleft()
+                except IndexError:
+                    return
+                answers[place] = call(Request(urls[place], books[place], dues[place]))
+
+        start = 0
+        while start < len(batch):
+            if (wait_s := dues[start] / MICROS - time.time()) > 0:
+                time.sleep(wait_s)
+            end = bisect_right(dues, time.time_ns() // 1_000, start)
+            waiting, most = deque(range(start, end)), len(workers) + threads
+            while waiting and len(workers) < most:
+                workers.append(pool.submit(work_off, waiting))
+                begun.acquire()
+            start = end
+        return answers, workers
+
+    def with_answers(batch: pa.RecordBatch, answers: list, workers: list[Future]) -> pa.RecordBatch:
+        for worker in workers:
+            worker.result()
+        for (name, kind), values in zip(_ANSWER_TYPES.items(), zip(*answers)):
             batch = batch.append_column(name, pa.array(values, kind))
         return batch.drop_columns("url")
 
@@ -76,14 +111,10 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, threads: int = 64) -> Dat
         with ThreadPoolExecutor(threads) as pool:
             under_way = []
             for batch in filter(len, batches):
-                calls = []
-                for request in map(Request, *(batch[name].to_pylist() for name in Request._fields)):
-                    if (wait_s := request.due_us / MICROS - time.time()) > 0:
-                        time.sleep(wait_s)
-                    calls.append(pool.submit(call, request))
+                answers, workers = begin_calls(batch, pool)
                 # A batch is collected only after the next has begun, so that no call waits for it.
                 yield from (with_answers(*earlier) for earlier in under_way)
-                under_way = [(batch, calls)]
+                under_way = [(batch, answers, workers)]
             yield from (with_answers(*earlier) for earlier in under_way)
 
     planned = requests.select("run_id", "book_no", "book", F.unix_micros("tick_at").alias("due_us"), "url")

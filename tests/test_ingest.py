@@ -7,6 +7,7 @@ import threading
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -18,7 +19,7 @@ from spreadlake.operators.collectors import polling_funnel, request_plan
 from spreadlake.schemas import RECORD_KEYS, SPREAD_COLUMNS, TABLES
 from spreadlake.sinks.spread_table import SpreadTable, read_recent
 from spreadlake.sources.database import Database, embedded_database
-from spreadlake.sources.exchange import HttpGet, Request
+from spreadlake.sources.exchange import HttpGet, Request, fetch_responses
 from spreadlake.sources.lake import read_batches, read_lake
 from spreadlake.streaming.polling import poll_continuously
 from tests.support import (
@@ -102,6 +103,43 @@ def test_an_overdue_request_is_made_and_says_when(spark, tmp_path):
     assert all(called + T0 >= began for _, called, _ in landed)
 
 
+def test_a_backlog_is_handed_to_the_threads_in_bulk_and_each_call_made_once(spark, monkeypatch):
+    n_requests, hand_overs, asked = 25_000, spark.sparkContext.accumulator(0), set()
+
+    class CountingPool(ThreadPoolExecutor):
+        def submit(self, *work):
+            hand_overs.add(1)
+            return super().submit(*work)
+
+    def fetch(request):
+        status = 429 if request in asked else 200
+        asked.add(request)
+        return status, str(request.due_us // 10**6)
+
+    monkeypatch.setattr("spreadlake.sources.exchange.ThreadPoolExecutor", CountingPool)
+    backlog = request_plan(collector(spark, "a_b", -10**9, n_requests - 10**9)).coalesce(1)
+    landed = tuples(fetch_responses(backlog, fetch, threads=8).select("due_at", "http_status", "body"))
+    assert landed == [(due, 200, str(T0 + due)) for due in range(-10**9, n_requests - 10**9)]
+    assert 0 < hand_overs.value < n_requests / 100
+
+
+def test_slow_answers_hold_up_no_other_call_of_a_backlog(spark):
+    n_slow, n_quick, answered = 3, 200, []
+
+    def fetch(request):
+        if request.due_us // 10**6 - T0 + 10**9 >= n_slow:
+            answered.append(request)
+            return 200, None
+        deadline = time.time() + 20
+        while len(answered) < n_quick and time.time() < deadline:
+            time.sleep(0.01)
+        return 200, str(len(answered))
+
+    backlog = request_plan(collector(spark, "a_b", -10**9, n_slow + n_quick - 10**9)).coalesce(1)
+    landed = tuples(fetch_responses(backlog, fetch, threads=n_slow + 1).select("due_at", "body"))
+    assert [body for _, body in landed] == [str(n_quick)] * n_slow + [None] * n_quick
+
+
 def test_live_polling_calls_each_book_within_each_second(spark, tmp_path):
     def fetch(request):
         called = time.time()
