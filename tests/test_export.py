@@ -11,6 +11,7 @@ from spreadlake.jobs import export
 from spreadlake.jobs.ingest import store_responses
 from spreadlake.operators.quotes import trailing_window
 from spreadlake.schemas import SPREAD_COLUMNS, TABLES
+from spreadlake.sinks import csv_files
 from spreadlake.sinks.spread_table import SpreadTable
 from spreadlake.sources.lake import read_batches, read_lake
 from tests.awkward import EXTREME_TIMES
@@ -20,6 +21,7 @@ from tests.support import (
     in_order,
     lines_under,
     moment,
+    physical_plan,
     quote,
     responses,
     snapshot,
@@ -116,6 +118,43 @@ def test_an_export_resumes_wherever_it_stopped(spark, tmp_path, fail_move, faili
     assert stored(read_batches(spark, root)) == stored(read_lake(spark, export.lake_under(root))) == rows
 
 
+@pytest.fixture
+def csv_inputs(monkeypatch) -> list:
+    """The rows that are handed to each CSV writer."""
+    inputs, csv_writer = [], csv_files._csv_writer
+    monkeypatch.setattr(csv_files, "_csv_writer", lambda rows: inputs.append(rows) or csv_writer(rows))
+    return inputs
+
+
+def test_saved_rows_give_a_file_per_quiet_folder_without_another_shuffle(spark, tmp_path, csv_inputs):
+    scattered = spread_rows(spark, map(quote, range(480, 720))).repartition(8)
+    export.ResumableExport(scattered, str(tmp_path), "job").run(retries=0)
+    assert ["Exchange" in physical_plan(rows) for rows in csv_inputs] == [False, False]
+    folders = [file.parent for file in visible_files(tmp_path)]
+    assert len(folders) == len(set(folders)) == 2 + 4
+
+
+def test_a_busy_window_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_SAVED_FILE", 10)
+    rows, root = [quote(0)] * 200, str(tmp_path)
+    export.ResumableExport(spread_rows(spark, rows), root, "job").run(retries=0)
+    assert [len(file.read_text().splitlines()) for file in visible_files(root)] == [10] * 40
+    assert stored(read_batches(spark, root)) == stored(read_lake(spark, export.lake_under(root))) == rows
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_resumed_export_keeps_to_the_rows_it_began_with(spark, tmp_path, copies):
+    odd = [quote(0, None, None), quote(599, ' a,"b"\n'), ("2024-12-31T19:07:45.5-06:00", "b", None, math.inf, None)]
+    untimed = [(time, "b", 1.0, 1.0, 0.0) for time in (None, "", "2025-02-30T00:00:00")]
+    rows, root = [*odd, quote(1, "")] * copies + untimed, str(tmp_path)
+    export.ResumableExport(spread_rows(spark, rows), root, "job").write_batches()
+    assert stored(read_lake(spark, export.lake_under(root))) == []
+
+    export.ResumableExport(spread_rows(spark, [*rows, quote(2)]), root, "job").run(retries=0)
+    expected = in_order([*odd, quote(1, None)] * copies)
+    assert stored(read_batches(spark, root)) == stored(read_lake(spark, export.lake_under(root))) == expected
+
+
 def test_a_step_is_tried_four_times():
     attempts = []
 
